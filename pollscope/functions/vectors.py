@@ -3,12 +3,10 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pollscope.functions import ColumnOrName, as_column
+from pollscope.functions import ColumnOrName
 
 
 def constant_array(values: Sequence[float], element_type: str = "double") -> Column:
@@ -41,7 +39,6 @@ def is_usable(vector: ColumnOrName, dimensions: int) -> Column:
     return F.coalesce((F.array_size(vector) == dimensions) & all_finite, F.lit(False))
 
 
-def vector_sum(vector: ColumnOrName, weight: ColumnOrName | None = None) -> Column:
-    """The element-wise sum of a group's vectors, each multiplied by its weight if there is one."""
-    weight = F.lit(1.0) if weight is None else as_column(weight).cast("double")
-    return vector_to_array(Summarizer.sum(array_to_vector(as_column(vector)), weight))
+def vector_sum(vector: str, dimensions: int) -> Column:
+    """The element-wise sum of a group's vectors."""
+    return F.expr(f"array({', '.join(f'sum({vector}[{index}])' for index in range(dimensions))})")

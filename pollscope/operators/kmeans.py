@@ -141,7 +141,7 @@ def _lloyd_pass(
     totals = sorted(
         points.rows.mapInArrow(task_sums, "k bigint, cluster bigint, first_id bigint, sums array<double>")
         .groupBy("k", "cluster")
-        .agg(*named(first_id="min(first_id)", sums=vector_sum("sums")))
+        .agg(*named(first_id="min(first_id)", sums=vector_sum("sums", 3 + len(points.mean))))
         .collect()
     )
     for k in centres:
@@ -163,10 +163,11 @@ def fit_kmeans(points: PointSet, ks: Iterable[int], seed: int) -> dict[int, Clus
     coreset = _Coreset.draw(points, seed)
     centres = earlier = {k: coreset.starting_centres(k, seed) for k in ks}
     fitted: dict[int, Clustering] = {}
-    for _ in range(MAX_PASSES):
+    for passes_done in range(MAX_PASSES):
         moving = {}
         for k, grouping, moved_share in _lloyd_pass(points, coreset, centres, earlier):
-            if k in fitted and fitted[k].sizes.all() and moved_share <= MOVED_SHARE:
+            # A pass vouches for the grouping before it, unless that still had the coreset's centres.
+            if passes_done > 1 and fitted[k].sizes.all() and moved_share <= MOVED_SHARE:
                 continue
             fitted[k] = grouping
             if grouping.sizes @ squared_lengths(grouping.means - grouping.centres) > 1e-18 * grouping.inertia:

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pollscope.functions import named
-from pollscope.functions.vectors import dot, vector_sum
 from pollscope.session import materialize
 
 
@@ -34,20 +33,20 @@ def point_set(rows: DataFrame, id_column: str) -> PointSet:
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "id")
         .sortWithinPartitions("id")
     )
-    sums = named(distinct="count(*)", size="sum(weight)", squares="sum(weight * square)")
-    totals = (
-        distinct.withColumn("square", dot("vector", "vector"))
-        .groupBy(*named(dimensions="array_size(vector)"))
-        .agg(*sums, vector_sum("vector", "weight").alias("vector"))
-        .take(2)
+    moments = named(
+        distinct="count(*)",
+        size="sum(weight)",
+        mean="sum(weight * x) / sum(weight)",
+        mean_square="sum(weight * x * x) / sum(weight)",
     )
-    if not totals:
+    axes = sorted(distinct.selectExpr("weight", "posexplode(vector) AS (axis, x)").groupBy("axis").agg(*moments).collect())
+    if not axes:
         return PointSet(distinct, 0, 0, np.zeros(0), 0.0)
-    if len(totals) > 1:
+    if axes[0].size != axes[-1].size:
         raise ValueError("The vectors differ in length.")
-    total = totals[0]
-    mean = np.array(total.vector) / total.size
-    return PointSet(distinct, total.distinct, total.size, mean, max(total.squares / total.size - mean @ mean, 0.0))
+    mean = np.array([axis.mean for axis in axes])
+    variance = sum(axis.mean_square for axis in axes) - mean @ mean
+    return PointSet(distinct, axes[0].distinct, axes[0].size, mean, max(float(variance), 0.0))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pollscope.functions import ColumnOrName, as_column
 from pollscope.functions.vectors import constant_array
 from pollscope.operators.joins import join_null_safe
-from pollscope.session import materialize
+from pollscope.session import materialize, task_count
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
@@ -89,5 +89,5 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """
     runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_TASK))))
     last = F.least(F.col("_first") + _COPIES_PER_TASK - 1, F.col(times))
-    spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, *runs.columns)
+    spread = runs.repartition(task_count(rows.sparkSession), *runs.columns)
     return spread.select(*rows.columns, F.explode(F.sequence("_first", last)).alias("copy"))

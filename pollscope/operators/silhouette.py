@@ -51,6 +51,7 @@ def _choose_anchors(points: DataFrame) -> dict[Group, np.ndarray]:
 
 def _summarize_cells(points: DataFrame, anchors: dict[Group, np.ndarray]) -> dict[Group, tuple[np.ndarray, ...]]:
     """Per group, its cells' centres, variances and sizes."""
+    width = 2 + next(iter(anchors.values())).shape[1]
 
     def task_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +62,7 @@ def _summarize_cells(points: DataFrame, anchors: dict[Group, np.ndarray]) -> dic
                 squares = squared_lengths(offsets)
                 shell = np.frexp(np.maximum(squares, np.finfo(float).tiny))[1] // 3
                 cells, cell_of_point = np.unique(shell * ANCHORS_PER_LABEL + anchor, return_inverse=True)
-                sums = np.zeros((len(cells), vectors.shape[1] + 2))
+                sums = np.zeros((len(cells), width))
                 terms = np.column_stack([np.ones(len(positions)), squares, offsets])
                 np.add.at(sums, cell_of_point, terms * weights[positions, None])
                 yield _tagged(group, len(cells), cell=cells, sums=to_lists(sums))
@@ -69,7 +70,7 @@ def _summarize_cells(points: DataFrame, anchors: dict[Group, np.ndarray]) -> dic
     table = (
         points.mapInArrow(task_cells, "labelling string, label string, cell bigint, sums array<double>")
         .groupBy("labelling", "label", "cell")
-        .agg(vector_sum("sums").alias("sums"))
+        .agg(vector_sum("sums", width).alias("sums"))
         .toArrow()
         .sort_by("cell")
     )

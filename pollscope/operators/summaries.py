@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from pollscope.functions.numbers import sum_or_zero
 from pollscope.functions.vectors import constant_array
-from pollscope.operators.joins import union_all
+from pollscope.operators.joins import broadcast_if_few, join_null_safe, union_all
 from pollscope.operators.ranking import running_total
 from pollscope.session import materialize
 
@@ -124,15 +124,16 @@ def box_stats(rows: DataFrame, columns: Sequence[str], reach: float = 1.5) -> Da
     )
 
 
-def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
-    """Equal-width histograms, with the given number of bins per column and empty bins included.
+def histograms(rows: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
+    """Equal-width histograms per group, with the given number of bins per column and empty bins included.
 
     A bin holds its lower edge, and the last one its upper edge too. Whole numbers are binned in exact arithmetic.
     A constant column gets a range of width 1 around its value, and a column without values gets no rows.
     """
-    counts = materialize(frequencies(rows, list(bins)).where(F.col("value").isNotNull()))
+    keys = [*by, "column_name"]
+    counts = materialize(frequencies(rows, list(bins), by).where(F.col("value").isNotNull()))
     bin_count = F.coalesce(*[F.when(F.col("column_name") == name, count) for name, count in bins.items()])
-    range_per_column = counts.groupBy("column_name").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    ranges = counts.groupBy(*keys).agg(F.min("value").alias("low"), F.max("value").alias("high"))
 
     is_whole = isinstance(counts.schema["value"].dataType, IntegralType)
     value, low, high = (F.col(name).cast("decimal(20)" if is_whole else "double") for name in ("value", "low", "high"))
@@ -140,23 +141,20 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     index = F.call_function("div", stretched, high - low) if is_whole else F.floor(stretched / (high - low))
     bin_of_value = F.when(low < high, F.least(index, bin_count - 1)).otherwise(bin_count / 2).cast("int")
     filled = (
-        counts.join(F.broadcast(range_per_column), "column_name")
-        .groupBy("column_name", bin_of_value.alias("bin"))
+        join_null_safe(counts, broadcast_if_few(ranges), keys)
+        .groupBy(*keys, bin_of_value.alias("bin"))
         .agg(F.sum("frequency").alias("frequency"))
     )
 
     start = F.when(low < high, low.cast("double")).otherwise(low.cast("double") - 0.5)
     width = F.when(low < high, (high - low).cast("double")).otherwise(1.0)
-    return (
-        range_per_column.withColumn("bin", F.explode(F.sequence(F.lit(0), bin_count - 1)))
-        .join(filled, ["column_name", "bin"], "left")
-        .select(
-            "column_name",
-            "bin",
-            (start + width * F.col("bin") / bin_count).alias("lower_edge"),
-            (start + width * (F.col("bin") + 1) / bin_count).alias("upper_edge"),
-            F.coalesce("frequency", F.lit(0)).alias("frequency"),
-        )
+    all_bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), bin_count - 1)))
+    return join_null_safe(all_bins, filled, [*keys, "bin"], "left").select(
+        *keys,
+        "bin",
+        (start + width * F.col("bin") / bin_count).alias("lower_edge"),
+        (start + width * (F.col("bin") + 1) / bin_count).alias("upper_edge"),
+        F.coalesce("frequency", F.lit(0)).alias("frequency"),
     )
 
 

@@ -9,7 +9,7 @@ from pollscope.defaults import RUN_DAY
 from pollscope.functions.lists import id_list
 from pollscope.operators.joins import lookup
 from pollscope.operators.quality import complete_rows
-from pollscope.plans.job import JobReport, report_job
+from pollscope.plans.job import JobReport, run_job
 from pollscope.sources import Exports, Warehouse
 
 IMPRESSION_SOURCES = ("question_sets", "question_pieces", "questions")
@@ -60,8 +60,8 @@ def build_impressions(exports: Exports) -> DataFrame:
 
 def publish_impressions(exports: Exports, warehouse: Warehouse, run_day: date) -> JobReport:
     """Daily job: replace the ``question_impressions`` table."""
-    stored = warehouse.publish("question_impressions", build_impressions(exports), run_day)
-    return report_job("question_impressions", stored, exports.tables(*IMPRESSION_SOURCES))
+    inputs = exports.tables(*IMPRESSION_SOURCES)
+    return run_job(warehouse, "question_impressions", build_impressions(exports), inputs, run_day)
 
 
 def question_impressions(

@@ -13,13 +13,7 @@ from pollscope.plans.categories import build_question_labels
 from pollscope.plans.impressions import build_showings
 from pollscope.plans.question_metrics import METRIC_TYPES, measure_questions
 from pollscope.plans.users import build_user_profiles
-from pollscope.plans.vote_points import (
-    VOTE_POINT_SOURCES,
-    build_vote_points,
-    known_amounts,
-    match_bookings,
-    vote_bookings,
-)
+from pollscope.plans.vote_points import build_vote_points, known_amounts, list_bookings, logs_up_to, vote_bookings
 from pollscope.sources import Exports, Warehouse
 from pollscope.sources.schemas import ddl
 from pollscope.sources.tables import AppendTable, DailyTable, KeyedTable
@@ -37,13 +31,11 @@ def _changed_vote_points(exports: Exports, previous_day: date, run_day: date) ->
 
     Older rows are only scanned for the votes that these days touch, and only those votes are aggregated.
     """
-    votes, points = (
-        rows.where(up_to_day("created_at", run_day)) for rows in exports.tables(*VOTE_POINT_SOURCES).values()
-    )
+    votes, points = logs_up_to(exports, run_day)
     is_new = after_day("created_at", previous_day)
     new_ids = votes.where(is_new).select("id").union(vote_bookings(points.where(is_new)).select("id"))
     touched = broadcast_if_few(new_ids.distinct().toDF("touched_id"))
-    recomputed = match_bookings(
+    recomputed = list_bookings(
         votes.join(touched, F.expr("id = touched_id"), "left_semi"),
         points.join(touched, F.expr("user_question_record_id = touched_id"), "left_semi"),
     )
@@ -59,7 +51,7 @@ def merge_vote_points(exports: Exports, warehouse: Warehouse, run_day: date) ->
     table = merged_vote_points(warehouse)
     finished = table.last_label()
     if finished is None:
-        changed = build_vote_points(exports, run_day)
+        changed = list_bookings(*logs_up_to(exports, run_day))
     elif date.fromisoformat(finished) < run_day:
         changed = _changed_vote_points(exports, date.fromisoformat(finished), run_day)
     else:

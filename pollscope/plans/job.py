@@ -1,12 +1,15 @@
-"""What every publishing job shares: the account it gives of the rows it read and wrote."""
+"""What every publishing job shares: it stores one table and accounts for the rows it read and wrote."""
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from pollscope.operators.quality import count_rows
+from pollscope.session import side_by_side
+from pollscope.sources import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +24,15 @@ class JobReport:
     rows_written: int
 
 
-def report_job(table: str, stored: DataFrame, inputs: Mapping[str, DataFrame]) -> JobReport:
-    """Count and log a finished job's inputs and output."""
-    rows_read = dict(count_rows({**inputs, table: stored}).collect())
-    rows_written = rows_read.pop(table)
-    log.info("%s: wrote %d rows, read %s", table, rows_written, rows_read)
-    return JobReport(table, stored, rows_read, rows_written)
+def run_job(
+    warehouse: Warehouse, table: str, rows: DataFrame, inputs: Mapping[str, DataFrame], run_day: date | None = None
+) -> JobReport:
+    """Publish ``rows`` as ``table``, and log how many there are and how many each input has."""
+
+    def publish() -> tuple[DataFrame, int]:
+        stored = warehouse.publish(table, rows, run_day)
+        return stored, stored.count()
+
+    (stored, written), read = side_by_side(warehouse.spark, publish, lambda: dict(count_rows(inputs).collect()))
+    log.info("%s: wrote %d rows, read %s", table, written, read)
+    return JobReport(table, stored, read, written)

@@ -12,7 +12,7 @@ from pollscope.functions.times import day_of, up_to_day
 from pollscope.operators.joins import union_all
 from pollscope.plans.categories import build_question_labels
 from pollscope.plans.impressions import build_showings, publish_impressions
-from pollscope.plans.job import JobReport, report_job
+from pollscope.plans.job import JobReport, run_job
 from pollscope.plans.vote_points import build_vote_points, publish_vote_points, with_point_figures
 from pollscope.session import run_concurrently
 from pollscope.sources import Exports, Warehouse
@@ -97,16 +97,16 @@ def build_total_metrics(exports: Exports) -> DataFrame:
 
 def publish_daily_metrics(exports: Exports, warehouse: Warehouse, run_day: date) -> JobReport:
     """Daily job: replace ``question_metrics_daily``, building on the published impressions and vote points."""
-    impressions = warehouse.read("question_impressions").where(up_to_day("created_at_piece", run_day))
-    vote_points = warehouse.read("vote_points_daily").where(up_to_day("created_at", run_day))
+    impressions = warehouse.read("question_impressions", covering=run_day).where(up_to_day("created_at_piece", run_day))
+    vote_points = warehouse.read("vote_points_daily", covering=run_day).where(up_to_day("created_at", run_day))
     metrics = measure_questions(
         impressions, with_point_figures(vote_points), build_question_labels(exports), by_day=True
     )
     # Files that are clustered by day let a reader of one day skip the others by their statistics.
     clustered = metrics.hint("rebalance", "ds").sortWithinPartitions("ds")
-    stored = warehouse.publish("question_metrics_daily", clustered, run_day)
     inputs = {"question_impressions": impressions, "vote_points_daily": vote_points}
-    return report_job("question_metrics_daily", stored, inputs | exports.tables("questions", "topics"))
+    inputs |= exports.tables("questions", "topics")
+    return run_job(warehouse, "question_metrics_daily", clustered, inputs, run_day)
 
 
 def question_metrics_daily(

@@ -12,7 +12,7 @@ from pollscope.functions.regions import province
 from pollscope.operators.joins import lookup
 from pollscope.operators.quality import complete_rows
 from pollscope.plans.activity import ACTIVITY_SOURCES, COUNTERS, count_activity, with_counters
-from pollscope.plans.job import JobReport, report_job
+from pollscope.plans.job import JobReport, run_job
 from pollscope.sources import Exports, Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,12 +57,15 @@ def build_accounts(exports: Exports) -> DataFrame:
     return lookup(attending, sites, "school_id", spread_by="user_id", how="left", keys_like=pupils)
 
 
+def build_profile_candidates(exports: Exports) -> DataFrame:
+    """The profile columns of every account that is known to be neither staff nor superuser."""
+    ordinary = build_accounts(exports).where("is_superuser = 0 AND is_staff = 0")
+    return ordinary.selectExpr(*_ACCOUNT_COLUMNS, *_PENDING_COLUMNS, "group_id", *_LIST_SIZES, *_CLASS_COLUMNS)
+
+
 def build_user_profiles(exports: Exports) -> DataFrame:
     """One row per ordinary account that has a value in every column, class and school included."""
-    ordinary = build_accounts(exports).where("is_superuser = 0 AND is_staff = 0")
-    return complete_rows(
-        ordinary.select(*_ACCOUNT_COLUMNS, *_PENDING_COLUMNS, "group_id", *_LIST_SIZES, *_CLASS_COLUMNS)
-    )
+    return complete_rows(build_profile_candidates(exports))
 
 
 def build_total_users(exports: Exports, profiles: DataFrame | None = None) -> DataFrame:
@@ -99,15 +102,14 @@ def build_final_users(exports: Exports) -> DataFrame:
 
 def publish_user_profiles(exports: Exports, warehouse: Warehouse, run_day: date) -> JobReport:
     """Daily job: replace the ``user_profiles`` table."""
-    stored = warehouse.publish("user_profiles", build_user_profiles(exports), run_day)
-    return report_job("user_profiles", stored, exports.tables(*ACCOUNT_SOURCES))
+    return run_job(warehouse, "user_profiles", build_user_profiles(exports), exports.tables(*ACCOUNT_SOURCES), run_day)
 
 
 def publish_total_users(exports: Exports, warehouse: Warehouse, run_day: date) -> JobReport:
     """Daily job: replace the ``total_users`` table, building on the published ``user_profiles``."""
-    profiles = warehouse.read("user_profiles")
-    stored = warehouse.publish("total_users", build_total_users(exports, profiles), run_day)
-    return report_job("total_users", stored, {"user_profiles": profiles} | exports.tables(*ACTIVITY_SOURCES))
+    profiles = warehouse.read("user_profiles", covering=run_day)
+    inputs = {"user_profiles": profiles} | exports.tables(*ACTIVITY_SOURCES)
+    return run_job(warehouse, "total_users", build_total_users(exports, profiles), inputs, run_day)
 
 
 def user_profiles(
@@ -131,7 +133,7 @@ def total_users(spark: SparkSession, source_dir: str, target: str | None = None,
 def final_users(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Export the lenient analysis table of users, which keeps accounts with minor gaps."""
     exports = Exports(spark, source_dir)
-    stored = Warehouse(spark, target).publish("final_users", build_final_users(exports))
-    report = report_job("final_users", stored, exports.tables(*ACCOUNT_SOURCES, *ACTIVITY_SOURCES))
+    inputs = exports.tables(*ACCOUNT_SOURCES, *ACTIVITY_SOURCES)
+    report = run_job(Warehouse(spark, target), "final_users", build_final_users(exports), inputs)
     log.info("final_users: %d accounts before the filter, %d after", report.rows_read["app_users"], report.rows_written)
-    return stored
+    return report.rows

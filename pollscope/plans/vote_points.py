@@ -9,7 +9,7 @@ from pollscope.defaults import TRIGGER
 from pollscope.functions import named
 from pollscope.functions.points import booking_figures, flat_amounts, list_figures, mean_spent
 from pollscope.functions.times import day_of, run_day_of, up_to_day
-from pollscope.plans.job import JobReport, report_job
+from pollscope.plans.job import JobReport, run_job
 from pollscope.sources import Exports, Warehouse
 from pollscope.sources.schemas import EXPORT_COLUMNS
 
@@ -47,30 +47,37 @@ def known_amounts(amounts: str) -> Column:
     return F.when(F.array_size(known) > 0, known)
 
 
-def match_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFrame:
-    """One row per vote and role whose user has bookings for that vote; a self-vote has both roles.
+def logs_up_to(exports: Exports, run_day: date | None = None) -> list[DataFrame]:
+    """The votes and the bookings up to a run day, or all of them."""
+    logs = exports.tables(*VOTE_POINT_SOURCES).values()
+    return [rows.where(up_to_day("created_at", run_day)) if run_day else rows for rows in logs]
+
+
+def list_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFrame:
+    """The vote-point rows: one per vote and role whose user has bookings for that vote. A self-vote has both roles.
 
-    The bookings come as the list ``delta_points``, as spending and earning figures, and as ``last_booked_at``. Spark
-    computes only what the caller selects, so a report that needs the figures never builds a list. The join has at
-    most two rows per key on one side and one on the other, however busy a user or a vote is.
+    Adds the owner's amounts as ``delta_points``, and ``last_booked_at``. Both logs are shuffled once, by vote and
+    owner, which a busy user cannot skew. Partial lists would be no smaller than their rows, so none are built.
     """
     per_owner = (
         vote_bookings(point_history)
+        .repartition(*OWNER_KEY)
         .groupBy(*OWNER_KEY)
-        .agg(*named(delta_points=ordered_amounts(), last_booked_at="max(booked_at)"), *booking_figures("delta_point"))
+        .agg(*named(delta_points=ordered_amounts(), last_booked_at="max(booked_at)"))
     )
-    return vote_roles(vote_records).join(per_owner, OWNER_KEY)
+    return vote_roles(vote_records).join(per_owner.hint("merge"), OWNER_KEY)
 
 
 def build_vote_points(exports: Exports, run_day: date | None = None) -> DataFrame:
-    """``match_bookings`` over all history, or over the votes and bookings up to a run day."""
-    logs = exports.tables(*VOTE_POINT_SOURCES).values()
-    return match_bookings(*[rows.where(up_to_day("created_at", run_day)) if run_day else rows for rows in logs])
+    """The vote-point rows with spending and earning figures instead of lists, which is all that reports need."""
+    vote_records, point_history = logs_up_to(exports, run_day)
+    per_owner = vote_bookings(point_history).groupBy(*OWNER_KEY).agg(*booking_figures("delta_point"))
+    return vote_roles(vote_records).join(per_owner, OWNER_KEY)
 
 
 def build_daily_vote_points(exports: Exports, run_day: date) -> DataFrame:
     """The vote-point table as of a run day, with the vote's day as ``ds`` and without null amounts."""
-    return build_vote_points(exports, run_day).select(
+    return list_bookings(*logs_up_to(exports, run_day)).select(
         *VOTE_COLUMNS,
         day_of("created_at").alias("ds"),
         known_amounts("delta_points").alias("delta_points"),
@@ -107,8 +114,8 @@ def point_metrics(vote_points: DataFrame) -> DataFrame:
 
 def publish_vote_points(exports: Exports, warehouse: Warehouse, run_day: date) -> JobReport:
     """Daily job: replace the ``vote_points_daily`` table."""
-    stored = warehouse.publish("vote_points_daily", build_daily_vote_points(exports, run_day), run_day)
-    return report_job("vote_points_daily", stored, exports.tables(*VOTE_POINT_SOURCES))
+    inputs = exports.tables(*VOTE_POINT_SOURCES)
+    return run_job(warehouse, "vote_points_daily", build_daily_vote_points(exports, run_day), inputs, run_day)
 
 
 def vote_points_daily(
@@ -120,5 +127,5 @@ def vote_points_daily(
 
 def vote_points_all(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Export the full history of votes with their bookings, null amounts included, as gzip-compressed Parquet."""
-    rows = build_vote_points(Exports(spark, source_dir)).select(*VOTE_COLUMNS, "point_owner", "delta_points")
+    rows = list_bookings(*logs_up_to(Exports(spark, source_dir))).select(*VOTE_COLUMNS, "point_owner", "delta_points")
     return Warehouse(spark, target).publish("vote_points_all", rows, compression="gzip")

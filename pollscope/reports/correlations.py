@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollscope.functions import named
 from pollscope.functions.lists import list_length
 from pollscope.functions.numbers import correlation, trend_line
-from pollscope.operators.joins import lookup, union_all
+from pollscope.operators.joins import broadcast_if_few, union_all
 from pollscope.operators.summaries import exact_quantiles
 from pollscope.plans.impressions import build_impressions
 from pollscope.plans.promotions import build_promo_receipts
@@ -41,7 +41,7 @@ def chosen_votes_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test whether users who are chosen often also vote often, with one point per chosen user and point owner."""
     rows = materialize(build_vote_points(Exports(spark, source_dir)).select("user_id", "chosen_user_id", "point_owner"))
     sent = rows.groupBy(F.expr("user_id AS chosen_user_id")).agg(*named(vote_count="count(*)"))
-    points = lookup(count_choices(rows), sent, "chosen_user_id", spread_by="point_owner", keys_like=rows)
+    points = count_choices(rows).join(broadcast_if_few(sent), "chosen_user_id")
     return points.agg(*named(n="count(*)", correlation=correlation("chosen_count", "vote_count")))
 
 

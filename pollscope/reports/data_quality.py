@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollscope.functions import named
 from pollscope.operators.joins import lookup, union_all
-from pollscope.operators.quality import count_duplicates, count_nulls
+from pollscope.operators.quality import count_duplicates, count_nulls, incomplete_rows
 from pollscope.operators.ranking import repeat_rows, running_total
 from pollscope.plans.impressions import IMPRESSION_SOURCES, piece_outcomes, set_entries
+from pollscope.plans.users import build_profile_candidates
 from pollscope.session import materialize
 from pollscope.sources import Exports, Warehouse
 
@@ -41,11 +42,18 @@ def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def profile_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Explain which ordinary accounts the profile job drops, by the combination of columns that they lack."""
+    dropped = incomplete_rows(build_profile_candidates(Exports(spark, source_dir)))
+    gaps = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in dropped.columns)
+    return dropped.groupBy(*named(missing_columns=f"concat_ws(', ', {gaps})")).agg(*named(user_count="count(*)"))
+
+
 def build_entry_outcomes(exports: Exports) -> DataFrame:
     """Every entry of every set with its ``outcome``: kept as an impression, or the first reason for dropping it."""
     sets, pieces, questions = exports.tables(*IMPRESSION_SOURCES).values()
     entries = set_entries(sets)
-    # Sets that list nothing go round the joins, where their null keys would all meet in one task.
+    # Sets that list nothing bypass the joins, where their null keys would all meet in one task.
     unlisted = entries.where("question_piece_id IS NULL").selectExpr("id_set", "status", "'no_list' AS outcome")
     listed = lookup(
         entries.where("question_piece_id IS NOT NULL").join(piece_outcomes(pieces), "question_piece_id", "left"),

@@ -1,26 +1,107 @@
-"""The home feed: for each user, the questions that most of their friends have voted on and they have not."""
+"""The home feed: for each user, the questions that most of their friends have voted on and they have not.
+
+Counting hands every voter's questions to all of that voter's followers. Two exact plans share this work. Ordinary
+users receive their friends' questions as lists and are counted in one task each. For users with a huge circle or a
+prolific friend, that would overload a task or multiply a third of all votes by a third of all users, so their counts
+are spread by question, and prolific voters are counted once for all users who follow the same ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollscope.functions import named
 from pollscope.functions.lists import id_list
-from pollscope.operators.joins import lookup
-from pollscope.operators.ranking import top_per_group
+from pollscope.operators.joins import broadcast_if_few, lookup, union_all
+from pollscope.operators.ranking import repeat_rows, running_total, top_per_group
+from pollscope.session import materialize, task_count
 from pollscope.sources import Exports
 
+MAX_ORDINARY_QUESTIONS = 2_000
+MAX_ORDINARY_CIRCLE = 5_000
 
-def friend_poll_feed(spark: SparkSession, source_dir: str, size: int = 5) -> DataFrame:
-    """Build each user's home feed."""
-    users, votes = Exports(spark, source_dir).tables("app_users", "vote_records").values()
-    ballots = votes.where("question_id IS NOT NULL").selectExpr("user_id AS voter", "question_id").distinct()
-    circle = F.array_union(id_list("friend_id_list"), F.array("id"))
-    edges = users.select(F.col("id").alias("user_id"), F.explode(circle).alias("voter"))
-    counts = (
-        lookup(edges, ballots, "voter", spread_by="user_id")
-        .groupBy("user_id", "question_id")
-        .agg(*named(friend_voters="count(*)", is_own="bool_or(voter = user_id)"))
-        .where("NOT is_own")
-        .drop("is_own")
+
+def _count_friends(heard: DataFrame) -> DataFrame:
+    """Per user and question the number of voters, leaving out the questions that the user voted on."""
+    counts = named(friend_voters="count(voter)", own_votes="count_if(voter = user_id)")
+    return heard.groupBy("user_id", "question_id").agg(*counts).where("own_votes = 0").drop("own_votes")
+
+
+def _ordinary_counts(follows: DataFrame, ballots: DataFrame) -> DataFrame:
+    """Shuffle one short list per friendship, and unfold the lists only where their user is counted and ranked."""
+    lists = ballots.groupBy("voter").agg(*named(questions="collect_list(question_id)"))
+    received = lookup(follows, lists, "voter", spread_by="user_id")
+    by_user = received.repartition(task_count(follows.sparkSession), "user_id")
+    return _count_friends(by_user.selectExpr("user_id", "voter", "explode(questions) AS question_id"))
+
+
+def _heavy_counts(follows: DataFrame, ballots: DataFrame, voters: DataFrame, size: int) -> DataFrame:
+    """Counts for every question that can reach the feed, without unfolding a prolific friend per follower.
+
+    A user's prolific friends form a clique, whose questions are counted and ranked once. A question that no other
+    friend voted on can only reach the feed from the head of that ranking: the first ``size`` places, and one more
+    for each question that the user has voted on.
+    """
+    follows = materialize(lookup(follows, voters, "voter", spread_by="user_id"))
+    in_clique = "is_prolific AND voter != user_id"
+    users = materialize(
+        follows.groupBy("user_id")
+        .agg(
+            *named(
+                members=f"sort_array(collect_list(voter) FILTER (WHERE {in_clique}))",
+                places=f"{size} + max(if(voter = user_id, question_count, 0))",
+            )
+        )
+        .withColumn("clique", F.expr("sha2(to_json(members), 256)"))
+        .where("array_size(members) > 0")
+    )
+    memberships = users.selectExpr("clique", "explode(members) AS voter").distinct()
+    clique_counts = materialize(
+        lookup(ballots, memberships, "voter", spread_by="question_id")
+        .groupBy("clique", "question_id")
+        .agg(*named(clique_voters="count(*)"))
+    )
+    standings = clique_counts.selectExpr("*", "struct(-clique_voters, question_id) AS standing", "1 AS one")
+    ranking = running_total(standings, ["clique"], "standing", "one").selectExpr(
+        "clique", "before + 1 AS copy", "question_id"
     )
-    return top_per_group(counts, ["user_id"], [F.desc("friend_voters"), "question_id"], size)
+    head = repeat_rows(users.drop("members"), "places").join(ranking, ["clique", "copy"])
+    others = lookup(follows.where(f"NOT ({in_clique})"), ballots, "voter", spread_by="user_id")
+    counts = _count_friends(union_all([others, head]))
+
+    # A user without a clique gets a key of their own, so that such rows do not gather on popular questions.
+    with_clique = counts.join(users, "user_id", "left").withColumn("clique", F.expr("coalesce(clique, string(user_id))"))
+    return with_clique.join(clique_counts, ["clique", "question_id"], "left").selectExpr(
+        "user_id", "question_id", "friend_voters + coalesce(clique_voters, 0) AS friend_voters"
+    )
+
+
+def build_feeds(
+    app_users: DataFrame,
+    vote_records: DataFrame,
+    size: int,
+    max_questions: int = MAX_ORDINARY_QUESTIONS,
+    max_circle: int = MAX_ORDINARY_CIRCLE,
+) -> DataFrame:
+    """Each user's ``size`` questions with the most ``friend_voters``; the two limits choose the plan, not the result."""
+    ballots = materialize(
+        vote_records.where("question_id IS NOT NULL").selectExpr("user_id AS voter", "question_id").distinct()
+    )
+    voters = ballots.groupBy("voter").agg(*named(question_count="count(*)", is_prolific=f"count(*) > {max_questions}"))
+    prolific = broadcast_if_few(voters.where("is_prolific").drop("question_count"))
+    # Users also follow themselves, which brings their own questions to the place where these are ruled out.
+    circles = app_users.select(*named(user_id="id", circle=F.array_union(id_list("friend_id_list"), F.array("id"))))
+    follows = circles.selectExpr("user_id", "array_size(circle) AS circle_size", "circle").selectExpr(
+        "user_id", "circle_size", "explode_outer(circle) AS voter"
+    )
+    is_heavy = f"is_prolific OR circle_size > {max_circle}"
+    heavy = broadcast_if_few(follows.join(prolific, "voter", "left").where(is_heavy).select("user_id").distinct())
+
+    counts = [_ordinary_counts(follows.join(heavy, "user_id", "anti"), ballots.join(prolific, "voter", "anti"))]
+    if not heavy.isEmpty():
+        counts.append(_heavy_counts(follows.join(heavy, "user_id", "semi"), ballots, voters, size))
+    return union_all(top_per_group(part, ["user_id"], [F.desc("friend_voters"), "question_id"], size) for part in counts)
+
+
+def friend_poll_feed(spark: SparkSession, source_dir: str, size: int = 5) -> DataFrame:
+    """Give each user the questions that most of their friends have voted on and they have not; lower ids win ties."""
+    return build_feeds(**Exports(spark, source_dir).tables("app_users", "vote_records"), size=size)

@@ -7,7 +7,7 @@ from pollscope.functions import named
 from pollscope.functions.times import MICROS_PER_DAY, micros_between, month_label, month_of, parse_time
 from pollscope.operators.joins import union_all
 from pollscope.operators.ranking import top, top_per_group
-from pollscope.operators.summaries import describe
+from pollscope.operators.summaries import describe, histograms
 from pollscope.plans.promotions import build_promo_receipts
 from pollscope.sources import Exports
 
@@ -60,16 +60,23 @@ def promo_participation(spark: SparkSession, source_dir: str, size: int = 10) ->
     return ranking.withColumn("reach", per_user.agg(F.struct(*reach)).scalar()).select(*ranking.columns, "reach.*")
 
 
+def _claim_delays(exports: Exports) -> DataFrame:
+    """Per claim of a titled promotion: the ``days`` since its start, null if the start is unreadable."""
+    days = micros_between(parse_time("created_at_event"), "created_at_log") / MICROS_PER_DAY
+    return build_promo_receipts(exports).where("title IS NOT NULL").select("title", days.alias("days"))
+
+
 def promo_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe, per promotion title, how many days after the start users claim their points.
 
-    Whole days round down, so a claim twelve hours early counts as -1. An unreadable start gives no delay.
+    Whole days are rounded down, so a claim twelve hours early counts as -1.
     """
-    delays = (
-        build_promo_receipts(Exports(spark, source_dir))
-        .where("title IS NOT NULL")
-        .withColumn("days", micros_between(parse_time("created_at_event"), "created_at_log") / MICROS_PER_DAY)
-        .selectExpr("title", "days", "floor(days) AS whole_days")
-    )
-    exact_means = delays.groupBy("title").agg(*named(mean_delay_days="avg(days)"))
-    return describe(delays, ["whole_days"], by=["title"]).drop("column_name").join(exact_means, "title")
+    delays = _claim_delays(Exports(spark, source_dir))
+    whole_days = describe(delays.selectExpr("title", "floor(days) AS days"), ["days"], by=["title"])
+    return whole_days.drop("column_name").join(delays.groupBy("title").agg(*named(mean_delay_days="avg(days)")), "title")
+
+
+def promo_delay_histograms(spark: SparkSession, source_dir: str, bins: int = 20) -> DataFrame:
+    """Show, per promotion title, how its claims spread over the days after the start."""
+    counts = histograms(_claim_delays(Exports(spark, source_dir)), {"days": bins}, by=["title"])
+    return counts.drop("column_name").withColumnRenamed("frequency", "claim_count")

@@ -10,7 +10,7 @@ from pollscope.functions import named
 from pollscope.operators.joins import attach_details
 from pollscope.operators.quality import complete_rows
 from pollscope.operators.ranking import leaderboards, top
-from pollscope.operators.summaries import describe
+from pollscope.operators.summaries import describe, value_shares
 from pollscope.plans.impressions import build_impressions, build_showings, question_texts
 from pollscope.plans.question_metrics import METRICS, question_metrics_daily
 from pollscope.plans.users import build_accounts
@@ -64,6 +64,12 @@ def hourly_votes_skips(spark: SparkSession, source_dir: str) -> DataFrame:
     return _count_outcomes(build_impressions(Exports(spark, source_dir)), F.expr("hour(created_at_set) AS hour"))
 
 
+def impression_outcome_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show what share of all impressions was voted on, was skipped, and came from sets of each status."""
+    shares = value_shares(build_impressions(Exports(spark, source_dir)), ["is_voted", "is_skipped", "status"])
+    return shares.toDF("attribute", "value", "impression_count", "share")
+
+
 def day_report(
     spark: SparkSession,
     source_dir: str,
@@ -78,7 +84,7 @@ def day_report(
     metrics first gets them for the run day.
     """
     warehouse = Warehouse(spark, target)
-    if warehouse.table("question_metrics_daily").last_label() is None:
+    if warehouse.run_day("question_metrics_daily") is None:
         question_metrics_daily(spark, source_dir, warehouse.root, run_day)
     day = warehouse.read("question_metrics_daily").where(F.col("ds") == report_day)
     warehouse.publish("day_report_stats", describe(day, METRICS), report_day)

@@ -1,14 +1,7 @@
--- builds on: promo_receipts
+-- builds on: claim_delays
 SELECT title, count(whole) AS n,
        avg(whole) AS mean, stddev_samp(whole) AS std, min(whole) AS min, quantile_cont(whole, 0.25) AS p25,
-       quantile_cont(whole, 0.5) AS p50, quantile_cont(whole, 0.75) AS p75, max(whole) AS max, avg(delay) AS mean_delay_days
-FROM (
-    SELECT title,
-           CASE WHEN regexp_full_match(created_at_event, '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?')
-                THEN (epoch_us(created_at_log) - epoch_us(TRY_CAST(created_at_event AS TIMESTAMP))) / 86400e6
-           END AS delay,
-           floor(delay)::BIGINT AS whole
-    FROM promo_receipts
-)
-WHERE title IS NOT NULL
+       quantile_cont(whole, 0.5) AS p50, quantile_cont(whole, 0.75) AS p75, max(whole) AS max,
+       avg(delay) AS mean_delay_days
+FROM (SELECT *, floor(delay)::BIGINT AS whole FROM claim_delays)
 GROUP BY title

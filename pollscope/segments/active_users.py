@@ -1,7 +1,6 @@
 """The main segmentation: active users, reduced to three components and grouped into three segments."""
 
 import logging
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +10,13 @@ from pollscope.operators.features import Features, indicators, principal_compone
 from pollscope.operators.kmeans import fit_kmeans
 from pollscope.operators.points import point_set
 from pollscope.plans.users import build_final_users, build_total_users, total_users
-from pollscope.segments.common import cluster_profile, cluster_users, elbow
-from pollscope.session import materialize, run_concurrently, small_frame
+from pollscope.segments.common import COMPONENTS, cluster_profile, cluster_users, component_report, elbow, reduced
+from pollscope.session import materialize, run_concurrently
 from pollscope.sources import Exports, Warehouse
 
 log = logging.getLogger(__name__)
 
 SEED = 123
-COMPONENTS = 3
 SEGMENTS = 3
 ATTENDEE_CLUSTERS = 4
 # One account voted this often, far more than any other, and would pull a cluster towards itself.
@@ -53,10 +51,6 @@ def behaviour_features(users: DataFrame, measures: tuple[str, ...] = SEGMENT_MEA
     return standardize(users, {measure: measure for measure in measures} | indicators(users, "ban_status"), log=True)
 
 
-def _reduced(features: Features) -> DataFrame:
-    return principal_components(features, COMPONENTS).project(features.rows)
-
-
 def _active_features(spark: SparkSession, source_dir: str) -> Features:
     active = build_total_users(Exports(spark, source_dir)).where(activity_state() == "active")
     return behaviour_features(materialize(active.select("user_id", "ban_status", *SEGMENT_MEASURES)))
@@ -79,16 +73,7 @@ def segment_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_components(spark: SparkSession, source_dir: str, count: int = COMPONENTS) -> DataFrame:
     """Find the principal components of the active users' features, with loadings and the variance they explain."""
-    features = _active_features(spark, source_dir)
-    found = principal_components(features, count)
-    cumulative = list(accumulate(found.explained))
-    rows = [
-        (index + 1, feature, loading, found.explained[index], cumulative[index])
-        for index, loadings in enumerate(found.loadings)
-        for feature, loading in zip(features.names, loadings, strict=True)
-    ]
-    schema = "component int, feature string, loading double, explained_ratio double, cumulative_ratio double"
-    return small_frame(spark, rows, schema)
+    return component_report(_active_features(spark, source_dir), count)
 
 
 def segment_elbow(spark: SparkSession, source_dir: str, max_k: int = 10) -> DataFrame:
@@ -102,11 +87,11 @@ def user_segments(spark: SparkSession, source_dir: str, target: str | None = Non
     Segments are numbered by falling size. A target without the total user table gets it first.
     """
     warehouse = Warehouse(spark, target)
-    is_published = warehouse.table("total_users").last_label() is not None
+    is_published = warehouse.run_day("total_users") is not None
     users = warehouse.read("total_users") if is_published else total_users(spark, source_dir, warehouse.root)
     users = users.withColumn("state", activity_state())
     report_states(users)
-    scores = _reduced(behaviour_features(users.where("state = 'active'")))
+    scores = reduced(behaviour_features(users.where("state = 'active'")))
     segments, silhouette = cluster_users(scores, SEGMENTS, SEED)
     components = {f"pc{index + 1}": f"vector[{index}]" for index in range(COMPONENTS)}
     return scores.select("user_id", *named(**components, cluster=segments.label(), silhouette=F.lit(silhouette)))
@@ -114,7 +99,7 @@ def user_segments(spark: SparkSession, source_dir: str, target: str | None = Non
 
 def segment_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe each segment by its size and mean activity, to tell dormant, social and heavy users apart."""
-    scores = _reduced(_active_features(spark, source_dir))
+    scores = reduced(_active_features(spark, source_dir))
     points = point_set(scores, "user_id")
     segments = fit_kmeans(points, [SEGMENTS], SEED)[SEGMENTS]
     profiles = cluster_profile(scores.withColumn("cluster", segments.label()), "cluster", SEGMENT_MEASURES)
@@ -138,10 +123,10 @@ def attendee_cluster_comparison(spark: SparkSession, source_dir: str, target: st
     attendees = materialize(attendees.select("user_id", "ban_status", *ATTENDEE_MEASURES))
     features = behaviour_features(attendees, ATTENDEE_MEASURES)
     scores = principal_components(features, COMPONENTS).project(features.rows.selectExpr("*", "vector AS features"))
-    (full, full_silhouette), (reduced, reduced_silhouette) = run_concurrently(
+    (full, full_silhouette), (compact, reduced_silhouette) = run_concurrently(
         spark, lambda users: cluster_users(users, ATTENDEE_CLUSTERS, SEED), [features.rows, scores]
     )
-    labels = named(cluster_full=full.label("features"), cluster_reduced=reduced.label())
+    labels = named(cluster_full=full.label("features"), cluster_reduced=compact.label())
     labelled = materialize(scores.select("user_id", *labels, *ATTENDEE_MEASURES))
     warehouse = Warehouse(spark, target)
     for space in ("full", "reduced"):

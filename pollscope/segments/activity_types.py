@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollscope.operators.features import standardize
+from pollscope.operators.features import Features, standardize
 from pollscope.operators.sampling import draw_sample
 from pollscope.plans.users import build_final_users
-from pollscope.segments.common import cluster_profile, cluster_users, elbow
+from pollscope.segments.common import COMPONENTS, cluster_profile, cluster_users, component_report, elbow, reduced
 from pollscope.session import materialize
 from pollscope.sources import Exports, Warehouse
 
@@ -30,8 +30,8 @@ OUTLIER_Z = 5
 _Z_ERROR = 1e-10
 
 
-def _standardized(users: DataFrame) -> DataFrame:
-    return standardize(users, {measure: measure for measure in ACTIVITY_MEASURES}, log=True).rows
+def _features(users: DataFrame) -> Features:
+    return standardize(users, {measure: measure for measure in ACTIVITY_MEASURES}, log=True)
 
 
 def build_outlier_flags(exports: Exports) -> DataFrame:
@@ -39,7 +39,7 @@ def build_outlier_flags(exports: Exports) -> DataFrame:
     users = materialize(build_final_users(exports).select("user_id", *ACTIVITY_MEASURES))
     sizes = {measure: f"abs(vector[{index}])" for index, measure in enumerate(ACTIVITY_MEASURES)}
     extreme = [f"if({size} > {OUTLIER_Z + _Z_ERROR}D, '{measure}', NULL)" for measure, size in sizes.items()]
-    return _standardized(users).selectExpr(
+    return _features(users).rows.selectExpr(
         *users.columns,
         f"greatest({', '.join(sizes.values())}) AS max_abs_z",
         f"array_compact(array({', '.join(extreme)})) AS outlier_features",
@@ -74,7 +74,7 @@ def activity_sample(spark: SparkSession, source_dir: str, size: int = 50_000, se
 
 def activity_elbow(spark: SparkSession, source_dir: str, max_k: int = 10) -> DataFrame:
     """Report the inertia of the ordinary users' clusterings from one cluster up, to choose the number of types."""
-    return elbow(_standardized(_ordinary_users(spark, source_dir)), range(1, max_k + 1), SEED)
+    return elbow(_features(_ordinary_users(spark, source_dir)).rows, range(1, max_k + 1), SEED)
 
 
 def activity_clusters(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -82,8 +82,21 @@ def activity_clusters(spark: SparkSession, source_dir: str, target: str | None =
 
     The types' sizes and mean measures are published as ``activity_cluster_profiles``.
     """
-    users = _standardized(_ordinary_users(spark, source_dir))
+    users = _features(_ordinary_users(spark, source_dir)).rows
     types, silhouette = cluster_users(users, ACTIVITY_TYPES, SEED)
     labelled = materialize(users.withColumn("cluster", types.label()).drop("vector"))
     Warehouse(spark, target).publish("activity_cluster_profiles", cluster_profile(labelled, "cluster", ACTIVITY_MEASURES))
     return labelled.select("user_id", "cluster", F.lit(silhouette).alias("silhouette"))
+
+
+def activity_components(spark: SparkSession, source_dir: str, count: int = COMPONENTS) -> DataFrame:
+    """Find the principal components of the ordinary users' activity, with loadings and the variance they explain."""
+    return component_report(_features(_ordinary_users(spark, source_dir)), count)
+
+
+def coarse_activity_profiles(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """Describe a coarser grouping of the ordinary users, made on three components, to hold against the six types."""
+    scores = reduced(_features(_ordinary_users(spark, source_dir)))
+    groups, silhouette = cluster_users(scores, k, SEED)
+    profiles = cluster_profile(scores.withColumn("cluster", groups.label()), "cluster", ACTIVITY_MEASURES)
+    return profiles.withColumn("silhouette", F.lit(silhouette))

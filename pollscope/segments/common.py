@@ -1,15 +1,24 @@
 """Steps that all user clusterings share."""
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from pollscope.functions import named
+from pollscope.operators.features import Features, principal_components
 from pollscope.operators.kmeans import Clustering, fit_kmeans
 from pollscope.operators.points import point_set
 from pollscope.operators.silhouette import mean_silhouettes
 from pollscope.session import small_frame
 
+COMPONENTS = 3
+
+
+def reduced(features: Features) -> DataFrame:
+    """The users with their scores on the first three principal components as ``vector``."""
+    return principal_components(features, COMPONENTS).project(features.rows)
+
 
 def cluster_users(users: DataFrame, k: int, seed: int) -> tuple[Clustering, float]:
     """Group users by their ``vector``, and give the grouping's mean silhouette."""
@@ -30,3 +39,16 @@ def cluster_profile(users: DataFrame, cluster: str, measures: Sequence[str]) ->
     """Each cluster's ``user_count`` and the mean of each measure."""
     means = {f"mean_{measure}": f"avg({measure})" for measure in measures}
     return users.groupBy(cluster).agg(*named(user_count="count(*)", **means))
+
+
+def component_report(features: Features, count: int) -> DataFrame:
+    """One row per principal component and feature: its loading, and the variance that the component explains."""
+    found = principal_components(features, count)
+    cumulative = list(accumulate(found.explained))
+    rows = [
+        (index + 1, feature, loading, found.explained[index], cumulative[index])
+        for index, loadings in enumerate(found.loadings)
+        for feature, loading in zip(features.names, loadings, strict=True)
+    ]
+    schema = "component int, feature string, loading double, explained_ratio double, cumulative_ratio double"
+    return small_frame(features.rows.sparkSession, rows, schema)

@@ -3,9 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,6 +37,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves open."""
+    open_settings = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in open_settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in open_settings:
+            spark.conf.unset(key)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for work that costs far more than its input's size suggests to adaptive execution."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -86,3 +107,8 @@ def run_concurrently(spark: SparkSession, step: Callable[[Item], Result], items:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
     return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """``run_concurrently`` for steps of different kinds."""
+    return run_concurrently(spark, lambda step: step(), steps)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollscope.operators.joins import join_null_safe, union_all
+from pollscope.session import small_frame, unless_set
 
 _VERSION_FOLDER = re.compile(r"(?P<path>.*/(?P<label>[^/]+?)(?P<patch>\.patch)?\.v(?P<number>\d+))(/_SUCCESS)?")
 
@@ -38,6 +39,18 @@ def _glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or []]
 
 
+def _partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Rebalancing gives a small partition one file and splits a large one over many tasks."""
+    return rows.hint("rebalance", column).write.partitionBy(column)
+
+
+def _read_partitions(spark: SparkSession, schema: str, root: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Read some or all partitions under ``root``, listing them in one task per core rather than one per folder."""
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with unless_set(spark, listing):
+        return spark.read.schema(schema).option("basePath", root).parquet(*(folders or [root]))
+
+
 class Table:
     """A table whose whole content is replaced by each ``publish``."""
 
@@ -49,10 +62,14 @@ class Table:
         folders = filter(None, map(_VERSION_FOLDER.fullmatch, _glob(self.spark, self.path, pattern)))
         return sorted(Version(int(f["number"]), f["label"], bool(f["patch"]), f["path"]) for f in folders)
 
-    def _write(self, writer: DataFrameWriter, label: object, is_patch: bool = False) -> str:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _write(self, rows: DataFrame, label: object, is_patch: bool, compression: str | None = None) -> str:
         number = max((version.number for version in self._versions("*")), default=0) + 1
         path = f"{self.path}/{label}{'.patch' if is_patch else ''}.v{number:06d}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, compression=compression)
         return path
 
     def live_versions(self) -> list[Version]:
@@ -79,7 +96,7 @@ class Table:
 
     def publish(self, rows: DataFrame, label: object, compression: str | None = None) -> str:
         """Make ``rows`` the table's content, and return the folder that holds them."""
-        return self._write(rows.write.option("compression", compression) if compression else rows.write, label)
+        return self._write(rows, label, is_patch=False, compression=compression)
 
     def read(self) -> DataFrame:
         """The table's current content."""
@@ -94,13 +111,10 @@ class KeyedTable(Table):
         self.key = list(key)
         self.max_patches = max_patches
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return join_null_safe(rows, changes.select(*self.key), self.key, "left_anti").unionByName(changes)
-
     def upsert(self, changes: DataFrame, label: object) -> None:
         """Insert or replace the given rows, one per key. Every ``max_patches`` upserts are folded into the table."""
         versions = self.live_versions()
-        self._write(changes.write, label, is_patch=bool(versions))
+        self._write(changes, label, is_patch=bool(versions))
         if len(versions) >= self.max_patches:
             self.publish(self.read(), label)
 
@@ -110,12 +124,13 @@ class KeyedTable(Table):
         rows = self.spark.read.parquet(whole.path)
         if not patches:
             return rows
-        changes = union_all(
-            self.spark.read.schema(rows.schema).parquet(patch.path).withColumn("_version", F.lit(patch.number))
-            for patch in patches
-        )
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return self._overlay(rows, changes.withColumn("_age", age).where("_age = 1").drop("_version", "_age"))
+        reader = self.spark.read.schema(rows.schema)
+        changes = union_all(reader.parquet(patch.path).withColumn("_version", F.lit(patch.number)) for patch in patches)
+        unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "anti")
+        if len(patches) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return unchanged.unionByName(changes.select(*rows.columns))
 
 
 class DailyTable(Table):
@@ -125,30 +140,22 @@ class DailyTable(Table):
         super().__init__(spark, path)
         self.schema = schema
 
-    @staticmethod
-    def _by_day(rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        return rows.hint("rebalance", "ds").write.partitionBy("ds")
-
-    def publish(self, rows: DataFrame, label: object, compression: str | None = None) -> str:
-        """Replace all days."""
-        writer = self._by_day(rows)
-        return self._write(writer.option("compression", compression) if compression else writer, label)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _partitioned_writer(rows, "ds")
 
     def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
         """Replace the days of a range, both ends included, all at once. A day without new rows becomes empty."""
         self._required_versions()
         in_range = rows.where(F.col("ds").between(first_day, last_day))
-        self._write(self._by_day(in_range), f"{first_day}_{last_day}", is_patch=True)
+        self._write(in_range, f"{first_day}_{last_day}", is_patch=True)
 
     def read(self) -> DataFrame:
         """Every day as it was last written. Filters on ``ds`` skip the other days' files."""
         whole, *patches = self._required_versions()
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(whole.path)
+        rows = _read_partitions(self.spark, self.schema, whole.path)
         for patch in patches:
             replaced = F.col("ds").between(*map(date.fromisoformat, patch.label.split("_")))
-            rows = rows.where(~replaced).unionByName(reader.parquet(patch.path))
+            rows = rows.where(~replaced).unionByName(_read_partitions(self.spark, self.schema, patch.path))
         return rows
 
 
@@ -163,19 +170,23 @@ class AppendTable:
         self.partition = partition
 
     def read(self) -> DataFrame:
-        """The table's content."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The table's content; empty before the first append."""
+        if not self._partition_folders():
+            return small_frame(self.spark, [], self.schema)
+        return _read_partitions(self.spark, self.schema, self.path)
+
+    def _partition_folders(self) -> list[str]:
+        return _glob(self.spark, self.path, f"{self.partition}=*")
 
     def append_new(self, rows: DataFrame, partitions: Sequence[object] | None = None) -> None:
         """Append those of ``rows``, one per key, whose key is not stored yet, which makes a retry harmless.
 
-        If the keys can only be stored in certain ``partitions``, name these, and no other is listed or read.
+        If the keys can only be stored in certain ``partitions``, name these, and no other is read.
         """
-        stored = _glob(self.spark, self.path, f"{self.partition}=*")
+        stored = self._partition_folders()
         if partitions is not None:
-            wanted = tuple(f"={value}" for value in partitions)
-            stored = [folder for folder in stored if folder.endswith(wanted)]
+            wanted = {str(value) for value in partitions}
+            stored = [folder for folder in stored if folder.rpartition("=")[2] in wanted]
         if stored:
-            known = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*stored)
-            rows = rows.join(known, self.key, "left_anti")
-        rows.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
+            rows = rows.join(_read_partitions(self.spark, self.schema, self.path, stored), self.key, "anti")
+        _partitioned_writer(rows, self.partition).mode("append").parquet(self.path)

@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pollscope.session import scratch_folder
-from pollscope.sources.tables import Table
+from pollscope.sources.tables import MissingTableError, Table
 
 log = logging.getLogger(__name__)
 
+_UNDATED = "undated"
+
 
 class Warehouse:
     """Tables under one root folder, by default a new folder in the cluster's shared folder.
@@ -32,20 +34,26 @@ class Warehouse:
         """A table that is replaced as a whole."""
         return Table(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The content that was last published under ``name``."""
-        return self.table(name).read()
+    def run_day(self, name: str) -> date | None:
+        """The run day that a table's current content was published for; None if there is no such content."""
+        label = self.table(name).last_label()
+        return None if label in (None, _UNDATED) else date.fromisoformat(label)
 
     def is_published(self, name: str, run_day: date) -> bool:
         """Whether the table's current content was published for ``run_day``."""
-        versions = self.table(name).live_versions()
-        return bool(versions) and versions[0].label == run_day.isoformat()
+        return self.run_day(name) == run_day
+
+    def read(self, name: str, covering: date | None = None) -> DataFrame:
+        """The content that was last published under ``name``. It is an error if its run day is before ``covering``."""
+        if covering and (self.run_day(name) or date.min) < covering:
+            raise MissingTableError(f"{name} has not been published for {covering} yet.")
+        return self.table(name).read()
 
     def publish(
         self, name: str, rows: DataFrame, run_day: date | None = None, compression: str | None = None
     ) -> DataFrame:
         """Create or replace a table, in a folder named by the run day, and return its rows as read back."""
-        folder = self.table(name).publish(rows, run_day or "all", compression)
+        folder = self.table(name).publish(rows, run_day or _UNDATED, compression)
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         if self.database:
             self._point_catalogue_at(f"{self.database}.{name}", folder, stored)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pollscope.session import unless_set
 from pollscope.sources.exports import checked_schema
 
 # State is kept on disk rather than on the heap, and each batch uploads only what it changed.
@@ -45,14 +46,8 @@ class Landing:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
         # A query copies the session's settings when it starts, so the defaults are needed only for that moment.
-        unset = {key: value for key, value in STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        try:
-            for key, value in unset.items():
-                self.spark.conf.set(key, value)
+        with unless_set(self.spark, STATE_DEFAULTS):
             return writer.option("checkpointLocation", f"{table_path}_checkpoint").start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
 
 def batch_label(batch_id: int) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollscope.functions import named
-from pollscope.operators.joins import lookup
+from pollscope.operators.joins import broadcast_if_few
 from pollscope.session import materialize, small_frame
 from pollscope.sources import Exports
 from pollscope.texts import korean
@@ -93,7 +93,7 @@ def with_lemmas(texts: DataFrame) -> DataFrame:
     composed = F.pandas_udf(_composed, "string")("question")
     split = F.regexp_extract_all(F.lower(composed), F.lit(r"[\p{L}\p{N}][\p{L}\p{N}-]*"), 0)
     words = materialize(texts.select("id", F.posexplode(split).alias("place", "word")))
-    analysed = lookup(words, materialize(analyse_words(words.select("word").distinct())), "word", spread_by="id")
+    analysed = words.join(broadcast_if_few(analyse_words(words.select("word").distinct())), "word")
 
     # After a linking form, a word that can be a verb is one: 줄 is a queue in 급식 줄, and "give" in 들어 줄.
     follows_link = F.lag("links").over(Window.partitionBy("id").orderBy("place"))

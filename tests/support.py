@@ -114,3 +114,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples with nulls first."""
     chosen = rows.select(*columns) if columns else rows
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with all its details."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def vote(number: int, voter: int, chosen: int | None, at: datetime = NOON, **others: object) -> dict:
+    """A row of ``vote_records``."""
+    return {"id": number, "user_id": voter, "chosen_user_id": chosen, "created_at": at, **others}
+
+
+def booking(number: int, owner: int, vote_id: int | None, amount: int | None, at: datetime = NOON) -> dict:
+    """A row of ``point_history``."""
+    return {"id": number, "user_id": owner, "user_question_record_id": vote_id, "delta_point": amount, "created_at": at}
