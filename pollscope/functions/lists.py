@@ -1,27 +1,35 @@
-"""List texts: JSON arrays that the app stores as strings, not all of them intact."""
+"""List texts: JSON arrays that the app stores as strings, not all of them intact.
+
+Spark's JSON functions accept single quotes and raw control characters, and ignore whatever follows the first value.
+The checks here close those gaps. An ordinary list passes on a few byte searches; only odd texts meet the patterns,
+which never backtrack and so take lists of any length.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's JSON functions accept single quotes (\x27) and raw control characters, and ignore whatever follows the
-# first value. These patterns close those gaps. They never backtrack, so a list of any length is matched in one sweep.
 _JSON_SPACE = r" \t\r\n"
-_FLAT_ARRAY = r'\A\[(?:[^"\x27\]]++|"[^"\\\x00-\x1f]*+")*+\]\z'
 _STRICT_QUOTING = r'\A(?:[^"\x27]++|"(?:[^"\\\x00-\x1f]++|\\[^\x27])*+")*+\z'
 _INTEGER_ARRAY = rf"\A[{_JSON_SPACE}]*+\[[-0-9,{_JSON_SPACE}]*+\][{_JSON_SPACE}]*+\z"
 
 
+def _ends_at_first_bracket(text: str) -> str:
+    return f"endswith({text}, ']') AND octet_length(replace({text}, ']')) = octet_length({text}) - 1"
+
+
 def _leading_value_size(text: str) -> str:
     return f"coalesce(json_array_length({text}), array_size(array_distinct(json_object_keys({text}))))"
 
 
 def list_length(text: str) -> Column:
     """The number of elements of a JSON array or of distinct keys of a JSON object; 0 for any other text or null."""
+    plainly_quoted = rf"""NOT (contains({text}, '\'') OR contains({text}, '"') AND {text} RLIKE r'[\x00-\x1f]')"""
     trimmed = f"btrim({text}, '{_JSON_SPACE}')"
     # A value that still parses without the last character was followed by something else.
     nothing_follows = _leading_value_size(f"left({trimmed}, length({trimmed}) - 1)") + " IS NULL"
     size = f"""
-        CASE WHEN {text} RLIKE r'{_FLAT_ARRAY}' THEN json_array_length({text})
+        CASE WHEN {text} = '[]' THEN 0
+             WHEN {_ends_at_first_bracket(text)} AND {plainly_quoted} THEN json_array_length({text})
              WHEN {text} RLIKE r'{_STRICT_QUOTING}' AND {nothing_follows} THEN {_leading_value_size(text)}
         END"""
     return F.expr(f"bigint(coalesce({size}, 0))")
@@ -29,4 +37,5 @@ def list_length(text: str) -> Column:
 
 def id_list(text: str) -> Column:
     """The entries of a JSON array of 64-bit integers, repeats included; null for any other text."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER_ARRAY}' THEN from_json({text}, 'array<bigint>') END")
+    is_whole = f"{_ends_at_first_bracket(text)} AND NOT contains({text}, 'null') OR {text} RLIKE r'{_INTEGER_ARRAY}'"
+    return F.expr(f"CASE WHEN {is_whole} THEN from_json({text}, 'array<bigint>') END")

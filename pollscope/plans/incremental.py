@@ -14,6 +14,7 @@ from pollscope.plans.impressions import build_showings
 from pollscope.plans.question_metrics import METRIC_TYPES, measure_questions
 from pollscope.plans.users import build_user_profiles
 from pollscope.plans.vote_points import build_vote_points, known_amounts, list_bookings, logs_up_to, vote_bookings
+from pollscope.session import materialize
 from pollscope.sources import Exports, Warehouse
 from pollscope.sources.schemas import ddl
 from pollscope.sources.tables import AppendTable, DailyTable, KeyedTable
@@ -135,6 +136,6 @@ def user_profiles_append(
     spark: SparkSession, source_dir: str, target: str | None = None, run_days: Sequence[date] = defaults.SIGNUP_RUN_DAYS
 ) -> DataFrame:
     """Append the new signups of the given run days in order, and return each user with the day that loaded them."""
-    profiles, warehouse = build_user_profiles(Exports(spark, source_dir)), Warehouse(spark, target)
+    profiles, warehouse = materialize(build_user_profiles(Exports(spark, source_dir))), Warehouse(spark, target)
     tables = [append_signups(profiles, warehouse, run_day) for run_day in run_days]
     return tables[-1].read().select("user_id", "created_at", "school_id", "friend_count", "loaded_on")

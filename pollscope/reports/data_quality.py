@@ -1,18 +1,21 @@
 """Checks to run on the exports before trusting anything that is built on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollscope.functions import named
+from pollscope.functions.lists import id_list
 from pollscope.operators.joins import lookup, union_all
 from pollscope.operators.quality import count_duplicates, count_nulls, incomplete_rows
 from pollscope.operators.ranking import repeat_rows, running_total
 from pollscope.plans.impressions import IMPRESSION_SOURCES, piece_outcomes, set_entries
 from pollscope.plans.users import build_profile_candidates
-from pollscope.session import materialize
 from pollscope.sources import Exports, Warehouse
 
+_LOSSES = ("no_list", "no_piece", "no_question", "null_value")
 _ENTRY_OUTCOME = """
-    CASE WHEN created_at_piece IS NULL THEN 'no_piece'
+    CASE WHEN question_piece_id IS NULL THEN 'no_list'
+         WHEN created_at_piece IS NULL THEN 'no_piece'
          WHEN has_text IS NULL THEN 'no_question'
          WHEN opening_time IS NULL OR status IS NULL OR is_voted IS NULL OR is_skipped IS NULL OR NOT has_text
               THEN 'null_value'
@@ -49,31 +52,43 @@ def profile_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     return dropped.groupBy(*named(missing_columns=f"concat_ws(', ', {gaps})")).agg(*named(user_count="count(*)"))
 
 
-def build_entry_outcomes(exports: Exports) -> DataFrame:
-    """Every entry of every set with its ``outcome``: kept as an impression, or the first reason for dropping it."""
+def build_dropped_entries(exports: Exports) -> DataFrame:
+    """The set entries that give no impression, each with the first reason that applies as its ``outcome``."""
     sets, pieces, questions = exports.tables(*IMPRESSION_SOURCES).values()
-    entries = set_entries(sets)
-    # Sets that list nothing bypass the joins, where their null keys would all meet in one task.
-    unlisted = entries.where("question_piece_id IS NULL").selectExpr("id_set", "status", "'no_list' AS outcome")
-    listed = lookup(
-        entries.where("question_piece_id IS NOT NULL").join(piece_outcomes(pieces), "question_piece_id", "left"),
+    # A set that lists nothing joins under its own id, or all such sets would meet in one task. The match is ignored.
+    entries = set_entries(sets).withColumn("piece", F.coalesce("question_piece_id", "id_set"))
+    resolved = lookup(
+        entries.join(piece_outcomes(pieces).withColumnRenamed("question_piece_id", "piece"), "piece", "left"),
         questions.selectExpr("id AS question_id", "question_text IS NOT NULL AS has_text"),
         "question_id",
         spread_by="id_set",
         how="left",
         keys_like=pieces,
     )
-    return union_all([listed.selectExpr("id_set", "question_piece_id", "status", f"{_ENTRY_OUTCOME} AS outcome"), unlisted])
+    outcomes = resolved.selectExpr("id_set", "question_piece_id", f"{_ENTRY_OUTCOME} AS outcome")
+    return outcomes.where("outcome != 'kept'")
 
 
 def impression_losses(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Explain, per set status, how many listed questions the impression job drops and why.
 
-    The dropped entries themselves are published as ``dropped_entries``.
+    The dropped entries themselves are published as ``dropped_entries``; whatever else a set lists is kept.
     """
-    outcomes = materialize(build_entry_outcomes(Exports(spark, source_dir)))
-    Warehouse(spark, target).publish("dropped_entries", outcomes.where("outcome != 'kept'"))
-    return outcomes.groupBy("status", "outcome").agg(*named(entries="count(*)", set_count="count(DISTINCT id_set)"))
+    exports = Exports(spark, source_dir)
+    dropped = Warehouse(spark, target).publish("dropped_entries", build_dropped_entries(exports))
+    losses = dropped.groupBy("id_set").agg(*named(**{loss: f"count_if(outcome = '{loss}')" for loss in _LOSSES}))
+    listed = F.greatest(F.array_size(id_list("question_piece_id_list")), F.lit(1))
+    return (
+        exports["question_sets"]
+        .select("status", *named(id_set="id", listed=listed))
+        .join(losses, "id_set", "left")
+        .fillna(0, list(_LOSSES))
+        .selectExpr("status", *_LOSSES, f"listed - {' - '.join(_LOSSES)} AS kept")
+        .unpivot("status", None, "outcome", "in_set")
+        .where("in_set > 0")
+        .groupBy("status", "outcome")
+        .agg(*named(entries="sum(in_set)", set_count="count(*)"))
+    )
 
 
 def repeated_withdrawal_times(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -89,9 +89,11 @@ def build_feeds(
     voters = ballots.groupBy("voter").agg(*named(question_count="count(*)", is_prolific=f"count(*) > {max_questions}"))
     prolific = broadcast_if_few(voters.where("is_prolific").drop("question_count"))
     # Users also follow themselves, which brings their own questions to the place where these are ruled out.
-    circles = app_users.select(*named(user_id="id", circle=F.array_union(id_list("friend_id_list"), F.array("id"))))
-    follows = circles.selectExpr("user_id", "array_size(circle) AS circle_size", "circle").selectExpr(
-        "user_id", "circle_size", "explode_outer(circle) AS voter"
+    circle = F.array_union(id_list("friend_id_list"), F.array("id"))
+    follows = (
+        materialize(app_users.select(*named(user_id="id", circle=circle)))
+        .withColumn("circle_size", F.array_size("circle"))
+        .selectExpr("user_id", "circle_size", "explode(circle) AS voter")
     )
     is_heavy = f"is_prolific OR circle_size > {max_circle}"
     heavy = broadcast_if_few(follows.join(prolific, "voter", "left").where(is_heavy).select("user_id").distinct())

@@ -39,9 +39,15 @@ def _glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or []]
 
 
-def _partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+def _marking_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def _write_partitions(rows: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-    return rows.hint("rebalance", column).write.partitionBy(column)
+    # Small partitions cost by their files, not by their bytes, so they should not all end up in one task.
+    with unless_set(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+        _marking_writer(rows.hint("rebalance", column)).parquet(path, mode, partitionBy=column)
 
 
 def _read_partitions(spark: SparkSession, schema: str, root: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -51,8 +57,8 @@ def _read_partitions(spark: SparkSession, schema: str, root: str, folders: Seque
         return spark.read.schema(schema).option("basePath", root).parquet(*(folders or [root]))
 
 
-class Table:
-    """A table whose whole content is replaced by each ``publish``."""
+class VersionedFolder:
+    """The folder of a table, with one subfolder per write."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -62,15 +68,9 @@ class Table:
         folders = filter(None, map(_VERSION_FOLDER.fullmatch, _glob(self.spark, self.path, pattern)))
         return sorted(Version(int(f["number"]), f["label"], bool(f["patch"]), f["path"]) for f in folders)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
-
-    def _write(self, rows: DataFrame, label: object, is_patch: bool, compression: str | None = None) -> str:
+    def _new_folder(self, label: object, is_patch: bool = False) -> str:
         number = max((version.number for version in self._versions("*")), default=0) + 1
-        path = f"{self.path}/{label}{'.patch' if is_patch else ''}.v{number:06d}"
-        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, compression=compression)
-        return path
+        return f"{self.path}/{label}{'.patch' if is_patch else ''}.v{number:06d}"
 
     def live_versions(self) -> list[Version]:
         """The newest whole version and the patches after it; empty if nothing has been published."""
@@ -94,9 +94,15 @@ class Table:
         oldest_live = min((version.number for version in self.live_versions()), default=0)
         return [version.path for version in self._versions("*") if version.number < oldest_live]
 
+
+class Table(VersionedFolder):
+    """A table whose whole content is replaced by each ``publish``."""
+
     def publish(self, rows: DataFrame, label: object, compression: str | None = None) -> str:
         """Make ``rows`` the table's content, and return the folder that holds them."""
-        return self._write(rows, label, is_patch=False, compression=compression)
+        folder = self._new_folder(label)
+        _marking_writer(rows).parquet(folder, compression=compression)
+        return folder
 
     def read(self) -> DataFrame:
         """The table's current content."""
@@ -114,7 +120,7 @@ class KeyedTable(Table):
     def upsert(self, changes: DataFrame, label: object) -> None:
         """Insert or replace the given rows, one per key. Every ``max_patches`` upserts are folded into the table."""
         versions = self.live_versions()
-        self._write(changes, label, is_patch=bool(versions))
+        _marking_writer(changes).parquet(self._new_folder(label, is_patch=bool(versions)))
         if len(versions) >= self.max_patches:
             self.publish(self.read(), label)
 
@@ -133,21 +139,22 @@ class KeyedTable(Table):
         return unchanged.unionByName(changes.select(*rows.columns))
 
 
-class DailyTable(Table):
+class DailyTable(VersionedFolder):
     """A table with one partition per day, ``ds``, of which any range of days can be replaced."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path)
         self.schema = schema
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return _partitioned_writer(rows, "ds")
+    def publish(self, rows: DataFrame, label: object) -> None:
+        """Replace all days."""
+        _write_partitions(rows, "ds", self._new_folder(label))
 
     def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
         """Replace the days of a range, both ends included, all at once. A day without new rows becomes empty."""
         self._required_versions()
         in_range = rows.where(F.col("ds").between(first_day, last_day))
-        self._write(in_range, f"{first_day}_{last_day}", is_patch=True)
+        _write_partitions(in_range, "ds", self._new_folder(f"{first_day}_{last_day}", is_patch=True))
 
     def read(self) -> DataFrame:
         """Every day as it was last written. Filters on ``ds`` skip the other days' files."""
@@ -189,4 +196,4 @@ class AppendTable:
             stored = [folder for folder in stored if folder.rpartition("=")[2] in wanted]
         if stored:
             rows = rows.join(_read_partitions(self.spark, self.schema, self.path, stored), self.key, "anti")
-        _partitioned_writer(rows, self.partition).mode("append").parquet(self.path)
+        _write_partitions(rows, self.partition, self.path, "append")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pollscope.functions import named
-from pollscope.functions.times import day_of
+from pollscope.functions.times import day_of, month_of
 from pollscope.operators.joins import union_all
 from pollscope.plans.vote_points import OWNER_KEY, known_amounts, ordered_amounts, vote_bookings, vote_roles
 from pollscope.session import run_concurrently
@@ -13,39 +13,43 @@ from pollscope.sources.schemas import EXPORT_COLUMNS, ddl
 from pollscope.sources.tables import AppendTable, KeyedTable
 from pollscope.streaming.landing import Landing, batch_label
 
-_LEDGER_COLUMNS = EXPORT_COLUMNS["point_history"] | {"ds": "date"}
+_BOOKING_COLUMNS = EXPORT_COLUMNS["point_history"]
+
+
+def _booking_table(warehouse: Warehouse, name: str, period: str) -> AppendTable:
+    return AppendTable(warehouse.spark, warehouse.path(name), ddl(_BOOKING_COLUMNS | {period: "date"}), "id", period)
 
 
 def ledger_table(warehouse: Warehouse) -> AppendTable:
     """The bookings that have an amount, once each, stored by day."""
-    return AppendTable(warehouse.spark, warehouse.path("point_ledger"), ddl(_LEDGER_COLUMNS), "id", "ds")
+    return _booking_table(warehouse, "point_ledger", "ds")
 
 
 def quarantine_table(warehouse: Warehouse) -> AppendTable:
-    """The bookings that lack an amount, once each, stored by day."""
-    return AppendTable(warehouse.spark, warehouse.path("point_quarantine"), ddl(_LEDGER_COLUMNS), "id", "ds")
+    """The bookings that lack an amount, once each, stored by month."""
+    return _booking_table(warehouse, "point_quarantine", "month")
 
 
 def start_point_ingest(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Land arriving bookings in the ledger or the quarantine.
 
-    Copies of a booking are equal and so share their day. Checking a batch against the stored ids of its own days
-    finds a copy however late it comes, without any state that grows with the ledger.
+    Copies of a booking are equal and so share their partition. Checking a batch against the stored ids of its own
+    partitions finds a copy however late it comes, without any state that grows with the ledger.
     """
-    tables = {True: ledger_table(warehouse), False: quarantine_table(warehouse)}
+    ledger = ledger_table(warehouse)
+    routes = {"delta_point IS NOT NULL": ledger, "delta_point IS NULL": quarantine_table(warehouse)}
 
     def store(batch: DataFrame, _: int) -> None:
-        def append(share: tuple[bool, list]) -> None:
-            has_amount, days = share
-            rows = batch.where(f"has_amount = {has_amount}").select(*_LEDGER_COLUMNS).distinct()
-            tables[has_amount].append_new(rows, partitions=days)
+        def append(condition: str) -> None:
+            table = routes[condition]
+            rows = batch.where(condition).select(*_BOOKING_COLUMNS, table.partition)
+            periods = [period for (period,) in rows.select(table.partition).distinct().collect()]
+            table.append_new(rows.distinct(), periods)
 
-        shares = batch.groupBy("has_amount").agg(*named(days="collect_set(ds)")).collect()
-        run_concurrently(batch.sparkSession, append, shares)
+        run_concurrently(batch.sparkSession, append, routes)
 
-    bookings = landing.stream("point_history")
-    marked = bookings.select("*", *named(ds=day_of("created_at"), has_amount="delta_point IS NOT NULL"))
-    return landing.start(marked, tables[True].path, store)
+    bookings = landing.stream("point_history").select("*", *named(ds=day_of("created_at"), month=month_of("created_at")))
+    return landing.start(bookings, ledger.path, store)
 
 
 def live_vote_points(warehouse: Warehouse) -> KeyedTable:
