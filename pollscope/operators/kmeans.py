@@ -41,7 +41,8 @@ class Clustering:
 
     def renumbered(self, order: Sequence[int]) -> "Clustering":
         """The same grouping, with the clusters numbered in the given order."""
-        return Clustering(self.centres[order], self.means[order], self.sizes[order], self.first_ids[order], self.inertia)
+        per_cluster = (self.centres, self.means, self.sizes, self.first_ids)
+        return Clustering(*[values[order] for values in per_cluster], self.inertia)
 
     def label(self, vector: str = "vector") -> Column:
         """The number of the cluster that a vector belongs to."""
@@ -93,22 +94,23 @@ class _Coreset:
         return means
 
     def _spread_out(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few likely points becomes the next centre."""
+        """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few likely points is the next centre."""
         chosen = [random.choice(len(self.vectors), p=self.weights / self.weights.sum())]
         errors = self.errors(self.vectors[chosen])
         while len(chosen) < k:
             candidates = random.choice(len(errors), size=4, p=errors / errors.sum())
-            outcomes = [np.minimum(errors, self.weights * squared_lengths(self.vectors - self.vectors[c])) for c in candidates]
+            distances = [squared_lengths(self.vectors - self.vectors[candidate]) for candidate in candidates]
+            outcomes = [np.minimum(errors, self.weights * distance) for distance in distances]
             best = np.argmin([outcome.sum() for outcome in outcomes])
             chosen.append(candidates[best])
             errors = outcomes[best]
         return self.vectors[chosen]
 
     def _settle(self, centres: np.ndarray) -> np.ndarray:
-        k, previous = len(centres), None
+        k, previous = len(centres), -1
         for _ in range(MAX_PASSES):
             labels = nearest(self.vectors, centres)
-            if np.array_equal(labels, previous):
+            if np.average(labels != previous, weights=self.weights) <= MOVED_SHARE / 4:
                 break
             sizes = np.bincount(labels, self.weights, k)
             centres, previous = self.means(_weighted_sums(self.vectors, self.weights, labels, k), sizes), labels
@@ -136,7 +138,8 @@ def _lloyd_pass(
                 sums = _weighted_sums(np.column_stack([np.ones(len(ids)), errors, moved, vectors]), weights, labels, k)
                 first_ids = np.full(k, np.iinfo(np.int64).max)
                 np.minimum.at(first_ids, labels, ids)
-                yield pa.record_batch({"k": [k] * k, "cluster": range(k), "first_id": first_ids, "sums": to_lists(sums)})
+                columns = {"k": [k] * k, "cluster": range(k), "first_id": first_ids, "sums": to_lists(sums)}
+                yield pa.record_batch(columns)
 
     totals = sorted(
         points.rows.mapInArrow(task_sums, "k bigint, cluster bigint, first_id bigint, sums array<double>")

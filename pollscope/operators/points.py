@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pollscope.functions import named
-from pollscope.session import materialize
+from pollscope.session import materialize, small_tasks
 
 
 @dataclass(frozen=True)
@@ -27,19 +27,17 @@ class PointSet:
 
 def point_set(rows: DataFrame, id_column: str) -> PointSet:
     """Collapse the rows' equal vectors, which activity counts produce in bulk, and spread the rest over all cores."""
-    distinct = materialize(
-        rows.groupBy("vector")
-        .agg(*named(id=f"min({id_column})", weight="count(*)"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "id")
-        .sortWithinPartitions("id")
-    )
+    merged = rows.groupBy("vector").agg(*named(id=f"min({id_column})", weight="count(*)"))
+    with small_tasks(rows.sparkSession):
+        distinct = materialize(merged.sortWithinPartitions("id"))
     moments = named(
         distinct="count(*)",
         size="sum(weight)",
         mean="sum(weight * x) / sum(weight)",
         mean_square="sum(weight * x * x) / sum(weight)",
     )
-    axes = sorted(distinct.selectExpr("weight", "posexplode(vector) AS (axis, x)").groupBy("axis").agg(*moments).collect())
+    coordinates = distinct.selectExpr("weight", "posexplode(vector) AS (axis, x)")
+    axes = sorted(coordinates.groupBy("axis").agg(*moments).collect())
     if not axes:
         return PointSet(distinct, 0, 0, np.zeros(0), 0.0)
     if axes[0].size != axes[-1].size:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollscope.functions import ColumnOrName, as_column
+from pollscope.functions import ColumnOrName, named
 from pollscope.functions.vectors import constant_array
 from pollscope.operators.joins import join_null_safe
 from pollscope.session import materialize, task_count
@@ -34,7 +34,7 @@ def leaderboards(
     rows: DataFrame, scores: Mapping[str, ColumnOrName], ties: Sequence[ColumnOrName], size: int
 ) -> DataFrame:
     """Several top lists from one pass: per named score, the rows that score highest, as ``ranking`` and ``rank``."""
-    entries = [F.struct(F.lit(name).alias("ranking"), as_column(score).alias("score")) for name, score in scores.items()]
+    entries = [F.struct(*named(ranking=F.lit(name), score=score)) for name, score in scores.items()]
     scored = rows.select(F.inline(F.array(*entries)), "*")
     return top_per_group(scored, ["ranking"], [F.desc("score"), *ties], size)
 

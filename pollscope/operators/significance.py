@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pollscope.functions.distributions import chi_squared_tail, f_tail
 from pollscope.operators.joins import broadcast_if_few
-from pollscope.operators.summaries import frequencies, quantile, ranked, squared_deviations, weighted_mean
+from pollscope.operators.summaries import frequencies, naming_all, quantile, ranked, squared_deviations, weighted_mean
 from pollscope.session import materialize
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -19,16 +19,17 @@ def _group_frequencies(rows: DataFrame, group: str, columns: Sequence[str]) -> D
     return frequencies(rows, columns, [group]).where(F.col("value").isNotNull() & F.col(group).isNotNull())
 
 
-def _variance_split(counts: DataFrame, group: str, score: Column) -> DataFrame:
+def _variance_split(counts: DataFrame, group: str, columns: Sequence[str], score: Column) -> DataFrame:
     """One-way analysis of variance of ``score``: per column, the sums of squares ``between`` and ``within`` groups."""
     groups = counts.groupBy("column_name", group).agg(
         F.sum("frequency").alias("frequency"),
         weighted_mean(score).alias("mean"),
         F.when(F.min(score) < F.max(score), squared_deviations(score)).otherwise(0.0).alias("within"),
     )
-    return groups.groupBy("column_name").agg(
+    per_column = naming_all(groups, columns).groupBy("column_name")
+    return per_column.agg(
         F.sum("frequency").alias("n"),
-        F.count("*").cast("int").alias("k"),
+        F.count(group).cast("int").alias("k"),
         squared_deviations(F.col("mean")).alias("between"),
         F.sum("within").alias("within"),
     )
@@ -60,7 +61,7 @@ def kruskal_wallis(rows: DataFrame, group: str, columns: Sequence[str]) -> DataF
     pooled = counts.groupBy("column_name", "value").agg(F.sum("frequency").alias("frequency"))
     centred_rank = F.col("before") + (F.col("frequency") - F.col("total")) / 2
     ranks = ranked(pooled).select("column_name", "value", centred_rank.alias("rank"))
-    split = _variance_split(counts.join(ranks, ["column_name", "value"]), group, F.col("rank"))
+    split = _variance_split(counts.join(ranks, ["column_name", "value"]), group, columns, F.col("rank"))
     statistic = (F.col("n") - 1) * F.try_divide("between", F.col("between") + F.col("within"))
     return _conclude(split, statistic, chi_squared_tail(F.col("statistic"), F.col("k") - 1))
 
@@ -73,7 +74,7 @@ def levene(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     counts = ranked(_group_frequencies(rows, group, columns), [group])
     medians = counts.groupBy("column_name", group).agg(quantile(0.5).alias("median"))
     centred = counts.join(broadcast_if_few(medians), ["column_name", group])
-    split = _variance_split(centred, group, F.abs(F.col("value") - F.col("median")))
+    split = _variance_split(centred, group, columns, F.abs(F.col("value") - F.col("median")))
     between_freedom, within_freedom = F.col("k") - 1, F.col("n") - F.col("k")
     statistic = F.try_divide(F.col("between") * within_freedom, F.col("within") * between_freedom)
     return _conclude(split, statistic, f_tail(F.col("statistic"), between_freedom, within_freedom))

@@ -135,5 +135,6 @@ def label_silhouettes(points: DataFrame, labellings: Mapping[str, ColumnOrName])
 
 def mean_silhouettes(points: DataFrame, labellings: Mapping[str, ColumnOrName]) -> dict[str, float | None]:
     """The mean silhouette over all points under each labelling."""
-    overall = label_silhouettes(points, labellings).groupBy("labelling").agg(F.expr("sum(size * silhouette) / sum(size)"))
+    per_label = label_silhouettes(points, labellings)
+    overall = per_label.groupBy("labelling").agg(F.expr("sum(size * silhouette) / sum(size)"))
     return {labelling: None if mean is None else settled(mean) for labelling, mean in overall.collect()}

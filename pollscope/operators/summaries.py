@@ -74,17 +74,17 @@ def squared_deviations(value: Column) -> Column:
     return F.abs(weighted_mean(value**2) - weighted_mean(value) ** 2) * F.sum("frequency")
 
 
-def _naming_all(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """An ungrouped frequency table in which every column appears, even if the input had no rows."""
+def naming_all(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A frequency table with one row of frequency 0 per column, so that each is reported even without input rows."""
     blanks = counts.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("frequency")
     )
-    return union_all([counts.where(F.col("value").isNotNull()), blanks])
+    return union_all([counts.where("frequency > 0"), blanks])
 
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``column_name``: ``n``, ``mean``, sample ``std``, ``min``, exact quartiles and ``max``."""
-    counts = frequencies(rows, columns, by) if by else _naming_all(frequencies(rows, columns), columns)
+    counts = frequencies(rows, columns, by) if by else naming_all(frequencies(rows, columns), columns)
     n = F.sum("frequency")
     deviations = squared_deviations(F.col("value").cast("double") - F.col("lowest"))
     return (
@@ -105,7 +105,7 @@ def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
 def box_stats(rows: DataFrame, columns: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Per ``column_name``: quartiles, whiskers, and the values beyond ``reach`` interquartile ranges from the box."""
-    counts = ranked(_naming_all(frequencies(rows, columns), columns))
+    counts = ranked(naming_all(frequencies(rows, columns), columns))
     box_per_column = counts.groupBy("column_name").agg(
         quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
     )

@@ -23,10 +23,11 @@ def count_activity(point_history: DataFrame, vote_records: DataFrame, account_lo
     """
     point_counter = "CASE WHEN delta_point < 0 THEN 'pointuse_cnt' WHEN delta_point > 0 THEN 'pointget_cnt' END"
     log_counter = " ".join(f"WHEN '{kind}' THEN '{name}'" for kind, name in LOG_KIND_COUNTERS.items())
+    both_sides = "stack(2, user_id, 'vote_cnt', chosen_user_id, 'chosen_cnt')"
     actions = union_all(
         [
             point_history.selectExpr("user_id", f"{point_counter} AS counter"),
-            vote_records.selectExpr("stack(2, user_id, 'vote_cnt', chosen_user_id, 'chosen_cnt') AS (user_id, counter)"),
+            vote_records.selectExpr(f"{both_sides} AS (user_id, counter)"),
             account_logs.selectExpr("user_id", f"CASE kind {log_counter} END AS counter"),
         ]
     )

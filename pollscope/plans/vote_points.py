@@ -56,16 +56,18 @@ def logs_up_to(exports: Exports, run_day: date | None = None) -> list[DataFrame]
 def list_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFrame:
     """The vote-point rows: one per vote and role whose user has bookings for that vote. A self-vote has both roles.
 
-    Adds the owner's amounts as ``delta_points``, and ``last_booked_at``. Both logs are shuffled once, by vote and
-    owner, which a busy user cannot skew. Partial lists would be no smaller than their rows, so none are built.
+    Adds the owner's amounts as ``delta_points``, and ``last_booked_at``. Everything is shuffled by vote and owner,
+    which a busy user cannot skew, and only once. Bookings that match no vote leave before the lists are built, so
+    the only groups ever held in memory are the lists that the result contains.
     """
+    roles = vote_roles(vote_records).hint("merge")
     per_owner = (
         vote_bookings(point_history)
-        .repartition(*OWNER_KEY)
+        .join(roles, OWNER_KEY, "semi")
         .groupBy(*OWNER_KEY)
         .agg(*named(delta_points=ordered_amounts(), last_booked_at="max(booked_at)"))
     )
-    return vote_roles(vote_records).join(per_owner.hint("merge"), OWNER_KEY)
+    return roles.join(per_owner, OWNER_KEY)
 
 
 def build_vote_points(exports: Exports, run_day: date | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, reports, segments, texts):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]:
+                leading = list(inspect.signature(function).parameters)[:2]
+                if leading == ["spark", "source_dir"] and not name.startswith("_"):
                     found[name] = function
     return found

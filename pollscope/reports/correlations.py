@@ -51,7 +51,7 @@ def behaviour_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     actions = union_all(
         [
             build_promo_receipts(exports).selectExpr("user_id", "1 AS claim"),
-            build_vote_points(exports).selectExpr("point_owner AS user_id", "point_gain_total + point_used_total AS net"),
+            build_vote_points(exports).select(*named(user_id="point_owner", net="point_gain_total + point_used_total")),
             build_impressions(exports).selectExpr("user_id", "1 AS impression"),
         ]
     )

@@ -41,7 +41,8 @@ def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         "listed_pieces": (listed.select("id_set", "question_piece_id"), "question_piece_id"),
     }
     return union_all(
-        count_duplicates(rows, key).selectExpr(f"'{name}' AS source", "*") for name, (rows, key) in keyed_sources.items()
+        count_duplicates(rows, key).selectExpr(f"'{name}' AS source", "*")
+        for name, (rows, key) in keyed_sources.items()
     )
 
 

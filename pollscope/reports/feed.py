@@ -69,7 +69,8 @@ def _heavy_counts(follows: DataFrame, ballots: DataFrame, voters: DataFrame, siz
     counts = _count_friends(union_all([others, head]))
 
     # A user without a clique gets a key of their own, so that such rows do not gather on popular questions.
-    with_clique = counts.join(users, "user_id", "left").withColumn("clique", F.expr("coalesce(clique, string(user_id))"))
+    clique_key = F.expr("coalesce(clique, string(user_id))")
+    with_clique = counts.join(users, "user_id", "left").withColumn("clique", clique_key)
     return with_clique.join(clique_counts, ["clique", "question_id"], "left").selectExpr(
         "user_id", "question_id", "friend_voters + coalesce(clique_voters, 0) AS friend_voters"
     )
@@ -82,7 +83,7 @@ def build_feeds(
     max_questions: int = MAX_ORDINARY_QUESTIONS,
     max_circle: int = MAX_ORDINARY_CIRCLE,
 ) -> DataFrame:
-    """Each user's ``size`` questions with the most ``friend_voters``; the two limits choose the plan, not the result."""
+    """Each user's ``size`` questions with the most ``friend_voters``. The limits choose the plan, not the result."""
     ballots = materialize(
         vote_records.where("question_id IS NOT NULL").selectExpr("user_id AS voter", "question_id").distinct()
     )
@@ -101,7 +102,8 @@ def build_feeds(
     counts = [_ordinary_counts(follows.join(heavy, "user_id", "anti"), ballots.join(prolific, "voter", "anti"))]
     if not heavy.isEmpty():
         counts.append(_heavy_counts(follows.join(heavy, "user_id", "semi"), ballots, voters, size))
-    return union_all(top_per_group(part, ["user_id"], [F.desc("friend_voters"), "question_id"], size) for part in counts)
+    order = [F.desc("friend_voters"), "question_id"]
+    return union_all(top_per_group(part, ["user_id"], order, size) for part in counts)
 
 
 def friend_poll_feed(spark: SparkSession, source_dir: str, size: int = 5) -> DataFrame:

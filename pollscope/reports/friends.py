@@ -56,7 +56,9 @@ def friend_quartile_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the four quartiles by size, range of friend count and mean activity."""
     users = build_friend_quartiles(Exports(spark, source_dir), COMPARED_METRICS)
     means = {f"mean_{metric}": f"bround(avg({metric}), 2)" for metric in COMPARED_METRICS}
-    figures = named(user_count="count(user_id)", min_friends="min(friend_count)", max_friends="max(friend_count)", **means)
+    figures = named(
+        user_count="count(user_id)", min_friends="min(friend_count)", max_friends="max(friend_count)", **means
+    )
     return _with_every_quartile(users).groupBy("quartile").agg(*figures)
 
 
@@ -68,7 +70,10 @@ def friend_quartile_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
         users.agg(*named(**{metric: both_means.format(metric) for metric in COMPARED_METRICS}))
         .unpivot([], None, "metric", "means")
         .selectExpr(
-            "metric", "means.bottom AS bottom_mean", "means.top AS top_mean", "try_divide(means.top, means.bottom) AS uplift"
+            "metric",
+            "means.bottom AS bottom_mean",
+            "means.top AS top_mean",
+            "try_divide(means.top, means.bottom) AS uplift",
         )
     )
 

@@ -85,10 +85,11 @@ def participation_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the headline shares of users who ever voted, were ever chosen, or withdrew."""
     exports = Exports(spark, source_dir)
     users, votes, _ = exports.tables("app_users", "vote_records", "account_logs").values()
+    roles = votes.selectExpr("stack(2, 'voter', user_id, 'chosen', chosen_user_id) AS (fact, user)")
     facts = union_all(
         [
             users.selectExpr("'account' AS fact", "ban_status"),
-            votes.selectExpr("stack(2, 'voter', user_id, 'chosen', chosen_user_id) AS (fact, user)").dropna().distinct(),
+            roles.where("user IS NOT NULL").distinct(),
             exports.log("withdrawal").selectExpr("'withdrawal' AS fact"),
         ]
     )

@@ -73,7 +73,8 @@ def promo_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     delays = _claim_delays(Exports(spark, source_dir))
     whole_days = describe(delays.selectExpr("title", "floor(days) AS days"), ["days"], by=["title"])
-    return whole_days.drop("column_name").join(delays.groupBy("title").agg(*named(mean_delay_days="avg(days)")), "title")
+    exact_means = delays.groupBy("title").agg(*named(mean_delay_days="avg(days)"))
+    return whole_days.drop("column_name").join(exact_means, "title")
 
 
 def promo_delay_histograms(spark: SparkSession, source_dir: str, bins: int = 20) -> DataFrame:

@@ -55,7 +55,9 @@ def top_users_votes_skips(spark: SparkSession, source_dir: str, size: int = 10)
     """List the users who vote most and those who skip most, with their profile if the account still exists."""
     exports = Exports(spark, source_dir)
     leaders = leaderboards(_count_outcomes(build_impressions(exports), "user_id"), _VOTES_AND_SKIPS, ["user_id"], size)
-    profiles = build_accounts(exports).select("user_id", "gender", "school_type", "friend_count", "attendance_date_count")
+    profiles = build_accounts(exports).select(
+        "user_id", "gender", "school_type", "friend_count", "attendance_date_count"
+    )
     return attach_details(leaders.drop("score"), profiles, "user_id")
 
 

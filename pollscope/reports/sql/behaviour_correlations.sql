@@ -9,11 +9,11 @@ WITH users AS (
     FULL JOIN (SELECT user_id, count(*) AS shown FROM question_impressions GROUP BY ALL) USING (user_id)
 ),
 measured AS (
-    SELECT * FROM users
-    UNPIVOT (x FOR measure IN (event_participation_count, total_point_used, question_participation_count))
+    SELECT * FROM (SELECT * FROM users UNION ALL BY NAME SELECT NULL AS user_id)
+    UNPIVOT INCLUDE NULLS (x FOR measure IN (event_participation_count, total_point_used, question_participation_count))
 )
-SELECT a.measure AS measure_a, b.measure AS measure_b, count(*) AS n,
+SELECT a.measure AS measure_a, b.measure AS measure_b, count(a.x) AS n,
        CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(b.x, a.x) END AS correlation
 FROM measured a
-JOIN measured b USING (user_id)
+JOIN measured b ON a.user_id IS NOT DISTINCT FROM b.user_id
 GROUP BY 1, 2

@@ -2,6 +2,7 @@ WITH friends AS (
     SELECT DISTINCT id AS user_id, unnest(TRY_CAST(TRY_CAST(friend_id_list AS JSON) AS BIGINT[])) AS friend
     FROM app_users
     WHERE regexp_full_match(friend_id_list, '\s*\[\s*(-?(0|[1-9]\d*)\s*(,\s*-?(0|[1-9]\d*)\s*)*)?\]\s*')
+      AND list_position(TRY_CAST(TRY_CAST(friend_id_list AS JSON) AS BIGINT[]), NULL) IS NULL
 ),
 candidates AS (
     SELECT f.user_id, v.question_id, count(DISTINCT friend) AS friend_voters

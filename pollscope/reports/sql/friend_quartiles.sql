@@ -8,5 +8,5 @@ FROM (
                    WHEN friend_count <= edges[4] THEN 3
                    ELSE 4
               END AS quartile
-    FROM (SELECT *, (SELECT quantile_cont(friend_count, [0, 0.25, 0.5, 0.75, 1]) FROM total_users) AS edges FROM total_users)
+    FROM (SELECT *, quantile_cont(friend_count, [0, 0.25, 0.5, 0.75, 1]) OVER () AS edges FROM total_users)
 )

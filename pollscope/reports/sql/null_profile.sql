@@ -15,8 +15,13 @@ WITH records(table_name, record) AS (
 patterns AS (
     SELECT table_name, record, count(*) AS copies FROM records GROUP BY ALL
 )
-SELECT table_name, column_name, sum(copies)::BIGINT AS row_count,
-       sum(copies * (record ->> column_name)::BOOLEAN::INTEGER)::BIGINT AS null_count,
-       sum(copies * json_contains(record, 'true')::INTEGER)::BIGINT AS incomplete_rows
-FROM (SELECT *, unnest(json_keys(record)) AS column_name FROM patterns)
-GROUP BY ALL
+SELECT table_name, column_name, coalesce(sum(copies), 0)::BIGINT AS row_count,
+       coalesce(sum(copies) FILTER ((record ->> column_name) = 'true'), 0)::BIGINT AS null_count,
+       coalesce(sum(copies) FILTER (json_contains(record, 'true')), 0)::BIGINT AS incomplete_rows
+FROM information_schema.columns
+LEFT JOIN patterns USING (table_name)
+WHERE table_name IN (
+    'app_users', 'attendance', 'class_groups', 'schools', 'questions', 'topics', 'question_sets', 'question_pieces',
+    'vote_records', 'point_history', 'account_logs', 'promotions'
+)
+GROUP BY 1, 2

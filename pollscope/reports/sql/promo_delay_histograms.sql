@@ -8,5 +8,6 @@ WITH ranges AS (
 )
 SELECT title, bin::INTEGER AS bin, low + span * bin / 20 AS lower_edge, low + span * (bin + 1) / 20 AS upper_edge,
        (SELECT count(delay) FROM claim_delays c
-        WHERE c.title = r.title AND bin = if(is_constant, 10, least(floor((delay - low) * 20 / span), 19))) AS claim_count
+        WHERE c.title = r.title
+          AND bin = if(is_constant, 10, least(floor((delay - low) * 20 / span), 19))) AS claim_count
 FROM (SELECT *, unnest(range(20)) AS bin FROM ranges) r

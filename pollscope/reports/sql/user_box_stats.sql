@@ -5,7 +5,7 @@ WITH boxes AS (
     FROM activity_values
     GROUP BY column_name
 )
-SELECT column_name, count(*) AS n, q1, median, q3,
+SELECT column_name, count(value) AS n, q1, median, q3,
        least(min(value) FILTER (value >= low), q1) AS whisker_low,
        greatest(max(value) FILTER (value <= high), q3) AS whisker_high,
        count(*) FILTER (value < low OR value > high) AS outlier_count

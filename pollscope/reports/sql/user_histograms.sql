@@ -1,6 +1,6 @@
 -- builds on: activity_values
 WITH measured AS (
-    SELECT column_name, value::HUGEINT AS value, 30 AS bins FROM activity_values
+    SELECT column_name, value::HUGEINT AS value, 30 AS bins FROM activity_values WHERE value IS NOT NULL
     UNION ALL SELECT 'point', point, 50 FROM app_users WHERE point IS NOT NULL
     UNION ALL SELECT 'report_count', report_count, 20 FROM app_users WHERE report_count IS NOT NULL
 ),

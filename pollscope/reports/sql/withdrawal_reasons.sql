@@ -1,4 +1,5 @@
-SELECT reason, count(*) AS withdrawal_count, round_even(100000 * count(*) / sum(count(*)) OVER (), 0) / 1000 AS percentage
+SELECT reason, count(*) AS withdrawal_count,
+       round_even(100000 * count(*) / sum(count(*)) OVER (), 0) / 1000 AS percentage
 FROM account_logs
 WHERE kind = 'withdrawal'
 GROUP BY reason

@@ -130,7 +130,8 @@ def attendee_cluster_comparison(spark: SparkSession, source_dir: str, target: st
     labelled = materialize(scores.select("user_id", *labels, *ATTENDEE_MEASURES))
     warehouse = Warehouse(spark, target)
     for space in ("full", "reduced"):
-        warehouse.publish(f"attendee_clusters_{space}", cluster_profile(labelled, f"cluster_{space}", ATTENDEE_MEASURES))
+        profiles = cluster_profile(labelled, f"cluster_{space}", ATTENDEE_MEASURES)
+        warehouse.publish(f"attendee_clusters_{space}", profiles)
     return labelled.drop(*ATTENDEE_MEASURES).withColumns(
         {"silhouette_full": F.lit(full_silhouette), "silhouette_reduced": F.lit(reduced_silhouette)}
     )

@@ -85,7 +85,8 @@ def activity_clusters(spark: SparkSession, source_dir: str, target: str | None =
     users = _features(_ordinary_users(spark, source_dir)).rows
     types, silhouette = cluster_users(users, ACTIVITY_TYPES, SEED)
     labelled = materialize(users.withColumn("cluster", types.label()).drop("vector"))
-    Warehouse(spark, target).publish("activity_cluster_profiles", cluster_profile(labelled, "cluster", ACTIVITY_MEASURES))
+    profiles = cluster_profile(labelled, "cluster", ACTIVITY_MEASURES)
+    Warehouse(spark, target).publish("activity_cluster_profiles", profiles)
     return labelled.select("user_id", "cluster", F.lit(silhouette).alias("silhouette"))
 
 

@@ -1,7 +1,8 @@
 -- builds on: final_users
 WITH measured AS (
     SELECT user_id, unnest(range(7)) AS place,
-           unnest(['attendance_count', 'friend_count', 'vote_cnt', 'event_cnt', 'buy_cnt', 'chosen_cnt', 'pointuse_cnt'])
+           unnest(['attendance_count', 'friend_count', 'vote_cnt', 'event_cnt', 'buy_cnt', 'chosen_cnt',
+                   'pointuse_cnt'])
                AS feature,
            ln(1 + unnest([attendance_count, friend_count, vote_cnt, event_cnt, buy_cnt, chosen_cnt, pointuse_cnt])) AS x
     FROM final_users

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -50,6 +50,11 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which adaptive execution keeps all cores busy even on little data, for work that is slow per byte."""
+    return unless_set(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"})
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that costs far more than its input's size suggests to adaptive execution."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

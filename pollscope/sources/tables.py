@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollscope.operators.joins import join_null_safe, union_all
-from pollscope.session import small_frame, unless_set
+from pollscope.session import small_frame, small_tasks, unless_set
 
 _VERSION_FOLDER = re.compile(r"(?P<path>.*/(?P<label>[^/]+?)(?P<patch>\.patch)?\.v(?P<number>\d+))(/_SUCCESS)?")
 
@@ -46,7 +46,7 @@ def _marking_writer(rows: DataFrame) -> DataFrameWriter:
 def _write_partitions(rows: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Rebalancing gives a small partition one file and splits a large one over many tasks."""
     # Small partitions cost by their files, not by their bytes, so they should not all end up in one task.
-    with unless_set(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+    with small_tasks(rows.sparkSession):
         _marking_writer(rows.hint("rebalance", column)).parquet(path, mode, partitionBy=column)
 
 

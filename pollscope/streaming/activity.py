@@ -70,7 +70,11 @@ def start_category_rates(landing: Landing, warehouse: Warehouse, labels: DataFra
     """
     table = category_rates_table(warehouse)
     categories = materialize(labels.select("question_id", "category_nlp"))
-    counts = {"piece_count": "count(*)", "voted": "sum(coalesce(is_voted, 0))", "skipped": "sum(coalesce(is_skipped, 0))"}
+    counts = {
+        "piece_count": "count(*)",
+        "voted": "sum(coalesce(is_voted, 0))",
+        "skipped": "sum(coalesce(is_skipped, 0))",
+    }
 
     def add(batch: DataFrame, batch_id: int) -> None:
         last_added = table.last_label()

@@ -7,7 +7,7 @@ from pollscope.functions import named
 from pollscope.functions.times import day_of, month_of
 from pollscope.operators.joins import union_all
 from pollscope.plans.vote_points import OWNER_KEY, known_amounts, ordered_amounts, vote_bookings, vote_roles
-from pollscope.session import run_concurrently
+from pollscope.session import run_concurrently, small_tasks
 from pollscope.sources import Warehouse
 from pollscope.sources.schemas import EXPORT_COLUMNS, ddl
 from pollscope.sources.tables import AppendTable, KeyedTable
@@ -43,12 +43,14 @@ def start_point_ingest(landing: Landing, warehouse: Warehouse) -> StreamingQuery
         def append(condition: str) -> None:
             table = routes[condition]
             rows = batch.where(condition).select(*_BOOKING_COLUMNS, table.partition)
-            periods = [period for (period,) in rows.select(table.partition).distinct().collect()]
-            table.append_new(rows.distinct(), periods)
+            touched = [period for (period,) in rows.select(table.partition).distinct().collect()]
+            table.append_new(rows.distinct(), touched)
 
-        run_concurrently(batch.sparkSession, append, routes)
+        with small_tasks(batch.sparkSession):
+            run_concurrently(batch.sparkSession, append, routes)
 
-    bookings = landing.stream("point_history").select("*", *named(ds=day_of("created_at"), month=month_of("created_at")))
+    periods = named(ds=day_of("created_at"), month=month_of("created_at"))
+    bookings = landing.stream("point_history").select("*", *periods)
     return landing.start(bookings, ledger.path, store)
 
 

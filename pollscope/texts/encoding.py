@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pollscope.operators.encoders import Encoder, hashing_encoder
 from pollscope.operators.joins import union_all
 from pollscope.plans.categories import MIN_SIMILARITY, categorize
+from pollscope.session import task_count
 from pollscope.sources import Exports
 from pollscope.texts.keywords import distinct_texts
 
@@ -33,4 +34,4 @@ def question_encoding(spark: SparkSession, source_dir: str, encoder: Encoder = D
         ]
     )
     # Texts are small and encoding them is costly, so they are spread over all cores whatever their size.
-    return encoder(texts.distinct().repartition(spark.sparkContext.defaultParallelism, "text"))
+    return encoder(texts.distinct().repartition(task_count(spark), "text"))

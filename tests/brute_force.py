@@ -26,8 +26,9 @@ def shapiro_w(values: np.ndarray) -> float:
     """W from the explicit vector of Royston's weights, for six values or more."""
     n = len(values)
     scores = np.array([NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
-    last = scores[-1] / np.linalg.norm(scores) + np.polyval([-2.706056, 4.434685, -2.07119, -0.147981, 0.221157, 0], n**-0.5)
-    before = scores[-2] / np.linalg.norm(scores) + np.polyval([-3.582633, 5.682633, -1.752461, -0.293762, 0.042981, 0], n**-0.5)
+    unit = scores / np.linalg.norm(scores)
+    last = unit[-1] + np.polyval([-2.706056, 4.434685, -2.07119, -0.147981, 0.221157, 0], n**-0.5)
+    before = unit[-2] + np.polyval([-3.582633, 5.682633, -1.752461, -0.293762, 0.042981, 0], n**-0.5)
     inner = scores[2:-2] / np.linalg.norm(scores[2:-2]) * np.sqrt(1 - 2 * last**2 - 2 * before**2)
     return np.corrcoef([-last, -before, *inner, before, last], np.sort(values))[0, 1] ** 2
 

@@ -57,7 +57,8 @@ def test_silhouette_stays_close_to_all_pairs(spark, shape):
     }[shape]
     exact = brute_force.silhouettes(points, labels)
     found = tuples(label_silhouettes(frame(spark, points, labels), {"given": "kind"}), "label", "size", "silhouette")
-    assert found == [(str(k), (labels == k).sum(), pytest.approx(exact[labels == k].mean(), abs=0.01)) for k in range(4)]
+    expected = [(str(k), (labels == k).sum(), pytest.approx(exact[labels == k].mean(), abs=0.01)) for k in range(4)]
+    assert found == expected
 
 
 def test_silhouette_of_lone_points_equal_points_and_a_lone_label(spark):

@@ -13,13 +13,20 @@ from tests.support import tuples, vote
 def test_both_plans_give_the_exact_feed(wide_spark, exports_of, max_questions, max_circle):
     """Users 0 to 2 vote on most questions and are friends of many; user 3 is a friend of everyone."""
     chance = random.Random(6)
-    voted = {user: chance.choices([*range(40), None], k=60 if user < 3 else chance.choice([0, 2, 9])) for user in range(70)}
-    friends = {user: chance.choices(range(75), k=chance.choice([0, 1, 6])) + chance.sample(range(3), user % 3) for user in range(60)}
+    questions = [*range(40), None]
+    voted = {user: chance.choices(questions, k=60 if user < 3 else chance.choice([0, 2, 9])) for user in range(70)}
+    friends = {
+        user: chance.choices(range(75), k=chance.choice([0, 1, 6])) + chance.sample(range(3), user % 3)
+        for user in range(60)
+    }
     friends[3] = list(range(70))
     ballots = [(user, question) for user, questions in voted.items() for question in questions]
     # The last list is made up as a damaged one.
-    accounts = [{"id": user, "friend_id_list": json.dumps(ids)} for user, ids in friends.items()] + [{"id": 60, "friend_id_list": "[0, 1] #old"}]
-    folder = exports_of(app_users=accounts, vote_records=[vote(n, user, None, question_id=q) for n, (user, q) in enumerate(ballots)])
+    lists = {user: json.dumps(ids) for user, ids in friends.items()} | {60: "[0, 1] #old"}
+    folder = exports_of(
+        app_users=[{"id": user, "friend_id_list": text} for user, text in lists.items()],
+        vote_records=[vote(n, user, None, question_id=question) for n, (user, question) in enumerate(ballots)],
+    )
 
     expected = []
     for user, ids in friends.items():

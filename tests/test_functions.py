@@ -51,7 +51,8 @@ def test_list_length_follows_strict_json(spark, list_texts):
 
 def test_id_list_takes_only_arrays_of_64_bit_integers(spark, list_texts):
     def ids(value):
-        return value if isinstance(value, list) and all(type(x) is int and -(2**63) <= x < 2**63 for x in value) else None
+        is_ids = isinstance(value, list) and all(type(x) is int and -(2**63) <= x < 2**63 for x in value)
+        return value if is_ids else None
 
     assert apply(spark, id_list("x"), list_texts) == [ids(parsed(text)) for text in list_texts]
 
@@ -69,7 +70,8 @@ def test_run_day_is_the_date_in_seoul():
 
 
 def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
-    rows = small_frame(spark, [(datetime(2024, 3, 10, 1, 30), datetime(2024, 3, 10, 2, 30, 0, 7))], "a timestamp_ntz, b timestamp_ntz")
+    pair = (datetime(2024, 3, 10, 1, 30), datetime(2024, 3, 10, 2, 30, 0, 7))
+    rows = small_frame(spark, [pair], "a timestamp_ntz, b timestamp_ntz")
     found = rows.select(times.micros_between("a", "b"), times.micros_between("b", "a"), times.hour_start("b")).first()
     assert tuple(found) == (3_600_000_007, -3_600_000_007, datetime(2024, 3, 10, 2))
 
@@ -88,7 +90,8 @@ def test_percentage_sends_exact_halves_to_even(spark):
 def test_trend_line_is_null_where_it_is_undefined(spark):
     groups = {"line": [(1, 3), (2, 5), (4, 9), (7, None)], "flat x": [(0.1, y) for y in range(49)], "one": [(1, 1)]}
     groups["flat y"] = [(x, 2) for x in range(5)]
-    rows = small_frame(spark, [(g, *xy) for g, points in groups.items() for xy in points], "g string, x double, y double")
+    labelled = [(group, *point) for group, points in groups.items() for point in points]
+    rows = small_frame(spark, labelled, "g string, x double, y double")
     fits = {row.g: tuple(row)[1:] for row in rows.repartition(5).groupBy("g").agg(*trend_line("x", "y")).collect()}
     assert fits["line"] == pytest.approx((3, 1, 2, 1))
     assert fits["flat y"] == pytest.approx((5, None, 0, 2))

@@ -25,7 +25,8 @@ def test_lookup_spreads_a_hot_key_and_keeps_every_row(wide_spark, facts, how):
     dimension = wide_spark.range(1_000).selectExpr("id % 900 AS key", "id AS detail")
     joined = joins.lookup(facts, dimension, "key", spread_by="id", how=how)
     assert tuples(joined) == tuples(facts.join(dimension, "key", how))
-    hot_rows_per_task = dict(joined.withColumn("task", F.spark_partition_id()).where("key = 7").groupBy("task").count().collect())
+    hot_rows = joined.withColumn("task", F.spark_partition_id()).where("key = 7")
+    hot_rows_per_task = dict(hot_rows.groupBy("task").count().collect())
     assert max(hot_rows_per_task.values()) < 0.5 * sum(hot_rows_per_task.values())
 
 
@@ -68,7 +69,10 @@ def test_repeat_rows_numbers_the_copies_of_a_large_group(spark):
 
 def test_describe_matches_numpy_for_large_offsets_and_ties(wide_spark):
     chance = random.Random(2)
-    columns = {"far": [10**12 + chance.randrange(1000) for _ in range(500)], "tied": chance.choices([0, 0, 0, 1, 9], k=500)}
+    columns = {
+        "far": [10**12 + chance.randrange(1000) for _ in range(500)],
+        "tied": chance.choices([0, 0, 0, 1, 9], k=500),
+    }
     rows = small_frame(wide_spark, [*zip(*columns.values(), strict=True), (None, None)], "far bigint, tied bigint")
     for name, *found in tuples(summaries.describe(rows, list(columns))):
         values = np.array(columns[name])
@@ -84,7 +88,8 @@ def test_columns_without_values_are_still_described(spark):
 
 def test_whiskers_stop_at_values_and_never_enter_the_box(spark):
     rows = small_frame(spark, zip([1, 2, 3, 4, 7, 100], [0, 0, 0, 8, None, None], strict=True), "a bigint, b bigint")
-    assert tuples(summaries.box_stats(rows, ["a", "b"])) == [("a", 6, 2.25, 3.5, 6.25, 1, 7, 1), ("b", 4, 0, 0, 2, 0, 2, 1)]
+    found = tuples(summaries.box_stats(rows, ["a", "b"]))
+    assert found == [("a", 6, 2.25, 3.5, 6.25, 1, 7, 1), ("b", 4, 0, 0, 2, 0, 2, 1)]
 
 
 def test_quantile_bins_hold_their_upper_edge_and_refuse_equal_edges(spark):
@@ -121,7 +126,8 @@ def test_every_row_wins_the_lottery_equally_often(spark):
 
 
 def test_duplicates_treat_null_as_one_key(spark):
-    rows = small_frame(spark, [(1, "a"), (1, "a"), (1, "A"), (None, None), (None, None), (None, "b")], "k int, v string")
+    values = [(1, "a"), (1, "a"), (1, "A"), (None, None), (None, None), (None, "b")]
+    rows = small_frame(spark, values, "k int, v string")
     assert tuples(quality.count_duplicates(rows, "k")) == [(6, 2, 1, 4)]
     assert tuples(quality.count_duplicates(rows.where("k < 0"), "k")) == [(0, 0, 0, 0)]
     assert tuples(quality.count_nulls(rows)) == [("k", 6, 3, 3), ("v", 6, 2, 3)]

@@ -27,7 +27,8 @@ def test_headcount_runs_through_months_without_votes(spark, exports_of):
         vote_records=[vote(1, 1, 2), vote(2, 1, 2, datetime(2023, 7, 1))],
     )
     assert tuples(growth.monthly_vote_ratio(spark, folder)) == [("2023-05", 1, 2, 50), ("2023-07", 1, 0, None)]
-    assert tuples(growth.monthly_signups_withdrawals(spark, folder)) == [("2023-04", 1, None, False), ("2023-05", 1, None, False)]
+    months = tuples(growth.monthly_signups_withdrawals(spark, folder))
+    assert months == [("2023-04", 1, None, False), ("2023-05", 1, None, False)]
 
 
 def test_a_bulk_booking_is_numbered_across_partitions(wide_spark, exports_of):
@@ -39,7 +40,10 @@ def test_a_bulk_booking_is_numbered_across_partitions(wide_spark, exports_of):
 def test_dropped_entries_are_published_with_their_first_reason(spark, exports_of, warehouse):
     folder = exports_of(
         questions=[{"id": 1, "question_text": ""}, {"id": 2}],
-        question_sets=[{"id": n, "user_id": 1, "question_piece_id_list": text} for n, text in enumerate(["[1, 2, 3, 4]", "[]"])],
+        question_sets=[
+            {"id": 0, "user_id": 1, "question_piece_id_list": "[1, 2, 3, 4]"},
+            {"id": 1, "user_id": 1, "question_piece_id_list": "[]"},
+        ],
         question_pieces=[{"id": 1, "question_id": 1}, {"id": 2, "question_id": 2}, {"id": 3, "is_voted": None}],
     )
     assert ("F", "kept", 1, 1) in tuples(data_quality.impression_losses(spark, folder, warehouse.root))
@@ -53,7 +57,10 @@ def test_dropped_entries_are_published_with_their_first_reason(spark, exports_of
 
 def test_an_early_claim_counts_as_a_whole_day_early(spark, exports_of):
     folder = exports_of(
-        promotions=[{"id": 1, "title": "early", "created_at": "2023-05-02"}, {"id": 2, "title": "open", "created_at": "?"}],
+        promotions=[
+            {"id": 1, "title": "early", "created_at": "2023-05-02"},
+            {"id": 2, "title": "open", "created_at": "?"},
+        ],
         account_logs=[{"id": event, "kind": "receipt", "event_id": event} for event in (1, 2, 3)],
     )
     found = tuples(purchases.promo_delay_stats(spark, folder), "title", "n", "min", "std", "mean_delay_days")
@@ -66,7 +73,8 @@ def test_an_empty_quartile_keeps_its_row(spark, exports_of):
     found = tuples(friends.friend_quartile_means(spark, folder), "quartile", "user_count", "mean_friend_count")
     assert found == [(1, 2, 1), (2, 4, 3), (3, 0, None), (4, 2, 8)]
     tested = friends.quartile_normality(spark, folder).where("metric = 'vote_cnt'")
-    assert tuples(tested, "quartile", "n", "w", "any_non_normal") == [(1, 2, None, False), (2, 4, 1, False), (3, 0, None, False), (4, 2, None, False)]
+    found = tuples(tested, "quartile", "n", "w", "any_non_normal")
+    assert found == [(1, 2, None, False), (2, 4, 1, False), (3, 0, None, False), (4, 2, None, False)]
 
 
 def test_the_day_report_publishes_statistics_of_every_metric(spark, tiny_dir, warehouse):

@@ -24,7 +24,8 @@ def grouped(wide_spark):
 @pytest.fixture(scope="module")
 def quartiles(source_dir):
     users = run_sql(statement("quartile_users"), source_dir).to_pandas()
-    return {metric: [group.to_numpy() for _, group in users.groupby("quartile")[metric]] for metric in friends.TESTED_METRICS}
+    groups = [group for _, group in users.groupby("quartile")]
+    return {metric: [group[metric].to_numpy() for group in groups] for metric in friends.TESTED_METRICS}
 
 
 def test_kruskal_wallis_corrects_for_ties_and_sees_only_ranks(grouped):
@@ -59,18 +60,21 @@ def test_shapiro_wilk_matches_published_and_exact_values(spark):
 def test_shapiro_wilk_p_values_are_uniform_for_normal_samples(spark):
     chance = np.random.default_rng(3)
     rows = [(n, sample, x) for n in (4, 5, 8, 12, 60) for sample in range(600) for x in chance.normal(size=n)]
-    tested = shapiro_wilk(small_frame(spark, rows, "size int, sample int, x double"), ["x"], ["size", "sample"]).toPandas()
+    samples = small_frame(spark, rows, "size int, sample int, x double")
+    tested = shapiro_wilk(samples, ["x"], ["size", "sample"]).toPandas()
     for _, p_values in tested.groupby("size").p_value:
         assert np.abs(np.sort(p_values) - np.linspace(0, 1, 600)).max() < 0.07
 
 
 @pytest.mark.parametrize(
-    "query, statistic", [(friends.quartile_kruskal, brute_force.kruskal_h), (friends.quartile_levene, brute_force.levene_w)]
+    "query, statistic",
+    [(friends.quartile_kruskal, brute_force.kruskal_h), (friends.quartile_levene, brute_force.levene_w)],
 )
 def test_quartile_comparisons_match_brute_force(spark, source_dir, quartiles, query, statistic):
     found = {row.metric: (row.n, row.k, row.statistic) for row in query(spark, source_dir).collect()}
     assert found == {
-        metric: (sum(map(len, groups)), 4, pytest.approx(statistic(groups), rel=1e-9)) for metric, groups in quartiles.items()
+        metric: (sum(map(len, groups)), 4, pytest.approx(statistic(groups), rel=1e-9))
+        for metric, groups in quartiles.items()
     }
 
 

@@ -54,7 +54,8 @@ def test_each_booking_is_stored_once_however_far_apart_its_copies_arrive(deliver
 
 def test_votes_and_bookings_find_each_other_in_any_order(deliver, warehouse):
     table = points.live_vote_points(warehouse)
-    deliver(points.start_vote_points, vote_records=[vote(1, 10, 20)], point_history=[booking(1, 10, 1, 5), booking(2, 30, 2, 6)])
+    early = [booking(1, 10, 1, 5), booking(2, 30, 2, 6)]
+    deliver(points.start_vote_points, vote_records=[vote(1, 10, 20)], point_history=early)
     assert tuples(table.read(), "id", "delta_points") == [(1, [5])]
     late = [booking(1, 10, 1, 5), booking(3, 10, 1, -1, LONG_AGO), booking(4, 20, 1, None), booking(5, 99, 1, 7)]
     deliver(points.start_vote_points, crash=True, vote_records=[vote(2, 30, 30)], point_history=late)
@@ -71,7 +72,8 @@ def test_counters_add_up_across_batches(deliver, warehouse):
     bookings = [booking(1, 10, 1, -5), booking(2, 30, 1, 0)]
     deliver(activity.start_user_counters, point_history=bookings, vote_records=[vote(1, 10, None)], account_logs=logs)
     deliver(activity.start_user_counters, crash=True, point_history=bookings, vote_records=[vote(2, 10, 10, LONG_AGO)])
-    assert tuples(activity.user_counters_table(warehouse).read()) == [(10, 2, 0, 2, 1, 0, 0, 0, 0), (20, 0, 0, 0, 0, 0, 1, 0, 0)]
+    counters = tuples(activity.user_counters_table(warehouse).read())
+    assert counters == [(10, 2, 0, 2, 1, 0, 0, 0, 0), (20, 0, 0, 0, 0, 0, 1, 0, 0)]
 
 
 def test_a_user_counts_once_per_hour_across_batches(deliver, warehouse):
@@ -86,6 +88,7 @@ def test_category_rates_count_every_piece_once(spark, deliver, warehouse):
     labels = small_frame(spark, [(1, "topic")], "question_id bigint, category_nlp string")
     start = partial(activity.start_category_rates, labels=labels)
     deliver(start, question_pieces=[{"id": 1, "question_id": 1}, {"id": 2, "is_voted": None}])
-    deliver(start, crash=True, question_pieces=[{"id": 3, "question_id": 1, "is_skipped": 1}, {"id": 4, "question_id": 9}])
+    later = [{"id": 3, "question_id": 1, "is_skipped": 1}, {"id": 4, "question_id": 9}]
+    deliver(start, crash=True, question_pieces=later)
     rates = activity.category_rates_table(warehouse).read().drop("ds")
     assert tuples(rates) == [(None, 2, 1, 0, 0.5, 0), ("topic", 2, 2, 1, 1, 0.5)]

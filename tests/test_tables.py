@@ -33,8 +33,10 @@ def test_the_strict_and_the_lenient_user_table_drop_different_accounts(spark, ex
         point_history=[booking(1, 1, None, -5), booking(1, 1, None, -5), booking(2, 1, 1, 0), booking(3, 1, 1, None)],
     )
     exports = Exports(spark, folder)
-    assert tuples(users.build_user_profiles(exports), "user_id", "friend_count", "attendance_date_count") == [(1, 3, 0), (6, 0, 1)]
-    assert tuples(users.build_total_users(exports), "user_id", "pointuse_cnt", "pointget_cnt", "vote_cnt", "chosen_cnt") == [(1, 2, 0, 1, 1)]
+    strict = tuples(users.build_user_profiles(exports), "user_id", "friend_count", "attendance_date_count")
+    assert strict == [(1, 3, 0), (6, 0, 1)]
+    counters = ("pointuse_cnt", "pointget_cnt", "vote_cnt", "chosen_cnt")
+    assert tuples(users.build_total_users(exports), "user_id", *counters) == [(1, 2, 0, 1, 1)]
     lenient = dict(tuples(users.build_final_users(exports), "user_id", "school_grade"))
     assert lenient == {1: "M_2", 3: "M_2", 5: "M_2", 6: "M_2", 7: None}
 
@@ -65,8 +67,10 @@ def test_bookings_are_listed_per_role_in_time_order_up_to_the_run_day(spark, exp
 
 
 def test_nested_and_flat_lists_give_the_same_point_metrics(spark):
-    flat = small_frame(spark, [(1, "a", [-200, 50, 0, -100]), (2, "a", None)], "id int, join_case string, delta_points array<bigint>")
-    nested = flat.withColumn("delta_points", F.expr("struct(transform(delta_points, x -> struct(x AS element)) AS list)"))
+    rows = [(1, "a", [-200, 50, 0, -100]), (2, "a", None)]
+    flat = small_frame(spark, rows, "id int, join_case string, delta_points array<bigint>")
+    wrapped = "struct(transform(delta_points, x -> struct(x AS element)) AS list)"
+    nested = flat.withColumn("delta_points", F.expr(wrapped))
     expected = [(1, "a", [-200, 50, 0, -100], 4, 2, -300, -150, 1, 50, 2), (2, "a", [], 0, 0, 0, 0, 0, 0, 0)]
     assert tuples(vote_points.point_metrics(flat)) == tuples(vote_points.point_metrics(nested)) == expected
 
@@ -84,7 +88,8 @@ def test_a_text_is_categorised_by_its_first_usable_vector(spark, exports_of):
         (None, axis(1)),
     ]
     folder = exports_of(questions=[{"id": n, "question_text": t, "embedding": v} for n, (t, v) in enumerate(vectors)])
-    assert tuples(categories.question_categories(spark, folder), "question", "category_nlp", "max_similarity", "sim_1") == [
+    found = categories.question_categories(spark, folder)
+    assert tuples(found, "question", "category_nlp", "max_similarity", "sim_1") == [
         ("", "기타", 0, 0),
         ("far", "기타", 0, 0),
         ("not encoded", None, None, None),
@@ -107,15 +112,17 @@ def test_metrics_pair_every_impression_with_every_vote_point_row(spark, exports_
     assert question_metrics.question_metrics_total(spark, folder).count() == 0
 
 
-@pytest.mark.parametrize("query", [users.total_users, impressions.question_impressions, question_metrics.question_metrics_total])
+@pytest.mark.parametrize(
+    "query", [users.total_users, impressions.question_impressions, question_metrics.question_metrics_total]
+)
 def test_tables_are_the_same_when_no_dimension_is_broadcast(wide_spark, source_dir, query):
     assert_same_rows(query(wide_spark, source_dir), run_sql(statement(query.__name__), source_dir))
 
 
-def test_the_run_day_reaches_both_scans_and_each_log_is_shuffled_once(wide_spark, tiny_dir):
+def test_the_run_day_reaches_every_scan_and_only_scans_are_shuffled(wide_spark, tiny_dir):
     plan = plan_of(vote_points.build_daily_vote_points(Exports(wide_spark, tiny_dir), date(2023, 5, 1)))
-    assert plan.count("LessThan(created_at,2023-05-02T00:00)") == 2
-    assert plan.count(") Exchange") == 2
+    scans = plan.count(") Scan parquet")
+    assert scans == plan.count("LessThan(created_at,2023-05-02T00:00)") == plan.count(") Exchange") == 3
 
 
 def test_reports_neither_build_lists_nor_read_unused_columns(spark, tiny_dir):

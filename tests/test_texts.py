@@ -69,7 +69,8 @@ def test_conjugations_follow_the_sound_rules(stem, forms):
 def test_lemmas_are_mostly_right_and_ignore_the_unicode_form(spark, exports_of):
     first = next(iter(LEMMATISED))
     odd = [unicodedata.normalize("NFD", first), "", "??", first * 300]
-    found = dict(tuples(question_lemmas(spark, exports_of(questions=catalogue([*LEMMATISED, *odd]))), "question", "lemmas"))
+    folder = exports_of(questions=catalogue([*LEMMATISED, *odd]))
+    found = dict(tuples(question_lemmas(spark, folder), "question", "lemmas"))
     right = sum(lemma in expected.split() for text, expected in LEMMATISED.items() for lemma in found[text])
     assert right >= 0.9 * sum(len(found[text]) for text in LEMMATISED)
     assert right >= 0.9 * sum(len(expected.split()) for expected in LEMMATISED.values())
@@ -114,7 +115,8 @@ def test_too_few_distinct_vectors_have_no_themes(spark, exports_of):
 
 
 def test_category_silhouette_matches_all_pairs(spark, source_dir, vectors):
-    labels = run_sql(statement("question_categories"), source_dir).to_pandas().set_index("question").category_nlp[vectors.index]
+    categories = run_sql(statement("question_categories"), source_dir).to_pandas().set_index("question")
+    labels = categories.category_nlp[vectors.index]
     exact = brute_force.silhouettes(np.stack(vectors), labels.to_numpy())
     found = tuples(themes.category_silhouette(spark, source_dir))
     assert [row[:2] for row in found] == sorted(labels.value_counts().items())
