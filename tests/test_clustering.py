@@ -76,3 +76,8 @@ def test_indicators_tell_spellings_apart_and_constants_become_zero(spark):
     assert np.allclose([vector for _, vector in tuples(features.rows, "id", "vector")], expected)
     with pytest.raises(ValueError, match="constant"):
         principal_components(standardize(rows, {"constant": "0.1"}), 1)
+
+
+def test_of_two_equal_loadings_the_first_by_name_is_positive(spark):
+    features = standardize(spark.range(10), {"up": "id", "down": "-id"})
+    assert principal_components(features, 1).loadings == [pytest.approx([-(0.5**0.5), 0.5**0.5])]
