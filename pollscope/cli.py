@@ -12,7 +12,13 @@ from pyspark.sql import SparkSession
 from pollscope.functions.times import run_day_of
 from pollscope.plans.categories import build_question_labels
 from pollscope.plans.daily import run_daily_jobs
-from pollscope.plans.incremental import append_signups, backfill_metrics, merge_vote_points
+from pollscope.plans.incremental import (
+    append_signups,
+    backfill_metrics,
+    merge_vote_points,
+    metrics_by_day,
+    publish_metrics_by_day,
+)
 from pollscope.plans.users import build_user_profiles
 from pollscope.queries import all_queries
 from pollscope.session import build_session
@@ -46,9 +52,12 @@ def _append(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Recompute a range of days of the question metrics."""
+    """Recompute a range of days of the question metrics that are stored by day; the first run stores all days."""
     exports, warehouse = Exports(spark, args.source), Warehouse(spark, args.target)
-    backfill_metrics(exports, warehouse, args.first_day, args.last_day, args.run_day)
+    if metrics_by_day(warehouse).last_label() is None:
+        publish_metrics_by_day(exports, warehouse, args.run_day)
+    else:
+        backfill_metrics(exports, warehouse, args.first_day, args.last_day, args.run_day)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

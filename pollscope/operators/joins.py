@@ -12,6 +12,7 @@ from pollscope.session import collect_at_most, materialize
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_REPORT_ROWS = 10_000
 
+_RANGE_BITS = 4
 _KEY_SAMPLE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
 
@@ -37,6 +38,25 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+class IdFilter:
+    """Narrows tables to a set of ids before they are shuffled, however many ids there are.
+
+    The ids are coarsened to ranges until the ranges are few enough to broadcast. Every row with one of the ids passes,
+    and so may rows with ids close to one.
+    """
+
+    def __init__(self, ids: DataFrame, max_ranges: int = MAX_BROADCAST_ROWS):
+        ranges, self._shift = ids.toDF("_range"), 0
+        while self._shift == 0 or ranges.count() > max(max_ranges, 2**_RANGE_BITS):
+            ranges = materialize(ranges.selectExpr(f"_range >> {_RANGE_BITS} AS _range").dropna().distinct())
+            self._shift += _RANGE_BITS
+        self._ranges = F.broadcast(ranges)
+
+    def narrow(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The rows whose id lies in one of the ranges."""
+        return rows.join(self._ranges, F.expr(f"{id_column} >> {self._shift} = _range"), "semi")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -39,17 +39,22 @@ def question_texts(questions: DataFrame) -> DataFrame:
     return questions.selectExpr("id AS question_id", "question_text")
 
 
-def build_showings(exports: Exports) -> DataFrame:
-    """Impressions before their question is looked up, for plans that aggregate per question first.
+def match_pieces(entries: DataFrame, question_pieces: DataFrame) -> DataFrame:
+    """The set entries whose piece exists and that have a value in every column, with the piece's outcome.
 
     Both sides of the join are plain shuffles, so adaptive execution splits a piece that very many sets list.
     """
-    sets, pieces, _ = exports.tables(*IMPRESSION_SOURCES).values()
-    entries, outcomes = set_entries(sets), piece_outcomes(pieces)
+    outcomes = piece_outcomes(question_pieces)
     columns = [*entries.columns, *outcomes.drop("question_piece_id").columns]
     return complete_rows(entries.join(outcomes, "question_piece_id").select(*columns))
 
 
+def build_showings(exports: Exports) -> DataFrame:
+    """Impressions before their question is looked up, for plans that aggregate per question first."""
+    sets, pieces, _ = exports.tables(*IMPRESSION_SOURCES).values()
+    return match_pieces(set_entries(sets), pieces)
+
+
 def build_impressions(exports: Exports) -> DataFrame:
     """One row per list entry whose piece and question exist and that has a value in every column."""
     showings = build_showings(exports)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from pollscope import defaults
 from pollscope.functions.times import after_day, day_of, up_to_day
-from pollscope.operators.joins import broadcast_if_few
+from pollscope.operators.joins import IdFilter
 from pollscope.plans.categories import build_question_labels
-from pollscope.plans.impressions import build_showings
+from pollscope.plans.impressions import IMPRESSION_SOURCES, build_showings, match_pieces, set_entries
 from pollscope.plans.question_metrics import METRIC_TYPES, measure_questions
 from pollscope.plans.users import build_user_profiles
-from pollscope.plans.vote_points import build_vote_points, known_amounts, list_bookings, logs_up_to, vote_bookings
+from pollscope.plans.vote_points import known_amounts, list_bookings, logs_up_to, sum_bookings
 from pollscope.session import materialize
 from pollscope.sources import Exports, Warehouse
 from pollscope.sources.schemas import ddl
@@ -30,16 +30,12 @@ def merged_vote_points(warehouse: Warehouse) -> KeyedTable:
 def _changed_vote_points(exports: Exports, previous_day: date, run_day: date) -> DataFrame:
     """The vote-point rows whose vote or some of whose bookings are dated after ``previous_day``.
 
-    Older rows are only scanned for the votes that these days touch, and only those votes are aggregated.
+    History is scanned but not shuffled: it is first narrowed to the votes that the new days touch.
     """
     votes, points = logs_up_to(exports, run_day)
     is_new = after_day("created_at", previous_day)
-    new_ids = votes.where(is_new).select("id").union(vote_bookings(points.where(is_new)).select("id"))
-    touched = broadcast_if_few(new_ids.distinct().toDF("touched_id"))
-    recomputed = list_bookings(
-        votes.join(touched, F.expr("id = touched_id"), "left_semi"),
-        points.join(touched, F.expr("user_question_record_id = touched_id"), "left_semi"),
-    )
+    touched = IdFilter(votes.where(is_new).select("id").union(points.where(is_new).select("user_question_record_id")))
+    recomputed = list_bookings(touched.narrow(votes, "id"), touched.narrow(points, "user_question_record_id"))
     return recomputed.where(is_new | after_day("last_booked_at", previous_day))
 
 
@@ -74,21 +70,31 @@ def metrics_by_day(warehouse: Warehouse) -> DailyTable:
     return DailyTable(warehouse.spark, warehouse.path("question_metrics_by_day"), schema)
 
 
-def _metrics_as_of(exports: Exports, showings: DataFrame, run_day: date) -> DataFrame:
+def _metrics_as_of(exports: Exports, showings: DataFrame, vote_points: DataFrame, run_day: date) -> DataFrame:
     shown = showings.where(up_to_day("created_at_piece", run_day))
-    metrics = measure_questions(shown, build_vote_points(exports, run_day), build_question_labels(exports), by_day=True)
+    metrics = measure_questions(shown, vote_points, build_question_labels(exports), by_day=True)
     return metrics.withColumn("as_of", F.lit(run_day))
 
 
 def publish_metrics_by_day(exports: Exports, warehouse: Warehouse, run_day: date) -> None:
     """Store the question metrics of all days up to the run day."""
-    metrics_by_day(warehouse).publish(_metrics_as_of(exports, build_showings(exports), run_day), run_day)
+    metrics = _metrics_as_of(exports, build_showings(exports), sum_bookings(*logs_up_to(exports, run_day)), run_day)
+    metrics_by_day(warehouse).publish(metrics, run_day)
 
 
 def backfill_metrics(exports: Exports, warehouse: Warehouse, first_day: date, last_day: date, run_day: date) -> None:
-    """Recompute the stored metrics of a range of days with all votes and bookings known on the run day."""
-    in_range = after_day("created_at_piece", first_day - timedelta(days=1)) & up_to_day("created_at_piece", last_day)
-    metrics = _metrics_as_of(exports, build_showings(exports).where(in_range), run_day)
+    """Recompute the stored metrics of a range of days with all votes and bookings known on the run day.
+
+    Sets, votes and bookings are narrowed to the pieces of these days before anything is shuffled.
+    """
+    sets, pieces, _ = exports.tables(*IMPRESSION_SOURCES).values()
+    votes, points = logs_up_to(exports, run_day)
+    pieces = pieces.where(after_day("created_at", first_day - timedelta(days=1)) & up_to_day("created_at", last_day))
+    piece_ids = IdFilter(pieces.select("id"))
+    votes = piece_ids.narrow(votes, "question_piece_id")
+    points = IdFilter(votes.select("id")).narrow(points, "user_question_record_id")
+    showings = match_pieces(piece_ids.narrow(set_entries(sets), "question_piece_id"), pieces)
+    metrics = _metrics_as_of(exports, showings, sum_bookings(votes, points), run_day)
     metrics_by_day(warehouse).replace_days(metrics, first_day, last_day)
 
 

@@ -70,13 +70,17 @@ def list_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFram
     return roles.join(per_owner, OWNER_KEY)
 
 
-def build_vote_points(exports: Exports, run_day: date | None = None) -> DataFrame:
+def sum_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFrame:
     """The vote-point rows with spending and earning figures instead of lists, which is all that reports need."""
-    vote_records, point_history = logs_up_to(exports, run_day)
     per_owner = vote_bookings(point_history).groupBy(*OWNER_KEY).agg(*booking_figures("delta_point"))
     return vote_roles(vote_records).join(per_owner, OWNER_KEY)
 
 
+def build_vote_points(exports: Exports) -> DataFrame:
+    """``sum_bookings`` over all history."""
+    return sum_bookings(*logs_up_to(exports))
+
+
 def build_daily_vote_points(exports: Exports, run_day: date) -> DataFrame:
     """The vote-point table as of a run day, with the vote's day as ``ds`` and without null amounts."""
     return list_bookings(*logs_up_to(exports, run_day)).select(

@@ -1 +1,4 @@
-"""Reports. Each takes a session and the folder of exports, and returns one result table."""
+"""Reports. Each takes a session and the folder of exports, and returns one result table.
+
+One that builds on an analysis table also takes a ``target``, and reads the table from there if it is published.
+"""

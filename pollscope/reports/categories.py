@@ -8,40 +8,41 @@ from pollscope.operators.joins import broadcast_if_few
 from pollscope.operators.ranking import leaderboards, number_rows, top_per_group
 from pollscope.operators.sampling import draw_sample
 from pollscope.plans.categories import FALLBACK_CATEGORY, build_question_labels, build_text_categories
-from pollscope.plans.question_metrics import METRICS, build_total_metrics
+from pollscope.plans.inputs import Inputs
+from pollscope.plans.question_metrics import METRICS
 from pollscope.session import materialize
 from pollscope.sources import Exports
 
 
-def _metrics_per_text(exports: Exports) -> DataFrame:
+def _metrics_per_text(inputs: Inputs) -> DataFrame:
     """All-time metrics of the first question of each text, with the ``question_count`` of questions that share it."""
     first = {name: f"min_by({name}, question_id)" for name in METRICS}
     return (
-        build_total_metrics(exports)
+        inputs.total_metrics()
         .groupBy("category_nlp", "question_text")
         .agg(*named(question_count="count(*)", first_id="min(question_id)", **first))
         .withColumnRenamed("first_id", "question_id")
     )
 
 
-def category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_summary(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Compare the categories by size and by their mean metrics, counting each text once."""
     means = {f"mean_{name}": f"bround(avg({name}), 2)" for name in METRICS}
     sizes_and_means = named(question_count="sum(question_count)", text_count="count(*)", **means)
-    return _metrics_per_text(Exports(spark, source_dir)).groupBy("category_nlp").agg(*sizes_and_means)
+    return _metrics_per_text(Inputs(spark, source_dir, target)).groupBy("category_nlp").agg(*sizes_and_means)
 
 
-def category_top_questions(spark: SparkSession, source_dir: str, size: int = 5) -> DataFrame:
+def category_top_questions(spark: SparkSession, source_dir: str, target: str | None = None, size: int = 5) -> DataFrame:
     """List the most voted questions of each category, counting each text once."""
-    texts = _metrics_per_text(Exports(spark, source_dir)).select(
+    texts = _metrics_per_text(Inputs(spark, source_dir, target)).select(
         "category_nlp", "question_id", "question_text", "voted_users", "vote_rate"
     )
     return top_per_group(texts, ["category_nlp"], [F.desc("voted_users"), "question_id"], size)
 
 
-def category_top_bottom(spark: SparkSession, source_dir: str, size: int = 10) -> DataFrame:
+def category_top_bottom(spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10) -> DataFrame:
     """Count which categories hold the most voted and the least voted questions."""
-    texts = _metrics_per_text(Exports(spark, source_dir)).select("category_nlp", "question_id", "voted_users")
+    texts = _metrics_per_text(Inputs(spark, source_dir, target)).select("category_nlp", "question_id", "voted_users")
     extremes = leaderboards(texts, {"top": "voted_users", "bottom": "-voted_users"}, ["question_id"], size)
     by_presence = Window.orderBy(F.expr("top_count + bottom_count").desc(), "category_nlp")
     return (
@@ -51,10 +52,10 @@ def category_top_bottom(spark: SparkSession, source_dir: str, size: int = 10) ->
     )
 
 
-def weak_question_list(spark: SparkSession, source_dir: str, percent: int = 30) -> DataFrame:
+def weak_question_list(spark: SparkSession, source_dir: str, target: str | None = None, percent: int = 30) -> DataFrame:
     """List the fallback category's questions with the lowest vote rates, for removal or a new category."""
     unmatched = (
-        build_total_metrics(Exports(spark, source_dir))
+        Inputs(spark, source_dir, target).total_metrics()
         .where(F.col("category_nlp") == FALLBACK_CATEGORY)
         .select("question_id", "question_text", "exposed_impressions", "vote_rate")
     )

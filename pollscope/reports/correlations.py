@@ -10,9 +10,7 @@ from pollscope.functions.lists import list_length
 from pollscope.functions.numbers import correlation, trend_line
 from pollscope.operators.joins import broadcast_if_few, union_all
 from pollscope.operators.summaries import exact_quantiles
-from pollscope.plans.impressions import build_impressions
-from pollscope.plans.promotions import build_promo_receipts
-from pollscope.plans.vote_points import build_vote_points
+from pollscope.plans.inputs import Inputs
 from pollscope.reports.points import count_choices
 from pollscope.session import materialize
 from pollscope.sources import Exports
@@ -37,22 +35,23 @@ def correlation_matrix(rows: DataFrame, measures: list[str]) -> DataFrame:
     return fitted.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (measure_a, measure_b, n, correlation)")
 
 
-def chosen_votes_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+def chosen_votes_correlation(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Test whether users who are chosen often also vote often, with one point per chosen user and point owner."""
-    rows = materialize(build_vote_points(Exports(spark, source_dir)).select("user_id", "chosen_user_id", "point_owner"))
+    vote_points = Inputs(spark, source_dir, target).vote_points()
+    rows = materialize(vote_points.select("user_id", "chosen_user_id", "point_owner"))
     sent = rows.groupBy(F.expr("user_id AS chosen_user_id")).agg(*named(vote_count="count(*)"))
     points = count_choices(rows).join(broadcast_if_few(sent), "chosen_user_id")
     return points.agg(*named(n="count(*)", correlation=correlation("chosen_count", "vote_count")))
 
 
-def behaviour_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+def behaviour_correlations(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Give the correlation matrix of promotion claims, point movement and question exposure per user."""
-    exports = Exports(spark, source_dir)
+    inputs = Inputs(spark, source_dir, target)
     actions = union_all(
         [
-            build_promo_receipts(exports).selectExpr("user_id", "1 AS claim"),
-            build_vote_points(exports).select(*named(user_id="point_owner", net="point_gain_total + point_used_total")),
-            build_impressions(exports).selectExpr("user_id", "1 AS impression"),
+            inputs.promo_receipts().selectExpr("user_id", "1 AS claim"),
+            inputs.vote_points().select(*named(user_id="point_owner", net="point_gain_total + point_used_total")),
+            inputs.impressions().selectExpr("user_id", "1 AS impression"),
         ]
     )
     measures = {
@@ -64,13 +63,13 @@ def behaviour_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     return correlation_matrix(users, list(measures))
 
 
-def friends_activity_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+def friends_activity_fit(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Test whether accounts with more friends are chosen more and vote more, with correlation and trend line."""
-    exports = Exports(spark, source_dir)
+    inputs = Inputs(spark, source_dir, target)
     users = (
-        exports["app_users"]
+        inputs["app_users"]
         .select(*named(user_id="id", friend_count=list_length("friend_id_list")))
-        .join(_votes_per_user(build_vote_points(exports)), "user_id", "left")
+        .join(_votes_per_user(inputs.vote_points()), "user_id", "left")
         .fillna(0)
     )
     fits = [
@@ -93,9 +92,9 @@ def attendance_points_fit(spark: SparkSession, source_dir: str, kept_share: floa
     )
 
 
-def purchases_chosen_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+def purchases_chosen_fit(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Test whether buyers with more purchases are chosen more often, with correlation and trend line."""
-    exports = Exports(spark, source_dir)
-    buyers = exports.log("payment").where("user_id IS NOT NULL").groupBy("user_id").agg(*named(purchases="count(*)"))
-    chosen = build_vote_points(exports).groupBy(F.expr("chosen_user_id AS user_id")).agg(*named(choices="count(*)"))
+    inputs = Inputs(spark, source_dir, target)
+    buyers = inputs.log("payment").where("user_id IS NOT NULL").groupBy("user_id").agg(*named(purchases="count(*)"))
+    chosen = inputs.vote_points().groupBy(F.expr("chosen_user_id AS user_id")).agg(*named(choices="count(*)"))
     return buyers.join(chosen, "user_id", "left").agg(*trend_line("purchases", "coalesce(choices, 0)"))

@@ -11,9 +11,8 @@ from pollscope.operators.normality import MAX_VALUES, shapiro_wilk
 from pollscope.operators.sampling import draw_sample
 from pollscope.operators.significance import SIGNIFICANCE_LEVEL, kruskal_wallis, levene
 from pollscope.operators.summaries import quantile_bins
-from pollscope.plans.users import build_total_users
+from pollscope.plans.inputs import Inputs
 from pollscope.session import materialize
-from pollscope.sources import Exports
 
 # The quartiles' names on the dashboard, from the fewest friends to the most.
 QUARTILE_LABELS = ["1구간(하위25%)", "2구간(25-50%)", "3구간(50-75%)", "4구간(상위25%)"]
@@ -32,10 +31,10 @@ COMPARED_METRICS = (
 TESTED_METRICS = ("vote_cnt", "buy_cnt", "chosen_cnt", "pointuse_cnt", "pointget_cnt")
 
 
-def build_friend_quartiles(exports: Exports, metrics: Sequence[str] = ()) -> DataFrame:
+def build_friend_quartiles(inputs: Inputs, metrics: Sequence[str] = ()) -> DataFrame:
     """The total user table's ``metrics`` with each user's ``quartile`` of friend count and its edges."""
     columns = dict.fromkeys(["user_id", "friend_count", *metrics])
-    users = materialize(build_total_users(exports).select(*columns))
+    users = materialize(inputs.total_users().select(*columns))
     return quantile_bins(users, "friend_count", len(QUARTILE_LABELS)).withColumnRenamed("bin", "quartile")
 
 
@@ -45,16 +44,16 @@ def _with_every_quartile(users: DataFrame) -> DataFrame:
     return union_all([users, quartiles])
 
 
-def friend_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def friend_quartiles(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Assign every user to a quartile of friend count; the lowest is the target list for friend invitations."""
     label = F.element_at(F.lit(QUARTILE_LABELS), F.col("quartile")).alias("label")
-    users = build_friend_quartiles(Exports(spark, source_dir))
+    users = build_friend_quartiles(Inputs(spark, source_dir, target))
     return users.select("user_id", "friend_count", "quartile", label, "lower_edge", "upper_edge")
 
 
-def friend_quartile_means(spark: SparkSession, source_dir: str) -> DataFrame:
+def friend_quartile_means(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Compare the four quartiles by size, range of friend count and mean activity."""
-    users = build_friend_quartiles(Exports(spark, source_dir), COMPARED_METRICS)
+    users = build_friend_quartiles(Inputs(spark, source_dir, target), COMPARED_METRICS)
     means = {f"mean_{metric}": f"bround(avg({metric}), 2)" for metric in COMPARED_METRICS}
     figures = named(
         user_count="count(user_id)", min_friends="min(friend_count)", max_friends="max(friend_count)", **means
@@ -62,9 +61,9 @@ def friend_quartile_means(spark: SparkSession, source_dir: str) -> DataFrame:
     return _with_every_quartile(users).groupBy("quartile").agg(*figures)
 
 
-def friend_quartile_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+def friend_quartile_uplift(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Show, per metric, how many times more active the best-connected quarter is than the least connected."""
-    users = build_friend_quartiles(Exports(spark, source_dir), COMPARED_METRICS)
+    users = build_friend_quartiles(Inputs(spark, source_dir, target), COMPARED_METRICS)
     both_means = "struct(avg({0}) FILTER (WHERE quartile = 1) AS bottom, avg({0}) FILTER (WHERE quartile = 4) AS top)"
     return (
         users.agg(*named(**{metric: both_means.format(metric) for metric in COMPARED_METRICS}))
@@ -78,12 +77,12 @@ def friend_quartile_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def quartile_normality(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+def quartile_normality(spark: SparkSession, source_dir: str, target: str | None = None, seed: int = 42) -> DataFrame:
     """Test each metric for normality within each quartile, to choose between comparing means and comparing ranks.
 
     Shapiro-Wilk takes at most 5,000 values, so a larger quartile is tested on a random sample of that size.
     """
-    users = build_friend_quartiles(Exports(spark, source_dir), TESTED_METRICS)
+    users = build_friend_quartiles(Inputs(spark, source_dir, target), TESTED_METRICS)
     sample = draw_sample(users, "user_id", MAX_VALUES, seed, by=["quartile"])
     rejected_anywhere = F.coalesce(F.max("is_non_normal").over(Window.partitionBy("metric")), F.lit(False))
     return (
@@ -95,13 +94,13 @@ def quartile_normality(spark: SparkSession, source_dir: str, seed: int = 42) ->
     )
 
 
-def quartile_levene(spark: SparkSession, source_dir: str) -> DataFrame:
+def quartile_levene(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Test whether each metric has the same spread in all quartiles."""
-    users = build_friend_quartiles(Exports(spark, source_dir), TESTED_METRICS)
+    users = build_friend_quartiles(Inputs(spark, source_dir, target), TESTED_METRICS)
     return levene(users, "quartile", TESTED_METRICS).withColumnRenamed("column_name", "metric")
 
 
-def quartile_kruskal(spark: SparkSession, source_dir: str) -> DataFrame:
+def quartile_kruskal(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Test by ranks whether each metric differs between the quartiles."""
-    users = build_friend_quartiles(Exports(spark, source_dir), TESTED_METRICS)
+    users = build_friend_quartiles(Inputs(spark, source_dir, target), TESTED_METRICS)
     return kruskal_wallis(users, "quartile", TESTED_METRICS).withColumnRenamed("column_name", "metric")

@@ -8,24 +8,27 @@ from pollscope.functions.numbers import percentage
 from pollscope.operators.joins import attach_details
 from pollscope.operators.ranking import leaderboards, top
 from pollscope.plans.impressions import question_texts
+from pollscope.plans.inputs import Inputs
 from pollscope.plans.users import build_accounts
-from pollscope.plans.vote_points import OWNER_KEY, VOTE_POINT_SOURCES, build_vote_points, vote_bookings, vote_roles
+from pollscope.plans.vote_points import OWNER_KEY, VOTE_POINT_SOURCES, vote_bookings, vote_roles
 from pollscope.sources import Exports
 
 
-def top_questions_by_points(spark: SparkSession, source_dir: str, size: int = 10) -> DataFrame:
+def top_questions_by_points(
+    spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10
+) -> DataFrame:
     """List the questions with the most spendings, the most payouts, the largest spent amount and the most voters."""
-    exports = Exports(spark, source_dir)
+    inputs = Inputs(spark, source_dir, target)
     figures = named(
         use_count="sum(point_used_count)",
         gain_count="sum(non_negative_count)",
         use_sum="sum(point_used_total)",
         voters="count(DISTINCT user_id)",
     )
-    questions = build_vote_points(exports).where("question_id IS NOT NULL").groupBy("question_id").agg(*figures)
+    questions = inputs.vote_points().where("question_id IS NOT NULL").groupBy("question_id").agg(*figures)
     scores = {"use_count": "use_count", "gain_count": "gain_count", "use_sum": "-use_sum", "voters": "voters"}
     leaders = leaderboards(questions, scores, ["question_id"], size)
-    return attach_details(leaders, question_texts(exports["questions"]), "question_id").selectExpr(
+    return attach_details(leaders, question_texts(inputs["questions"]), "question_id").selectExpr(
         "ranking", "rank", "question_id", "question_text", "if(ranking = 'use_sum', use_sum, score) AS value"
     )
 
@@ -36,12 +39,12 @@ def count_choices(vote_points: DataFrame) -> DataFrame:
     return chosen.groupBy("chosen_user_id", "point_owner").agg(*named(chosen_count="count(*)"))
 
 
-def most_chosen_users(spark: SparkSession, source_dir: str, size: int = 10) -> DataFrame:
+def most_chosen_users(spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10) -> DataFrame:
     """List the users who were chosen most often in votes that moved one owner's points, with their profile."""
-    exports = Exports(spark, source_dir)
+    inputs = Inputs(spark, source_dir, target)
     order = [F.desc("chosen_count"), "chosen_user_id", "point_owner"]
-    profiles = build_accounts(exports).selectExpr("user_id AS chosen_user_id", "gender", "school_type", "friend_count")
-    return attach_details(top(count_choices(build_vote_points(exports)), order, size), profiles, "chosen_user_id")
+    profiles = build_accounts(inputs).selectExpr("user_id AS chosen_user_id", "gender", "school_type", "friend_count")
+    return attach_details(top(count_choices(inputs.vote_points()), order, size), profiles, "chosen_user_id")
 
 
 def hourly_points(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,10 +60,10 @@ def hourly_points(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def point_user_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+def point_user_shares(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Split voters into point users and non-point users by whether their votes moved more points in than out."""
     segment = "if(sum(point_gain_total + point_used_total) > 0, 'point_user', 'non_point_user')"
-    voters = build_vote_points(Exports(spark, source_dir)).groupBy("user_id").agg(*named(segment=segment))
+    voters = Inputs(spark, source_dir, target).vote_points().groupBy("user_id").agg(*named(segment=segment))
     two_segments = voters.groupBy("segment").agg(*named(user_count="count(*)"))
     all_voters = F.sum("user_count").over(Window.partitionBy())
     return two_segments.withColumn("percentage", percentage("user_count", all_voters, 1))

@@ -8,7 +8,7 @@ from pollscope.functions.times import MICROS_PER_DAY, micros_between, month_labe
 from pollscope.operators.joins import union_all
 from pollscope.operators.ranking import top, top_per_group
 from pollscope.operators.summaries import describe, histograms
-from pollscope.plans.promotions import build_promo_receipts
+from pollscope.plans.inputs import Inputs
 from pollscope.sources import Exports
 
 
@@ -29,22 +29,24 @@ def purchase_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def top_buyers_and_claimers(spark: SparkSession, source_dir: str, size: int = 10) -> DataFrame:
+def top_buyers_and_claimers(
+    spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10
+) -> DataFrame:
     """List the users with the most purchases and those with the most promotion claims."""
-    exports = Exports(spark, source_dir)
+    inputs = Inputs(spark, source_dir, target)
     actions = union_all(
         [
-            exports.log("payment").selectExpr("'purchases' AS ranking", "user_id"),
-            build_promo_receipts(exports).selectExpr("'claims' AS ranking", "user_id"),
+            inputs.log("payment").selectExpr("'purchases' AS ranking", "user_id"),
+            inputs.promo_receipts().selectExpr("'claims' AS ranking", "user_id"),
         ]
     )
     counts = actions.where("user_id IS NOT NULL").groupBy("ranking", "user_id").agg(*named(row_count="count(*)"))
     return top_per_group(counts, ["ranking"], [F.desc("row_count"), "user_id"], size)
 
 
-def promo_participation(spark: SparkSession, source_dir: str, size: int = 10) -> DataFrame:
+def promo_participation(spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10) -> DataFrame:
     """Rank the promotions that have a title and an offer by claims, beside the reach of all promotions together."""
-    receipts = build_promo_receipts(Exports(spark, source_dir))
+    receipts = Inputs(spark, source_dir, target).promo_receipts()
     per_user = receipts.groupBy("user_id").agg(*named(receipts="count(*)", events="count(DISTINCT event_id)"))
     reach = named(
         total_receipts="sum(receipts)",
@@ -60,24 +62,26 @@ def promo_participation(spark: SparkSession, source_dir: str, size: int = 10) ->
     return ranking.withColumn("reach", per_user.agg(F.struct(*reach)).scalar()).select(*ranking.columns, "reach.*")
 
 
-def _claim_delays(exports: Exports) -> DataFrame:
+def _claim_delays(inputs: Inputs) -> DataFrame:
     """Per claim of a titled promotion: the ``days`` since its start, null if the start is unreadable."""
     days = micros_between(parse_time("created_at_event"), "created_at_log") / MICROS_PER_DAY
-    return build_promo_receipts(exports).where("title IS NOT NULL").select("title", days.alias("days"))
+    return inputs.promo_receipts().where("title IS NOT NULL").select("title", days.alias("days"))
 
 
-def promo_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def promo_delay_stats(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Describe, per promotion title, how many days after the start users claim their points.
 
     Whole days are rounded down, so a claim twelve hours early counts as -1.
     """
-    delays = _claim_delays(Exports(spark, source_dir))
+    delays = _claim_delays(Inputs(spark, source_dir, target))
     whole_days = describe(delays.selectExpr("title", "floor(days) AS days"), ["days"], by=["title"])
     exact_means = delays.groupBy("title").agg(*named(mean_delay_days="avg(days)"))
     return whole_days.drop("column_name").join(exact_means, "title")
 
 
-def promo_delay_histograms(spark: SparkSession, source_dir: str, bins: int = 20) -> DataFrame:
+def promo_delay_histograms(
+    spark: SparkSession, source_dir: str, target: str | None = None, bins: int = 20
+) -> DataFrame:
     """Show, per promotion title, how its claims spread over the days after the start."""
-    counts = histograms(_claim_delays(Exports(spark, source_dir)), {"days": bins}, by=["title"])
+    counts = histograms(_claim_delays(Inputs(spark, source_dir, target)), {"days": bins}, by=["title"])
     return counts.drop("column_name").withColumnRenamed("frequency", "claim_count")

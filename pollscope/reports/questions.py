@@ -11,10 +11,11 @@ from pollscope.operators.joins import attach_details
 from pollscope.operators.quality import complete_rows
 from pollscope.operators.ranking import leaderboards, top
 from pollscope.operators.summaries import describe, value_shares
-from pollscope.plans.impressions import build_impressions, build_showings, question_texts
+from pollscope.plans.impressions import question_texts
+from pollscope.plans.inputs import Inputs
 from pollscope.plans.question_metrics import METRICS, question_metrics_daily
 from pollscope.plans.users import build_accounts
-from pollscope.sources import Exports, Warehouse
+from pollscope.sources import Warehouse
 
 _OUTCOME_COUNTS = ("vote_count", "skip_count", "total_count")
 _VOTES_AND_SKIPS = {"votes": "vote_count", "skips": "skip_count"}
@@ -26,49 +27,51 @@ def _count_outcomes(impressions: DataFrame, by: Column | str) -> DataFrame:
     )
 
 
-def _outcomes_per_text(exports: Exports) -> DataFrame:
+def _outcomes_per_text(inputs: Inputs) -> DataFrame:
     """Outcomes per distinct text. They are counted per question first, so that no text travels with an impression."""
     return (
-        _count_outcomes(build_showings(exports), "question_id")
-        .join(complete_rows(question_texts(exports["questions"])), "question_id")
+        _count_outcomes(inputs.showings(), "question_id")
+        .join(complete_rows(question_texts(inputs["questions"])), "question_id")
         .groupBy("question_text")
         .agg(*named(**{count: f"sum({count})" for count in _OUTCOME_COUNTS}))
     )
 
 
-def top_questions_votes_skips(spark: SparkSession, source_dir: str, size: int = 10) -> DataFrame:
+def top_questions_votes_skips(
+    spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10
+) -> DataFrame:
     """List the question texts that are voted on most and those that are skipped most."""
-    texts = _outcomes_per_text(Exports(spark, source_dir))
+    texts = _outcomes_per_text(Inputs(spark, source_dir, target))
     return leaderboards(texts, _VOTES_AND_SKIPS, ["question_text"], size).drop("score")
 
 
-def question_answer_rates(spark: SparkSession, source_dir: str, size: int = 20) -> DataFrame:
+def question_answer_rates(spark: SparkSession, source_dir: str, target: str | None = None, size: int = 20) -> DataFrame:
     """List the most shown question texts, and those with the best answer rate; of equal rates the more shown wins."""
-    texts = _outcomes_per_text(Exports(spark, source_dir)).selectExpr(
+    texts = _outcomes_per_text(Inputs(spark, source_dir, target)).selectExpr(
         "question_text", "total_count AS shown_count", "vote_count / total_count AS answer_rate"
     )
     scores = {"shown": "shown_count", "rate": "answer_rate"}
     return leaderboards(texts, scores, [F.desc("shown_count"), "question_text"], size).drop("score")
 
 
-def top_users_votes_skips(spark: SparkSession, source_dir: str, size: int = 10) -> DataFrame:
+def top_users_votes_skips(spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10) -> DataFrame:
     """List the users who vote most and those who skip most, with their profile if the account still exists."""
-    exports = Exports(spark, source_dir)
-    leaders = leaderboards(_count_outcomes(build_impressions(exports), "user_id"), _VOTES_AND_SKIPS, ["user_id"], size)
-    profiles = build_accounts(exports).select(
+    inputs = Inputs(spark, source_dir, target)
+    leaders = leaderboards(_count_outcomes(inputs.impressions(), "user_id"), _VOTES_AND_SKIPS, ["user_id"], size)
+    profiles = build_accounts(inputs).select(
         "user_id", "gender", "school_type", "friend_count", "attendance_date_count"
     )
     return attach_details(leaders.drop("score"), profiles, "user_id")
 
 
-def hourly_votes_skips(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_votes_skips(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Show how many questions are answered or skipped, by the hour of day at which their set was dealt."""
-    return _count_outcomes(build_impressions(Exports(spark, source_dir)), F.expr("hour(created_at_set) AS hour"))
+    return _count_outcomes(Inputs(spark, source_dir, target).impressions(), F.expr("hour(created_at_set) AS hour"))
 
 
-def impression_outcome_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+def impression_outcome_shares(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Show what share of all impressions was voted on, was skipped, and came from sets of each status."""
-    shares = value_shares(build_impressions(Exports(spark, source_dir)), ["is_voted", "is_skipped", "status"])
+    shares = value_shares(Inputs(spark, source_dir, target).impressions(), ["is_voted", "is_skipped", "status"])
     return shares.toDF("attribute", "value", "impression_count", "share")
 
 

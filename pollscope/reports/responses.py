@@ -7,9 +7,8 @@ from pollscope.functions import named
 from pollscope.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between
 from pollscope.operators.ranking import number_rows
 from pollscope.operators.summaries import describe, value_shares
-from pollscope.plans.vote_points import build_vote_points
+from pollscope.plans.inputs import Inputs
 from pollscope.session import materialize
-from pollscope.sources import Exports
 
 
 def response_time(micros_per_unit: int = MICROS_PER_HOUR) -> Column:
@@ -17,9 +16,9 @@ def response_time(micros_per_unit: int = MICROS_PER_HOUR) -> Column:
     return micros_between("created_at", "answer_updated_at") / micros_per_unit
 
 
-def vote_status_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+def vote_status_shares(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Show how votes spread over status, read flag and answer status, and how often a read vote is answered."""
-    votes = build_vote_points(Exports(spark, source_dir)).selectExpr(
+    votes = Inputs(spark, source_dir, target).vote_points().selectExpr(
         "status", "has_read", "answer_status", "if(has_read = 1, answer_status, NULL) AS answer_status_when_read"
     )
     return value_shares(votes, votes.columns).selectExpr(
@@ -27,9 +26,9 @@ def vote_status_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def response_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def response_time_stats(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Summarise, in one row and in hours, how long chosen users take to react to a vote."""
-    rows = build_vote_points(Exports(spark, source_dir))
+    rows = Inputs(spark, source_dir, target).vote_points()
     votes = materialize(rows.select("user_id", "chosen_user_id", "question_id", response_time().alias("hours")))
     counts = named(
         row_count="count(*)",
@@ -46,22 +45,22 @@ def response_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def response_time_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def response_time_ranking(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Number all rows from the slowest response to the fastest, unanswered ones last, to inspect both extremes."""
-    rows = build_vote_points(Exports(spark, source_dir))
+    rows = Inputs(spark, source_dir, target).vote_points()
     times = rows.select("id", "point_owner", response_time().alias("response_time_hr"))
     order = [F.desc_nulls_last("response_time_hr"), "id", "point_owner"]
     return number_rows(times, order).select("position", *times.columns)
 
 
-def build_engagement(exports: Exports) -> DataFrame:
+def build_engagement(inputs: Inputs) -> DataFrame:
     """Per voter: ``questions_sent``, ``read_rate``, and ``avg_response_time`` in seconds."""
     measures = named(
         questions_sent="count(*)", read_rate="avg(has_read)", avg_response_time=F.avg(response_time(MICROS_PER_SECOND))
     )
-    return build_vote_points(exports).groupBy("user_id").agg(*measures)
+    return inputs.vote_points().groupBy("user_id").agg(*measures)
 
 
-def engagement_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def engagement_stats(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Give each voter's number of votes sent, the share that was read, and the mean response time in seconds."""
-    return build_engagement(Exports(spark, source_dir))
+    return build_engagement(Inputs(spark, source_dir, target))

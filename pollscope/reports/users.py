@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pollscope.operators.joins import union_all
 from pollscope.operators.summaries import box_stats, describe, histograms, value_shares
 from pollscope.plans.activity import COUNTERS
-from pollscope.plans.users import build_accounts, build_final_users, build_total_users
+from pollscope.plans.inputs import Inputs
+from pollscope.plans.users import build_accounts
 from pollscope.sources import Exports
 
 PROFILE_ATTRIBUTES = ("gender", "is_push_on", "is_superuser", "is_staff", "ban_status", "grade", "school_type")
@@ -42,18 +43,18 @@ def profile_distributions(spark: SparkSession, source_dir: str) -> DataFrame:
     return shares.toDF("attribute", "value", "user_count", "share")
 
 
-def user_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_summary_stats(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Summarise every numeric column of the total user table, to spot impossible values and long tails."""
-    return describe(build_total_users(Exports(spark, source_dir)), NUMERIC_USER_COLUMNS)
+    return describe(Inputs(spark, source_dir, target).total_users(), NUMERIC_USER_COLUMNS)
 
 
-def user_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_histograms(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Give histograms of all accounts' balances and reports, and of the analysis table's activity counters."""
-    exports = Exports(spark, source_dir)
-    values = union_all([build_final_users(exports).select(*ACTIVITY_BINS), exports["app_users"].select(*ACCOUNT_BINS)])
+    inputs = Inputs(spark, source_dir, target)
+    values = union_all([inputs.final_users().select(*ACTIVITY_BINS), inputs["app_users"].select(*ACCOUNT_BINS)])
     return histograms(values, ACCOUNT_BINS | ACTIVITY_BINS).withColumnRenamed("frequency", "user_count")
 
 
-def user_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_box_stats(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Give box-plot figures and outlier counts for the activity counters of the analysis table."""
-    return box_stats(build_final_users(Exports(spark, source_dir)), ACTIVITY_COLUMNS)
+    return box_stats(Inputs(spark, source_dir, target).final_users(), ACTIVITY_COLUMNS)

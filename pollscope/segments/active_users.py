@@ -9,10 +9,11 @@ from pollscope.functions import named
 from pollscope.operators.features import Features, indicators, principal_components, standardize
 from pollscope.operators.kmeans import fit_kmeans
 from pollscope.operators.points import point_set
-from pollscope.plans.users import build_final_users, build_total_users, total_users
+from pollscope.plans.inputs import Inputs
+from pollscope.plans.users import total_users
 from pollscope.segments.common import COMPONENTS, cluster_profile, cluster_users, component_report, elbow, reduced
 from pollscope.session import materialize, run_concurrently
-from pollscope.sources import Exports, Warehouse
+from pollscope.sources import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,34 +52,38 @@ def behaviour_features(users: DataFrame, measures: tuple[str, ...] = SEGMENT_MEA
     return standardize(users, {measure: measure for measure in measures} | indicators(users, "ban_status"), log=True)
 
 
-def _active_features(spark: SparkSession, source_dir: str) -> Features:
-    active = build_total_users(Exports(spark, source_dir)).where(activity_state() == "active")
+def _active_features(inputs: Inputs) -> Features:
+    active = inputs.total_users().where(activity_state() == "active")
     return behaviour_features(materialize(active.select("user_id", "ban_status", *SEGMENT_MEASURES)))
 
 
-def user_activity_split(spark: SparkSession, source_dir: str, outlier_votes: int = OUTLIER_VOTE_COUNT) -> DataFrame:
+def user_activity_split(
+    spark: SparkSession, source_dir: str, target: str | None = None, outlier_votes: int = OUTLIER_VOTE_COUNT
+) -> DataFrame:
     """Set aside the users who would distort a segmentation, and split the rest into active and inactive."""
-    users = build_total_users(Exports(spark, source_dir))
+    users = Inputs(spark, source_dir, target).total_users()
     states = materialize(users.select("user_id", activity_state(outlier_votes).alias("state")))
     report_states(states)
     return states
 
 
-def segment_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_features(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Give the active users' standardised feature matrix, one row per user and feature."""
-    features = _active_features(spark, source_dir)
+    features = _active_features(Inputs(spark, source_dir, target))
     by_name = F.map_from_arrays(F.lit(features.names), "vector")
     return features.rows.select("user_id", F.explode(by_name).alias("feature", "value"))
 
 
-def segment_components(spark: SparkSession, source_dir: str, count: int = COMPONENTS) -> DataFrame:
+def segment_components(
+    spark: SparkSession, source_dir: str, target: str | None = None, count: int = COMPONENTS
+) -> DataFrame:
     """Find the principal components of the active users' features, with loadings and the variance they explain."""
-    return component_report(_active_features(spark, source_dir), count)
+    return component_report(_active_features(Inputs(spark, source_dir, target)), count)
 
 
-def segment_elbow(spark: SparkSession, source_dir: str, max_k: int = 10) -> DataFrame:
+def segment_elbow(spark: SparkSession, source_dir: str, target: str | None = None, max_k: int = 10) -> DataFrame:
     """Report the inertia of the active users' clusterings from one cluster up, to choose the number of segments."""
-    return elbow(_active_features(spark, source_dir).rows, range(1, max_k + 1), SEED)
+    return elbow(_active_features(Inputs(spark, source_dir, target)).rows, range(1, max_k + 1), SEED)
 
 
 def user_segments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -97,9 +102,9 @@ def user_segments(spark: SparkSession, source_dir: str, target: str | None = Non
     return scores.select("user_id", *named(**components, cluster=segments.label(), silhouette=F.lit(silhouette)))
 
 
-def segment_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_profiles(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Describe each segment by its size and mean activity, to tell dormant, social and heavy users apart."""
-    scores = reduced(_active_features(spark, source_dir))
+    scores = reduced(_active_features(Inputs(spark, source_dir, target)))
     points = point_set(scores, "user_id")
     segments = fit_kmeans(points, [SEGMENTS], SEED)[SEGMENTS]
     profiles = cluster_profile(scores.withColumn("cluster", segments.label()), "cluster", SEGMENT_MEASURES)
@@ -117,7 +122,8 @@ def attendee_cluster_comparison(spark: SparkSession, source_dir: str, target: st
 
     The clusters' sizes and mean measures are published as ``attendee_clusters_full`` and ``attendee_clusters_reduced``.
     """
-    attendees = build_final_users(Exports(spark, source_dir)).where(
+    inputs = Inputs(spark, source_dir, target)
+    attendees = inputs.final_users().where(
         f"attendance_count > 0 AND vote_cnt != {OUTLIER_VOTE_COUNT} AND pending_chat >= 0"
     )
     attendees = materialize(attendees.select("user_id", "ban_status", *ATTENDEE_MEASURES))
@@ -128,10 +134,9 @@ def attendee_cluster_comparison(spark: SparkSession, source_dir: str, target: st
     )
     labels = named(cluster_full=full.label("features"), cluster_reduced=compact.label())
     labelled = materialize(scores.select("user_id", *labels, *ATTENDEE_MEASURES))
-    warehouse = Warehouse(spark, target)
     for space in ("full", "reduced"):
         profiles = cluster_profile(labelled, f"cluster_{space}", ATTENDEE_MEASURES)
-        warehouse.publish(f"attendee_clusters_{space}", profiles)
+        inputs.warehouse.publish(f"attendee_clusters_{space}", profiles)
     return labelled.drop(*ATTENDEE_MEASURES).withColumns(
         {"silhouette_full": F.lit(full_silhouette), "silhouette_reduced": F.lit(reduced_silhouette)}
     )

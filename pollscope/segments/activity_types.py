@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from pollscope.operators.features import Features, standardize
 from pollscope.operators.sampling import draw_sample
-from pollscope.plans.users import build_final_users
+from pollscope.plans.inputs import Inputs
 from pollscope.segments.common import COMPONENTS, cluster_profile, cluster_users, component_report, elbow, reduced
 from pollscope.session import materialize
-from pollscope.sources import Exports, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +33,9 @@ def _features(users: DataFrame) -> Features:
     return standardize(users, {measure: measure for measure in ACTIVITY_MEASURES}, log=True)
 
 
-def build_outlier_flags(exports: Exports) -> DataFrame:
+def build_outlier_flags(inputs: Inputs) -> DataFrame:
     """Each user's measures, largest absolute z-score, and the logged measures that lie beyond the limit."""
-    users = materialize(build_final_users(exports).select("user_id", *ACTIVITY_MEASURES))
+    users = materialize(inputs.final_users().select("user_id", *ACTIVITY_MEASURES))
     sizes = {measure: f"abs(vector[{index}])" for index, measure in enumerate(ACTIVITY_MEASURES)}
     extreme = [f"if({size} > {OUTLIER_Z + _Z_ERROR}D, '{measure}', NULL)" for measure, size in sizes.items()]
     return _features(users).rows.selectExpr(
@@ -55,26 +54,28 @@ def report_outliers(flags: DataFrame) -> dict[str, int]:
     return counts
 
 
-def _ordinary_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_outlier_flags(Exports(spark, source_dir)).where("NOT is_outlier").select("user_id", *ACTIVITY_MEASURES)
+def _ordinary_users(inputs: Inputs) -> DataFrame:
+    return build_outlier_flags(inputs).where("NOT is_outlier").select("user_id", *ACTIVITY_MEASURES)
 
 
-def activity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def activity_outliers(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Flag the users whose logged activity lies more than five standard deviations from the mean in any measure."""
-    flags = build_outlier_flags(Exports(spark, source_dir))
+    flags = build_outlier_flags(Inputs(spark, source_dir, target))
     report_outliers(flags)
     return flags.drop(*ACTIVITY_MEASURES)
 
 
-def activity_sample(spark: SparkSession, source_dir: str, size: int = 50_000, seed: int = 42) -> DataFrame:
+def activity_sample(
+    spark: SparkSession, source_dir: str, target: str | None = None, size: int = 50_000, seed: int = 42
+) -> DataFrame:
     """Draw a repeatable sample of ordinary users, of an exact size, for exploration."""
-    drawn = draw_sample(_ordinary_users(spark, source_dir), "user_id", size, seed)
+    drawn = draw_sample(_ordinary_users(Inputs(spark, source_dir, target)), "user_id", size, seed)
     return drawn.selectExpr("draw", "user_id", "population AS population_count")
 
 
-def activity_elbow(spark: SparkSession, source_dir: str, max_k: int = 10) -> DataFrame:
+def activity_elbow(spark: SparkSession, source_dir: str, target: str | None = None, max_k: int = 10) -> DataFrame:
     """Report the inertia of the ordinary users' clusterings from one cluster up, to choose the number of types."""
-    return elbow(_features(_ordinary_users(spark, source_dir)).rows, range(1, max_k + 1), SEED)
+    return elbow(_features(_ordinary_users(Inputs(spark, source_dir, target))).rows, range(1, max_k + 1), SEED)
 
 
 def activity_clusters(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -82,22 +83,25 @@ def activity_clusters(spark: SparkSession, source_dir: str, target: str | None =
 
     The types' sizes and mean measures are published as ``activity_cluster_profiles``.
     """
-    users = _features(_ordinary_users(spark, source_dir)).rows
+    inputs = Inputs(spark, source_dir, target)
+    users = _features(_ordinary_users(inputs)).rows
     types, silhouette = cluster_users(users, ACTIVITY_TYPES, SEED)
     labelled = materialize(users.withColumn("cluster", types.label()).drop("vector"))
     profiles = cluster_profile(labelled, "cluster", ACTIVITY_MEASURES)
-    Warehouse(spark, target).publish("activity_cluster_profiles", profiles)
+    inputs.warehouse.publish("activity_cluster_profiles", profiles)
     return labelled.select("user_id", "cluster", F.lit(silhouette).alias("silhouette"))
 
 
-def activity_components(spark: SparkSession, source_dir: str, count: int = COMPONENTS) -> DataFrame:
+def activity_components(
+    spark: SparkSession, source_dir: str, target: str | None = None, count: int = COMPONENTS
+) -> DataFrame:
     """Find the principal components of the ordinary users' activity, with loadings and the variance they explain."""
-    return component_report(_features(_ordinary_users(spark, source_dir)), count)
+    return component_report(_features(_ordinary_users(Inputs(spark, source_dir, target))), count)
 
 
-def coarse_activity_profiles(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+def coarse_activity_profiles(spark: SparkSession, source_dir: str, target: str | None = None, k: int = 4) -> DataFrame:
     """Describe a coarser grouping of the ordinary users, made on three components, to hold against the six types."""
-    scores = reduced(_features(_ordinary_users(spark, source_dir)))
+    scores = reduced(_features(_ordinary_users(Inputs(spark, source_dir, target))))
     groups, silhouette = cluster_users(scores, k, SEED)
     profiles = cluster_profile(scores.withColumn("cluster", groups.label()), "cluster", ACTIVITY_MEASURES)
     return profiles.withColumn("silhouette", F.lit(silhouette))

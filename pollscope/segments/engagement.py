@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 
 from pollscope.operators.features import standardize
 from pollscope.operators.joins import union_all
+from pollscope.plans.inputs import Inputs
 from pollscope.reports.responses import build_engagement
 from pollscope.segments.common import cluster_profile, cluster_users, elbow
 from pollscope.session import materialize
-from pollscope.sources import Exports, Warehouse
 
 SEED = 42
 FIRST_CLUSTERS = 4
 ENGAGEMENT_MEASURES = ("questions_sent", "read_rate", "avg_response_time")
 
 
-def _measured_voters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return materialize(build_engagement(Exports(spark, source_dir)).dropna())
+def _measured_voters(inputs: Inputs) -> DataFrame:
+    return materialize(build_engagement(inputs).dropna())
 
 
 def _standardized(voters: DataFrame) -> DataFrame:
@@ -33,9 +33,9 @@ def _group_by_speed(voters: DataFrame, k: int, label: str) -> tuple[DataFrame, C
     return scaled.withColumn(label, by_speed.label()).drop("vector"), F.lit(silhouette)
 
 
-def engagement_elbow(spark: SparkSession, source_dir: str, max_k: int = 15) -> DataFrame:
+def engagement_elbow(spark: SparkSession, source_dir: str, target: str | None = None, max_k: int = 15) -> DataFrame:
     """Report the inertia of the voters' clusterings from one cluster up, to choose the number of groups."""
-    return elbow(_standardized(_measured_voters(spark, source_dir)), range(1, max_k + 1), SEED)
+    return elbow(_standardized(_measured_voters(Inputs(spark, source_dir, target))), range(1, max_k + 1), SEED)
 
 
 def engagement_clusters(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -43,10 +43,11 @@ def engagement_clusters(spark: SparkSession, source_dir: str, target: str | None
 
     The first grouping's sizes and mean measures are published as ``engagement_cluster_profiles``.
     """
-    voters, silhouette = _group_by_speed(_measured_voters(spark, source_dir), FIRST_CLUSTERS, "cluster")
+    inputs = Inputs(spark, source_dir, target)
+    voters, silhouette = _group_by_speed(_measured_voters(inputs), FIRST_CLUSTERS, "cluster")
     voters = materialize(voters)
     profiles = cluster_profile(voters, "cluster", ENGAGEMENT_MEASURES)
-    Warehouse(spark, target).publish("engagement_cluster_profiles", profiles)
+    inputs.warehouse.publish("engagement_cluster_profiles", profiles)
 
     is_slowest = F.col("cluster") == FIRST_CLUSTERS - 1
     regrouped, new_silhouette = _group_by_speed(voters.where(~is_slowest), FIRST_CLUSTERS - 1, "new_cluster")

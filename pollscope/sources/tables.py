@@ -106,7 +106,10 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The table's current content."""
-        return self.spark.read.parquet(self._required_versions()[0].path)
+        whole, *patches = self._required_versions()
+        if patches:
+            raise ValueError(f"{self.path} has patches; read it as the KeyedTable or DailyTable that wrote them.")
+        return self.spark.read.parquet(whole.path)
 
 
 class KeyedTable(Table):

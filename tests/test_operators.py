@@ -36,6 +36,13 @@ def test_only_counted_rows_are_broadcast(facts):
     assert "Broadcast" not in plan_of(facts.join(joins.broadcast_if_few(sizes, max_rows=10), "key"))
 
 
+@pytest.mark.parametrize("max_ranges", [10_000, 20])
+def test_an_id_filter_keeps_every_wanted_id_and_little_else(wide_spark, facts, max_ranges):
+    wanted = wide_spark.range(1_000, 3_000, 7).union(small_frame(wide_spark, zip([-(2**63), None]), "id bigint"))
+    kept = {row.id for row in joins.IdFilter(wanted, max_ranges).narrow(facts, "id").collect()}
+    assert set(range(1_000, 3_000, 7)) <= kept <= set(range(500, 3_500))
+
+
 def test_too_many_rows_to_collect_are_an_error(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 2 rows"):

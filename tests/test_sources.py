@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from pollscope.session import scratch_folder, shared_folder, small_frame
+from pollscope.session import scratch_folder, shared_folder, small_frame, unless_set
 from pollscope.sources import Exports, SchemaError, Warehouse
-from pollscope.sources.tables import AppendTable, DailyTable, KeyedTable, MissingTableError
+from pollscope.sources.tables import AppendTable, DailyTable, KeyedTable, MissingTableError, Table
 from tests.support import tuples
 
 MAY = [date(2023, 5, day) for day in range(1, 6)]
@@ -36,6 +36,13 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_scoped_settings_yield_to_the_session_and_leave_no_trace(wide_spark):
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with unless_set(wide_spark, {chosen: "99", left_open: "99"}):
+        assert (wide_spark.conf.get(chosen), wide_spark.conf.get(left_open)) == ("7", "99")
+    assert wide_spark.conf.get(left_open) == "0"
+
+
 def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "with space"), "failed_writes")
     warehouse.publish("numbers", spark.range(3), MAY[0])
@@ -60,6 +67,8 @@ def test_upserts_keep_the_latest_row_per_key_before_and_after_folding(spark, tmp
         expected |= dict.fromkeys(keys, step)
         assert set(tuples(table.read())) == set(expected.items()) and table.read().count() == len(expected)
     assert [version.is_patch for version in table.live_versions()] == [False, True]
+    with pytest.raises(ValueError, match="has patches"):
+        Table(spark, table.path).read()
 
 
 def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark, tmp_path):
