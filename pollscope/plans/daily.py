@@ -5,7 +5,6 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pollscope.defaults import RUN_DAY
@@ -17,6 +16,7 @@ from pollscope.plans.users import publish_total_users, publish_user_profiles
 from pollscope.plans.vote_points import publish_vote_points
 from pollscope.session import run_concurrently
 from pollscope.sources import Exports, SchemaError, Warehouse
+from pollscope.sources.tables import MissingTableError
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +37,11 @@ RETRY_DELAY_SECONDS = 5.0
 
 
 def _with_retries(table: str, step: Callable[[], JobReport], delay: float) -> JobReport:
-    """Run a step, again after a failure unless a missing file or column shows that it can never succeed."""
+    """Run a step, again after a failure unless a missing column or input table shows that it cannot succeed."""
     for retry in range(1, RETRIES + 1):
         try:
             return step()
-        except (SchemaError, AnalysisException):
+        except (SchemaError, MissingTableError):
             raise
         except Exception:
             log.warning("%s failed; retry %d of %d follows", table, retry, RETRIES, exc_info=True)
@@ -63,15 +63,15 @@ def run_daily_jobs(
     after a stop resumes the run.
     """
 
-    def run(entry: tuple[str, Job]) -> JobReport:
+    def run(entry: tuple[str, Job]) -> JobReport | None:
         table, job = entry
+        if warehouse.is_published(table, run_day) and not rebuild:
+            log.info("%s is already published for %s", table, run_day)
+            warehouse.register(table)
+            return None
         return _with_retries(table, lambda: job(exports, warehouse, run_day), retry_delay)
 
-    reports = []
-    for stage in stages:
-        due = [(table, job) for table, job in stage.items() if rebuild or not warehouse.is_published(table, run_day)]
-        reports += run_concurrently(exports.spark, run, due)
-    return reports
+    return [report for stage in stages for report in run_concurrently(exports.spark, run, stage.items()) if report]
 
 
 def summarize_daily_tables(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from pollscope.operators.ranking import leaderboards, number_rows, top_per_group
 from pollscope.operators.sampling import draw_sample
 from pollscope.plans.categories import FALLBACK_CATEGORY, build_question_labels, build_text_categories
 from pollscope.plans.inputs import Inputs
-from pollscope.plans.question_metrics import METRICS
+from pollscope.plans.question_metrics import METRIC_TYPES, METRICS
 from pollscope.session import materialize
 from pollscope.sources import Exports
 
@@ -27,7 +27,9 @@ def _metrics_per_text(inputs: Inputs) -> DataFrame:
 
 def category_summary(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Compare the categories by size and by their mean metrics, counting each text once."""
-    means = {f"mean_{name}": f"bround(avg({name}), 2)" for name in METRICS}
+    # Summing fractions leaves an error in the last digits, which must not decide which way an exact half goes.
+    mean_of = {"bigint": "avg({})", "double": "bround(avg({}), 12)"}
+    means = {f"mean_{name}": f"bround({mean_of[kind].format(name)}, 2)" for name, kind in METRIC_TYPES.items()}
     sizes_and_means = named(question_count="sum(question_count)", text_count="count(*)", **means)
     return _metrics_per_text(Inputs(spark, source_dir, target)).groupBy("category_nlp").agg(*sizes_and_means)
 

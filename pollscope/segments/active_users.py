@@ -11,7 +11,15 @@ from pollscope.operators.kmeans import fit_kmeans
 from pollscope.operators.points import point_set
 from pollscope.plans.inputs import Inputs
 from pollscope.plans.users import total_users
-from pollscope.segments.common import COMPONENTS, cluster_profile, cluster_users, component_report, elbow, reduced
+from pollscope.segments.common import (
+    COMPONENTS,
+    cluster_profile,
+    cluster_users,
+    component_report,
+    elbow,
+    mean_features,
+    reduced,
+)
 from pollscope.session import materialize, run_concurrently
 from pollscope.sources import Warehouse
 
@@ -120,7 +128,7 @@ def segment_profiles(spark: SparkSession, source_dir: str, target: str | None =
 def attendee_cluster_comparison(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Cluster the users who ever attended on all features and on three components, to see what reducing them does.
 
-    The clusters' sizes and mean measures are published as ``attendee_clusters_full`` and ``attendee_clusters_reduced``.
+    The clusters' sizes and means are published as ``attendee_clusters_full`` and ``attendee_clusters_reduced``.
     """
     inputs = Inputs(spark, source_dir, target)
     attendees = inputs.final_users().where(
@@ -133,10 +141,10 @@ def attendee_cluster_comparison(spark: SparkSession, source_dir: str, target: st
         spark, lambda users: cluster_users(users, ATTENDEE_CLUSTERS, SEED), [features.rows, scores]
     )
     labels = named(cluster_full=full.label("features"), cluster_reduced=compact.label())
-    labelled = materialize(scores.select("user_id", *labels, *ATTENDEE_MEASURES))
+    labelled = materialize(scores.select("user_id", *labels, "features", *ATTENDEE_MEASURES))
     for space in ("full", "reduced"):
-        profiles = cluster_profile(labelled, f"cluster_{space}", ATTENDEE_MEASURES)
+        profiles = cluster_profile(labelled, f"cluster_{space}", ATTENDEE_MEASURES, mean_features(features, "features"))
         inputs.warehouse.publish(f"attendee_clusters_{space}", profiles)
-    return labelled.drop(*ATTENDEE_MEASURES).withColumns(
+    return labelled.drop("features", *ATTENDEE_MEASURES).withColumns(
         {"silhouette_full": F.lit(full_silhouette), "silhouette_reduced": F.lit(reduced_silhouette)}
     )

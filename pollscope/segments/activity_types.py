@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from pollscope.operators.features import Features, standardize
 from pollscope.operators.sampling import draw_sample
 from pollscope.plans.inputs import Inputs
-from pollscope.segments.common import COMPONENTS, cluster_profile, cluster_users, component_report, elbow, reduced
+from pollscope.segments.common import (
+    COMPONENTS,
+    cluster_profile,
+    cluster_users,
+    component_report,
+    elbow,
+    mean_features,
+    reduced,
+)
 from pollscope.session import materialize
 
 log = logging.getLogger(__name__)
@@ -81,13 +89,13 @@ def activity_elbow(spark: SparkSession, source_dir: str, target: str | None = No
 def activity_clusters(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Group the ordinary users into six activity types, numbered by falling size.
 
-    The types' sizes and mean measures are published as ``activity_cluster_profiles``.
+    The types' sizes and means are published as ``activity_cluster_profiles``.
     """
     inputs = Inputs(spark, source_dir, target)
-    users = _features(_ordinary_users(inputs)).rows
-    types, silhouette = cluster_users(users, ACTIVITY_TYPES, SEED)
-    labelled = materialize(users.withColumn("cluster", types.label()).drop("vector"))
-    profiles = cluster_profile(labelled, "cluster", ACTIVITY_MEASURES)
+    features = _features(_ordinary_users(inputs))
+    types, silhouette = cluster_users(features.rows, ACTIVITY_TYPES, SEED)
+    labelled = materialize(features.rows.withColumn("cluster", types.label()))
+    profiles = cluster_profile(labelled, "cluster", ACTIVITY_MEASURES, mean_features(features))
     inputs.warehouse.publish("activity_cluster_profiles", profiles)
     return labelled.select("user_id", "cluster", F.lit(silhouette).alias("silhouette"))
 

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pollscope.functions import named
 from pollscope.operators.features import Features, principal_components
@@ -35,10 +36,16 @@ def elbow(users: DataFrame, ks: Iterable[int], seed: int) -> DataFrame:
     return small_frame(users.sparkSession, rows, "k int, user_count bigint, inertia double")
 
 
-def cluster_profile(users: DataFrame, cluster: str, measures: Sequence[str]) -> DataFrame:
-    """Each cluster's ``user_count`` and the mean of each measure."""
+def cluster_profile(users: DataFrame, cluster: str, measures: Sequence[str], *others: Column) -> DataFrame:
+    """Each cluster's ``user_count``, the mean of each measure, and any other aggregates."""
     means = {f"mean_{measure}": f"avg({measure})" for measure in measures}
-    return users.groupBy(cluster).agg(*named(user_count="count(*)", **means))
+    return users.groupBy(cluster).agg(*named(user_count="count(*)", **means), *others)
+
+
+def mean_features(features: Features, vector: str = "vector") -> Column:
+    """Aggregate: the mean of each standardised feature, as a map from its name."""
+    means = ", ".join(f"avg({vector}[{index}])" for index in range(len(features.names)))
+    return F.map_from_arrays(F.lit(features.names), F.expr(f"array({means})")).alias("mean_features")
 
 
 def component_report(features: Features, count: int) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +33,22 @@ class Version(NamedTuple):
     path: str
 
 
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """A location as a Hadoop file system and path, so that it can be on any storage that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and full path."""
+    storage, path = _locate(spark, location)
+    return storage.makeQualified(path).toString()
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
-    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return [match.getPath().toString() for match in matches or []]
+    storage, path = _locate(spark, f"{literal_folder}/{pattern}")
+    return [match.getPath().toString() for match in storage.globStatus(path) or []]
 
 
 def _marking_writer(rows: DataFrame) -> DataFrameWriter:

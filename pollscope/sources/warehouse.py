@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pollscope.session import scratch_folder
-from pollscope.sources.tables import MissingTableError, Table
+from pollscope.sources.tables import MissingTableError, Table, absolute
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
-        self.root = root or scratch_folder(spark, "warehouse")
+        self.root = absolute(spark, root or scratch_folder(spark, "warehouse"))
         self.database = database
         if database:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, self.root])
@@ -56,13 +56,24 @@ class Warehouse:
         folder = self.table(name).publish(rows, run_day or _UNDATED, compression)
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         if self.database:
-            self._point_catalogue_at(f"{self.database}.{name}", folder, stored)
+            self._point_catalogue_at(name, folder, stored)
         log.info("Published %s at %s", name, folder)
         return stored
 
-    def _point_catalogue_at(self, table: str, folder: str, stored: DataFrame) -> None:
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, folder])
-            self.spark.catalog.refreshTable(table)
-        else:
-            self.spark.catalog.createTable(table, folder, "parquet", stored.schema)
+    def register(self, name: str) -> None:
+        """Make the catalogue show a table's current content, in case a run stopped between writing and entering it."""
+        if self.database:
+            self._point_catalogue_at(name, self.table(name).live_versions()[0].path, self.read(name))
+
+    def _point_catalogue_at(self, name: str, folder: str, stored: DataFrame) -> None:
+        """The catalogue's tables are external: changing or dropping an entry touches no files."""
+        catalogue, table = self.spark.catalog, f"{self.database}.{name}"
+        if catalogue.tableExists(table):
+            if catalogue.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and was not published here.")
+            if self.spark.table(table).dtypes == stored.dtypes:
+                self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, folder])
+                catalogue.refreshTable(table)
+                return
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+        catalogue.createTable(table, folder, "parquet", stored.schema)

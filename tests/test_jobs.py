@@ -9,7 +9,7 @@ from pollscope.cli import main
 from pollscope.plans import daily, incremental
 from pollscope.plans.vote_points import build_daily_vote_points
 from pollscope.queries import all_queries
-from pollscope.sources import Exports, SchemaError
+from pollscope.sources import Exports, SchemaError, Warehouse
 from pollscope.sources.tables import MissingTableError
 from tests.support import NOON, booking, tuples, vote
 
@@ -29,7 +29,9 @@ def test_a_failed_run_resumes_with_the_missing_tables_only(spark, tiny_dir, ware
     assert [report.table for report in reports] == ["vote_points_daily", "total_users", "question_metrics_daily"]
     assert reports[0].rows_read == {name: exports[name].count() for name in ("vote_records", "point_history")}
     assert reports[0].rows_written == warehouse.read("vote_points_daily").count() > 0
-    assert daily.run_daily_jobs(exports, warehouse, DAYS[0]) == []
+
+    assert daily.run_daily_jobs(exports, Warehouse(spark, warehouse.root, "resumed"), DAYS[0]) == []
+    assert spark.table("resumed.vote_points_daily").count() == reports[0].rows_written
 
     with pytest.raises(MissingTableError):
         daily.run_daily_jobs(exports, warehouse, DAYS[1], [daily.DERIVED_TABLES], retry_delay=0)

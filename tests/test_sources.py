@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -60,6 +61,18 @@ def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
     ]
 
 
+def test_the_catalogue_follows_new_columns_and_spares_tables_of_others(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), "changing_columns")
+    warehouse.publish("numbers", spark.range(3))
+    warehouse.publish("numbers", spark.range(1).selectExpr("id", "'new' AS note"))
+    assert tuples(spark.table("changing_columns.numbers")) == [(0, "new")]
+
+    spark.range(2).write.saveAsTable("changing_columns.foreign")
+    with pytest.raises(ValueError, match="not published here"):
+        warehouse.publish("foreign", spark.range(7))
+    assert spark.table("changing_columns.foreign").count() == 2
+
+
 def test_upserts_keep_the_latest_row_per_key_before_and_after_folding(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["k"], max_patches=3), {}
     for step, keys in enumerate([[1, 2, None], [2, 3], [None, 3], [], [1]]):
