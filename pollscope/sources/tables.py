@@ -1,11 +1,12 @@
 """Stored tables: plain Parquet folders that Spark writes.
 
-No write touches existing files. Each goes to a new folder, ``<table>/<label>.v<number>``, and counts once Spark has
-put its ``_SUCCESS`` marker there. A job that stops half way therefore leaves the table as it was, and readers never
-see part of a write. A table has one writer at a time.
+No write touches existing files. One that replaces rows goes to a new folder, ``<table>/<label>.v<number>``, and counts
+once Spark has put its ``_SUCCESS`` marker there. A job that stops half way therefore leaves the table as it was. A
+table has one writer at a time.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 from pollscope.operators.joins import join_null_safe, union_all
 from pollscope.session import small_frame, small_tasks, unless_set
 
-_VERSION_FOLDER = re.compile(r"(?P<path>.*/(?P<label>[^/]+?)(?P<patch>\.patch)?\.v(?P<number>\d+))(/_SUCCESS)?")
+# A write holds the whole table, some replaced rows, or the rows of all patches since the last whole table.
+WHOLE, PATCH, ROLLUP = "", ".patch", ".rollup"
+
+_VERSION_FOLDER = re.compile(r"(?P<path>.*/(?P<label>[^/]+?)(?P<kind>\.patch|\.rollup|)\.v(?P<number>\d+))(/_SUCCESS)?")
 
 
 class MissingTableError(LookupError):
@@ -25,11 +29,11 @@ class MissingTableError(LookupError):
 
 
 class Version(NamedTuple):
-    """One write: the whole table, or a patch that replaces part of it."""
+    """One write to a table."""
 
     number: int
     label: str
-    is_patch: bool
+    kind: str
     path: str
 
 
@@ -51,15 +55,17 @@ def _glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in storage.globStatus(path) or []]
 
 
-def _marking_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Under an attempt number of its own, a write cannot commit the task files that a killed job left behind."""
+    marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return marking.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
 def _write_partitions(rows: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Rebalancing gives a small partition one file and splits a large one over many tasks."""
     # Small partitions cost by their files, not by their bytes, so they should not all end up in one task.
     with small_tasks(rows.sparkSession):
-        _marking_writer(rows.hint("rebalance", column)).parquet(path, mode, partitionBy=column)
+        _writer(rows.hint("rebalance", column)).parquet(path, mode, partitionBy=column)
 
 
 def _read_partitions(spark: SparkSession, schema: str, root: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -78,17 +84,19 @@ class VersionedFolder:
 
     def _versions(self, pattern: str) -> list[Version]:
         folders = filter(None, map(_VERSION_FOLDER.fullmatch, _glob(self.spark, self.path, pattern)))
-        return sorted(Version(int(f["number"]), f["label"], bool(f["patch"]), f["path"]) for f in folders)
+        return sorted(Version(int(f["number"]), f["label"], f["kind"], f["path"]) for f in folders)
 
-    def _new_folder(self, label: object, is_patch: bool = False) -> str:
+    def _new_folder(self, label: object, kind: str = WHOLE) -> str:
         number = max((version.number for version in self._versions("*")), default=0) + 1
-        return f"{self.path}/{label}{'.patch' if is_patch else ''}.v{number:06d}"
+        return f"{self.path}/{label}{kind}.v{number:06d}"
 
     def live_versions(self) -> list[Version]:
-        """The newest whole version and the patches after it; empty if nothing has been published."""
-        finished = self._versions("*/_SUCCESS")
-        start = max((index for index, version in enumerate(finished) if not version.is_patch), default=0)
-        return finished[start:]
+        """The newest whole version and the patches that apply to it; empty if nothing has been published."""
+        live = []
+        for version in self._versions("*/_SUCCESS"):
+            still_needed = {WHOLE: [], ROLLUP: live[:1], PATCH: live}[version.kind]
+            live = [*still_needed, version]
+        return live
 
     def _required_versions(self) -> list[Version]:
         versions = self.live_versions()
@@ -103,8 +111,8 @@ class VersionedFolder:
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. Removing them is left to the storage's retention rules."""
-        oldest_live = min((version.number for version in self.live_versions()), default=0)
-        return [version.path for version in self._versions("*") if version.number < oldest_live]
+        live = self.live_versions()
+        return [version.path for version in self._versions("*") if live and version < live[-1] and version not in live]
 
 
 class Table(VersionedFolder):
@@ -113,7 +121,7 @@ class Table(VersionedFolder):
     def publish(self, rows: DataFrame, label: object, compression: str | None = None) -> str:
         """Make ``rows`` the table's content, and return the folder that holds them."""
         folder = self._new_folder(label)
-        _marking_writer(rows).parquet(folder, compression=compression)
+        _writer(rows).parquet(folder, compression=compression)
         return folder
 
     def read(self) -> DataFrame:
@@ -133,43 +141,62 @@ class KeyedTable(Table):
         self.max_patches = max_patches
 
     def upsert(self, changes: DataFrame, label: object) -> None:
-        """Insert or replace the given rows, one per key. Every ``max_patches`` upserts are folded into the table."""
-        versions = self.live_versions()
-        _marking_writer(changes).parquet(self._new_folder(label, is_patch=bool(versions)))
-        if len(versions) >= self.max_patches:
+        """Insert or replace the given rows, one per key.
+
+        Every ``max_patches`` patches are merged into one. The whole table is only rewritten once the patches have
+        reached a quarter of its size.
+        """
+        _writer(changes).parquet(self._new_folder(label, PATCH if self.live_versions() else WHOLE))
+        whole, *patches = self.live_versions()
+        if len(patches) < self.max_patches:
+            return
+        stored = self.spark.read.parquet(whole.path)
+        if 4 * self._patch_rows(stored, patches).count() >= stored.count():
             self.publish(self.read(), label)
+        else:
+            _writer(self._latest(self._patch_rows(stored, patches))).parquet(self._new_folder(label, ROLLUP))
+
+    def _patch_rows(self, stored: DataFrame, patches: Sequence[Version]) -> DataFrame:
+        reader = self.spark.read.schema(stored.schema)
+        return union_all(reader.parquet(patch.path).withColumn("_version", F.lit(patch.number)) for patch in patches)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
         whole, *patches = self._required_versions()
-        rows = self.spark.read.parquet(whole.path)
+        stored = self.spark.read.parquet(whole.path)
         if not patches:
-            return rows
-        reader = self.spark.read.schema(rows.schema)
-        changes = union_all(reader.parquet(patch.path).withColumn("_version", F.lit(patch.number)) for patch in patches)
-        unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "anti")
-        if len(patches) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return unchanged.unionByName(changes.select(*rows.columns))
+            return stored
+        changes = self._patch_rows(stored, patches)
+        unchanged = join_null_safe(stored, changes.select(*self.key), self.key, "anti")
+        return unchanged.unionByName(self._latest(changes) if len(patches) > 1 else changes.drop("_version"))
 
 
 class DailyTable(VersionedFolder):
     """A table with one partition per day, ``ds``, of which any range of days can be replaced."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_patches: int = 100):
         super().__init__(spark, path)
         self.schema = schema
+        self.max_patches = max_patches
 
     def publish(self, rows: DataFrame, label: object) -> None:
         """Replace all days."""
         _write_partitions(rows, "ds", self._new_folder(label))
 
     def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:
-        """Replace the days of a range, both ends included, all at once. A day without new rows becomes empty."""
-        self._required_versions()
+        """Replace the days of a range, both ends included, all at once. A day without new rows becomes empty.
+
+        After ``max_patches`` replacements the table is stored whole again, which keeps reading it cheap.
+        """
+        versions = self._required_versions()
         in_range = rows.where(F.col("ds").between(first_day, last_day))
-        _write_partitions(in_range, "ds", self._new_folder(f"{first_day}_{last_day}", is_patch=True))
+        _write_partitions(in_range, "ds", self._new_folder(f"{first_day}_{last_day}", PATCH))
+        if len(versions) >= self.max_patches:
+            self.publish(self.read(), versions[0].label)
 
     def read(self) -> DataFrame:
         """Every day as it was last written. Filters on ``ds`` skip the other days' files."""

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ import pytest
 
 from pollscope.session import scratch_folder, shared_folder, small_frame, unless_set
 from pollscope.sources import Exports, SchemaError, Warehouse
-from pollscope.sources.tables import AppendTable, DailyTable, KeyedTable, MissingTableError, Table
+from pollscope.sources.tables import PATCH, ROLLUP, WHOLE, AppendTable, DailyTable, KeyedTable, MissingTableError, Table
 from tests.support import tuples
 
 MAY = [date(2023, 5, day) for day in range(1, 6)]
@@ -73,19 +74,22 @@ def test_the_catalogue_follows_new_columns_and_spares_tables_of_others(spark, tm
     assert spark.table("changing_columns.foreign").count() == 2
 
 
-def test_upserts_keep_the_latest_row_per_key_before_and_after_folding(spark, tmp_path):
+@pytest.mark.parametrize("stored, kinds", [(2, [WHOLE, PATCH]), (50, [WHOLE, ROLLUP, PATCH])])
+def test_upserts_keep_the_latest_row_per_key_and_rewrite_only_a_much_changed_table(spark, tmp_path, stored, kinds):
     table, expected = KeyedTable(spark, str(tmp_path), ["k"], max_patches=3), {}
-    for step, keys in enumerate([[1, 2, None], [2, 3], [None, 3], [], [1]]):
+    for step, keys in enumerate([[*range(stored), None], [1, 99], [None, 99], [], [0]]):
         table.upsert(small_frame(spark, [(key, step) for key in keys], "k int, step int"), step)
         expected |= dict.fromkeys(keys, step)
-        assert set(tuples(table.read())) == set(expected.items()) and table.read().count() == len(expected)
-    assert [version.is_patch for version in table.live_versions()] == [False, True]
+        assert Counter(tuples(table.read())) == Counter(expected.items())
+    assert [version.kind for version in table.live_versions()] == kinds
+    assert len(table.superseded_folders()) == 6 - len(kinds)
     with pytest.raises(ValueError, match="has patches"):
         Table(spark, table.path).read()
 
 
-def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark, tmp_path):
-    table = DailyTable(spark, str(tmp_path), "v string, ds date")
+@pytest.mark.parametrize("max_patches", [2, 100])
+def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark, tmp_path, max_patches):
+    table = DailyTable(spark, str(tmp_path), "v string, ds date", max_patches)
     table.publish(small_frame(spark, [("old", day) for day in MAY], table.schema), MAY[4])
     table.replace_days(small_frame(spark, [("new", MAY[0]), ("new", MAY[1])], table.schema), MAY[1], MAY[2])
     table.replace_days(small_frame(spark, [], table.schema), MAY[4], MAY[4])
@@ -98,3 +102,11 @@ def test_appending_never_doubles_or_changes_a_key(spark, tmp_path):
     table.append_new(small_frame(spark, [(1, "first", MAY[0])], table.schema))
     table.append_new(small_frame(spark, [(1, "second", MAY[0]), (2, "second", MAY[1])], table.schema), MAY[:2])
     assert tuples(table.read(), "k", "v") == [(1, "first"), (2, "second")]
+
+
+def test_an_append_ignores_what_a_killed_job_left_uncommitted(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "k int, ds date", "k", "ds")
+    rows = small_frame(spark, [(1, MAY[0])], table.schema)
+    rows.drop("ds").write.parquet(f"{tmp_path}/_temporary/0/task_202305010000_0001_m_000000/ds={MAY[0]}")
+    table.append_new(rows)
+    assert tuples(table.read()) == [(1, MAY[0])]

@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
-from pathlib import Path
 
 import pytest
 
@@ -42,14 +41,14 @@ def deliver(spark, tmp_path, warehouse):
     return run
 
 
-def test_each_booking_is_stored_once_however_far_apart_its_copies_arrive(deliver, warehouse):
+def test_each_booking_is_stored_once_however_far_apart_its_copies_arrive(deliver, warehouse, tmp_path):
     old, zero, blank = booking(1, 10, None, 5, LONG_AGO), booking(2, 10, 7, 0), booking(3, 10, 7, None)
     deliver(points.start_point_ingest, point_history=[old, old, blank])
     deliver(points.start_point_ingest, crash=True, point_history=[zero, old, blank])
     ledger = points.ledger_table(warehouse)
     assert tuples(ledger.read(), "id", "delta_point", "ds") == [(1, 5, LONG_AGO.date()), (2, 0, NOON.date())]
     assert tuples(points.quarantine_table(warehouse).read(), "id") == [(3,)]
-    assert (Path(ledger.path) / "ds=2023-05-01").is_dir()
+    assert (tmp_path / "warehouse" / "point_ledger" / "ds=2023-05-01").is_dir()
 
 
 def test_votes_and_bookings_find_each_other_in_any_order(deliver, warehouse):
