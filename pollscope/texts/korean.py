@@ -12,10 +12,18 @@ DOUBTFUL_PARTICLES = "이 도 만 로 과 와 랑 라도".split()
 # Adverbs, determiners and numerals.
 FUNCTION_WORDS = (
     "거꾸로 그냥 꼭 끝내 내내 너무 늘 다 다시 단숨에 당장 더 또 뚝딱 많이 매우 먼저 몰래 못 바로 밤새 빨리 새로 슬쩍 "
-    "아주 안 의외로 자주 잔뜩 잘 척척 함께 혼자 새 첫 어느 어떤 모든 한 두 세 네 십 백"
+    "아주 안 의외로 자주 잔뜩 잘 절대 척척 함께 혼자 새 첫 어느 어떤 모든 한 두 세 네 십 백"
 ).split()
 # Nouns that look like a verb form or like a noun with a particle.
-PLAIN_NOUNS = "가을 마을 노을 날 해 올해 새해 오해 이해 산 살 가게 사고 가면 휴가 화가 작가 회의 강의 예의".split()
+PLAIN_NOUNS = (
+    "가을 마을 노을 날 해 올해 새해 오해 이해 산 살 가게 사고 가면 휴가 화가 작가 회의 강의 예의 놀이 길이 높이 어린이"
+).split()
+
+# Endings that only verbs take.
+VERB_ENDINGS = "면서 으면서 으면 다가 려고 으려고 는데".split()
+# A word that ends in ㄹ is a verb when it stands before one of these nouns, and one in 지 before one of these negations.
+HEAD_NOUNS = "것 듯 때 사람 친구".split()
+NEGATIONS = "않 못".split()
 
 # Stems that close compound and derived verbs, and so are recognised at the end of any word.
 CLOSING_STEMS = "하 되 내 시키 스럽 롭 뜨리 거리".split()
@@ -50,6 +58,11 @@ def _ending_in(word: str, vowel: str | None = None, final: str = " ") -> str:
     return word[:-1] + chr(ord(word[-1]) + vowel_shift * len(_FINALS) + _FINALS.index(final) - _FINALS.index(old_final))
 
 
+def syllables_ending_in(final: str) -> str:
+    """All Hangul syllables with the given final consonant, or with none for a space, in the order of their sounds."""
+    return "".join(map(chr, range(_FIRST_SYLLABLE + _FINALS.index(final), ord("힣") + 1, len(_FINALS))))
+
+
 def conjugations(stem: str) -> Iterator[tuple[str, bool]]:
     """A stem's frequent forms, each with whether it links to a following auxiliary verb, as 들어 does in 들어 줄."""
     vowel, final = _last_sounds(stem)
@@ -68,7 +81,7 @@ def conjugations(stem: str) -> Iterator[tuple[str, bool]]:
         (open_stem if final == "ㄹ" else stem) + "는",
         *((stem if final == "ㄹ" else open_stem) + ending for ending in ("면", "면서")),
         *(stem + ending for ending in ("다", "고", "게", "던", "자고")),
-        *(link + ending for ending in ("서", "서도", "요")),
+        *(link + ending for ending in ("서", "서도", "도", "요")),
         *(_ending_in(link, final="ㅆ") + ending for ending in ("다", "을", "던")),
     ]
     yield from ((form, False) for form in others)

@@ -1,9 +1,13 @@
 """Base forms of the nouns and verbs in the questions, without an outside dictionary.
 
 The catalogue is its own dictionary: a word that some question uses with an unmistakable particle is a noun
-everywhere. Verbs are recognised by the conjugated forms of frequent stems. Each distinct word is analysed once.
+everywhere. Verbs are recognised by the conjugated forms of frequent stems, and others by their ending and by the
+words that follow them anywhere in the catalogue. Each distinct word is analysed once. These are rules of thumb, and a
+word that none of them explains is kept as it stands.
 """
 
+from itertools import chain
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,13 +25,14 @@ STOP_LEMMAS = (
     "예쁘다 귀엽다 잘생기다 이쁘다"
 ).split()
 
+_SHORTENED = "left(word, length(word) - 1)"
 # The readings of a word, from the best evidence to the weakest.
 _LEMMA = """
     CASE WHEN is_function_word THEN NULL
          WHEN is_noun THEN word
          WHEN verb IS NOT NULL AND NOT (stem_is_noun AND length(stem) > 1) THEN verb
-         WHEN stem_is_noun OR stem_is_word THEN stem
-         ELSE coalesce(likely_stem, word)
+         WHEN stem_is_noun OR stem_is_word AND stem != word THEN stem
+         ELSE coalesce(likely_verb, likely_stem, word)
     END"""
 
 
@@ -35,10 +40,28 @@ def _composed(texts: pd.Series) -> pd.Series:
     return texts.str.normalize("NFKC")
 
 
-def _before_particle(*particle_lists: list[str]) -> Column:
-    """What precedes the longest of the particles at the end of ``word``; null if it ends in none."""
-    particles = "|".join(particle for particles in particle_lists for particle in particles)
-    return F.expr(f"nullif(regexp_extract(word, '^(.+?)(?:{particles})$'), '')")
+def _before_ending(*ending_lists: list[str]) -> Column:
+    """What precedes the longest of the endings in ``word``; null if it ends in none."""
+    endings = "|".join(chain(*ending_lists))
+    return F.expr(f"nullif(regexp_extract(word, '^(.+?)(?:{endings})$'), '')")
+
+
+def _likely_stem() -> Column:
+    """``word`` without a particle that it probably has. 이 is one after any consonant but ㅇ, as in 손이 but not 고양이."""
+    no_subject_after = korean.syllables_ending_in(" ") + korean.syllables_ending_in("ㅇ")
+    subject = f"if(word LIKE '_%이' AND NOT contains('{no_subject_after}', substr(word, -2, 1)), {_SHORTENED}, NULL)"
+    return F.coalesce(_before_ending(korean.SURE_PARTICLES, korean.LIKELY_PARTICLES), F.expr(subject))
+
+
+def _likely_verb() -> Column:
+    """The base form of an unknown verb that gives itself away by its ending or by what follows it."""
+    with_rieul, without = korean.syllables_ending_in("ㄹ"), korean.syllables_ending_in(" ")
+    from_context = f"""
+        CASE WHEN precedes_head AND word LIKE '_%을' OR precedes_negation AND word LIKE '_%지' THEN {_SHORTENED}
+             WHEN precedes_head AND contains('{with_rieul}', right(word, 1))
+                  THEN {_SHORTENED} || translate(right(word, 1), '{with_rieul}', '{without}')
+        END"""
+    return F.concat(F.coalesce(F.expr(from_context), _before_ending(korean.VERB_ENDINGS)), F.lit("다"))
 
 
 def _verb_readings(vocabulary: DataFrame) -> DataFrame:
@@ -62,23 +85,30 @@ def _verb_readings(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def analyse_words(vocabulary: DataFrame) -> DataFrame:
-    """Per distinct ``word``: its ``lemma``, null unless it is a noun or a verb, and its reading as a ``verb``."""
+def analyse_words(words: DataFrame) -> DataFrame:
+    """Per distinct ``word``, from all its uses with their ``next_word``: its ``lemma``, and its reading as a ``verb``.
+
+    The lemma is null for a word that is neither a noun nor a verb.
+    """
+    followers = {"precedes_head": korean.HEAD_NOUNS, "precedes_negation": korean.NEGATIONS}
+    seen_before = {name: f"bool_or(next_word RLIKE '^(?:{'|'.join(starts)})')" for name, starts in followers.items()}
+    vocabulary = materialize(words.groupBy("word").agg(*named(**seen_before)))
     plain_noun = F.when(F.col("word").isin(korean.PLAIN_NOUNS), F.col("word"))
-    sightings = vocabulary.withColumn("noun", F.coalesce(plain_noun, _before_particle(korean.SURE_PARTICLES)))
+    sightings = vocabulary.withColumn("noun", F.coalesce(plain_noun, _before_ending(korean.SURE_PARTICLES)))
     evidence = (
         sightings.selectExpr("stack(2, word, false, noun, true) AS (word, is_noun)")
         .groupBy("word")
         .agg(*named(is_noun="bool_or(is_noun)"))
     )
     splits = named(
-        stem=_before_particle(korean.SURE_PARTICLES, korean.LIKELY_PARTICLES, korean.DOUBTFUL_PARTICLES),
-        likely_stem=_before_particle(korean.SURE_PARTICLES, korean.LIKELY_PARTICLES),
+        stem=_before_ending(korean.SURE_PARTICLES, korean.LIKELY_PARTICLES, korean.DOUBTFUL_PARTICLES),
+        likely_stem=_likely_stem(),
+        likely_verb=_likely_verb(),
         is_function_word=F.col("word").isin(korean.FUNCTION_WORDS) | F.col("word").rlike(".히$"),
     )
     stem_evidence = evidence.selectExpr("word AS stem", "is_noun AS stem_is_noun", "length(word) > 1 AS stem_is_word")
     return (
-        evidence.where("word IS NOT NULL")
+        vocabulary.join(evidence, "word")
         .join(_verb_readings(vocabulary), "word", "left")
         .select("*", *splits)
         .withColumn("stem", F.coalesce("stem", "word"))
@@ -92,8 +122,9 @@ def with_lemmas(texts: DataFrame) -> DataFrame:
     """Add ``lemmas`` to rows with a unique ``id`` and a ``question``: its nouns and verbs in order, in base form."""
     composed = F.pandas_udf(_composed, "string")("question")
     split = F.regexp_extract_all(F.lower(composed), F.lit(r"[\p{L}\p{N}][\p{L}\p{N}-]*"), 0)
-    words = materialize(texts.select("id", F.posexplode(split).alias("place", "word")))
-    analysed = words.join(broadcast_if_few(analyse_words(words.select("word").distinct())), "word")
+    unfolded = texts.select("id", split.alias("words")).selectExpr("*", "posexplode_outer(words) AS (place, word)")
+    words = materialize(unfolded.selectExpr("id", "place", "word", "get(words, place + 1) AS next_word"))
+    analysed = words.join(broadcast_if_few(analyse_words(words)), "word")
 
     # After a linking form, a word that can be a verb is one: 줄 is a queue in 급식 줄, and "give" in 들어 줄.
     follows_link = F.lag("links").over(Window.partitionBy("id").orderBy("place"))

@@ -27,6 +27,27 @@ LEMMATISED = {
     "복도에서 동생이 지갑을 떨어뜨렸다": "복도 동생 지갑 떨어뜨리다",
     "고양이를 닮은 고양이 집사": "고양이 닮다 고양이 집사",
 }
+# Also made up, and held out: no rule or word list was adjusted to these.
+HELD_OUT = {
+    "새벽까지 게임을 붙잡고 있을 사람은?": "새벽 게임 붙잡다",
+    "체육복을 거꾸로 걸칠 것 같은 친구": "체육복 걸치다",
+    "성격이 부드러운 반장은 누구?": "성격 부드럽다 반장",
+    "급식실로 제일 먼저 뛰어갈 사람": "급식실 뛰어가다",
+    "숙제를 미루다가 밤을 새울 친구는?": "숙제 미루다 밤 새우다",
+    "길고양이에게 이름을 붙여 줄 사람은?": "길고양이 이름 붙이다",
+    "졸업하면 유명한 배우가 될 친구": "졸업하다 유명하다 배우",
+    "매운 떡볶이를 참고 삼킬 사람은?": "맵다 떡볶이 참다 삼키다",
+    "약속 시간을 어기지 않을 사람": "약속 시간 어기다 않다",
+    "첫인상이 무서웠던 선배는 누구?": "첫인상 무섭다 선배",
+    "칠판에 낙서를 적고 도망칠 친구는?": "칠판 낙서 적다 도망치다",
+    "용돈을 모아서 기부할 것 같은 사람은?": "용돈 모으다 기부하다",
+}
+
+
+def accuracy(found, expected):
+    """The lower of precision and recall of the lemmas found."""
+    right = sum(lemma in lemmas.split() for text, lemmas in expected.items() for lemma in found[text])
+    return right / max(sum(len(found[text]) for text in expected), len(" ".join(expected.values()).split()))
 
 
 def catalogue(texts):
@@ -71,12 +92,15 @@ def test_lemmas_are_mostly_right_and_ignore_the_unicode_form(spark, exports_of):
     odd = [unicodedata.normalize("NFD", first), "", "??", first * 300]
     folder = exports_of(questions=catalogue([*LEMMATISED, *odd]))
     found = dict(tuples(question_lemmas(spark, folder), "question", "lemmas"))
-    right = sum(lemma in expected.split() for text, expected in LEMMATISED.items() for lemma in found[text])
-    assert right >= 0.9 * sum(len(found[text]) for text in LEMMATISED)
-    assert right >= 0.9 * sum(len(expected.split()) for expected in LEMMATISED.values())
+    assert accuracy(found, LEMMATISED) >= 0.9
     assert [found[text] for text in odd] == [found[first], [], [], found[first] * 300]
 
 
+def test_lemmas_of_held_out_questions(spark, exports_of):
+    found = question_lemmas(spark, exports_of(questions=catalogue(HELD_OUT)))
+    assert accuracy(dict(tuples(found, "question", "lemmas")), HELD_OUT) >= 0.75
+
+
 def test_default_vectors_are_closer_for_texts_that_share_words(spark, exports_of):
     texts = ["노래를 잘 부르는 친구", "노래를 잘 듣는 친구", "수학 시험 만점", "", "긴 글 " * 5_000]
     found = encoding.question_encoding(spark, exports_of(questions=catalogue(texts * 2))).toPandas().set_index("text")
