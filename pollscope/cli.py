@@ -19,6 +19,7 @@ from pollscope.plans.incremental import (
     metrics_by_day,
     publish_metrics_by_day,
 )
+from pollscope.plans.staging import describe_catalogue, stage_sources
 from pollscope.plans.users import build_user_profiles
 from pollscope.queries import all_queries
 from pollscope.session import build_session
@@ -41,6 +42,12 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     run_daily_jobs(Exports(spark, args.source), warehouse, args.run_day, rebuild=args.rebuild)
 
 
+def _stage(spark: SparkSession, args: Namespace) -> None:
+    """Load every export into a staging table, replacing older content."""
+    stage_sources(Exports(spark, args.source), Warehouse(spark, args.target, args.database))
+    describe_catalogue(spark, args.database).show()
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the votes and bookings since the last run into the vote-point table."""
     merge_vote_points(Exports(spark, args.source), Warehouse(spark, args.target), args.run_day)
@@ -102,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = dated_command("daily", _daily)
     daily.add_argument("--database", help="also enter the tables in this database of Spark's catalogue")
     daily.add_argument("--rebuild", action="store_true", help="redo tables that the run day already has")
+    command("stage", _stage).add_argument("--database", default="staging", help="database for the staging tables")
     dated_command("merge", _merge)
     dated_command("append", _append)
     backfill = dated_command("backfill", _backfill)

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(right_names), matches, how).drop(*right_names.values())
 
 
+def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, by sorting and merging, which spills rather than fails.
+
+    Spark's size estimates go by compressed bytes and ignore how far exploding multiplies rows, so left to itself it
+    would broadcast millions of them.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute narrow ``rows`` once, and mark them for broadcast if counting shows that they are few.
 
@@ -101,7 +110,9 @@ def lookup(
     salt = F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), slices))
     salted = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_slices")
     replicated = dimension.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(replicated.drop("_slices"), [key, "_salt"], how).drop("_salt")
+    # Spark may still broadcast the dimension once it has pruned its columns, but never facts that merely look small.
+    join = partial(join_large, salted) if _fits_broadcast(facts) else salted.join
+    return join(replicated.drop("_slices"), [key, "_salt"], how).drop("_salt")
 
 
 def attach_details(report: DataFrame, details: DataFrame, key: str) -> DataFrame:

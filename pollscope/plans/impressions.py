@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pollscope.defaults import RUN_DAY
 from pollscope.functions.lists import id_list
-from pollscope.operators.joins import lookup
+from pollscope.operators.joins import join_large, lookup
 from pollscope.operators.quality import complete_rows
 from pollscope.plans.job import JobReport, run_job
 from pollscope.sources import Exports, Warehouse
@@ -46,7 +46,7 @@ def match_pieces(entries: DataFrame, question_pieces: DataFrame) -> DataFrame:
     """
     outcomes = piece_outcomes(question_pieces)
     columns = [*entries.columns, *outcomes.drop("question_piece_id").columns]
-    return complete_rows(entries.join(outcomes, "question_piece_id").select(*columns))
+    return complete_rows(join_large(entries, outcomes, "question_piece_id").select(*columns))
 
 
 def build_showings(exports: Exports) -> DataFrame:

@@ -9,6 +9,7 @@ from pollscope.defaults import TRIGGER
 from pollscope.functions import named
 from pollscope.functions.points import booking_figures, flat_amounts, list_figures, mean_spent
 from pollscope.functions.times import day_of, run_day_of, up_to_day
+from pollscope.operators.joins import join_large
 from pollscope.plans.job import JobReport, run_job
 from pollscope.sources import Exports, Warehouse
 from pollscope.sources.schemas import EXPORT_COLUMNS
@@ -60,20 +61,19 @@ def list_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFram
     which a busy user cannot skew, and only once. Bookings that match no vote leave before the lists are built, so
     the only groups ever held in memory are the lists that the result contains.
     """
-    roles = vote_roles(vote_records).hint("merge")
+    roles = vote_roles(vote_records)
     per_owner = (
-        vote_bookings(point_history)
-        .join(roles, OWNER_KEY, "semi")
+        join_large(vote_bookings(point_history), roles, OWNER_KEY, "semi")
         .groupBy(*OWNER_KEY)
         .agg(*named(delta_points=ordered_amounts(), last_booked_at="max(booked_at)"))
     )
-    return roles.join(per_owner, OWNER_KEY)
+    return join_large(roles, per_owner, OWNER_KEY)
 
 
 def sum_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFrame:
     """The vote-point rows with spending and earning figures instead of lists, which is all that reports need."""
     per_owner = vote_bookings(point_history).groupBy(*OWNER_KEY).agg(*booking_figures("delta_point"))
-    return vote_roles(vote_records).join(per_owner, OWNER_KEY)
+    return join_large(vote_roles(vote_records), per_owner, OWNER_KEY)
 
 
 def build_vote_points(exports: Exports) -> DataFrame:

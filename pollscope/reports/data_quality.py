@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pollscope.functions import named
 from pollscope.functions.lists import id_list
-from pollscope.operators.joins import lookup, union_all
+from pollscope.operators.joins import join_large, lookup, union_all
 from pollscope.operators.quality import count_duplicates, count_nulls, incomplete_rows
 from pollscope.operators.ranking import repeat_rows, running_total
 from pollscope.plans.impressions import IMPRESSION_SOURCES, piece_outcomes, set_entries
@@ -59,7 +59,7 @@ def build_dropped_entries(exports: Exports) -> DataFrame:
     # A set that lists nothing joins under its own id, or all such sets would meet in one task. The match is ignored.
     entries = set_entries(sets).withColumn("piece", F.coalesce("question_piece_id", "id_set"))
     resolved = lookup(
-        entries.join(piece_outcomes(pieces).withColumnRenamed("question_piece_id", "piece"), "piece", "left"),
+        join_large(entries, piece_outcomes(pieces).withColumnRenamed("question_piece_id", "piece"), "piece", "left"),
         questions.selectExpr("id AS question_id", "question_text IS NOT NULL AS has_text"),
         "question_id",
         spread_by="id_set",

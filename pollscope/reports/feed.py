@@ -20,18 +20,31 @@ MAX_ORDINARY_QUESTIONS = 2_000
 MAX_ORDINARY_CIRCLE = 5_000
 
 
-def _count_friends(heard: DataFrame) -> DataFrame:
-    """Per user and question the number of voters, leaving out the questions that the user voted on."""
-    counts = named(friend_voters="count(voter)", own_votes="count_if(voter = user_id)")
-    return heard.groupBy("user_id", "question_id").agg(*counts).where("own_votes = 0").drop("own_votes")
+def _ordinary_counts(follows: DataFrame, ballots: DataFrame, size: int) -> DataFrame:
+    """Counts for every question that can reach the feed, from one short list per friendship.
 
-
-def _ordinary_counts(follows: DataFrame, ballots: DataFrame) -> DataFrame:
-    """Shuffle one short list per friendship, and unfold the lists only where their user is counted and ranked."""
+    A user's lists are merged into one sorted array, which the two limits keep small. Most questions stand in it once,
+    and of those only the lowest ``size`` can win, so little more than the repeats is unfolded and counted.
+    """
     lists = ballots.groupBy("voter").agg(*named(questions="collect_list(question_id)"))
-    received = lookup(follows, lists, "voter", spread_by="user_id")
-    by_user = received.repartition(task_count(follows.sparkSession), "user_id")
-    return _count_friends(by_user.selectExpr("user_id", "voter", "explode(questions) AS question_id"))
+    merged = named(
+        heard="sort_array(flatten(collect_list(questions) FILTER (WHERE voter != user_id)))",
+        own="flatten(collect_list(questions) FILTER (WHERE voter = user_id))",
+    )
+    repeats = "filter(heard, (question, place) -> question = get(heard, place - 1))"
+    lowest = f"slice(array_except(heard, own), 1, {size})"
+    return (
+        lookup(follows, lists, "voter", spread_by="user_id")
+        .repartition(task_count(follows.sparkSession), "user_id")
+        .groupBy("user_id")
+        .agg(*merged)
+        .selectExpr("user_id", f"stack(3, 'repeat', {repeats}, 'lowest', {lowest}, 'own', own) AS (kind, questions)")
+        .selectExpr("user_id", "kind", "explode(questions) AS question_id")
+        .groupBy("user_id", "question_id")
+        .agg(*named(friend_voters="1 + count_if(kind = 'repeat')", is_own="bool_or(kind = 'own')"))
+        .where("NOT is_own")
+        .drop("is_own")
+    )
 
 
 def _heavy_counts(follows: DataFrame, ballots: DataFrame, voters: DataFrame, size: int) -> DataFrame:
@@ -66,7 +79,12 @@ def _heavy_counts(follows: DataFrame, ballots: DataFrame, voters: DataFrame, siz
     )
     head = repeat_rows(users.drop("members"), "places").join(ranking, ["clique", "copy"])
     others = lookup(follows.where(f"NOT ({in_clique})"), ballots, "voter", spread_by="user_id")
-    counts = _count_friends(union_all([others, head]))
+    counts = (
+        union_all([others, head])
+        .groupBy("user_id", "question_id")
+        .agg(*named(friend_voters="count(voter)", own_votes="count_if(voter = user_id)"))
+        .where("own_votes = 0")
+    )
 
     # A user without a clique gets a key of their own, so that such rows do not gather on popular questions.
     clique_key = F.expr("coalesce(clique, string(user_id))")
@@ -99,7 +117,7 @@ def build_feeds(
     is_heavy = f"is_prolific OR circle_size > {max_circle}"
     heavy = broadcast_if_few(follows.join(prolific, "voter", "left").where(is_heavy).select("user_id").distinct())
 
-    counts = [_ordinary_counts(follows.join(heavy, "user_id", "anti"), ballots.join(prolific, "voter", "anti"))]
+    counts = [_ordinary_counts(follows.join(heavy, "user_id", "anti"), ballots.join(prolific, "voter", "anti"), size)]
     if not heavy.isEmpty():
         counts.append(_heavy_counts(follows.join(heavy, "user_id", "semi"), ballots, voters, size))
     order = [F.desc("friend_voters"), "question_id"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pollscope.functions import named
 from pollscope.functions.numbers import percentage
-from pollscope.operators.joins import attach_details
+from pollscope.operators.joins import attach_details, join_large
 from pollscope.operators.ranking import leaderboards, top
 from pollscope.plans.impressions import question_texts
 from pollscope.plans.inputs import Inputs
@@ -54,7 +54,7 @@ def hourly_points(spark: SparkSession, source_dir: str) -> DataFrame:
         vote_bookings(points)
         .groupBy(*OWNER_KEY, F.expr("hour(booked_at) AS hour"))
         .agg(*named(bookings="count(delta_point)", net="sum(delta_point)"))
-        .join(vote_roles(votes), OWNER_KEY)
+        .transform(join_large, vote_roles(votes), OWNER_KEY)
         .groupBy("hour")
         .agg(*named(booking_count="sum(bookings)", delta_point="coalesce(sum(net), 0)"))
     )

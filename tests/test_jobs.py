@@ -86,3 +86,5 @@ def test_the_command_line_lists_and_runs_queries_and_jobs(spark, tiny_dir, tmp_p
     assert spark.read.parquet(str(tmp_path / "signups")).count() > 0
     main(["merge", "--source", tiny_dir, "--target", str(tmp_path), "--run-day", "2023-05-01"])
     assert (tmp_path / "vote_points_merged" / "2023-05-01.v000001" / "_SUCCESS").exists()
+    main(["stage", "--source", tiny_dir, "--target", str(tmp_path / "staging")])
+    assert len(spark.catalog.listTables("staging")) == 12
