@@ -84,7 +84,12 @@ def naming_all(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``column_name``: ``n``, ``mean``, sample ``std``, ``min``, exact quartiles and ``max``."""
-    counts = frequencies(rows, columns, by) if by else naming_all(frequencies(rows, columns), columns)
+    counts = frequencies(rows, columns, by)
+    return describe_frequencies(counts if by else naming_all(counts, columns), by)
+
+
+def describe_frequencies(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``describe`` for values that have been counted already."""
     n = F.sum("frequency")
     deviations = squared_deviations(F.col("value").cast("double") - F.col("lowest"))
     return (

@@ -11,7 +11,6 @@ from pollscope.functions.numbers import correlation, trend_line
 from pollscope.operators.joins import broadcast_if_few, union_all
 from pollscope.operators.summaries import exact_quantiles
 from pollscope.plans.inputs import Inputs
-from pollscope.reports.points import count_choices
 from pollscope.session import materialize
 from pollscope.sources import Exports
 
@@ -38,9 +37,12 @@ def correlation_matrix(rows: DataFrame, measures: list[str]) -> DataFrame:
 def chosen_votes_correlation(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Test whether users who are chosen often also vote often, with one point per chosen user and point owner."""
     vote_points = Inputs(spark, source_dir, target).vote_points()
-    rows = materialize(vote_points.select("user_id", "chosen_user_id", "point_owner"))
-    sent = rows.groupBy(F.expr("user_id AS chosen_user_id")).agg(*named(vote_count="count(*)"))
-    points = count_choices(rows).join(broadcast_if_few(sent), "chosen_user_id")
+    # One aggregation counts a user's rows as the chosen one, per owner, and as the voter, without an owner.
+    both_roles = vote_points.selectExpr("stack(2, chosen_user_id, point_owner, user_id, NULL) AS (user_id, owner)")
+    counts = materialize(both_roles.where("user_id IS NOT NULL").groupBy("user_id", "owner").count())
+    chosen = counts.where("owner IS NOT NULL").selectExpr("user_id", "count AS chosen_count")
+    sent = counts.where("owner IS NULL").selectExpr("user_id", "count AS vote_count")
+    points = chosen.join(broadcast_if_few(sent), "user_id")
     return points.agg(*named(n="count(*)", correlation=correlation("chosen_count", "vote_count")))
 
 

@@ -33,7 +33,7 @@ def top_questions_by_points(
     )
 
 
-def count_choices(vote_points: DataFrame) -> DataFrame:
+def _count_choices(vote_points: DataFrame) -> DataFrame:
     """The ``chosen_count`` of every pair of a chosen user and a point owner."""
     chosen = vote_points.where("chosen_user_id IS NOT NULL")
     return chosen.groupBy("chosen_user_id", "point_owner").agg(*named(chosen_count="count(*)"))
@@ -44,7 +44,7 @@ def most_chosen_users(spark: SparkSession, source_dir: str, target: str | None =
     inputs = Inputs(spark, source_dir, target)
     order = [F.desc("chosen_count"), "chosen_user_id", "point_owner"]
     profiles = build_accounts(inputs).selectExpr("user_id AS chosen_user_id", "gender", "school_type", "friend_count")
-    return attach_details(top(count_choices(inputs.vote_points()), order, size), profiles, "chosen_user_id")
+    return attach_details(top(_count_choices(inputs.vote_points()), order, size), profiles, "chosen_user_id")
 
 
 def hourly_points(spark: SparkSession, source_dir: str) -> DataFrame:

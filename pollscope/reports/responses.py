@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollscope.functions import named
 from pollscope.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between
 from pollscope.operators.ranking import number_rows
-from pollscope.operators.summaries import describe, value_shares
+from pollscope.operators.summaries import describe_frequencies, frequencies, naming_all, value_shares
 from pollscope.plans.inputs import Inputs
 from pollscope.session import materialize
 
@@ -29,16 +29,19 @@ def vote_status_shares(spark: SparkSession, source_dir: str, target: str | None
 def response_time_stats(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Summarise, in one row and in hours, how long chosen users take to react to a vote."""
     rows = Inputs(spark, source_dir, target).vote_points()
-    votes = materialize(rows.select("user_id", "chosen_user_id", "question_id", response_time().alias("hours")))
+    timed = rows.withColumn("delay", micros_between("created_at", "answer_updated_at"))
+    # One frequency table answers both the distinct counts and the distribution of the delays.
+    values = materialize(frequencies(timed, ["user_id", "chosen_user_id", "question_id", "delay"]))
     counts = named(
-        row_count="count(*)",
-        voter_count="count(DISTINCT user_id)",
-        chosen_count="count(DISTINCT chosen_user_id)",
-        question_count="count(DISTINCT question_id)",
+        row_count="coalesce(sum(frequency) FILTER (WHERE column_name = 'user_id'), 0)",
+        voter_count="count(value) FILTER (WHERE column_name = 'user_id')",
+        chosen_count="count(value) FILTER (WHERE column_name = 'chosen_user_id')",
+        question_count="count(value) FILTER (WHERE column_name = 'question_id')",
     )
+    hours = values.where("column_name = 'delay'").withColumn("value", F.col("value") / MICROS_PER_HOUR)
     return (
-        describe(votes, ["hours"])
-        .withColumn("counts", votes.agg(F.struct(*counts)).scalar())
+        describe_frequencies(naming_all(hours, ["delay"]))
+        .withColumn("counts", values.agg(F.struct(*counts)).scalar())
         .selectExpr(
             "counts.*", "n", "counts.row_count - n AS missing_count", "mean", "std", "min", "p25", "p50", "p75", "max"
         )

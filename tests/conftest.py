@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from pollscope.session import build_session
 from pollscope.sources import Warehouse
+from tests.crowded import write_crowded_exports
 from tests.support import write_exports
 
 
@@ -42,6 +43,14 @@ def tiny_dir(data_dir: Path) -> str:
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["sample", "made up"])
+def each_source(request: pytest.FixtureRequest, source_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """For brute-force checks: the sample exports, and made-up ones that are full of odd rows."""
+    if request.param == "sample":
+        return source_dir
+    return write_crowded_exports(tmp_path_factory.mktemp("made_up"), seed=2, size=6)
+
+
 @pytest.fixture
 def exports_of(tmp_path: Path) -> Callable[..., str]:
     """Writes the given rows as a folder of exports."""

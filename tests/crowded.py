@@ -23,9 +23,10 @@ DAMAGED_LISTS = [None, "", "null", "[]", "[1, 2", "[1] x", '{"a": 1, "a": 2}', "
 TEXTS = ["", "A", "a", "a ", "￮", "😀", "잘할 것 같은 사람은?", "잘할 것  같은 친구", "노래까지?", "%_"]
 
 
-def write_crowded_exports(folder: Path, seed: int) -> str:
+def write_crowded_exports(folder: Path, seed: int, size: int = 1) -> str:
+    """Write the exports, with ``size`` times 60 users, 30 questions and 200 votes."""
     chance = random.Random(seed)
-    users, questions, pieces, votes = range(60), range(30), range(120), range(200)
+    users, questions, pieces, votes = range(60 * size), range(30 * size), range(120), range(200 * size)
 
     def draw(columns, null_share):
         return {name: None if chance.random() < null_share else chance.choice(pool) for name, pool in columns.items()}
@@ -41,7 +42,7 @@ def write_crowded_exports(folder: Path, seed: int) -> str:
     def with_copies(table):
         return table + chance.choices(table, k=len(table) // 5)
 
-    flag, few, busy_users = [0, 1], [0, 1, 2, 5], users[:8]
+    flag, few, busy_users = [0, 1], [0, 1, 2, 5], users[: 8 * size]
     days, amounts = lists(["2023-05-01"]), [-200, -1, 0, 5, 200]
     vectors = [[chance.gauss(0, 1) if axis < 8 else 0.0 for axis in range(32)] for _ in range(40)]
     return write_exports(
@@ -58,12 +59,12 @@ def write_crowded_exports(folder: Path, seed: int) -> str:
             pending_chat=[-1, *few, *few],
             group_id=range(11),
         ),
-        attendance=[{"user_id": user, "attendance_date_list": chance.choice(days)} for user in users[:45]],
+        attendance=[{"user_id": user, "attendance_date_list": chance.choice(days)} for user in users[: 45 * size]],
         class_groups=rows(range(10), grade=few, class_num=few, school_id=range(8)),
         schools=rows(range(8), address=["경기도 광주시", "충북 청주", "제주", "제주", ""], student_count=few, school_type="MH"),
         questions=rows(
             questions[1:],
-            question_text=TEXTS + [f"질문 {number}" for number in range(15)],
+            question_text=TEXTS + [f"질문 {number}" for number in range(15 * size)],
             embedding=[*vectors, [0.0] * 32, [1.0] * 31, [math.nan] * 32, [None] * 32],
         ),
         question_sets=rows(
@@ -82,13 +83,18 @@ def write_crowded_exports(folder: Path, seed: int) -> str:
             answer_updated_at=[time + timedelta(microseconds=1) for time in TIMES] + TIMES,
         ),
         point_history=with_copies(
-            rows(range(1500), {"user_id": busy_users}, user_question_record_id=range(210), delta_point=amounts)
+            rows(
+                range(1500 * size**2),
+                {"user_id": busy_users},
+                user_question_record_id=range(210 * size),
+                delta_point=amounts,
+            )
         ),
         account_logs=with_copies(
             rows(
-                range(150),
+                range(150 * size),
                 {"kind": ["payment", "failed_payment", "report", "receipt", "withdrawal", "Payment"]},
-                user_id=users[:20],
+                user_id=users[: 20 * size],
                 product_id=["heart", "Heart ", ""],
                 event_id=range(14),
                 plus_point=few,

@@ -15,8 +15,8 @@ def withdrawal(number, at=NOON, reason=None):
 
 
 @pytest.fixture(scope="module")
-def votes(source_dir):
-    rows = pd.read_parquet(f"{source_dir}/vote_records.parquet")
+def votes(each_source):
+    rows = pd.read_parquet(f"{each_source}/vote_records.parquet")
     return rows.assign(month=rows.created_at.dt.strftime("%Y-%m"))
 
 
@@ -90,18 +90,18 @@ def test_one_row_reports_survive_empty_exports(spark, exports_of):
     assert estimates.approx_participants(spark, folder).count() == 0
 
 
-def test_participant_estimates_are_close(spark, source_dir, votes):
+def test_participant_estimates_are_close(spark, each_source, votes):
     periods = {"all": votes, **dict(iter(votes.groupby("month")))}
-    found = {row.period: tuple(row)[1:] for row in estimates.approx_participants(spark, source_dir).collect()}
+    found = {row.period: tuple(row)[1:] for row in estimates.approx_participants(spark, each_source).collect()}
     assert found == {
         period: (len(rows), *(pytest.approx(rows[user].nunique(), rel=0.03) for user in ("user_id", "chosen_user_id")))
         for period, rows in periods.items()
     }
 
 
-def test_estimated_quantiles_are_close_in_rank(spark, source_dir, votes):
+def test_estimated_quantiles_are_close_in_rank(spark, each_source, votes):
     hours = ((votes.answer_updated_at - votes.created_at) / pd.Timedelta(hours=1)).dropna()
-    found = estimates.approx_response_quantiles(spark, source_dir).collect()
+    found = estimates.approx_response_quantiles(spark, each_source).collect()
     assert len(found) == 4 * votes.month[hours.index].nunique()
     for month, percent, n, estimate in found:
         times = np.sort(hours[votes.month == month])
@@ -110,11 +110,11 @@ def test_estimated_quantiles_are_close_in_rank(spark, source_dir, votes):
 
 
 @pytest.mark.parametrize("share", [0.001, 0.05])
-def test_no_frequent_choice_is_missed(spark, source_dir, votes, share):
+def test_no_frequent_choice_is_missed(spark, each_source, votes, share):
     """The larger share leaves the sketch fewer counters than there are users."""
-    found = estimates.approx_frequent_choices(spark, source_dir, share).toPandas()
+    found = estimates.approx_frequent_choices(spark, each_source, share).toPandas()
     for dimension, column in {"chosen_user": "chosen_user_id", "question": "question_id"}.items():
         exact, reported = votes[column].value_counts(), found[found.dimension == dimension].set_index("item_id")
-        assert set(reported.total) == {exact.sum()}
+        assert (reported.total == exact.sum()).all()
         assert set(exact[exact >= share * exact.sum()].index) <= set(reported.index)
         assert (reported.estimated_count - exact[reported.index]).between(0, share * exact.sum() / 4).all()

@@ -10,8 +10,8 @@ from tests.brute_force import assert_sound_clustering, components, standardized,
 from tests.support import run_sql, tuples
 
 
-def stated(name, source_dir):
-    return run_sql(statement(name), source_dir).to_pandas().set_index("user_id").sort_index()
+def stated(name, each_source):
+    return run_sql(statement(name), each_source).to_pandas().set_index("user_id").sort_index()
 
 
 def by_user(rows):
@@ -31,41 +31,41 @@ def assert_components(report, features):
 
 
 @pytest.fixture(scope="module")
-def active_features(source_dir):
-    return stated("segment_features", source_dir).pivot(columns="feature", values="value")
+def active_features(each_source):
+    return stated("segment_features", each_source).pivot(columns="feature", values="value")
 
 
 @pytest.fixture(scope="module")
-def ordinary_features(source_dir):
-    users = stated("final_users", source_dir)[~stated("activity_outliers", source_dir).is_outlier]
+def ordinary_features(each_source):
+    users = stated("final_users", each_source)[~stated("activity_outliers", each_source).is_outlier]
     logged = np.log1p(users[list(activity_types.ACTIVITY_MEASURES)])
     return pd.DataFrame(standardized(logged.to_numpy()), logged.index, logged.columns)
 
 
 @pytest.fixture(scope="module")
-def voter_features(source_dir):
-    voters = stated("engagement_stats", source_dir).dropna()
+def voter_features(each_source):
+    voters = stated("engagement_stats", each_source).dropna()
     return pd.DataFrame(standardized(voters.to_numpy()), voters.index, voters.columns)
 
 
-def test_segments_and_their_profiles_share_one_sound_grouping(spark, source_dir, active_features):
-    segments = by_user(active_users.user_segments(spark, source_dir))
+def test_segments_and_their_profiles_share_one_sound_grouping(spark, each_source, active_features):
+    segments = by_user(active_users.user_segments(spark, each_source))
     scores = active_features.to_numpy() @ components(active_features.to_numpy())[0].T
     assert list(segments.index) == list(active_features.index)
     assert np.allclose(segments[["pc1", "pc2", "pc3"]], scores, atol=1e-8)
     assert_sound_clustering(scores, segments.cluster.to_numpy(), 3, segments.silhouette.unique().item())
     assert_falling_sizes(segments.cluster)
 
-    profiles = active_users.segment_profiles(spark, source_dir).toPandas().set_index("cluster").sort_index()
-    members = stated("total_users", source_dir).loc[segments.index].groupby(segments.cluster)
+    profiles = active_users.segment_profiles(spark, each_source).toPandas().set_index("cluster").sort_index()
+    members = stated("total_users", each_source).loc[segments.index].groupby(segments.cluster)
     assert list(profiles.user_count) == list(members.size())
     assert np.allclose(profiles.share * profiles.active_users, profiles.user_count)
     assert np.allclose(profiles.filter(like="mean_"), members[list(active_users.SEGMENT_MEASURES)].mean())
 
 
-def test_components_match_an_eigendecomposition(spark, source_dir, active_features, ordinary_features):
-    assert_components(active_users.segment_components(spark, source_dir).toPandas(), active_features)
-    assert_components(activity_types.activity_components(spark, source_dir).toPandas(), ordinary_features)
+def test_components_match_an_eigendecomposition(spark, each_source, active_features, ordinary_features):
+    assert_components(active_users.segment_components(spark, each_source).toPandas(), active_features)
+    assert_components(activity_types.activity_components(spark, each_source).toPandas(), ordinary_features)
 
 
 @pytest.mark.parametrize(
@@ -76,19 +76,19 @@ def test_components_match_an_eigendecomposition(spark, source_dir, active_featur
         (engagement.engagement_elbow, "voter_features", 15),
     ],
 )
-def test_elbows_are_as_tight_as_repeated_kmeans(request, spark, source_dir, query, features, max_k):
+def test_elbows_are_as_tight_as_repeated_kmeans(request, spark, each_source, query, features, max_k):
     points = request.getfixturevalue(features).to_numpy()
-    found = tuples(query(spark, source_dir))
+    found = tuples(query(spark, each_source))
     assert [row[:2] for row in found] == [(k, len(points)) for k in range(1, max_k + 1)]
     assert found[0][2] == pytest.approx((points**2).sum())
     assert all(inertia <= 1.05 * typical_inertia(points, k) for k, _, inertia in found)
 
 
-def test_attendees_are_grouped_soundly_in_both_spaces(spark, source_dir, warehouse):
-    users = stated("final_users", source_dir).query("attendance_count > 0 and vote_cnt != 2786 and pending_chat >= 0")
+def test_attendees_are_grouped_soundly_in_both_spaces(spark, each_source, warehouse):
+    users = stated("final_users", each_source).query("attendance_count > 0 and vote_cnt != 2786 and pending_chat >= 0")
     raw = pd.get_dummies(users[[*active_users.ATTENDEE_MEASURES, "ban_status"]]).to_numpy(float)
     features = standardized(np.log1p(raw))
-    found = by_user(active_users.attendee_cluster_comparison(spark, source_dir, warehouse.root))
+    found = by_user(active_users.attendee_cluster_comparison(spark, each_source, warehouse.root))
     assert list(found.index) == list(users.index)
     for space, points in {"full": features, "reduced": features @ components(features)[0].T}.items():
         labels = found[f"cluster_{space}"].to_numpy()
@@ -97,29 +97,30 @@ def test_attendees_are_grouped_soundly_in_both_spaces(spark, source_dir, warehou
         assert [row[1] for row in tuples(warehouse.read(f"attendee_clusters_{space}"))] == list(np.bincount(labels))
 
 
-def test_activity_types_leave_out_outliers(spark, source_dir, warehouse, ordinary_features):
-    found = by_user(activity_types.activity_clusters(spark, source_dir, warehouse.root))
+def test_activity_types_leave_out_outliers(spark, each_source, warehouse, ordinary_features):
+    found = by_user(activity_types.activity_clusters(spark, each_source, warehouse.root))
     assert list(found.index) == list(ordinary_features.index)
     assert_sound_clustering(ordinary_features.to_numpy(), found.cluster.to_numpy(), 6, found.silhouette.unique().item())
     assert [row[1] for row in tuples(warehouse.read("activity_cluster_profiles"))] == list(np.bincount(found.cluster))
 
 
-def test_coarse_profiles_add_up_to_all_ordinary_users(spark, source_dir, ordinary_features):
-    profiles = activity_types.coarse_activity_profiles(spark, source_dir).toPandas().sort_values("cluster")
-    users = stated("final_users", source_dir).loc[ordinary_features.index, ordinary_features.columns]
+def test_coarse_profiles_add_up_to_all_ordinary_users(spark, each_source, ordinary_features):
+    profiles = activity_types.coarse_activity_profiles(spark, each_source).toPandas().sort_values("cluster")
+    users = stated("final_users", each_source).loc[ordinary_features.index, ordinary_features.columns]
     assert list(profiles.cluster) == [0, 1, 2, 3] and profiles.user_count.is_monotonic_decreasing
     assert np.allclose(profiles.user_count @ profiles.filter(like="mean_"), users.sum())
 
 
-def test_activity_sample_draws_distinct_ordinary_users(spark, source_dir, ordinary_features):
-    sample = activity_types.activity_sample(spark, source_dir, size=300).toPandas()
-    assert sorted(sample.draw) == list(range(1, 301))
-    assert len(set(sample.user_id) & set(ordinary_features.index)) == 300
+def test_activity_sample_draws_distinct_ordinary_users(spark, each_source, ordinary_features):
+    sample = activity_types.activity_sample(spark, each_source, size=300).toPandas()
+    drawn = min(300, len(ordinary_features))
+    assert sorted(sample.draw) == list(range(1, drawn + 1))
+    assert len(set(sample.user_id) & set(ordinary_features.index)) == drawn
     assert set(sample.population_count) == {len(ordinary_features)}
 
 
-def test_the_slowest_voters_are_set_aside_before_regrouping(spark, source_dir, warehouse, voter_features):
-    found = by_user(engagement.engagement_clusters(spark, source_dir, warehouse.root))
+def test_the_slowest_voters_are_set_aside_before_regrouping(spark, each_source, warehouse, voter_features):
+    found = by_user(engagement.engagement_clusters(spark, each_source, warehouse.root))
     assert list(found.index) == list(voter_features.index)
     assert list(found.new_cluster.isna()) == list(found.cluster == 3)
     for prefix, k in (("", 4), ("new_", 3)):

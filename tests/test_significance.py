@@ -22,8 +22,8 @@ def grouped(wide_spark):
 
 
 @pytest.fixture(scope="module")
-def quartiles(source_dir):
-    users = run_sql(statement("quartile_users"), source_dir).to_pandas()
+def quartiles(each_source):
+    users = run_sql(statement("quartile_users"), each_source).to_pandas()
     groups = [group for _, group in users.groupby("quartile")]
     return {metric: [group[metric].to_numpy() for group in groups] for metric in friends.TESTED_METRICS}
 
@@ -70,16 +70,16 @@ def test_shapiro_wilk_p_values_are_uniform_for_normal_samples(spark):
     "query, statistic",
     [(friends.quartile_kruskal, brute_force.kruskal_h), (friends.quartile_levene, brute_force.levene_w)],
 )
-def test_quartile_comparisons_match_brute_force(spark, source_dir, quartiles, query, statistic):
-    found = {row.metric: (row.n, row.k, row.statistic) for row in query(spark, source_dir).collect()}
+def test_quartile_comparisons_match_brute_force(spark, each_source, quartiles, query, statistic):
+    found = {row.metric: (row.n, row.k, row.statistic) for row in query(spark, each_source).collect()}
     assert found == {
         metric: (sum(map(len, groups)), 4, pytest.approx(statistic(groups), rel=1e-9))
         for metric, groups in quartiles.items()
     }
 
 
-def test_quartile_normality_matches_brute_force(spark, source_dir, quartiles):
-    found = {(row.metric, row.quartile): row for row in friends.quartile_normality(spark, source_dir).collect()}
+def test_quartile_normality_matches_brute_force(spark, each_source, quartiles):
+    found = {(row.metric, row.quartile): row for row in friends.quartile_normality(spark, each_source).collect()}
     assert len(found) == 20
     for (metric, quartile), row in found.items():
         values = quartiles[metric][quartile - 1]

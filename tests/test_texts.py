@@ -55,8 +55,8 @@ def catalogue(texts):
 
 
 @pytest.fixture(scope="module")
-def vectors(source_dir):
-    return run_sql(statement("text_vectors"), source_dir).to_pandas().dropna().set_index("question").vector
+def vectors(each_source):
+    return run_sql(statement("text_vectors"), each_source).to_pandas().dropna().set_index("question").vector
 
 
 def test_keywords_lose_one_ending_and_one_particle_at_the_very_end(spark, exports_of):
@@ -120,9 +120,9 @@ def test_a_user_model_can_encode_and_categorise(spark, exports_of):
     assert tuples(found, "question", "category_nlp") == [("number 4", "topic 4"), ("number 9", "기타")]
 
 
-def test_themes_use_the_best_clustering_of_the_sweep(spark, source_dir, warehouse, vectors):
-    sweep = themes.question_cluster_sweep(spark, source_dir).toPandas().set_index("k")
-    found = themes.question_clusters(spark, source_dir, warehouse.root).toPandas()
+def test_themes_use_the_best_clustering_of_the_sweep(spark, each_source, warehouse, vectors):
+    sweep = themes.question_cluster_sweep(spark, each_source).toPandas().set_index("k")
+    found = themes.question_clusters(spark, each_source, warehouse.root).toPandas()
     points, best_k = np.stack(vectors[found.question]), found.best_k.unique().item()
     assert set(sweep.text_count) == {len(found)} == {len(vectors)}
     assert list(sweep.index[sweep.is_best]) == [sweep.silhouette.idxmax()] == [best_k]
@@ -138,19 +138,19 @@ def test_too_few_distinct_vectors_have_no_themes(spark, exports_of):
         themes.question_clusters(spark, folder)
 
 
-def test_category_silhouette_matches_all_pairs(spark, source_dir, vectors):
-    categories = run_sql(statement("question_categories"), source_dir).to_pandas().set_index("question")
+def test_category_silhouette_matches_all_pairs(spark, each_source, vectors):
+    categories = run_sql(statement("question_categories"), each_source).to_pandas().set_index("question")
     labels = categories.category_nlp[vectors.index]
     exact = brute_force.silhouettes(np.stack(vectors), labels.to_numpy())
-    found = tuples(themes.category_silhouette(spark, source_dir))
+    found = tuples(themes.category_silhouette(spark, each_source))
     assert [row[:2] for row in found] == sorted(labels.value_counts().items())
     for category, _, *scores in found:
         assert scores == pytest.approx([exact[labels == category].mean(), exact.mean()], abs=0.005)
 
 
-def test_category_samples_come_from_their_category(spark, tiny_dir):
-    texts = run_sql(statement("question_categories"), tiny_dir).to_pandas().groupby("category_nlp").question.agg(set)
-    samples = category_samples(spark, tiny_dir).toPandas()
+def test_category_samples_come_from_their_category(spark, each_source):
+    texts = run_sql(statement("question_categories"), each_source).to_pandas().groupby("category_nlp").question.agg(set)
+    samples = category_samples(spark, each_source).toPandas()
     assert set(samples.category_nlp) == set(texts.index)
     for category, drawn in samples.groupby("category_nlp"):
         assert len(set(drawn.question) & texts[category]) == drawn.draw.max() == min(5, len(texts[category]))
