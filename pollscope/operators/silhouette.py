@@ -20,6 +20,7 @@ from pollscope.functions.numbers import settled
 from pollscope.functions.vectors import vector_sum
 from pollscope.operators.points import nearest, squared_lengths, to_lists, to_matrix
 from pollscope.operators.ranking import top_per_group
+from pollscope.operators.sampling import lottery_number
 from pollscope.session import materialize
 
 ANCHORS_PER_LABEL = 128
@@ -41,8 +42,10 @@ def _tagged(group: Group, length: int, **columns: object) -> pa.RecordBatch:
 
 
 def _choose_anchors(points: DataFrame) -> dict[Group, np.ndarray]:
+    """Random points of each group. One with many copies is all but sure to be chosen, and gets a cell to itself."""
     most = MAX_LABELS * ANCHORS_PER_LABEL
-    chosen = top_per_group(points, ["labelling", "label"], [F.xxhash64("id")], ANCHORS_PER_LABEL).limit(most + 1)
+    luck = lottery_number("id", seed=0) / F.col("weight")
+    chosen = top_per_group(points, ["labelling", "label"], [luck, "id"], ANCHORS_PER_LABEL).limit(most + 1)
     anchors = chosen.toArrow().sort_by("rank")
     if len(anchors) > most:
         raise ValueError(f"The silhouette takes at most {MAX_LABELS} labels.")

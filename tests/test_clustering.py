@@ -6,7 +6,7 @@ import pytest
 from pollscope.operators.features import indicators, principal_components, standardize
 from pollscope.operators.kmeans import CORESET_SIZE, fit_kmeans
 from pollscope.operators.points import point_set
-from pollscope.operators.silhouette import label_silhouettes
+from pollscope.operators.silhouette import label_silhouettes, mean_silhouettes
 from pollscope.session import small_frame
 from tests import brute_force
 from tests.support import tuples
@@ -61,6 +61,13 @@ def test_silhouette_stays_close_to_all_pairs(spark, shape):
     assert found == expected
 
 
+def test_silhouette_does_not_blur_a_point_that_holds_a_third_of_the_rows(spark):
+    others = np.random.default_rng(7).normal(size=(3000, 8))
+    points = np.vstack([others, np.full((1500, 8), 0.5)])
+    found = mean_silhouettes(point_set(frame(spark, points), "id").rows, {"side": "vector[0] > 0"})
+    assert found["side"] == pytest.approx(brute_force.silhouettes(points, points[:, 0] > 0).mean(), abs=0.003)
+
+
 def test_silhouette_of_lone_points_equal_points_and_a_lone_label(spark):
     rows = frame(spark, [[0.1, 0.7]] * 4 + [[3.0, 4.0]], [0, 0, 1, 1, 2])
     found = tuples(label_silhouettes(rows, {"given": "kind", "single": "if(kind < 2, 0, NULL)"}))
