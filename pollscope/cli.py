@@ -35,6 +35,8 @@ STREAMS = {
     "category_rates": activity.start_category_rates,
 }
 
+_VALUE_READERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Publish the five daily tables, resuming a run that was stopped."""
@@ -50,7 +52,7 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the votes and bookings since the last run into the vote-point table."""
-    merge_vote_points(Exports(spark, args.source), Warehouse(spark, args.target), args.run_day)
+    merge_vote_points(Exports(spark, args.source), Warehouse(spark, args.target), args.run_day, args.late_days)
 
 
 def _append(spark: SparkSession, args: Namespace) -> None:
@@ -67,11 +69,22 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         backfill_metrics(exports, warehouse, args.first_day, args.last_day, args.run_day)
 
 
+def _query_parameters(query: Callable[..., object], args: Namespace) -> dict[str, object]:
+    """The target, if the query takes one, and the values given with ``--set`` in their parameters' types."""
+    declared = inspect.signature(query).parameters
+    parameters = {"target": args.target} if "target" in declared else {}
+    for setting in args.set:
+        name, _, text = setting.partition("=")
+        if name not in declared or declared[name].annotation not in _VALUE_READERS:
+            raise SystemExit(f"{args.name} has no parameter {name} that can be set here.")
+        parameters[name] = _VALUE_READERS[declared[name].annotation](text)
+    return parameters
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one query and show or save its result."""
     query = all_queries()[args.name]
-    takes_target = "target" in inspect.signature(query).parameters
-    result = query(spark, args.source, target=args.target) if takes_target else query(spark, args.source)
+    result = query(spark, args.source, **_query_parameters(query, args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -110,7 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--database", help="also enter the tables in this database of Spark's catalogue")
     daily.add_argument("--rebuild", action="store_true", help="redo tables that the run day already has")
     command("stage", _stage).add_argument("--database", default="staging", help="database for the staging tables")
-    dated_command("merge", _merge)
+    merge = dated_command("merge", _merge)
+    merge.add_argument("--late-days", type=int, default=0, help="how many finished days may have got more rows")
     dated_command("append", _append)
     backfill = dated_command("backfill", _backfill)
     backfill.add_argument("--first-day", type=date.fromisoformat, required=True)
@@ -118,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="such as size=20")
     query.add_argument("--output", help="new folder to write the result to as Parquet")
     query.add_argument("--rows", type=int, default=50, help="how many rows to show")
 

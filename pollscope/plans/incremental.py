@@ -39,18 +39,19 @@ def _changed_vote_points(exports: Exports, previous_day: date, run_day: date) ->
     return recomputed.where(is_new | after_day("last_booked_at", previous_day))
 
 
-def merge_vote_points(exports: Exports, warehouse: Warehouse, run_day: date) -> None:
+def merge_vote_points(exports: Exports, warehouse: Warehouse, run_day: date, late_days: int = 0) -> None:
     """Merge the votes and bookings since the last finished run day into the stored vote-point table.
 
     The run day is recorded by the same write that stores its rows, so a run that was stopped starts again from the
-    day before it, and a run that is repeated changes nothing.
+    day before it, and a run that is repeated changes nothing. Rows go by their own date; where the exports deliver
+    some late, ``late_days`` takes that many finished days in again.
     """
     table = merged_vote_points(warehouse)
     finished = table.last_label()
     if finished is None:
         changed = list_bookings(*logs_up_to(exports, run_day))
     elif date.fromisoformat(finished) < run_day:
-        changed = _changed_vote_points(exports, date.fromisoformat(finished), run_day)
+        changed = _changed_vote_points(exports, date.fromisoformat(finished) - timedelta(days=late_days), run_day)
     else:
         return
     rows = changed.select(

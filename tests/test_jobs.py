@@ -66,6 +66,15 @@ def test_after_every_merge_the_table_equals_a_rebuild(spark, exports_of, warehou
     assert [spark.read.parquet(version.path).count() for version in table.live_versions()] == [2, 3, 1]
 
 
+def test_a_merge_can_look_back_for_rows_that_were_delivered_late(spark, exports_of, warehouse):
+    votes, bookings = [vote(1, 10, 20)], [booking(2, 10, 1, 5)]
+    before = Exports(spark, exports_of(vote_records=votes, point_history=bookings))
+    incremental.merge_vote_points(before, warehouse, DAYS[1])
+    after = Exports(spark, exports_of(vote_records=votes, point_history=[*bookings, booking(1, 10, 1, -3)]))
+    incremental.merge_vote_points(after, warehouse, DAYS[2], late_days=2)
+    assert tuples(incremental.merged_vote_points(warehouse).read(), "id", "delta_points") == [(1, [-3, 5])]
+
+
 def test_a_backfill_brings_late_points_to_its_days_only(spark, exports_of, warehouse):
     folder = exports_of(
         questions=[{"id": 1, "question_text": "text"}],
@@ -82,8 +91,11 @@ def test_a_backfill_brings_late_points_to_its_days_only(spark, exports_of, wareh
 def test_the_command_line_lists_and_runs_queries_and_jobs(spark, tiny_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
-    main(["query", "daily_signups", "--source", tiny_dir, "--output", str(tmp_path / "signups")])
-    assert spark.read.parquet(str(tmp_path / "signups")).count() > 0
+    top_lists = ["query", "top_buyers_and_claimers", "--source", tiny_dir]
+    main([*top_lists, "--set", "size=2", "--output", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 4
+    with pytest.raises(SystemExit, match="no parameter colour"):
+        main([*top_lists, "--set", "colour=red"])
     main(["merge", "--source", tiny_dir, "--target", str(tmp_path), "--run-day", "2023-05-01"])
     assert (tmp_path / "vote_points_merged" / "2023-05-01.v000001" / "_SUCCESS").exists()
     main(["stage", "--source", tiny_dir, "--target", str(tmp_path / "staging")])
