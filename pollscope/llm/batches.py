@@ -103,6 +103,15 @@ class Words:
         return as_lists(spread.values, spread.offsets.to_numpy()[self.offsets])
 
 
+def places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each of some distinct ``words`` stands among many ``known`` ones, or -1."""
+    # Looking up the known words among those asked for builds the smaller hash table.
+    asked = pc.index_in(known, words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+    return places
+
+
 class WordCache:
     """Remembers what ``compute`` gives for distinct words, so that a task seldom works on a word twice."""
 
@@ -116,10 +125,7 @@ class WordCache:
             # Frequent words are met early, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._results = self._words[:half], self._results[:half]
-        # Hashing the words asked for and looking up the known ones builds the smaller table.
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        places = places_in(self._words, words)
         unseen = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         self._words = pa.concat_arrays([self._words, unseen])

@@ -49,12 +49,11 @@ class Mix:
     sizes: DataFrame
     draws: DataFrame
 
-    def documents(self) -> DataFrame:
-        """The mix: each document as often as it is taken. ``epoch``, ``shard`` and ``position`` are added or replaced."""
-        key = unique_name("key")
-        keyed = self.docs.withColumn(key, self.key).drop("epoch", "shard", "position")
-        draws = self.draws.select(F.col("key").alias(key), "epoch", "shard", "position")
-        return join_large(keyed, draws, key).drop(key)
+    def documents(self, with_places: bool = True) -> DataFrame:
+        """Each document as often as it is taken; ``with_places`` adds or replaces its epoch, shard and position."""
+        key, places = unique_name("key"), ["epoch", "shard", "position"] if with_places else []
+        keyed = self.docs.withColumn(key, self.key).drop(*places)
+        return join_large(keyed, self.draws.select(F.col("key").alias(key), *places), key).drop(key)
 
     def write(self, folder: str) -> None:
         """Write the mix to a new folder, with one Parquet file per shard, in reading order."""

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollscope.llm.corpus import read_table
+from pollscope.llm.corpus import in_fold, read_table
+from pollscope.llm.html_text import with_page_text
+from pollscope.llm.language_id import fit_language_tagger, with_languages
+from pollscope.llm.lm_scoring import score_documents
 from pollscope.llm.mixing import plan_mix
+from pollscope.llm.multi_index import build_multi_index
+from pollscope.llm.piece_codec import encode_texts
+from pollscope.llm.piece_model import PieceModel
 from pollscope.llm.secret_scan import BASE_RULES, with_secrets
 from pollscope.llm.simhash import near_duplicate_groups
+from pollscope.llm.token_counts import with_token_counts
 from pollscope.operators.joins import broadcast_if_few, join_null_safe
 
 # The mix is half as large again as the corpus, and repeats no source more than twice.
@@ -15,6 +22,12 @@ MIX_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
 
 
+def nearest_neighbours(spark: SparkSession, corpus_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+    """For each vector whose id is divisible by ``every``, the ``k`` others found to have the largest inner product."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    return build_multi_index(embeddings).search(embeddings.where(F.col("vec_id") % every == 0), k)
+
+
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document: its size in words, its source's size and target, and the words that the mix takes from it."""
     mix = plan_mix(read_table(spark, corpus_dir, "documents"), MIX_WEIGHTS, MIX_SHARE, MIX_MAX_EPOCHS)
@@ -46,3 +59,33 @@ def simhash_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document: its SimHash in hex digits, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, corpus_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per web page: its title and its visible text, laid out."""
+    return with_page_text(read_table(spark, corpus_dir, "pages")).select("page_id", "url", "title", "text")
+
+
+def piece_encodings(spark: SparkSession, corpus_dir: str, model_file: str | None = None) -> DataFrame:
+    """Per document: its SentencePiece ids, and whether they have parity and decode to the text."""
+    encoded = encode_texts(read_table(spark, corpus_dir, "documents"), PieceModel.load(model_file))
+    return encoded.select("doc_id", "ids", "n_tokens", "has_parity", "round_trips")
+
+
+def document_token_counts(spark: SparkSession, corpus_dir: str, model_file: str | None = None) -> DataFrame:
+    """Per document: its number of tokens in the most probable unigram segmentation, and of pre-tokens."""
+    counted = with_token_counts(read_table(spark, corpus_dir, "documents"), PieceModel.load(model_file))
+    return counted.select("doc_id", "source", "n_tokens", "n_pre_tokens")
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document: its language as predicted by a tagger from which a quarter of the documents is held out."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold("doc_id", 4, 2)
+    labelled = with_languages(docs, fit_language_tagger(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_spans")
+
+
+def document_scores(spark: SparkSession, corpus_dir: str, model_file: str | None = None) -> DataFrame:
+    """Per document: its log probability under language models from which a fifth of the documents is held out."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return score_documents(docs, PieceModel.load(model_file), held_out=in_fold("doc_id", 5, 1))

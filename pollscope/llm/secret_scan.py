@@ -70,11 +70,12 @@ def with_secrets(
     id_column: str = "doc_id",
     text_column: str = "text",
     index: DataFrame | None = None,
+    output_column: str = "secrets",
 ) -> DataFrame:
     """Add each whole text's ``secrets``: ``kind``, ``start`` and exclusive ``end`` in code points.
 
     They are ordered by start, then by rule, and those of different rules may overlap. A null or empty text has none.
-    Every row stays, also with a null or repeated id, and a column named ``secrets`` is replaced. ``index`` takes
+    Every row stays, also with a null or repeated id, and a column of the output's name is replaced. ``index`` takes
     stored ``trigrams.postings`` of these documents; without it they are derived on the way.
     """
     queries = {rule.pattern: trigrams.trigram_query(rule.pattern) for rule in rules}
@@ -92,7 +93,7 @@ def with_secrets(
         verified.append(F.when(is_candidate, F.when(text.rlike(rule.pattern), _spans(text, rule, order))))
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*verified))))
     secrets = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
-    return docs.withColumn("secrets", secrets).drop(key, admitted)
+    return docs.withColumn(output_column, secrets).drop(key, admitted)
 
 
 def redact(text: Column, secrets: Column, replacement: str = REDACTED) -> Column:
@@ -109,3 +110,12 @@ def redact(text: Column, secrets: Column, replacement: str = REDACTED) -> Column
     reach = running(secrets["end"], F.greatest)
     rewritten = bind(fixed_width(text), lambda units: bind(reach, lambda covered: rewrite(units, covered)))
     return F.when(F.size(secrets) > 0, rewritten).otherwise(text)
+
+
+def redact_documents(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """All rows with all their columns, the secrets in their texts redacted."""
+    found = unique_name("secrets")
+    scanned = with_secrets(docs, rules, id_column, text_column, output_column=found)
+    return scanned.withColumn(text_column, redact(F.col(text_column), F.col(found))).drop(found)
