@@ -16,14 +16,15 @@ from pollscope.llm.batches import offsets_of, run_sums
 # A window scores its last STRIDE positions. Those before them are context, which the window before it has scored.
 WINDOW, STRIDE = 32, 24
 WIDTH = 16
-CLASSES = 128
+CLASSES = 64
 # The more frequent half of the embedding rows belong to one piece each; rarer pieces share the others.
 EMBEDDING_ROWS = 2048
 
 _OVERLAP = WINDOW - STRIDE
-_WINDOWS_PER_BATCH = 64
+_WINDOWS_PER_BATCH = 80
 _MAX_EXPONENT = 30.0
 _DISTANCES = np.arange(_OVERLAP, WINDOW)[:, None] - np.arange(WINDOW)
+_EMBEDDING_CELLS = np.arange(EMBEDDING_ROWS * WIDTH).reshape(-1, WIDTH)
 _SHAPES = {
     "embedding": (EMBEDDING_ROWS, WIDTH),
     "query": (WIDTH, WIDTH),
@@ -32,13 +33,13 @@ _SHAPES = {
     "value": (WIDTH, WIDTH),
     "output": (WIDTH, CLASSES),
 }
-PARAMETER_COUNT = sum(int(np.prod(shape)) for shape in _SHAPES.values())
+_BOUNDS = offsets_of([np.prod(shape) for shape in _SHAPES.values()]).tolist()
 
 
 def _named(parameters: np.ndarray) -> dict[str, np.ndarray]:
     """Views of the parts of a flat vector of parameters or gradients."""
-    parts = np.split(parameters, np.cumsum([np.prod(shape) for shape in _SHAPES.values()])[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts, strict=True)}
+    parts = zip(_SHAPES.items(), _BOUNDS, _BOUNDS[1:], strict=False)
+    return {name: parameters[start:end].reshape(shape) for (name, shape), start, end in parts}
 
 
 class Windows(NamedTuple):
@@ -96,7 +97,7 @@ class AttentionModel:
             start = min(max(np.searchsorted(mass, used + (mass[-1] - used) / (CLASSES - number)), start + 1), len(mass))
         class_mass = np.bincount(classes, smoothed, CLASSES)
 
-        parameters = np.random.default_rng(seed).normal(0, 0.2, PARAMETER_COUNT).astype(np.float32)
+        parameters = np.random.default_rng(seed).normal(0, 0.2, _BOUNDS[-1]).astype(np.float32)
         named = _named(parameters)
         named["distance"][:] = -np.sqrt(np.abs(np.arange(WINDOW) - 1))
         named["output"][0] = np.log(np.maximum(class_mass / mass[-1] * CLASSES, 1e-9))
@@ -105,7 +106,7 @@ class AttentionModel:
 
     def _forward(self, named: dict[str, np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The unnormalised class probabilities of each target, then what the gradient needs."""
-        keys = named["embedding"].take(self.rows[ids[:, :-1]], axis=0)
+        keys = named["embedding"].take(self.rows.take(ids[:, :-1]), axis=0)
         own = keys[:, _OVERLAP:].reshape(-1, WIDTH)
         queries = (own @ named["query"]).reshape(-1, STRIDE, WIDTH)
         attention = queries @ keys.transpose(0, 2, 1)
@@ -120,11 +121,14 @@ class AttentionModel:
         odds = hidden @ named["output"]
         return np.exp(odds, out=odds), keys, own, queries, attention, context, hidden
 
+    def _class_cells(self, targets: np.ndarray) -> np.ndarray:
+        return self.classes.take(targets) + np.arange(0, len(targets) * CLASSES, CLASSES)
+
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability, given the ids before it; zero for padding."""
         odds, targets = self._forward(_named(self.parameters), windows.ids)[0], windows.ids[:, -STRIDE:].ravel()
-        of_class = odds[np.arange(len(odds)), self.classes[targets]] / (odds @ np.ones(CLASSES, odds.dtype))
-        return (np.log(of_class) + self.log_shares[targets]).reshape(-1, STRIDE) * windows.is_scored
+        of_class = odds.take(self._class_cells(targets)) / (odds @ np.ones(CLASSES, odds.dtype))
+        return (np.log(of_class) + self.log_shares.take(targets)).reshape(-1, STRIDE) * windows.is_scored
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
@@ -140,7 +144,7 @@ class AttentionModel:
 
         # The softmax's division is applied to the narrow factors of the products, not to the wide one.
         totals = odds @ np.ones(CLASSES, odds.dtype)
-        odds[np.arange(len(odds)), self.classes[windows.ids[:, -STRIDE:].ravel()]] -= totals
+        odds.ravel()[self._class_cells(windows.ids[:, -STRIDE:].ravel())] -= totals
         scale = (windows.is_scored.ravel() / totals)[:, None]
         slopes["output"][:] = (hidden * scale).T @ odds
         d_hidden = (odds @ named["output"].T) * scale * (1 - hidden * hidden)
@@ -149,14 +153,17 @@ class AttentionModel:
         d_context = d_hidden @ named["value"].T
         baseline = np.einsum("td,td->t", d_context, context).reshape(-1, STRIDE, 1)
         d_context = d_context.reshape(queries.shape)
-        d_scores = (d_context @ keys.transpose(0, 2, 1) - baseline) * attention
+        d_scores = d_context @ keys.transpose(0, 2, 1)
+        d_scores -= baseline
+        d_scores *= attention
         slopes["distance"][:] = np.bincount(_DISTANCES.clip(0).ravel(), d_scores.sum(axis=0).ravel())
         d_queries = (d_scores @ keys).reshape(-1, WIDTH)
         slopes["query"][:] = own.T @ d_queries
 
-        d_keys = attention.transpose(0, 2, 1) @ d_context + d_scores.transpose(0, 2, 1) @ queries
+        d_keys = attention.transpose(0, 2, 1) @ d_context
+        d_keys += d_scores.transpose(0, 2, 1) @ queries
         d_keys[:, _OVERLAP:] += (d_hidden @ named["own"].T + d_queries @ named["query"].T).reshape(queries.shape)
-        cells = (self.rows[windows.ids[:, :-1]] * WIDTH)[..., None] + np.arange(WIDTH)
+        cells = _EMBEDDING_CELLS.take(self.rows.take(windows.ids[:, :-1]), axis=0)
         slopes["embedding"].ravel()[:] = np.bincount(cells.ravel(), d_keys.ravel(), EMBEDDING_ROWS * WIDTH)
         return gradient
 

@@ -4,7 +4,7 @@ Training is data-parallel. The texts are dealt into a few phases; in each, every
 share, and Spark averages the copies. Every token of every training text is learned from once per epoch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollscope.llm.batches import Step, WordCache, batch_function, offsets_of, readable, slices
 from pollscope.llm.attention import AttentionModel
+from pollscope.llm.batches import Step, WordCache, batch_function, offsets_of, readable, slices
 from pollscope.llm.corpus import row_key, stored
 from pollscope.llm.piece_model import PieceModel
 from pollscope.llm.word_model import count_words, lowered_words, unigram_scores
@@ -24,6 +24,9 @@ PHASES = ((0.02, 0.02), (0.08, 0.02), (0.3, 0.01), (0.6, 0.005))
 # Parameters are averaged as integers, which makes the result independent of the order in which tasks finish.
 _FIXED_POINT = 2**16
 
+# Per slice of texts: their ids end to end, and where each text begins.
+_Slices = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def _id_type(vocabulary_size: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
@@ -57,7 +60,7 @@ def _unpack(packed: pa.Array, vocabulary_size: int) -> tuple[np.ndarray, np.ndar
     return np.frombuffer(b"".join(texts), id_type), offsets_of(list(map(len, texts))) // id_type.itemsize
 
 
-def _summed(texts: DataFrame, size: int, vocabulary_size: int, measure) -> np.ndarray:
+def _summed(texts: DataFrame, size: int, vocabulary_size: int, measure: Callable[[_Slices], np.ndarray]) -> np.ndarray:
     """The sum of the integer vectors that ``measure`` makes of each task's slices of ids and offsets."""
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +76,7 @@ def _summed(texts: DataFrame, size: int, vocabulary_size: int, measure) -> np.nd
 def _train_phase(model: AttentionModel, texts: DataFrame, rate: float, seed: int) -> AttentionModel:
     """The mean of the tasks' trained copies, weighted by their numbers of tokens."""
 
-    def train_copy(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def train_copy(parts: _Slices) -> np.ndarray:
         copy = replace(model, parameters=model.parameters.copy())
         tokens = copy.train(parts, rate, seed)
         return np.append(np.rint(copy.parameters * _FIXED_POINT), _FIXED_POINT).astype(np.int64) * tokens
@@ -85,7 +88,7 @@ def _train_phase(model: AttentionModel, texts: DataFrame, rate: float, seed: int
 def train_attention_model(texts: DataFrame, vocabulary_size: int, epochs: int = 1, seed: int = 0) -> AttentionModel:
     """Fit the model to all ``packed_ids`` in the column ``ids``. Without texts it stays as it was initialised."""
 
-    def count_pieces(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def count_pieces(parts: _Slices) -> np.ndarray:
         counts = np.zeros(vocabulary_size + 1, np.int64)
         for ids, offsets in parts:
             counts += np.append(np.bincount(ids, minlength=vocabulary_size), len(offsets) - 1)
