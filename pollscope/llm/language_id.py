@@ -8,10 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollscope.functions import named
 from pollscope.llm.batches import Step, WordCache, Words, as_lists, batch_function, readable, run_sums
 from pollscope.llm.corpus import with_fields
 from pollscope.llm.crf import WordTagger, letters_of
 from pollscope.operators.sampling import draw_sample
+from pollscope.session import materialize
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 4_000
@@ -39,15 +41,13 @@ def fit_language_tagger(
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - sample_chars + 1, F.lit(1))) + 1
     stretch = F.substring(text, start.cast("int"), sample_chars)
     excerpt = F.when(stretch.rlike(r"\pL"), stretch).otherwise(F.substring(text, 1, sample_chars))
-    labelled = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\pL")).select(
-        F.col(lang_column).cast("string").alias("lang"), F.xxhash64(text_column).alias("digest"), excerpt.alias("excerpt")
-    )
+    columns = named(lang=F.col(lang_column).cast("string"), digest=F.xxhash64(text_column), excerpt=excerpt)
+    labelled = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\pL")).select(*columns)
     # The draw is made among digests, so that copies count once and only the chosen texts are moved.
-    digests = labelled.select("lang", "digest").distinct().persist()
+    digests = materialize(labelled.select("lang", "digest").distinct())
     languages = digests.select("lang").distinct().count()
     chosen = draw_sample(digests, "digest", max(sample_texts // max(languages, 1), 1), seed, by=["lang"])
     sample = labelled.join(F.broadcast(chosen), ["lang", "digest"], "semi").distinct().collect()
-    digests.unpersist()
 
     texts = defaultdict(list)
     for row in sorted(sample):
