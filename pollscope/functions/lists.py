@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _JSON_SPACE = r" \t\r\n"
 _STRICT_QUOTING = r'\A(?:[^"\x27]++|"(?:[^"\\\x00-\x1f]++|\\[^\x27])*+")*+\z'
+_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _INTEGER_ARRAY = rf"\A[{_JSON_SPACE}]*+\[[-0-9,{_JSON_SPACE}]*+\][{_JSON_SPACE}]*+\z"
 
 
@@ -39,3 +40,9 @@ def id_list(text: str) -> Column:
     """The entries of a JSON array of 64-bit integers, repeats included; null for any other text."""
     is_whole = f"{_ends_at_first_bracket(text)} AND NOT contains({text}, 'null') OR {text} RLIKE r'{_INTEGER_ARRAY}'"
     return F.expr(f"CASE WHEN {is_whole} THEN from_json({text}, 'array<bigint>') END")
+
+
+def day_list(text: str) -> Column:
+    """The entries of a JSON array that are strings holding a real date as ``yyyy-MM-dd``; null for any other text."""
+    days = F.transform(F.from_json(text, "array<string>"), lambda day: F.when(day.rlike(_DAY), day.try_cast("date")))
+    return F.when(list_length(text) > 0, F.array_compact(days))

@@ -43,6 +43,11 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def week_of(time: ColumnOrName) -> Column:
+    """The Monday on or before a time's date."""
+    return F.trunc(day_of(time), "week")
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of a time's month. Group by this, and format only the groups with ``month_label``."""
     return F.trunc(day_of(time), "month")

@@ -1,7 +1,7 @@
 """Arithmetic on vectors that are stored as arrays of numbers, always in double precision."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pollscope.functions import ColumnOrName
 
 
-def constant_array(values: Sequence[float], element_type: str = "double") -> Column:
+def constant_array(values: Iterable[object], element_type: str = "double") -> Column:
     """An array constant, handed to Spark in one piece however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

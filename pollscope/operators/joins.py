@@ -5,13 +5,15 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from pollscope.session import collect_at_most, materialize
+from pollscope.session import materialize
 
-# Rows of a few numbers or short labels each, which keeps a broadcast at some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_REPORT_ROWS = 10_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
+_MAX_PUSHED_KEYS = 10_000
+_MAX_PUSHED_SPANS = 32
 _RANGE_BITS = 4
 _KEY_SAMPLE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
@@ -38,35 +40,56 @@ def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str
     return left.join(right.hint("merge"), on, how)
 
 
+def _variable_sizes(rows: DataFrame) -> list[str]:
+    """For each column whose values differ in size, an expression for about the bytes of a value."""
+    texts = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
+    nested = [f"string(`{field.name}`)" for field in rows.schema if not isinstance(field.dataType, AtomicType)]
+    return [f"coalesce(octet_length({value}), 0)" for value in texts + nested]
+
+
+def _measures_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether the rows, counted and measured uncompressed, are few and small enough to broadcast."""
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *_variable_sizes(rows)])
+    [(count, size)] = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()
+    return count <= max_rows and size <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow ``rows`` once, and mark them for broadcast if counting shows that they are few.
+    """Compute ``rows`` once, and mark them for broadcast if their number and their bytes allow it.
 
     Otherwise the join that uses them shuffles, and adaptive execution splits its skewed partitions.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if _measures_small(rows, max_rows) else rows
 
 
 class IdFilter:
     """Narrows tables to a set of ids before they are shuffled, however many ids there are.
 
     The ids are coarsened to ranges until the ranges are few enough to broadcast. Every row with one of the ids passes,
-    and so may rows with ids close to one.
+    and so may rows with ids close to one. A few spans that cover all ranges are pushed into the scan, which then skips
+    most of a table that is stored in the order of its ids.
     """
 
     def __init__(self, ids: DataFrame, max_ranges: int = MAX_BROADCAST_ROWS):
-        ranges, self._shift = ids.toDF("_range"), 0
-        while self._shift == 0 or ranges.count() > max(max_ranges, 2**_RANGE_BITS):
+        ranges, self._shift, count = ids.toDF("_range"), 0, 0
+        while self._shift == 0 or count > max(max_ranges, 2**_RANGE_BITS):
             ranges = materialize(ranges.selectExpr(f"_range >> {_RANGE_BITS} AS _range").dropna().distinct())
             self._shift += _RANGE_BITS
+            [(count, lowest, highest)] = ranges.selectExpr("count(*)", "min(_range)", "max(_range)").collect()
         self._ranges = F.broadcast(ranges)
+        span = F.expr(f"_range div {(highest - lowest) // _MAX_PUSHED_SPANS + 1 if count else 1}")
+        spans = ranges.coalesce(1).groupBy(span).agg(F.min("_range"), F.max("_range")).collect()
+        self._spans = [(first << self._shift, ((last + 1) << self._shift) - 1) for _, first, last in spans]
 
     def narrow(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The rows whose id lies in one of the ranges."""
-        return rows.join(self._ranges, F.expr(f"{id_column} >> {self._shift} = _range"), "semi")
+        in_a_span = " OR ".join(f"{id_column} >= {first}L AND {id_column} <= {last}L" for first, last in self._spans)
+        near = rows.where(in_a_span or "false")
+        return near.join(self._ranges, F.expr(f"{id_column} >> {self._shift} = _range"), "semi")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def _looks_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
@@ -101,7 +124,8 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")
-    if _fits_broadcast(dimension):
+    # The estimate goes by compressed bytes, which say little of texts, so those are measured.
+    if _looks_small(dimension) and (not _variable_sizes(dimension) or _measures_small(dimension.coalesce(1))):
         return facts.join(F.broadcast(dimension), key, how)
 
     hot = F.broadcast(_hot_keys(facts if keys_like is None else keys_like, key))
@@ -110,17 +134,18 @@ def lookup(
     salt = F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), slices))
     salted = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_slices")
     replicated = dimension.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    # Spark may still broadcast the dimension once it has pruned its columns, but never facts that merely look small.
-    join = partial(join_large, salted) if _fits_broadcast(facts) else salted.join
+    # Spark may still broadcast the dimension once it has pruned its columns, but never what merely looks small.
+    join = partial(join_large, salted) if _looks_small(facts) or _looks_small(dimension) else salted.join
     return join(replicated.drop("_slices"), [key, "_salt"], how).drop("_salt")
 
 
 def attach_details(report: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """Left-join a large table that is unique in ``key`` to a short report, such as a top ten.
 
-    The report's keys become a filter on the large table's scan, which leaves at most one row for each.
+    The report's keys become a filter on the large table's scan, unless there are too many for that.
     """
     report = materialize(report)
-    keys = [row[key] for row in collect_at_most(report.select(key), MAX_REPORT_ROWS, "report rows")]
-    joined = report.join(F.broadcast(details.where(F.col(key).isin(keys))), key, "left")
+    keys = [row[key] for row in report.select(key).take(_MAX_PUSHED_KEYS + 1)]
+    wanted = F.broadcast(details.where(F.col(key).isin(keys))) if len(keys) <= _MAX_PUSHED_KEYS else details
+    joined = report.join(wanted, key, "left")
     return joined.select(*report.columns, *details.drop(key).columns)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pollscope.functions.distributions import chi_squared_tail, f_tail
 from pollscope.operators.joins import broadcast_if_few
 from pollscope.operators.summaries import frequencies, naming_all, quantile, ranked, squared_deviations, weighted_mean
-from pollscope.session import materialize
 
 SIGNIFICANCE_LEVEL = 0.05
 # Smaller probabilities say nothing more and are given as 0.
@@ -57,11 +56,12 @@ def kruskal_wallis(rows: DataFrame, group: str, columns: Sequence[str]) -> DataF
     Equal values share their mean rank. The tie-corrected H is the share of the ranks' variance that lies between
     the groups, times n - 1.
     """
-    counts = materialize(_group_frequencies(rows, group, columns))
-    pooled = counts.groupBy("column_name", "value").agg(F.sum("frequency").alias("frequency"))
+    shares = F.collect_list(F.struct(group, "frequency")).alias("per_group")
+    counts = _group_frequencies(rows, group, columns)
+    pooled = counts.groupBy("column_name", "value").agg(F.sum("frequency").alias("frequency"), shares)
     centred_rank = F.col("before") + (F.col("frequency") - F.col("total")) / 2
-    ranks = ranked(pooled).select("column_name", "value", centred_rank.alias("rank"))
-    split = _variance_split(counts.join(ranks, ["column_name", "value"]), group, columns, F.col("rank"))
+    ranks = ranked(pooled).select("column_name", centred_rank.alias("rank"), F.inline("per_group"))
+    split = _variance_split(ranks, group, columns, F.col("rank"))
     statistic = (F.col("n") - 1) * F.try_divide("between", F.col("between") + F.col("within"))
     return _conclude(split, statistic, chi_squared_tail(F.col("statistic"), F.col("k") - 1))
 

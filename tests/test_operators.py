@@ -36,6 +36,21 @@ def test_only_counted_rows_are_broadcast(facts):
     assert "Broadcast" not in plan_of(facts.join(joins.broadcast_if_few(sizes, max_rows=10), "key"))
 
 
+def test_few_rows_of_long_texts_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    facts = spark.range(100).selectExpr("id", "id % 5 AS key")
+    for length, is_broadcast in ((10, True), (5_000, False)):
+        texts = spark.range(5).selectExpr("id AS key", f"repeat(string(id), {length}) AS text")
+        assert ("SortMergeJoin" not in plan_of(joins.lookup(facts, texts, "key", spread_by="id"))) == is_broadcast
+
+
+def test_details_are_attached_to_a_report_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_PUSHED_KEYS", 3)
+    details = spark.range(1, 100).selectExpr("id", "-id AS detail")
+    for length in (3, 9):
+        assert tuples(joins.attach_details(spark.range(length), details, "id")) == [(n, -n or None) for n in range(length)]
+
+
 @pytest.mark.parametrize("max_ranges", [10_000, 20])
 def test_an_id_filter_keeps_every_wanted_id_and_little_else(wide_spark, facts, max_ranges):
     wanted = wide_spark.range(1_000, 3_000, 7).union(small_frame(wide_spark, zip([-(2**63), None]), "id bigint"))
