@@ -4,26 +4,23 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollscope.functions import ColumnOrName, as_column
 from pollscope.functions.numbers import settled
-from pollscope.session import collect_at_most
+from pollscope.functions.vectors import constant_array, dot
 
-MAX_INDICATORS = 200
 _EQUAL_MAGNITUDE = 1e-9
 
 
 @dataclass(frozen=True)
 class Features:
-    """Rows with an array column ``vector``, the names of its entries, and how many of them are not constant."""
+    """Rows with a standardised array column ``vector``, the names of its entries, and their covariance matrix."""
 
     rows: DataFrame
     names: list[str]
-    varying: int
+    covariance: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -35,33 +32,53 @@ class Components:
 
     def project(self, rows: DataFrame) -> DataFrame:
         """Replace each row's centred ``vector`` by its scores on the components."""
-        scores = [
-            " + ".join(f"vector[{index}] * {loading!r}D" for index, loading in enumerate(component))
-            for component in self.loadings
-        ]
-        return rows.withColumn("vector", F.expr(f"array({', '.join(scores)})"))
+        return rows.withColumn("vector", F.array(*(dot("vector", constant_array(axis)) for axis in self.loadings)))
 
 
-def indicators(rows: DataFrame, column: str) -> dict[str, Column]:
-    """One 0/1 feature, named ``<column>_<value>``, for each value of a column. Null sets none of them."""
-    values = collect_at_most(rows.select(column).dropna().distinct(), MAX_INDICATORS, f"values of {column}")
-    return {f"{column}_{value}": F.equal_null(column, F.lit(value)).cast("int") for (value,) in sorted(values)}
+def _moments(raw: DataFrame, values: Sequence[str], category: Column) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The levels of a category, and the mean and covariance of the values followed by one indicator per level.
 
-
-def standardize(rows: DataFrame, features: Mapping[str, ColumnOrName], log: bool = False) -> Features:
+    Indicators are constant within a level, so one aggregation of the values alone, by level, gives all of it.
+    """
+    pairs = np.triu_indices(len(values))
+    aggregates = [[f"{function}({x})" for x in values] for function in ("min", "max", "avg")]
+    aggregates.append([f"covar_pop({values[a]}, {values[b]})" for a, b in zip(*pairs, strict=True)])
+    groups = raw.groupBy(category).agg(F.count("*"), *(F.expr(f"array({', '.join(each)})") for each in aggregates))
+    groups = sorted(groups.collect(), key=lambda group: (group[0] is None, group[0]))
+    if not groups:
+        return [], np.zeros(len(values)), np.zeros((len(values), len(values)))
+    levels, counts, lows, highs, means, within = zip(*groups, strict=True)
+    levels, shares = [level for level in levels if level is not None], np.array(counts) / sum(counts)
+    indicators = np.eye(len(groups), len(levels))
+    centres = np.hstack([means, indicators])
+    offsets = centres - shares @ centres
+    upper = np.triu(offsets.T * shares @ offsets)
+    upper[pairs] += shares @ np.array(within)
+    varies = np.hstack([lows, indicators]).min(axis=0) < np.hstack([highs, indicators]).max(axis=0)
+    return levels, shares @ centres, (upper + np.triu(upper, 1).T) * np.outer(varies, varies)
+
+
+def standardize(
+    rows: DataFrame, features: Mapping[str, ColumnOrName], log: bool = False, indicators_of: str | None = None
+) -> Features:
     """Give the features mean 0 and population deviation 1 over the rows; a constant feature becomes 0.
 
     With ``log``, each feature first becomes the logarithm of 1 plus its value. The features must not be null.
+    ``indicators_of`` adds a feature ``<column>_<value>`` for each value of a text column, however many; null sets none
+    of them. An indicator has two values, so it is standardised alike with or without the logarithm.
     """
     raw = rows.withColumn("vector", F.array(*map(as_column, features.values())))
     values = [f"{'log1p' if log else 'double'}(vector[{index}])" for index in range(len(features))]
-    moments = raw.selectExpr(*[f"(min({x}) < max({x}), avg({x}), stddev_pop({x}))" for x in values]).first()
-    scores = [
-        f"({x} - {settled(mean)!r}D) / {settled(deviation)!r}D" if varies else "0D"
-        for x, (varies, mean, deviation) in zip(values, moments, strict=True)
-    ]
-    scaled = raw.withColumn("vector", F.expr(f"array({', '.join(scores)})"))
-    return Features(scaled, list(features), sum(bool(varies) for varies, _, _ in moments))
+    category = F.col(indicators_of) if indicators_of else F.lit(None).cast("string")
+    levels, means, covariance = _moments(raw, values, category)
+    scales = np.array([variance**-0.5 if variance > 0 else 0.0 for variance in covariance.diagonal()])
+
+    indicators = F.transform(constant_array(levels, "string"), lambda level: level.eqNullSafe(category).cast("double"))
+    centre, scale = constant_array(map(settled, means)), constant_array(map(settled, scales))
+    vector = F.concat(F.expr(f"array({', '.join(values)})"), indicators)
+    scaled = raw.withColumn("vector", F.transform(vector, lambda x, at: (x - centre[at]) * scale[at] + 0.0))
+    names = [*features, *(f"{indicators_of}_{level}" for level in levels)]
+    return Features(scaled, names, np.round(covariance * np.outer(scales, scales), 12))
 
 
 def _oriented(loadings: np.ndarray, names: Sequence[str]) -> list[float]:
@@ -73,11 +90,10 @@ def _oriented(loadings: np.ndarray, names: Sequence[str]) -> list[float]:
 
 def principal_components(features: Features, count: int) -> Components:
     """The ``count`` directions in which standardised features vary most."""
-    if not features.varying:
+    if not features.covariance.any():
         raise ValueError("All features are constant, so they have no principal components.")
-    vectors = features.rows.select(array_to_vector(F.col("vector")).alias("features"))
-    model = PCA(k=count, inputCol="features", outputCol="scores").fit(vectors)
+    variances, directions = np.linalg.eigh(features.covariance)
     return Components(
-        [_oriented(component, features.names) for component in model.pc.toArray().T],
-        [settled(share) for share in model.explainedVariance.toArray()],
+        [_oriented(direction, features.names) for direction in directions.T[::-1][:count]],
+        [settled(max(variance, 0.0) / variances.sum()) for variance in variances[::-1][:count]],
     )

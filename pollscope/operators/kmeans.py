@@ -1,13 +1,14 @@
 """Euclidean k-means for several numbers of clusters at once.
 
 MLlib's ``KMeans`` scans the data once per iteration, k and restart, and its start depends on how the data is
-partitioned. Here every pass over the data advances all k together. Restarts are tried on a lightweight coreset of
-fixed size (Bachem, Lucic and Krause, 2018), which only chooses where the passes over all points begin.
+partitioned. Here every pass over the data advances all k and all restarts together. Starts come from k-means||
+(Bahmani et al., 2012), which draws candidates from all points and weighs them by all points, and restarts are ranked
+by their inertia over all points.
 """
 
-import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,16 @@ from pollscope.functions.vectors import constant_array, squared_distance, vector
 from pollscope.operators.points import PointSet, nearest, squared_lengths, to_lists, to_matrix
 from pollscope.operators.sampling import lottery_number
 
-log = logging.getLogger(__name__)
-
-CORESET_SIZE = 2_000
+SEEDING_PASSES = 2
+CANDIDATES_PER_CLUSTER = 64
 RESTARTS = 6
-MAX_PASSES = 100
+MAX_PASSES = 300
 # A grouping is final once no larger share of the points is nearer to another cluster's mean than to its own.
 MOVED_SHARE = 0.01
 
+# All restarts take this many passes over all points, and the best of each k goes on.
+_CONTESTED_PASSES = 3
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -46,39 +49,90 @@ class Clustering:
 
     def label(self, vector: str = "vector") -> Column:
         """The number of the cluster that a vector belongs to."""
-        centres = self.centres
+        centres = constant_array(self.centres.tolist(), "array<double>")
 
-        def nearest_centre(vectors: pa.Array) -> pa.Array:
-            return pa.array(nearest(to_matrix(vectors), centres), pa.int32())
+        def distances(point: Column) -> Column:
+            return F.transform(centres, lambda centre, at: F.struct(squared_distance(point, centre), at.alias("at")))
 
-        return F.arrow_udf(nearest_centre, "int")(vector)
+        # Passed as a lambda's argument, the vector is computed once rather than once per centre.
+        return F.array_min(F.transform(F.array(vector), distances)[0])["at"]
 
 
 def _weighted_sums(values: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    return ((labels == np.arange(k)[:, None]) * weights) @ values
+    cells = labels[:, None] * values.shape[1] + np.arange(values.shape[1])
+    return np.bincount(cells.ravel(), (values * weights[:, None]).ravel(), k * values.shape[1]).reshape(k, -1)
+
+
+class _Tally(NamedTuple):
+    """Per centre: its points' number and squared distances, how many have just moved in, their sum and lowest id."""
+
+    sizes: np.ndarray
+    errors: np.ndarray
+    moved: np.ndarray
+    sums: np.ndarray
+    first_ids: np.ndarray
+
+
+def _tally(
+    points: PointSet, centres: Mapping[Hashable, np.ndarray], earlier: Mapping[Hashable, np.ndarray]
+) -> dict[Hashable, _Tally]:
+    """Group all points by each set of centres, in one pass, and compare with the grouping by the ``earlier`` ones."""
+    runs = [(now, earlier.get(run)) for run, now in centres.items()]
+
+    def task_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, weights, ids = to_matrix(batch["vector"]), batch["weight"].to_numpy(), batch["id"].to_numpy()
+            sums, first_ids = [], []
+            for now, before in runs:
+                labels = nearest(vectors, now)
+                moved = labels != (labels if before is None else nearest(vectors, before))
+                terms = np.column_stack([np.ones(len(ids)), squared_lengths(vectors - now[labels]), moved, vectors])
+                sums.append(_weighted_sums(terms, weights, labels, len(now)))
+                first_ids.append(np.full(len(now), np.iinfo(np.int64).max))
+                np.minimum.at(first_ids[-1], labels, ids)
+            sums, first_ids = np.vstack(sums), np.concatenate(first_ids)
+            yield pa.record_batch({"centre": np.arange(len(sums)), "first_id": first_ids, "sums": to_lists(sums)})
+
+    totals = (
+        points.rows.mapInArrow(task_sums, "centre bigint, first_id bigint, sums array<double>")
+        .groupBy("centre")
+        .agg(*named(first_id="min(first_id)", sums=vector_sum("sums", 3 + len(points.mean))))
+        .collect()
+    )
+    _, first_ids, sums = map(np.array, zip(*sorted(totals), strict=True))
+    cuts = np.cumsum([len(now) for now, _ in runs])[:-1]
+    parts = zip(centres, np.split(sums, cuts), np.split(first_ids, cuts), strict=True)
+    return {run: _Tally(*own[:, :3].T, own[:, 3:], ids) for run, own, ids in parts}
+
+
+def _draw_candidates(points: PointSet, chosen: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Points drawn in proportion to their weight and their squared distance from those ``chosen`` so far."""
+
+    def error(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        return pa.array(squared_lengths(matrix - chosen[nearest(matrix, chosen)]))
+
+    priority = F.col("weight") * F.arrow_udf(error, "double")("vector") / lottery_number("id", seed)
+    drawn = points.rows.withColumn("priority", priority).orderBy(F.desc("priority"), "id").take(count)
+    return np.array([row.vector for row in drawn])
 
 
 @dataclass(frozen=True)
-class _Coreset:
-    """A weighted stand-in for all points, on which starting centres are chosen."""
+class _Cells:
+    """All points, gathered around many candidate centres: the mean and the size of each such cell."""
 
     vectors: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def draw(cls, points: PointSet, seed: int) -> "_Coreset":
-        """A priority sample that favours heavy and remote points, weighted so that it stays unbiased."""
-        remoteness = squared_distance("vector", constant_array(points.mean)) / (points.variance or 1.0)
-        drawn = (
-            points.rows.withColumn("importance", F.col("weight") * (1 + remoteness))
-            .withColumn("priority", F.col("importance") / lottery_number("id", seed))
-            .orderBy(F.desc("priority"), "id")
-            .limit(CORESET_SIZE)
-            .toArrow()
-        )
-        cutoff = drawn["priority"][-1].as_py() if points.distinct > CORESET_SIZE else 0.0
-        boost = np.maximum(1.0, cutoff / drawn["importance"].to_numpy())
-        return cls(to_matrix(drawn["vector"]), drawn["weight"].to_numpy() * boost)
+    def gather(cls, points: PointSet, k: int, seed: int) -> "_Cells":
+        """At least ``k`` cells, if there are as many distinct points."""
+        chosen = points.mean[None]
+        for number in range(SEEDING_PASSES):
+            chosen = np.vstack([chosen, _draw_candidates(points, chosen, CANDIDATES_PER_CLUSTER * k, seed + number)])
+        cells = _tally(points, {"cells": np.unique(chosen[1:], axis=0)}, {})["cells"]
+        filled = cells.sizes > 0
+        return cls(cells.sums[filled] / cells.sizes[filled, None], cells.sizes[filled])
 
     def errors(self, centres: np.ndarray) -> np.ndarray:
         """Each point's weighted squared distance to its nearest centre."""
@@ -116,44 +170,11 @@ class _Coreset:
             centres, previous = self.means(_weighted_sums(self.vectors, self.weights, labels, k), sizes), labels
         return centres
 
-    def starting_centres(self, k: int, seed: int) -> np.ndarray:
-        """The best outcome of several independent starts."""
+    def starts(self, k: int, seed: int) -> list[np.ndarray]:
+        """The distinct outcomes of several independent clusterings of the cells."""
         random = np.random.default_rng([seed, k])
         outcomes = [self._settle(self._spread_out(k, random)) for _ in range(RESTARTS)]
-        return min(outcomes, key=lambda centres: self.errors(centres).sum())
-
-
-def _lloyd_pass(
-    points: PointSet, coreset: _Coreset, centres: dict[int, np.ndarray], earlier: dict[int, np.ndarray]
-) -> Iterator[tuple[int, Clustering, float]]:
-    """Group all points by each set of centres, and give the share that ``earlier`` centres grouped differently."""
-
-    def task_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, weights, ids = to_matrix(batch["vector"]), batch["weight"].to_numpy(), batch["id"].to_numpy()
-            for k in centres:
-                labels = nearest(vectors, centres[k])
-                errors = squared_lengths(vectors - centres[k][labels])
-                moved = labels != nearest(vectors, earlier[k])
-                sums = _weighted_sums(np.column_stack([np.ones(len(ids)), errors, moved, vectors]), weights, labels, k)
-                first_ids = np.full(k, np.iinfo(np.int64).max)
-                np.minimum.at(first_ids, labels, ids)
-                columns = {"k": [k] * k, "cluster": range(k), "first_id": first_ids, "sums": to_lists(sums)}
-                yield pa.record_batch(columns)
-
-    totals = sorted(
-        points.rows.mapInArrow(task_sums, "k bigint, cluster bigint, first_id bigint, sums array<double>")
-        .groupBy("k", "cluster")
-        .agg(*named(first_id="min(first_id)", sums=vector_sum("sums", 3 + len(points.mean))))
-        .collect()
-    )
-    for k in centres:
-        clusters = [row for row in totals if row.k == k]
-        sums = np.array([row.sums for row in clusters])
-        sizes, errors, moved = sums[:, :3].T
-        first_ids = np.array([row.first_id for row in clusters])
-        grouping = Clustering(centres[k], coreset.means(sums[:, 3:], sizes), sizes, first_ids, settled(errors.sum()))
-        yield k, grouping, moved.sum() / points.size
+        return list({f"{self.errors(centres).sum():.9g}": centres for centres in outcomes}.values())
 
 
 def fit_kmeans(points: PointSet, ks: Iterable[int], seed: int) -> dict[int, Clustering]:
@@ -163,21 +184,27 @@ def fit_kmeans(points: PointSet, ks: Iterable[int], seed: int) -> dict[int, Clus
         return {}
     if points.distinct < max(ks):
         raise ValueError(f"{max(ks)} clusters need as many distinct points, but there are {points.distinct}.")
-    coreset = _Coreset.draw(points, seed)
-    centres = earlier = {k: coreset.starting_centres(k, seed) for k in ks}
-    fitted: dict[int, Clustering] = {}
-    for passes_done in range(MAX_PASSES):
+    cells = _Cells.gather(points, max(ks), seed)
+    centres = {(k, restart): start for k in ks for restart, start in enumerate(cells.starts(k, seed))}
+    earlier, fitted = {}, {}
+
+    def leaders() -> list[tuple[int, int]]:
+        return [min((run for run in fitted if run[0] == k), key=lambda run: fitted[run].inertia) for k in ks]
+
+    for number in range(1, MAX_PASSES + 1):
         moving = {}
-        for k, grouping, moved_share in _lloyd_pass(points, coreset, centres, earlier):
-            # A pass vouches for the grouping before it, unless that still had the coreset's centres.
-            if passes_done > 1 and fitted[k].sizes.all() and moved_share <= MOVED_SHARE:
+        for run, tally in _tally(points, centres, earlier).items():
+            # A pass vouches for the grouping before it, unless that still had the centres of the start.
+            if number > 2 and fitted[run].sizes.all() and tally.moved.sum() <= MOVED_SHARE * points.size:
                 continue
-            fitted[k] = grouping
-            if grouping.sizes @ squared_lengths(grouping.means - grouping.centres) > 1e-18 * grouping.inertia:
-                moving[k] = grouping.means
-        centres, earlier = moving, centres
+            means, inertia = cells.means(tally.sums, tally.sizes), settled(tally.errors.sum())
+            fitted[run] = Clustering(centres[run], means, tally.sizes, tally.first_ids, inertia)
+            if tally.sizes @ squared_lengths(means - centres[run]) > 1e-18 * inertia or not tally.sizes.all():
+                moving[run] = means
+        if number >= _CONTESTED_PASSES:
+            fitted = {run: fitted[run] for run in leaders()}
+        centres, earlier = {run: means for run, means in moving.items() if run in fitted}, centres
         if not centres:
-            break
-    else:
-        log.warning("k-means was still moving after %d passes for k in %s", MAX_PASSES, list(centres))
-    return {k: found.renumbered(np.lexsort((found.first_ids, -found.sizes))) for k, found in fitted.items()}
+            best = {k: fitted[k, restart] for k, restart in leaders()}
+            return {k: found.renumbered(np.lexsort((found.first_ids, -found.sizes))) for k, found in best.items()}
+    raise RuntimeError(f"k-means is still moving after {MAX_PASSES} passes for k in {[k for k, _ in centres]}.")

@@ -14,15 +14,14 @@ from pollscope.session import materialize, small_tasks
 class PointSet:
     """The distinct vectors of a table, checkpointed for repeated passes.
 
-    ``rows`` has ``vector``, its number of copies as ``weight``, and their lowest ``id``. ``size`` counts the copies
-    too, and ``variance`` is their mean squared distance from the ``mean``.
+    ``rows`` has ``vector``, its number of copies as ``weight``, and their lowest ``id``. ``size`` and ``mean``
+    count the copies too.
     """
 
     rows: DataFrame
     distinct: int
     size: int
     mean: np.ndarray
-    variance: float
 
 
 def point_set(rows: DataFrame, id_column: str) -> PointSet:
@@ -30,21 +29,14 @@ def point_set(rows: DataFrame, id_column: str) -> PointSet:
     merged = rows.groupBy("vector").agg(*named(id=f"min({id_column})", weight="count(*)"))
     with small_tasks(rows.sparkSession):
         distinct = materialize(merged.sortWithinPartitions("id"))
-    moments = named(
-        distinct="count(*)",
-        size="sum(weight)",
-        mean="sum(weight * x) / sum(weight)",
-        mean_square="sum(weight * x * x) / sum(weight)",
-    )
+    moments = named(distinct="count(*)", size="sum(weight)", mean="sum(weight * x) / sum(weight)")
     coordinates = distinct.selectExpr("weight", "posexplode(vector) AS (axis, x)")
     axes = sorted(coordinates.groupBy("axis").agg(*moments).collect())
     if not axes:
-        return PointSet(distinct, 0, 0, np.zeros(0), 0.0)
+        return PointSet(distinct, 0, 0, np.zeros(0))
     if axes[0].size != axes[-1].size:
         raise ValueError("The vectors differ in length.")
-    mean = np.array([axis.mean for axis in axes])
-    variance = sum(axis.mean_square for axis in axes) - mean @ mean
-    return PointSet(distinct, axes[0].distinct, axes[0].size, mean, max(float(variance), 0.0))
+    return PointSet(distinct, axes[0].distinct, axes[0].size, np.array([axis.mean for axis in axes]))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

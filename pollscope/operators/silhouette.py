@@ -5,7 +5,7 @@ summarises each label's points in a bounded number of small cells, and a second
 cells. A cell holds the points that share their nearest anchor and the magnitude of their distance to it, so remote
 points never blur a dense cell. Its mean distance from a point is taken as the root of the mean squared distance,
 which follows exactly from its centre and variance. A label with no more points than anchors is scored exactly; for
-larger ones the mean silhouette is off by a few thousandths.
+larger ones the mean silhouette is off by up to about 0.01.
 """
 
 from collections.abc import Iterable, Iterator, Mapping

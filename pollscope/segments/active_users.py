@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollscope.functions import named
-from pollscope.operators.features import Features, indicators, principal_components, standardize
+from pollscope.operators.features import Features, principal_components, standardize
 from pollscope.operators.kmeans import fit_kmeans
 from pollscope.operators.points import point_set
 from pollscope.plans.inputs import Inputs
@@ -19,8 +19,9 @@ from pollscope.segments.common import (
     elbow,
     mean_features,
     reduced,
+    scored_clusters,
 )
-from pollscope.session import materialize, run_concurrently
+from pollscope.session import materialize, run_concurrently, side_by_side
 from pollscope.sources import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,7 +58,7 @@ def report_states(users: DataFrame) -> dict[str, int]:
 
 def behaviour_features(users: DataFrame, measures: tuple[str, ...] = SEGMENT_MEASURES) -> Features:
     """The measures and one indicator per ban status, logged to tame their long tails, then standardised."""
-    return standardize(users, {measure: measure for measure in measures} | indicators(users, "ban_status"), log=True)
+    return standardize(users, {measure: measure for measure in measures}, log=True, indicators_of="ban_status")
 
 
 def _active_features(inputs: Inputs) -> Features:
@@ -65,6 +66,15 @@ def _active_features(inputs: Inputs) -> Features:
     return behaviour_features(materialize(active.select("user_id", "ban_status", *SEGMENT_MEASURES)))
 
 
+def attendee_features(inputs: Inputs) -> Features:
+    """The behaviour of the analysis table's users who ever attended, without those who would distort it."""
+    attendees = inputs.final_users().where(
+        f"attendance_count > 0 AND vote_cnt != {OUTLIER_VOTE_COUNT} AND pending_chat >= 0"
+    )
+    chosen = materialize(attendees.select("user_id", "ban_status", *ATTENDEE_MEASURES))
+    return behaviour_features(chosen, ATTENDEE_MEASURES)
+
+
 def user_activity_split(
     spark: SparkSession, source_dir: str, target: str | None = None, outlier_votes: int = OUTLIER_VOTE_COUNT
 ) -> DataFrame:
@@ -103,11 +113,9 @@ def user_segments(spark: SparkSession, source_dir: str, target: str | None = Non
     is_published = warehouse.run_day("total_users") is not None
     users = warehouse.read("total_users") if is_published else total_users(spark, source_dir, warehouse.root)
     users = users.withColumn("state", activity_state())
-    report_states(users)
-    scores = reduced(behaviour_features(users.where("state = 'active'")))
-    segments, silhouette = cluster_users(scores, SEGMENTS, SEED)
-    components = {f"pc{index + 1}": f"vector[{index}]" for index in range(COMPONENTS)}
-    return scores.select("user_id", *named(**components, cluster=segments.label(), silhouette=F.lit(silhouette)))
+    active = users.where("state = 'active'").select("user_id", "ban_status", *SEGMENT_MEASURES)
+    features, _ = side_by_side(spark, lambda: behaviour_features(active), lambda: report_states(users))
+    return scored_clusters(features, SEGMENTS, SEED).drop("ban_status", *SEGMENT_MEASURES)
 
 
 def segment_profiles(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -131,11 +139,7 @@ def attendee_cluster_comparison(spark: SparkSession, source_dir: str, target: st
     The clusters' sizes and means are published as ``attendee_clusters_full`` and ``attendee_clusters_reduced``.
     """
     inputs = Inputs(spark, source_dir, target)
-    attendees = inputs.final_users().where(
-        f"attendance_count > 0 AND vote_cnt != {OUTLIER_VOTE_COUNT} AND pending_chat >= 0"
-    )
-    attendees = materialize(attendees.select("user_id", "ban_status", *ATTENDEE_MEASURES))
-    features = behaviour_features(attendees, ATTENDEE_MEASURES)
+    features = attendee_features(inputs)
     scores = principal_components(features, COMPONENTS).project(features.rows.selectExpr("*", "vector AS features"))
     (full, full_silhouette), (compact, reduced_silhouette) = run_concurrently(
         spark, lambda users: cluster_users(users, ATTENDEE_CLUSTERS, SEED), [features.rows, scores]

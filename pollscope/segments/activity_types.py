@@ -15,7 +15,7 @@ from pollscope.segments.common import (
     component_report,
     elbow,
     mean_features,
-    reduced,
+    scored_clusters,
 )
 from pollscope.session import materialize
 
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 SEED = 123
 ACTIVITY_TYPES = 6
+COARSE_GROUPS = 4
 ACTIVITY_MEASURES = (
     "attendance_count",
     "friend_count",
@@ -66,6 +67,11 @@ def _ordinary_users(inputs: Inputs) -> DataFrame:
     return build_outlier_flags(inputs).where("NOT is_outlier").select("user_id", *ACTIVITY_MEASURES)
 
 
+def ordinary_features(inputs: Inputs) -> Features:
+    """The logged measures of the users who are no outliers, standardised among these users."""
+    return _features(_ordinary_users(inputs))
+
+
 def activity_outliers(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Flag the users whose logged activity lies more than five standard deviations from the mean in any measure."""
     flags = build_outlier_flags(Inputs(spark, source_dir, target))
@@ -83,7 +89,7 @@ def activity_sample(
 
 def activity_elbow(spark: SparkSession, source_dir: str, target: str | None = None, max_k: int = 10) -> DataFrame:
     """Report the inertia of the ordinary users' clusterings from one cluster up, to choose the number of types."""
-    return elbow(_features(_ordinary_users(Inputs(spark, source_dir, target))).rows, range(1, max_k + 1), SEED)
+    return elbow(ordinary_features(Inputs(spark, source_dir, target)).rows, range(1, max_k + 1), SEED)
 
 
 def activity_clusters(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -92,7 +98,7 @@ def activity_clusters(spark: SparkSession, source_dir: str, target: str | None =
     The types' sizes and means are published as ``activity_cluster_profiles``.
     """
     inputs = Inputs(spark, source_dir, target)
-    features = _features(_ordinary_users(inputs))
+    features = ordinary_features(inputs)
     types, silhouette = cluster_users(features.rows, ACTIVITY_TYPES, SEED)
     labelled = materialize(features.rows.withColumn("cluster", types.label()))
     profiles = cluster_profile(labelled, "cluster", ACTIVITY_MEASURES, mean_features(features))
@@ -104,12 +110,19 @@ def activity_components(
     spark: SparkSession, source_dir: str, target: str | None = None, count: int = COMPONENTS
 ) -> DataFrame:
     """Find the principal components of the ordinary users' activity, with loadings and the variance they explain."""
-    return component_report(_features(_ordinary_users(Inputs(spark, source_dir, target))), count)
+    return component_report(ordinary_features(Inputs(spark, source_dir, target)), count)
+
+
+def activity_component_scores(
+    spark: SparkSession, source_dir: str, target: str | None = None, k: int = COARSE_GROUPS
+) -> DataFrame:
+    """Place every ordinary user on three principal components of activity, and in one of a few coarse groups."""
+    return scored_clusters(ordinary_features(Inputs(spark, source_dir, target)), k, SEED).drop(*ACTIVITY_MEASURES)
 
 
-def coarse_activity_profiles(spark: SparkSession, source_dir: str, target: str | None = None, k: int = 4) -> DataFrame:
-    """Describe a coarser grouping of the ordinary users, made on three components, to hold against the six types."""
-    scores = reduced(_features(_ordinary_users(Inputs(spark, source_dir, target))))
-    groups, silhouette = cluster_users(scores, k, SEED)
-    profiles = cluster_profile(scores.withColumn("cluster", groups.label()), "cluster", ACTIVITY_MEASURES)
-    return profiles.withColumn("silhouette", F.lit(silhouette))
+def coarse_activity_profiles(
+    spark: SparkSession, source_dir: str, target: str | None = None, k: int = COARSE_GROUPS
+) -> DataFrame:
+    """Describe the coarse groups of ``activity_component_scores``, to hold against the six types."""
+    users = scored_clusters(ordinary_features(Inputs(spark, source_dir, target)), k, SEED)
+    return cluster_profile(users, "cluster", ACTIVITY_MEASURES, F.max("silhouette").alias("silhouette"))

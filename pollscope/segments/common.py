@@ -28,6 +28,15 @@ def cluster_users(users: DataFrame, k: int, seed: int) -> tuple[Clustering, floa
     return clustering, mean_silhouettes(points.rows, {"cluster": clustering.label()})["cluster"]
 
 
+def scored_clusters(features: Features, k: int, seed: int) -> DataFrame:
+    """Each user's scores on the first three components, their ``cluster`` by these, and the mean ``silhouette``."""
+    scores = reduced(features)
+    clustering, silhouette = cluster_users(scores, k, seed)
+    components = {f"pc{index + 1}": f"vector[{index}]" for index in range(COMPONENTS)}
+    outcome = named(**components, cluster=clustering.label(), silhouette=F.lit(silhouette))
+    return scores.select("*", *outcome).drop("vector")
+
+
 def elbow(users: DataFrame, ks: Iterable[int], seed: int) -> DataFrame:
     """``k``, ``user_count`` and ``inertia`` for each k that the users' distinct vectors allow."""
     points = point_set(users, "user_id")

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from pollscope.operators.features import indicators, principal_components, standardize
-from pollscope.operators.kmeans import CORESET_SIZE, fit_kmeans
+from pollscope.operators import kmeans
+from pollscope.operators.features import principal_components, standardize
+from pollscope.operators.kmeans import fit_kmeans
 from pollscope.operators.points import point_set
 from pollscope.operators.silhouette import label_silhouettes, mean_silhouettes
 from pollscope.session import small_frame
@@ -24,7 +25,7 @@ def labels_of(rows, clustering):
 
 def test_kmeans_finds_a_tiny_remote_group_beside_a_hot_point(spark):
     chance = np.random.default_rng(4)
-    bulk = chance.normal(size=(3 * CORESET_SIZE, 3))
+    bulk = chance.normal(size=(20_000, 3))
     points = np.vstack([bulk, np.ones((len(bulk) // 2, 3)), chance.normal(400, 1, size=(2, 3))])
     rows = frame(spark, points)
     fitted = fit_kmeans(point_set(rows, "id"), [1, 2, 5], seed=1)
@@ -36,6 +37,12 @@ def test_kmeans_finds_a_tiny_remote_group_beside_a_hot_point(spark):
     assert np.array_equal(labels_of(rows, reshuffled[5]), labels_of(rows, fitted[5]))
 
 
+def test_kmeans_fails_rather_than_return_a_grouping_that_still_moves(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="still moving"):
+        fit_kmeans(point_set(frame(spark, np.random.default_rng(0).normal(size=(3_000, 6))), "id"), [4], seed=0)
+
+
 def test_clusters_are_numbered_by_size_then_lowest_id_and_need_distinct_points(spark):
     rows = frame(spark, [[9.0], [5.0], [0.0], [-0.0], [0.0], [5.0], [9.0]])
     points = point_set(rows, "id")
@@ -77,7 +84,7 @@ def test_silhouette_of_lone_points_equal_points_and_a_lone_label(spark):
 
 def test_indicators_tell_spellings_apart_and_constants_become_zero(spark):
     rows = small_frame(spark, [(0, "n"), (1, "N"), (2, "it's `a`.b"), (3, None)], "id int, state string")
-    features = standardize(rows, {"constant": "0.1"} | indicators(rows, "state"), log=True)
+    features = standardize(rows, {"constant": "0.1"}, log=True, indicators_of="state")
     assert features.names == ["constant", "state_N", "state_it's `a`.b", "state_n"]
     expected = brute_force.standardized(np.array([[0, 0, 0, 1], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 0]]))
     assert np.allclose([vector for _, vector in tuples(features.rows, "id", "vector")], expected)
@@ -85,6 +92,20 @@ def test_indicators_tell_spellings_apart_and_constants_become_zero(spark):
         principal_components(standardize(rows, {"constant": "0.1"}), 1)
 
 
+def test_hundreds_of_indicators_are_standardised_reduced_and_clustered(spark):
+    chance = np.random.default_rng(8)
+    levels = np.concatenate([np.arange(300), chance.zipf(1.5, 900) % 300])
+    measures = chance.poisson(1 + levels[:, None] % [7, 3, 11])
+    values = zip(range(1_200), *measures.T.tolist(), (f"s{level:03d}" for level in levels), strict=True)
+    rows = small_frame(spark, values, "id int, a int, b int, c int, state string")
+    features = standardize(rows, {name: name for name in "abc"}, log=True, indicators_of="state")
+    expected = brute_force.standardized(np.log1p(np.hstack([measures, np.eye(300)[levels]])))
+    assert np.allclose([vector for _, vector in tuples(features.rows, "id", "vector")], expected)
+    assert np.allclose(principal_components(features, 3).loadings, brute_force.components(expected)[0], atol=1e-9)
+    fitted = fit_kmeans(point_set(features.rows, "id"), [1, 3], seed=0)
+    assert fitted[3].inertia < fitted[1].inertia == pytest.approx(303 * 1_200)
+
+
 def test_of_two_equal_loadings_the_first_by_name_is_positive(spark):
     features = standardize(spark.range(10), {"up": "id", "down": "-id"})
     assert principal_components(features, 1).loadings == [pytest.approx([-(0.5**0.5), 0.5**0.5])]

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pollscope.segments import active_users, activity_types, engagement
+from pollscope.plans.inputs import Inputs
+from pollscope.segments import active_users, activity_types, engagement, spaces
 from pollscope.statements import statement
 from tests.brute_force import assert_sound_clustering, components, standardized, typical_inertia
 from tests.support import run_sql, tuples
@@ -42,6 +43,13 @@ def ordinary_features(each_source):
     return pd.DataFrame(standardized(logged.to_numpy()), logged.index, logged.columns)
 
 
+@pytest.fixture(scope="module")
+def attendee_features(each_source):
+    users = stated("final_users", each_source).query("attendance_count > 0 and vote_cnt != 2786 and pending_chat >= 0")
+    raw = pd.get_dummies(users[[*active_users.ATTENDEE_MEASURES, "ban_status"]]).to_numpy(float)
+    return pd.DataFrame(standardized(np.log1p(raw)), users.index)
+
+
 @pytest.fixture(scope="module")
 def voter_features(each_source):
     voters = stated("engagement_stats", each_source).dropna()
@@ -84,12 +92,10 @@ def test_elbows_are_as_tight_as_repeated_kmeans(request, spark, each_source, que
     assert all(inertia <= 1.05 * typical_inertia(points, k) for k, _, inertia in found)
 
 
-def test_attendees_are_grouped_soundly_in_both_spaces(spark, each_source, warehouse):
-    users = stated("final_users", each_source).query("attendance_count > 0 and vote_cnt != 2786 and pending_chat >= 0")
-    raw = pd.get_dummies(users[[*active_users.ATTENDEE_MEASURES, "ban_status"]]).to_numpy(float)
-    features = standardized(np.log1p(raw))
+def test_attendees_are_grouped_soundly_in_both_spaces(spark, each_source, warehouse, attendee_features):
+    features = attendee_features.to_numpy()
     found = by_user(active_users.attendee_cluster_comparison(spark, each_source, warehouse.root))
-    assert list(found.index) == list(users.index)
+    assert list(found.index) == list(attendee_features.index)
     for space, points in {"full": features, "reduced": features @ components(features)[0].T}.items():
         labels = found[f"cluster_{space}"].to_numpy()
         assert_sound_clustering(points, labels, 4, found[f"silhouette_{space}"].unique().item())
@@ -104,11 +110,47 @@ def test_activity_types_leave_out_outliers(spark, each_source, warehouse, ordina
     assert [row[1] for row in tuples(warehouse.read("activity_cluster_profiles"))] == list(np.bincount(found.cluster))
 
 
-def test_coarse_profiles_add_up_to_all_ordinary_users(spark, each_source, ordinary_features):
+def test_component_scores_and_coarse_profiles_share_one_sound_grouping(spark, each_source, ordinary_features):
+    found = by_user(activity_types.activity_component_scores(spark, each_source))
+    scores = ordinary_features.to_numpy() @ components(ordinary_features.to_numpy())[0].T
+    assert list(found.index) == list(ordinary_features.index)
+    assert np.allclose(found[["pc1", "pc2", "pc3"]], scores, atol=1e-8)
+    assert_sound_clustering(scores, found.cluster.to_numpy(), 4, found.silhouette.unique().item())
+    assert_falling_sizes(found.cluster)
+
     profiles = activity_types.coarse_activity_profiles(spark, each_source).toPandas().sort_values("cluster")
-    users = stated("final_users", each_source).loc[ordinary_features.index, ordinary_features.columns]
-    assert list(profiles.cluster) == [0, 1, 2, 3] and profiles.user_count.is_monotonic_decreasing
-    assert np.allclose(profiles.user_count @ profiles.filter(like="mean_"), users.sum())
+    members = stated("final_users", each_source).loc[found.index, ordinary_features.columns].groupby(found.cluster)
+    assert list(profiles.user_count) == list(members.size())
+    assert np.allclose(profiles.filter(like="mean_"), members.mean())
+    assert set(profiles.silhouette) == set(found.silhouette)
+
+
+def test_elbows_are_measured_in_the_spaces_that_are_clustered(spark, each_source, ordinary_features, attendee_features):
+    found = spaces.cluster_space_elbows(spark, each_source).toPandas().sort_values("k").groupby("space")
+    expected = {
+        "attendee_components": (attendee_features, 9),
+        "attendee_features": (attendee_features, 10),
+        "ordinary_components": (ordinary_features, 9),
+    }
+    assert list(found.groups) == list(expected)
+    for space, sweep in found:
+        points, explained = expected[space][0].to_numpy(), np.nan
+        if space.endswith("components"):
+            loadings, explained = components(points)
+            points = points @ loadings.T
+        assert list(sweep.k) == list(range(1, expected[space][1] + 1)) and set(sweep.user_count) == {len(points)}
+        assert np.allclose(sweep.filter(like="explained_"), explained, equal_nan=True)
+        assert sweep.inertia.iloc[0] == pytest.approx((points**2).sum())
+        assert all(row.inertia <= 1.05 * typical_inertia(points, row.k) for row in sweep.itertuples())
+
+
+def test_the_reported_states_and_outliers_are_those_of_the_rows(spark, each_source):
+    states = active_users.report_states(active_users.user_activity_split(spark, each_source))
+    assert states == stated("user_activity_split", each_source).state.value_counts().to_dict()
+    flags = stated("activity_outliers", each_source)
+    counts = activity_types.report_outliers(activity_types.build_outlier_flags(Inputs(spark, each_source)))
+    per_measure = flags.outlier_features.explode().value_counts().reindex(activity_types.ACTIVITY_MEASURES).fillna(0)
+    assert counts == {"before": len(flags), "after": (~flags.is_outlier).sum(), **per_measure}
 
 
 def test_activity_sample_draws_distinct_ordinary_users(spark, each_source, ordinary_features):
