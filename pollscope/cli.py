@@ -35,7 +35,14 @@ STREAMS = {
     "category_rates": activity.start_category_rates,
 }
 
-_VALUE_READERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_VALUE_READERS = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
+}
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
@@ -52,7 +59,7 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the votes and bookings since the last run into the vote-point table."""
-    merge_vote_points(Exports(spark, args.source), Warehouse(spark, args.target), args.run_day, args.late_days)
+    merge_vote_points(Exports(spark, args.source), Warehouse(spark, args.target), args.run_day)
 
 
 def _append(spark: SparkSession, args: Namespace) -> None:
@@ -123,8 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--database", help="also enter the tables in this database of Spark's catalogue")
     daily.add_argument("--rebuild", action="store_true", help="redo tables that the run day already has")
     command("stage", _stage).add_argument("--database", default="staging", help="database for the staging tables")
-    merge = dated_command("merge", _merge)
-    merge.add_argument("--late-days", type=int, default=0, help="how many finished days may have got more rows")
+    dated_command("merge", _merge)
     dated_command("append", _append)
     backfill = dated_command("backfill", _backfill)
     backfill.add_argument("--first-day", type=date.fromisoformat, required=True)

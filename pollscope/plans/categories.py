@@ -59,9 +59,13 @@ def build_text_categories(exports: Exports) -> DataFrame:
     return categorize(text_vectors(questions), topics)
 
 
-def build_question_labels(exports: Exports) -> DataFrame:
-    """``question_id``, ``question_text`` and ``category_nlp`` of every question that has a text."""
-    categories = build_text_categories(exports).selectExpr("question AS question_text", "category_nlp")
+def build_question_labels(exports: Exports, text_categories: DataFrame | None = None) -> DataFrame:
+    """``question_id``, ``question_text`` and ``category_nlp`` of every question whose text is in ``text_categories``.
+
+    By default these are all texts, categorised by their stored vectors.
+    """
+    text_categories = build_text_categories(exports) if text_categories is None else text_categories
+    categories = text_categories.selectExpr("question AS question_text", "category_nlp")
     labelled = lookup(question_texts(exports["questions"]), categories, "question_text", spread_by="question_id")
     return labelled.select("question_id", "question_text", "category_nlp")
 

@@ -2,19 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollscope import defaults
+from pollscope.functions import named
 from pollscope.functions.times import after_day, day_of, up_to_day
-from pollscope.operators.joins import IdFilter
+from pollscope.functions.vectors import constant_array
+from pollscope.operators.joins import IdFilter, union_all
 from pollscope.plans.categories import build_question_labels
 from pollscope.plans.impressions import IMPRESSION_SOURCES, build_showings, match_pieces, set_entries
+from pollscope.plans.journal import ORIGIN_FILE, journal_entries, journal_of, touched_vote_points
 from pollscope.plans.question_metrics import METRIC_TYPES, measure_questions
 from pollscope.plans.users import build_user_profiles
-from pollscope.plans.vote_points import known_amounts, list_bookings, logs_up_to, sum_bookings
-from pollscope.session import materialize
+from pollscope.plans.vote_points import VOTE_POINT_SOURCES, known_amounts, logs_up_to, sum_bookings
+from pollscope.session import materialize, run_concurrently, small_frame
 from pollscope.sources import Exports, Warehouse
 from pollscope.sources.schemas import ddl
 from pollscope.sources.tables import AppendTable, DailyTable, KeyedTable
@@ -27,42 +31,61 @@ def merged_vote_points(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, warehouse.path("vote_points_merged"), ["id", "join_case"])
 
 
-def _changed_vote_points(exports: Exports, previous_day: date, run_day: date) -> DataFrame:
-    """The vote-point rows whose vote or some of whose bookings are dated after ``previous_day``.
+def _log_files(exports: Exports) -> set[int]:
+    """The files that hold the votes and the bookings at present. None is opened."""
 
-    History is scanned but not shuffled: it is first narrowed to the votes that the new days touch.
-    """
-    votes, points = logs_up_to(exports, run_day)
-    is_new = after_day("created_at", previous_day)
-    touched = IdFilter(votes.where(is_new).select("id").union(points.where(is_new).select("user_question_record_id")))
-    recomputed = list_bookings(touched.narrow(votes, "id"), touched.narrow(points, "user_question_record_id"))
-    return recomputed.where(is_new | after_day("last_booked_at", previous_day))
+    def listed(source: str) -> list[int]:
+        files = exports.spark.read.format("binaryFile").load(list(map(unquote, exports[source].inputFiles())))
+        return [file for (file,) in files.selectExpr(ORIGIN_FILE).collect()]
+
+    return set().union(*run_concurrently(exports.spark, listed, VOTE_POINT_SOURCES))
+
+
+def _is_one_of(file: str, files: set[int]) -> Column:
+    return F.expr(f"{file} IN ({', '.join(f'{number}L' for number in files)})") if files else F.lit(False)
+
+
+def _last_days(exports: Exports, files: set[int]) -> dict[int, date]:
+    """The day of the latest row in each of these files that has rows."""
+    logs = [log.where(_is_one_of(ORIGIN_FILE, files)) for log in logs_up_to(exports)]
+    days = union_all(log.select(*named(file=ORIGIN_FILE, day=day_of("created_at"))) for log in logs)
+    return dict(days.groupBy("file").agg(F.max("day")).collect()) if files else {}
 
 
-def merge_vote_points(exports: Exports, warehouse: Warehouse, run_day: date, late_days: int = 0) -> None:
-    """Merge the votes and bookings since the last finished run day into the stored vote-point table.
+def merge_vote_points(exports: Exports, warehouse: Warehouse, run_day: date) -> None:
+    """Merge what is new since the last finished run into the stored vote-point table, which then equals a rebuild.
 
-    The run day is recorded by the same write that stores its rows, so a run that was stopped starts again from the
-    day before it, and a run that is repeated changes nothing. Rows go by their own date; where the exports deliver
-    some late, ``late_days`` takes that many finished days in again.
+    New are the rows dated after that run, and all rows of files that it had not seen, however old their dates. A file
+    that holds neither is not opened. A run is recorded last, so one that was stopped is simply run again, and one
+    that is repeated changes nothing. ``merged_on`` is the first run day that covers a row's vote and bookings.
     """
-    table = merged_vote_points(warehouse)
-    finished = table.last_label()
-    if finished is None:
-        changed = list_bookings(*logs_up_to(exports, run_day))
-    elif date.fromisoformat(finished) < run_day:
-        changed = _changed_vote_points(exports, date.fromisoformat(finished) - timedelta(days=late_days), run_day)
-    else:
+    progress, journal = warehouse.table("vote_points_merged_runs"), journal_of(warehouse, "vote_points_merged")
+    finished_days, seen = progress.read().first() if progress.live_versions() else ([], {})
+    previous_day = max(finished_days, default=date.min)
+    if run_day <= previous_day:
         return
-    rows = changed.select(
+    files = _log_files(exports)
+    unseen, unfinished = files - set(seen), {file for file, last_day in seen.items() if last_day > previous_day}
+    is_new = _is_one_of(ORIGIN_FILE, unseen) | after_day("created_at", previous_day)
+    logs = [log.where(_is_one_of(ORIGIN_FILE, unseen | unfinished) & is_new) for log in logs_up_to(exports, run_day)]
+    journal.append(journal_entries(*logs), run_day)
+
+    run_days = [*finished_days, run_day]
+    is_valid = _is_one_of("origin_file", files) & up_to_day("coalesce(created_at, booked_at)", run_day)
+    last_day = day_of("greatest(created_at, last_booked_at)")
+    covering = F.filter(constant_array(map(str, run_days), "date"), lambda day: day >= last_day)
+    rows = touched_vote_points(journal.read().where(is_valid), journal.last_added()).select(
         "id",
         "join_case",
         "point_owner",
         day_of("created_at").alias("ds"),
         known_amounts("delta_points").alias("delta_points"),
-        F.lit(run_day).alias("merged_on"),
+        covering[0].alias("merged_on"),
     )
-    table.upsert(rows, run_day)
+    merged_vote_points(warehouse).upsert(rows, run_day)
+    last_days = seen | _last_days(exports, unseen)
+    record = (run_days, {file: last_days.get(file, run_day) for file in files})
+    progress.publish(small_frame(exports.spark, [record], "run_days array<date>, last_days map<bigint, date>"), run_day)
 
 
 def metrics_by_day(warehouse: Warehouse) -> DailyTable:
@@ -110,7 +133,7 @@ def append_signups(profiles: DataFrame, warehouse: Warehouse, run_day: date) ->
 def vote_points_upsert(
     spark: SparkSession, source_dir: str, target: str | None = None, run_days: Sequence[date] = defaults.MERGE_RUN_DAYS
 ) -> DataFrame:
-    """Merge the given run days in order, and return the table with the day on which each row last changed."""
+    """Merge the given run days in order, and return the table with the run day that each row belongs to."""
     exports, warehouse = Exports(spark, source_dir), Warehouse(spark, target)
     for run_day in run_days:
         merge_vote_points(exports, warehouse, run_day)

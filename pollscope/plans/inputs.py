@@ -1,28 +1,37 @@
 """What reports and analyses read."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pollscope.plans.impressions import build_impressions, build_showings
+from pollscope.operators.quality import complete_rows
+from pollscope.plans.impressions import build_impressions, build_showings, question_texts
 from pollscope.plans.promotions import build_promo_receipts
 from pollscope.plans.question_metrics import build_total_metrics
 from pollscope.plans.users import build_final_users, build_total_users
 from pollscope.plans.vote_points import build_vote_points, with_point_figures
 from pollscope.sources import Exports, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Inputs(Exports):
     """The exports, and the analysis tables that are built from them.
 
     A table that has been published in ``target`` is read from there, so that many reports share one run of its joins.
-    Any other table is derived from the exports as part of the report's own plan.
+    Any other table is derived from the exports as part of the report's own plan. Questions whose text is one of
+    the ``placeholders`` are left out of the impressions.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, target: str | None = None):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, target: str | None = None, placeholders: Sequence[str] = ()
+    ):
         super().__init__(spark, source_dir)
         self._target = target
+        self._placeholders = list(placeholders)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -30,7 +39,13 @@ class Inputs(Exports):
         return Warehouse(self.spark, self._target)
 
     def _is_published(self, name: str) -> bool:
-        return self._target is not None and bool(self.warehouse.table(name).live_versions())
+        label = self._target and self.warehouse.table(name).last_label()
+        if label:
+            log.info("Reading %s as it was last published (%s), not from the exports", name, label)
+        return bool(label)
+
+    def _without_placeholders(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("question_text").isin(self._placeholders)) if self._placeholders else rows
 
     def _published_or(self, name: str, build: Callable[[Exports], DataFrame]) -> DataFrame:
         return self.warehouse.read(name) if self._is_published(name) else build(self)
@@ -45,12 +60,16 @@ class Inputs(Exports):
 
     def impressions(self) -> DataFrame:
         """One row per question shown."""
-        return self._published_or("question_impressions", build_impressions)
+        return self._without_placeholders(self._published_or("question_impressions", build_impressions))
 
     def showings(self) -> DataFrame:
-        """Impressions for a report that looks up their questions itself, after aggregating."""
+        """Impressions for a report that joins them to ``shown_texts`` itself, after aggregating."""
         return self._published_or("question_impressions", build_showings)
 
+    def shown_texts(self) -> DataFrame:
+        """The id and text of each question that can have impressions."""
+        return self._without_placeholders(complete_rows(question_texts(self["questions"])))
+
     def promo_receipts(self) -> DataFrame:
         """The claims of known promotions."""
         return self._published_or("promo_receipts", build_promo_receipts)

@@ -95,18 +95,37 @@ def build_total_metrics(exports: Exports) -> DataFrame:
     return measure_questions(build_showings(exports), build_vote_points(exports), labels)
 
 
-def publish_daily_metrics(exports: Exports, warehouse: Warehouse, run_day: date) -> JobReport:
-    """Daily job: replace ``question_metrics_daily``, building on the published impressions and vote points."""
-    impressions = warehouse.read("question_impressions", covering=run_day).where(up_to_day("created_at_piece", run_day))
-    vote_points = warehouse.read("vote_points_daily", covering=run_day).where(up_to_day("created_at", run_day))
-    metrics = measure_questions(
-        impressions, with_point_figures(vote_points), build_question_labels(exports), by_day=True
-    )
+def publish_metric_inputs(exports: Exports, warehouse: Warehouse, run_day: date) -> None:
+    """Publish the impressions and the vote points, unless the warehouse already has them for the run day."""
+    inputs = {"question_impressions": publish_impressions, "vote_points_daily": publish_vote_points}
+    missing = [job for name, job in inputs.items() if not warehouse.is_published(name, run_day)]
+    run_concurrently(exports.spark, lambda job: job(exports, warehouse, run_day), missing)
+
+
+def impressions_up_to(warehouse: Warehouse, run_day: date) -> DataFrame:
+    """The published impressions that the daily metrics of a run day cover."""
+    return warehouse.read("question_impressions", covering=run_day).where(up_to_day("created_at_piece", run_day))
+
+
+def publish_daily_metrics(
+    exports: Exports,
+    warehouse: Warehouse,
+    run_day: date,
+    text_categories: DataFrame | None = None,
+    table: str = "question_metrics_daily",
+) -> JobReport:
+    """Daily job: replace the metrics per day and question, building on the published impressions and vote points.
+
+    The vote points have to be of the same run day, as those of a later one list bookings that were not made yet.
+    """
+    impressions, vote_points = impressions_up_to(warehouse, run_day), warehouse.read_as_of("vote_points_daily", run_day)
+    labels = build_question_labels(exports, text_categories)
+    metrics = measure_questions(impressions, with_point_figures(vote_points), labels, by_day=True)
     # Files that are clustered by day let a reader of one day skip the others by their statistics.
     clustered = metrics.hint("rebalance", "ds").sortWithinPartitions("ds")
     inputs = {"question_impressions": impressions, "vote_points_daily": vote_points}
     inputs |= exports.tables("questions", "topics")
-    return run_job(warehouse, "question_metrics_daily", clustered, inputs, run_day)
+    return run_job(warehouse, table, clustered, inputs, run_day)
 
 
 def question_metrics_daily(
@@ -117,9 +136,7 @@ def question_metrics_daily(
     Impressions and vote points are published first unless the target already has them for the run day.
     """
     exports, warehouse = Exports(spark, source_dir), Warehouse(spark, target)
-    inputs = {"question_impressions": publish_impressions, "vote_points_daily": publish_vote_points}
-    missing = [job for name, job in inputs.items() if not warehouse.is_published(name, run_day)]
-    run_concurrently(spark, lambda job: job(exports, warehouse, run_day), missing)
+    publish_metric_inputs(exports, warehouse, run_day)
     return publish_daily_metrics(exports, warehouse, run_day).rows
 
 

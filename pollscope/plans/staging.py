@@ -12,13 +12,14 @@ from pollscope.operators.joins import union_all
 from pollscope.operators.quality import count_rows
 from pollscope.session import run_concurrently, unique_name
 from pollscope.sources import Exports, Warehouse
+from pollscope.sources.schemas import EXPORT_COLUMNS
 
 LOG_TIME_COLUMNS = {"vote_records": "created_at", "point_history": "created_at"}
 
 
 def stage_sources(exports: Exports, warehouse: Warehouse) -> None:
     """Create or replace one staging table per registered source. Nothing is written if any source lacks a column."""
-    sources = exports.tables(*exports.locations)
+    sources = exports.tables(*EXPORT_COLUMNS)
     run_concurrently(exports.spark, lambda name: warehouse.publish(name, sources[name]), sources)
 
 

@@ -19,13 +19,13 @@ VOTE_COLUMNS = tuple(EXPORT_COLUMNS["vote_records"])
 OWNER_KEY = ["id", "point_owner"]
 
 
-def vote_roles(vote_records: DataFrame) -> DataFrame:
+def vote_roles(vote_records: DataFrame, *others: str) -> DataFrame:
     """Each vote once per user who takes part in it: the ``point_owner``, in the role that ``join_case`` names."""
     roles = "stack(2, user_id, 'user_id', chosen_user_id, 'chosen_user_id') AS (point_owner, join_case)"
-    return vote_records.selectExpr(*VOTE_COLUMNS, roles).where("point_owner IS NOT NULL")
+    return vote_records.selectExpr(*VOTE_COLUMNS, *others, roles).where("point_owner IS NOT NULL")
 
 
-def vote_bookings(point_history: DataFrame) -> DataFrame:
+def vote_bookings(point_history: DataFrame, *others: str) -> DataFrame:
     """The bookings that name a vote, with that vote as ``id``."""
     return point_history.where("user_question_record_id IS NOT NULL").selectExpr(
         "user_question_record_id AS id",
@@ -33,15 +33,10 @@ def vote_bookings(point_history: DataFrame) -> DataFrame:
         "id AS booking_id",
         "created_at AS booked_at",
         "delta_point",
+        *others,
     )
 
 
-def ordered_amounts() -> Column:
-    """Aggregate: the amounts of a group's bookings by time, then id, null amounts included."""
-    booking = F.when(F.col("booking_id").isNotNull(), F.struct("booked_at", "booking_id", "delta_point"))
-    return F.sort_array(F.collect_list(booking))["delta_point"]
-
-
 def known_amounts(amounts: str) -> Column:
     """A list of amounts without its nulls; null if none remain."""
     known = F.array_compact(amounts)
@@ -54,20 +49,21 @@ def logs_up_to(exports: Exports, run_day: date | None = None) -> list[DataFrame]
     return [rows.where(up_to_day("created_at", run_day)) if run_day else rows for rows in logs]
 
 
-def list_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFrame:
-    """The vote-point rows: one per vote and role whose user has bookings for that vote. A self-vote has both roles.
+def attach_bookings(roles: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The ``vote_roles`` whose user has ``vote_bookings`` for that vote, with their ``last_booked_at``.
 
-    Adds the owner's amounts as ``delta_points``, and ``last_booked_at``. Everything is shuffled by vote and owner,
-    which a busy user cannot skew, and only once. Bookings that match no vote leave before the lists are built, so
-    the only groups ever held in memory are the lists that the result contains.
+    ``delta_points`` lists their amounts by time, then id, null amounts included. Each side is shuffled once, by vote
+    and owner, which a busy user cannot skew. Bookings that match no vote leave before the lists are built, so the only
+    groups ever held in memory are the lists that the result contains.
     """
-    roles = vote_roles(vote_records)
-    per_owner = (
-        join_large(vote_bookings(point_history), roles, OWNER_KEY, "semi")
-        .groupBy(*OWNER_KEY)
-        .agg(*named(delta_points=ordered_amounts(), last_booked_at="max(booked_at)"))
-    )
-    return join_large(roles, per_owner, OWNER_KEY)
+    amounts = "sort_array(collect_list(struct(booked_at, booking_id, delta_point))).delta_point"
+    matched = join_large(bookings, roles, OWNER_KEY)
+    return matched.groupBy(*roles.columns).agg(*named(delta_points=amounts, last_booked_at="max(booked_at)"))
+
+
+def list_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFrame:
+    """The vote-point rows: one per vote and role whose user has bookings for that vote. A self-vote has both roles."""
+    return attach_bookings(vote_roles(vote_records), vote_bookings(point_history))
 
 
 def sum_bookings(vote_records: DataFrame, point_history: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollscope.session import run_concurrently
-from pollscope.sources.schemas import EXPORT_COLUMNS, ddl
+from pollscope.sources.schemas import DECLARED_COLUMNS, ddl
 
 
 class SchemaError(ValueError):
@@ -18,7 +18,7 @@ def checked_schema(spark: SparkSession, name: str, location: str) -> str:
 
     Given only a schema, Spark fills a missing column with nulls, so the files are asked what they hold first.
     """
-    declared = EXPORT_COLUMNS[name]
+    declared = DECLARED_COLUMNS[name]
     found = dict(spark.read.parquet(location).dtypes)
     missing = [column for column in declared if column not in found]
     if missing:
@@ -34,7 +34,7 @@ class Exports:
 
     def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None):
         self.spark = spark
-        self.locations = {name: f"{folder}/{name}.parquet" for name in EXPORT_COLUMNS} | dict(locations or {})
+        self.locations = {name: f"{folder}/{name}.parquet" for name in DECLARED_COLUMNS} | dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:

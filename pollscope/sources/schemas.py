@@ -1,5 +1,6 @@
-"""The twelve tables that the app exports, with the columns and types that the jobs rely on."""
+"""The tables that the app exports, with the columns and types that the jobs rely on."""
 
+# The twelve tables of the daily export, which are staged and profiled together.
 EXPORT_COLUMNS: dict[str, dict[str, str]] = {
     "app_users": {
         "id": "bigint",
@@ -71,6 +72,11 @@ EXPORT_COLUMNS: dict[str, dict[str, str]] = {
     "promotions": {"id": "bigint", "title": "string", "plus_point": "bigint", "created_at": "string"},
 }
 
+# Also the log of friendships, which only the onboarding report reads.
+DECLARED_COLUMNS = EXPORT_COLUMNS | {
+    "friend_links": {"id": "bigint", "user_id": "bigint", "friend_id": "bigint", "created_at": "timestamp_ntz"},
+}
+
 
 def ddl(columns: dict[str, str]) -> str:
     """Column names and types as the schema text that Spark's readers take."""

@@ -15,7 +15,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pollscope.operators.joins import join_null_safe, union_all
+from pollscope.operators.joins import IdFilter, join_null_safe, union_all
 from pollscope.session import small_frame, small_tasks, unless_set
 
 # A write holds the whole table, some replaced rows, or the rows of all patches since the last whole table.
@@ -175,6 +175,39 @@ class KeyedTable(Table):
         return unchanged.unionByName(self._latest(changes) if len(patches) > 1 else changes.drop("_version"))
 
 
+class SortedLog(VersionedFolder):
+    """Rows that are only ever added, in files sorted by one column, so that a filter on it skips most of them."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: str, max_patches: int = 30):
+        super().__init__(spark, path)
+        self.schema = schema
+        self.order = order
+        self.max_patches = max_patches
+
+    def _write(self, rows: DataFrame, label: object, kind: str) -> None:
+        _writer(rows.sortWithinPartitions(self.order)).parquet(self._new_folder(label, kind))
+
+    def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+
+    def append(self, rows: DataFrame, label: object) -> None:
+        """Add rows, all or none. Earlier additions are merged first, on the terms of a ``KeyedTable``'s patches."""
+        versions = self.live_versions()
+        if len(versions) > self.max_patches:
+            rewrites_all = 4 * self._rows_of(versions[1:]).count() >= self._rows_of(versions[:1]).count()
+            merged = self._rows_of(versions if rewrites_all else versions[1:]).repartitionByRange(self.order)
+            self._write(merged, versions[-1].label, WHOLE if rewrites_all else ROLLUP)
+        self._write(rows, label, PATCH if versions else WHOLE)
+
+    def last_added(self) -> DataFrame:
+        """The rows of the last finished ``append``."""
+        return self._rows_of(self._required_versions()[-1:])
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._rows_of(self._required_versions())
+
+
 class DailyTable(VersionedFolder):
     """A table with one partition per day, ``ds``, of which any range of days can be replaced."""
 
@@ -230,12 +263,14 @@ class AppendTable:
     def append_new(self, rows: DataFrame, partitions: Sequence[object] | None = None) -> None:
         """Append those of ``rows``, one per key, whose key is not stored yet, which makes a retry harmless.
 
-        If the keys can only be stored in certain ``partitions``, name these, and no other is read.
+        If the keys can only be stored in certain ``partitions``, name these, and no other is read. The stored keys
+        are narrowed to those near the new ones before anything is shuffled.
         """
         stored = self._partition_folders()
         if partitions is not None:
             wanted = {str(value) for value in partitions}
             stored = [folder for folder in stored if folder.rpartition("=")[2] in wanted]
         if stored:
-            rows = rows.join(_read_partitions(self.spark, self.schema, self.path, stored), self.key, "anti")
+            keys = _read_partitions(self.spark, self.schema, self.path, stored).select(self.key)
+            rows = rows.join(IdFilter(rows.select(self.key)).narrow(keys, self.key), self.key, "anti")
         _write_partitions(rows, self.partition, self.path, "append")

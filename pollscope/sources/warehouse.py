@@ -49,6 +49,12 @@ class Warehouse:
             raise MissingTableError(f"{name} has not been published for {covering} yet.")
         return self.table(name).read()
 
+    def read_as_of(self, name: str, run_day: date) -> DataFrame:
+        """A table that is cut off at its run day. It is an error if that is another day, earlier or later."""
+        if not self.is_published(name, run_day):
+            raise MissingTableError(f"{name} is needed for {run_day}, but its run day is {self.run_day(name)}.")
+        return self.table(name).read()
+
     def publish(
         self, name: str, rows: DataFrame, run_day: date | None = None, compression: str | None = None
     ) -> DataFrame:

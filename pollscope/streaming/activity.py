@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pollscope.functions import named
 from pollscope.functions.times import day_of, hour_start
+from pollscope.operators.joins import IdFilter
 from pollscope.plans.activity import ACTIVITY_SOURCES, count_activity
 from pollscope.session import materialize
 from pollscope.sources import Warehouse
@@ -69,7 +70,8 @@ def start_category_rates(landing: Landing, warehouse: Warehouse, labels: DataFra
     other. The table has one row per day and category and serves as the state: each batch is added to it once.
     """
     table = category_rates_table(warehouse)
-    categories = materialize(labels.select("question_id", "category_nlp"))
+    by_id = labels.select("question_id", "category_nlp").sortWithinPartitions("question_id")
+    categories = warehouse.publish("category_rates_labels", by_id)
     counts = {
         "piece_count": "count(*)",
         "voted": "sum(coalesce(is_voted, 0))",
@@ -80,8 +82,10 @@ def start_category_rates(landing: Landing, warehouse: Warehouse, labels: DataFra
         last_added = table.last_label()
         if last_added == batch_label(batch_id):
             return
-        per_question = batch.groupBy(day_of("created_at").alias("ds"), "question_id").agg(*named(**counts))
-        parts = per_question.join(categories, "question_id", "left")
+        counted = batch.groupBy(day_of("created_at").alias("ds"), "question_id").agg(*named(**counts))
+        per_question = materialize(counted)
+        shown = IdFilter(per_question.select("question_id")).narrow(categories, "question_id")
+        parts = per_question.join(shown, "question_id", "left")
         if last_added is not None:
             parts = parts.unionByName(table.read(), allowMissingColumns=True)
         totals = parts.groupBy("ds", "category_nlp").agg(*named(**{name: f"sum({name})" for name in counts}))

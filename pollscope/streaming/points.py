@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pollscope.functions import named
 from pollscope.functions.times import day_of, month_of
-from pollscope.operators.joins import union_all
-from pollscope.plans.vote_points import OWNER_KEY, known_amounts, ordered_amounts, vote_bookings, vote_roles
+from pollscope.plans.journal import journal_entries, journal_of, touched_vote_points
+from pollscope.plans.vote_points import known_amounts
 from pollscope.session import run_concurrently, small_tasks
 from pollscope.sources import Warehouse
 from pollscope.sources.schemas import EXPORT_COLUMNS, ddl
@@ -34,7 +34,8 @@ def start_point_ingest(landing: Landing, warehouse: Warehouse) -> StreamingQuery
     """Land arriving bookings in the ledger or the quarantine.
 
     Copies of a booking are equal and so share their partition. Checking a batch against the stored ids of its own
-    partitions finds a copy however late it comes, without any state that grows with the ledger.
+    partitions finds a copy however late it comes, without any state that grows with the ledger. Only stored ids
+    near the batch's own are shuffled.
     """
     ledger = ledger_table(warehouse)
     routes = {"delta_point IS NOT NULL": ledger, "delta_point IS NULL": quarantine_table(warehouse)}
@@ -62,31 +63,17 @@ def live_vote_points(warehouse: Warehouse) -> KeyedTable:
 def start_vote_points(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep each vote's ordered bookings current, whether the vote or its bookings arrive first.
 
-    Both streams feed one aggregation per vote and owner. A batch touches only the entries it adds to, and those
-    that by then have both a vote and a booking are upserted.
+    The stream itself has no state. Each batch is added to a journal once, and the rows that it touches are built anew
+    from the journal and upserted.
     """
-    table = live_vote_points(warehouse)
-    votes = vote_roles(landing.stream("vote_records")).select(*OWNER_KEY, "join_case", "question_id", "created_at")
-    known = named(
-        is_voter="bool_or(join_case = 'user_id')",
-        is_chosen="bool_or(join_case = 'chosen_user_id')",
-        question_id="max(question_id)",
-        voted_at="max(created_at)",
-        amounts=ordered_amounts(),
-    )
-    roles = "stack(2, 'user_id', is_voter, 'chosen_user_id', is_chosen) AS (join_case, has_role)"
-    rows = (
-        union_all([votes, vote_bookings(landing.stream("point_history"))])
-        .groupBy(*OWNER_KEY)
-        .agg(*known)
-        .selectExpr("*", roles)
-        .where("has_role AND array_size(amounts) > 0")
-        .select(
-            "id",
-            "join_case",
-            "point_owner",
-            "question_id",
-            *named(ds=day_of("voted_at"), delta_points=known_amounts("amounts")),
-        )
-    )
-    return landing.start(rows, table.path, lambda batch, batch_id: table.upsert(batch, batch_label(batch_id)))
+    table, journal = live_vote_points(warehouse), journal_of(warehouse, "vote_points_live")
+    derived = named(ds=day_of("created_at"), delta_points=known_amounts("delta_points"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if journal.last_label() != batch_label(batch_id):
+            journal.append(batch, batch_label(batch_id))
+        rows = touched_vote_points(journal.read(), journal.last_added())
+        table.upsert(rows.select("id", "join_case", "point_owner", "question_id", *derived), batch_label(batch_id))
+
+    entries = journal_entries(landing.stream("vote_records"), landing.stream("point_history"))
+    return landing.start(entries, table.path, store)

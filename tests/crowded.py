@@ -20,6 +20,7 @@ TIMES = [
     datetime(2024, 6, 1),
 ]
 DAMAGED_LISTS = [None, "", "null", "[]", "[1, 2", "[1] x", '{"a": 1, "a": 2}', " [ 1 ,2 ]\n", '["1"]', "[1, null]"]
+DAYS = ["2023-05-01", "2023-05-08", "2023-05-09", "2024-02-29", "2023-02-29", "2023-6-1", " 2023-07-01", 7, None]
 TEXTS = ["", "A", "a", "a ", "￮", "😀", "잘할 것 같은 사람은?", "잘할 것  같은 친구", "노래까지?", "%_"]
 
 
@@ -43,7 +44,7 @@ def write_crowded_exports(folder: Path, seed: int, size: int = 1) -> str:
         return table + chance.choices(table, k=len(table) // 5)
 
     flag, few, busy_users = [0, 1], [0, 1, 2, 5], users[: 8 * size]
-    days, amounts = lists(["2023-05-01"]), [-200, -1, 0, 5, 200]
+    days, amounts = lists(DAYS), [-200, -1, 0, 5, 200]
     vectors = [[chance.gauss(0, 1) if axis < 8 else 0.0 for axis in range(32)] for _ in range(40)]
     return write_exports(
         folder,
@@ -107,4 +108,5 @@ def write_crowded_exports(folder: Path, seed: int, size: int = 1) -> str:
             plus_point=few,
             created_at=["2023-05-02", "2023-05-01T12:00:00", "2023-05-01 00:00:01", "2023-13-01", "soon"],
         ),
+        friend_links=with_copies(rows(range(2000 * size), {"user_id": users}, friend_id=users, created_at=TIMES)),
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from pollscope.sources.schemas import EXPORT_COLUMNS
+from pollscope.sources.schemas import DECLARED_COLUMNS
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -66,14 +66,14 @@ ORDINARY_TABLES = {
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows of an export as one Parquet file."""
-    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in EXPORT_COLUMNS[table].items()})
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in DECLARED_COLUMNS[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([ORDINARY_VALUES | row for row in rows], schema), path)
 
 
 def write_exports(folder: Path, **tables: list[dict]) -> str:
-    """Write all twelve exports. One that is not given is empty, except for one class, one school and five topics."""
-    for name in EXPORT_COLUMNS:
+    """Write all exports. One that is not given is empty, except for one class, one school and five topics."""
+    for name in DECLARED_COLUMNS:
         write_rows(folder / f"{name}.parquet", name, (ORDINARY_TABLES | tables).get(name, []))
     return str(folder)
 
@@ -81,7 +81,7 @@ def write_exports(folder: Path, **tables: list[dict]) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB query over a folder of exports."""
     with duckdb.connect() as connection:
-        for name in EXPORT_COLUMNS:
+        for name in DECLARED_COLUMNS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
