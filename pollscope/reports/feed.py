@@ -1,129 +1,53 @@
-"""The home feed: for each user, the questions that most of their friends have voted on and they have not.
-
-Counting hands every voter's questions to all of that voter's followers. Two exact plans share this work. Ordinary
-users receive their friends' questions as lists and are counted in one task each. For users with a huge circle or a
-prolific friend, that would overload a task or multiply a third of all votes by a third of all users, so their counts
-are spread by question, and prolific voters are counted once for all users who follow the same ones.
-"""
+"""What the app offers each user, going by their friends: questions for the home feed, and people to add."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollscope.functions import named
 from pollscope.functions.lists import id_list
-from pollscope.operators.joins import broadcast_if_few, lookup, union_all
-from pollscope.operators.ranking import repeat_rows, running_total, top_per_group
-from pollscope.session import materialize, task_count
+from pollscope.operators.joins import lookup, union_all
+from pollscope.operators.two_hops import most_held_items
+from pollscope.plans.inputs import Inputs
+from pollscope.reports.friends import build_friend_quartiles
+from pollscope.session import materialize, run_concurrently, side_by_side
 from pollscope.sources import Exports
 
-MAX_ORDINARY_QUESTIONS = 2_000
-MAX_ORDINARY_CIRCLE = 5_000
-
-
-def _ordinary_counts(follows: DataFrame, ballots: DataFrame, size: int) -> DataFrame:
-    """Counts for every question that can reach the feed, from one short list per friendship.
 
-    A user's lists are merged into one sorted array, which the two limits keep small. Most questions stand in it once,
-    and of those only the lowest ``size`` can win, so little more than the repeats is unfolded and counted.
-    """
-    lists = ballots.groupBy("voter").agg(*named(questions="collect_list(question_id)"))
-    merged = named(
-        heard="sort_array(flatten(collect_list(questions) FILTER (WHERE voter != user_id)))",
-        own="flatten(collect_list(questions) FILTER (WHERE voter = user_id))",
-    )
-    repeats = "filter(heard, (question, place) -> question = get(heard, place - 1))"
-    lowest = f"slice(array_except(heard, own), 1, {size})"
-    return (
-        lookup(follows, lists, "voter", spread_by="user_id")
-        .repartition(task_count(follows.sparkSession), "user_id")
-        .groupBy("user_id")
-        .agg(*merged)
-        .selectExpr("user_id", f"stack(3, 'repeat', {repeats}, 'lowest', {lowest}, 'own', own) AS (kind, questions)")
-        .selectExpr("user_id", "kind", "explode(questions) AS question_id")
-        .groupBy("user_id", "question_id")
-        .agg(*named(friend_voters="1 + count_if(kind = 'repeat')", is_own="bool_or(kind = 'own')"))
-        .where("NOT is_own")
-        .drop("is_own")
-    )
+def _listed_users(app_users: DataFrame, list_text: str) -> DataFrame:
+    """Each ``user_id`` with each ``other`` id in one of their lists, once."""
+    others = F.explode(F.array_distinct(id_list(list_text))).alias("other")
+    return app_users.select(F.col("id").alias("user_id"), others).where("other != user_id")
 
 
-def _heavy_counts(follows: DataFrame, ballots: DataFrame, voters: DataFrame, size: int) -> DataFrame:
-    """Counts for every question that can reach the feed, without unfolding a prolific friend per follower.
-
-    A user's prolific friends form a clique, whose questions are counted and ranked once. A question that no other
-    friend voted on can only reach the feed from the head of that ranking: the first ``size`` places, and one more
-    for each question that the user has voted on.
-    """
-    follows = materialize(lookup(follows, voters, "voter", spread_by="user_id"))
-    in_clique = "is_prolific AND voter != user_id"
-    users = materialize(
-        follows.groupBy("user_id")
-        .agg(
-            *named(
-                members=f"sort_array(collect_list(voter) FILTER (WHERE {in_clique}))",
-                places=f"{size} + max(if(voter = user_id, question_count, 0))",
-            )
-        )
-        .withColumn("clique", F.expr("sha2(to_json(members), 256)"))
-        .where("array_size(members) > 0")
-    )
-    memberships = users.selectExpr("clique", "explode(members) AS voter").distinct()
-    clique_counts = materialize(
-        lookup(ballots, memberships, "voter", spread_by="question_id")
-        .groupBy("clique", "question_id")
-        .agg(*named(clique_voters="count(*)"))
-    )
-    standings = clique_counts.selectExpr("*", "struct(-clique_voters, question_id) AS standing", "1 AS one")
-    ranking = running_total(standings, ["clique"], "standing", "one").selectExpr(
-        "clique", "before + 1 AS copy", "question_id"
-    )
-    head = repeat_rows(users.drop("members"), "places").join(ranking, ["clique", "copy"])
-    others = lookup(follows.where(f"NOT ({in_clique})"), ballots, "voter", spread_by="user_id")
-    counts = (
-        union_all([others, head])
-        .groupBy("user_id", "question_id")
-        .agg(*named(friend_voters="count(voter)", own_votes="count_if(voter = user_id)"))
-        .where("own_votes = 0")
-    )
-
-    # A user without a clique gets a key of their own, so that such rows do not gather on popular questions.
-    clique_key = F.expr("coalesce(clique, string(user_id))")
-    with_clique = counts.join(users, "user_id", "left").withColumn("clique", clique_key)
-    return with_clique.join(clique_counts, ["clique", "question_id"], "left").selectExpr(
-        "user_id", "question_id", "friend_voters + coalesce(clique_voters, 0) AS friend_voters"
-    )
-
-
-def build_feeds(
-    app_users: DataFrame,
-    vote_records: DataFrame,
-    size: int,
-    max_questions: int = MAX_ORDINARY_QUESTIONS,
-    max_circle: int = MAX_ORDINARY_CIRCLE,
-) -> DataFrame:
-    """Each user's ``size`` questions with the most ``friend_voters``. The limits choose the plan, not the result."""
-    ballots = materialize(
-        vote_records.where("question_id IS NOT NULL").selectExpr("user_id AS voter", "question_id").distinct()
-    )
-    voters = ballots.groupBy("voter").agg(*named(question_count="count(*)", is_prolific=f"count(*) > {max_questions}"))
-    prolific = broadcast_if_few(voters.where("is_prolific").drop("question_count"))
-    # Users also follow themselves, which brings their own questions to the place where these are ruled out.
-    circle = F.array_union(id_list("friend_id_list"), F.array("id"))
-    follows = (
-        materialize(app_users.select(*named(user_id="id", circle=circle)))
-        .withColumn("circle_size", F.array_size("circle"))
-        .selectExpr("user_id", "circle_size", "explode(circle) AS voter")
-    )
-    is_heavy = f"is_prolific OR circle_size > {max_circle}"
-    heavy = broadcast_if_few(follows.join(prolific, "voter", "left").where(is_heavy).select("user_id").distinct())
-
-    counts = [_ordinary_counts(follows.join(heavy, "user_id", "anti"), ballots.join(prolific, "voter", "anti"), size)]
-    if not heavy.isEmpty():
-        counts.append(_heavy_counts(follows.join(heavy, "user_id", "semi"), ballots, voters, size))
-    order = [F.desc("friend_voters"), "question_id"]
-    return union_all(top_per_group(part, ["user_id"], order, size) for part in counts)
+def build_feeds(app_users: DataFrame, vote_records: DataFrame, size: int, **limits: int) -> DataFrame:
+    """Each user's ``size`` questions with the most ``friend_voters``. The limits are those of ``most_held_items``."""
+    ballots = materialize(vote_records.where("question_id IS NOT NULL").select("user_id", "question_id").distinct())
+    feeds = most_held_items(_listed_users(app_users, "friend_id_list"), ballots, ballots, size, **limits)
+    return feeds.toDF("user_id", "rank", "question_id", "friend_voters")
 
 
 def friend_poll_feed(spark: SparkSession, source_dir: str, size: int = 5) -> DataFrame:
     """Give each user the questions that most of their friends have voted on and they have not; lower ids win ties."""
     return build_feeds(**Exports(spark, source_dir).tables("app_users", "vote_records"), size=size)
+
+
+def friend_suggestions(spark: SparkSession, source_dir: str, target: str | None = None, size: int = 5) -> DataFrame:
+    """Suggest to the least connected quarter of users the accounts that most of their friends know.
+
+    Left out are the user, their friends, and whoever blocks them or is blocked by them. Lower ids win ties.
+    """
+    inputs = Inputs(spark, source_dir, target)
+    accounts = inputs["app_users"]
+    lonely, friends = side_by_side(
+        spark,
+        lambda: build_friend_quartiles(inputs).where("quartile = 1").select("user_id"),
+        lambda: materialize(_listed_users(accounts, "friend_id_list")),
+    )
+    follows = materialize(friends.join(lonely, "user_id", "semi"))
+    asked = friends.join(follows.selectExpr("other AS user_id").distinct(), "user_id", "semi")
+    known = lookup(asked, accounts.selectExpr("id AS other"), "other", spread_by="user_id", keys_like=friends)
+
+    blocks = _listed_users(accounts, "block_user_id_list")
+    either_way = blocks.selectExpr("stack(2, user_id, other, other, user_id) AS (user_id, other)")
+    excluded = union_all([follows, lonely.selectExpr("*", "user_id AS other"), either_way])
+    known, excluded = run_concurrently(spark, materialize, [known.select("user_id", "other"), excluded])
+    return most_held_items(follows, known, excluded, size).toDF("user_id", "rank", "candidate_id", "mutual_friends")

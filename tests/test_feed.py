@@ -4,13 +4,15 @@ from collections import Counter
 
 import pytest
 
-from pollscope.reports.feed import build_feeds
+from pollscope.operators import two_hops
+from pollscope.reports.feed import build_feeds, friend_suggestions
+from pollscope.session import small_frame
 from pollscope.sources import Exports
 from tests.support import tuples, vote
 
 
-@pytest.mark.parametrize("max_questions, max_circle", [(1_000, 1_000), (12, 20), (0, 1_000)])
-def test_both_plans_give_the_exact_feed(wide_spark, exports_of, max_questions, max_circle):
+@pytest.mark.parametrize("max_list, max_merged", [(1_000, 10_000), (12, 20), (0, 1_000)])
+def test_both_plans_give_the_exact_feed(wide_spark, exports_of, max_list, max_merged):
     """Users 0 to 2 vote on most questions and are friends of many; user 3 is a friend of everyone."""
     chance = random.Random(6)
     questions = [*range(40), None]
@@ -35,4 +37,36 @@ def test_both_plans_give_the_exact_feed(wide_spark, exports_of, max_questions, m
         expected += [(user, rank, question, counts[question]) for rank, question in enumerate(best, start=1)]
 
     tables = Exports(wide_spark, folder).tables("app_users", "vote_records")
-    assert tuples(build_feeds(**tables, size=5, max_questions=max_questions, max_circle=max_circle)) == expected
+    assert tuples(build_feeds(**tables, size=5, max_list=max_list, max_merged=max_merged)) == expected
+
+
+def test_stored_rows_follow_the_heads_of_the_cliques_not_their_ballots(spark, monkeypatch):
+    chance = random.Random(7)
+    held = {friend: chance.sample(range(9_000), 2_100) for friend in range(20)}
+    follows = {user: chance.sample(range(20), 3) for user in range(300)}
+    frames = [
+        small_frame(spark, [(a, b) for a, others in lists.items() for b in others], "a bigint, b bigint")
+        for lists in (follows, held, {})
+    ]
+    stored, checkpoint = [], type(frames[0]).checkpoint
+    monkeypatch.setattr(type(frames[0]), "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+
+    expected = []
+    for user, friends in follows.items():
+        best = sorted(Counter(item for friend in friends for item in held[friend]).items(), key=lambda c: (-c[1], c[0]))
+        expected += [(user, rank, *entry) for rank, entry in enumerate(best[:5], start=1)]
+    assert tuples(two_hops.most_held_items(*frames, size=5)) == expected
+    assert max(rows.count() for rows in stored) <= len(expected)
+
+
+def test_suggestions_leave_out_friends_blocks_and_missing_accounts(spark, exports_of):
+    """Users 1 and 9 have the fewest friends. 5 blocks user 1, user 1 blocks 6, and 404 has no account."""
+    lists = {1: [2, 3, 1], 2: [1, 3, 4, 5, 6, 7, 404], 3: [7, 7, 8, 5, 404]}
+    lists |= {user: [404] * (2 * user) for user in range(4, 9)} | {9: []}
+    blocks = {1: "[6]", 5: "[1]", 4: "[1, null]"}
+    users = [{"id": n, "friend_id_list": str(ids), "block_user_id_list": blocks.get(n)} for n, ids in lists.items()]
+    assert tuples(friend_suggestions(spark, exports_of(app_users=users)).where("user_id = 1")) == [
+        (1, 1, 7, 2),
+        (1, 2, 4, 1),
+        (1, 3, 8, 1),
+    ]
