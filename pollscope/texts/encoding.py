@@ -1,13 +1,17 @@
 """Vectors for questions and topics from a replaceable encoder, for catalogues that come without any."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pollscope.defaults import RUN_DAY
+from pollscope.functions import named
 from pollscope.operators.encoders import Encoder, hashing_encoder
 from pollscope.operators.joins import union_all
-from pollscope.plans.categories import MIN_SIMILARITY, categorize
-from pollscope.session import task_count
-from pollscope.sources import Exports
-from pollscope.texts.keywords import distinct_texts
+from pollscope.plans.categories import MIN_SIMILARITY, build_text_categories, categorize
+from pollscope.plans.question_metrics import impressions_up_to, publish_daily_metrics, publish_metric_inputs
+from pollscope.session import materialize, task_count
+from pollscope.sources import Exports, Warehouse
 
 DEFAULT_ENCODER = hashing_encoder()
 
@@ -16,12 +20,18 @@ def _topic_texts(topics: DataFrame) -> DataFrame:
     return topics.selectExpr("id", "name", "array_join(phrases, ' ') AS text")
 
 
+def _encode_each_once(texts: DataFrame, encoder: Encoder) -> DataFrame:
+    # Texts are small and encoding them is costly, so they are spread over all cores whatever their size.
+    return encoder(texts.distinct().repartition(task_count(texts.sparkSession), "text"))
+
+
 def categorize_with_encoder(
     questions: DataFrame, topics: DataFrame, encoder: Encoder, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Categorise the distinct question texts by an encoder's vectors instead of the stored ones."""
-    texts = encoder(distinct_texts(questions).selectExpr("question AS text")).withColumnRenamed("text", "question")
-    return categorize(texts, encoder(_topic_texts(topics)), min_similarity).drop("embedding")
+    texts = _encode_each_once(questions.selectExpr("question_text AS text").where("text IS NOT NULL"), encoder)
+    categorised = categorize(texts.withColumnRenamed("text", "question"), encoder(_topic_texts(topics)), min_similarity)
+    return categorised.drop("embedding")
 
 
 def question_encoding(spark: SparkSession, source_dir: str, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
@@ -33,5 +43,32 @@ def question_encoding(spark: SparkSession, source_dir: str, encoder: Encoder = D
             _topic_texts(topics).selectExpr("'topic' AS source", "text"),
         ]
     )
-    # Texts are small and encoding them is costly, so they are spread over all cores whatever their size.
-    return encoder(texts.distinct().repartition(task_count(spark), "text"))
+    return _encode_each_once(texts, encoder)
+
+
+def new_question_categories(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_day: date = RUN_DAY,
+    encoder: Encoder = DEFAULT_ENCODER,
+) -> DataFrame:
+    """Categorise the shown questions that have no stored vector by encoding them, so that no category is missing.
+
+    The metrics per day and question are published with these categories as ``question_metrics_categorised``. Returns
+    every shown text with its category, whether it ``is_encoded`` here, and its totals in that table.
+    """
+    exports, warehouse = Exports(spark, source_dir), Warehouse(spark, target)
+    publish_metric_inputs(exports, warehouse, run_day)
+    columns = ("question", "category_nlp", "max_similarity")
+    shown = impressions_up_to(warehouse, run_day).selectExpr("question_text AS question").distinct()
+    stored = materialize(build_text_categories(exports).join(shown, "question", "semi").select(*columns))
+    known = stored.where("category_nlp IS NOT NULL").selectExpr("*", "false AS is_encoded")
+    missing = stored.where("category_nlp IS NULL").selectExpr("question AS question_text")
+    encoded = categorize_with_encoder(missing, exports["topics"], encoder).selectExpr(*columns, "true AS is_encoded")
+    categories = materialize(known.union(encoded))
+
+    metrics = publish_daily_metrics(exports, warehouse, run_day, categories, "question_metrics_categorised").rows
+    sums = {name: f"sum({name})" for name in ("exposed_impressions", "voted_users", "point_used_total")}
+    totals = metrics.groupBy(*named(question="question_text")).agg(*named(**sums))
+    return categories.join(totals, "question").select("question", "is_encoded", *columns[1:], *sums)

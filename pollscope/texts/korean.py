@@ -19,11 +19,18 @@ PLAIN_NOUNS = (
     "가을 마을 노을 날 해 올해 새해 오해 이해 산 살 가게 사고 가면 휴가 화가 작가 회의 강의 예의 놀이 길이 높이 어린이"
 ).split()
 
-# Endings that only verbs take.
-VERB_ENDINGS = "면서 으면서 으면 다가 려고 으려고 는데".split()
-# A word that ends in ㄹ is a verb when it stands before one of these nouns, and one in 지 before one of these negations.
+# Nouns that cannot stand without a modifier, and verbs that serve other verbs. Both carry grammar, not content.
+BOUND_NOUNS = "거 것 나위 대로 데 듯 따름 때문 만큼 뿐 수 적 채 척".split()
+AUXILIARIES = "되다 듯하다 만하다 말다 못하다 버리다 보다 싶다 않다 있다 주다 척하다 하다".split()
+
+# A word's neighbours show that it is a verb. These are the beginnings of the words that follow a modifier, a linking
+# form and a negated form, and of those that follow a question's topic instead.
 HEAD_NOUNS = "것 듯 때 사람 친구".split()
+LINKED_VERBS = "주는 주고 준 줄 줘 보는 보고 본 볼 보이 보일 봐 버리 버린 버릴 내는 낼 놓 둘 있".split()
 NEGATIONS = "않 못".split()
+QUESTION_WORDS = "누구 누가 무엇 뭐 어디 언제 몇".split()
+# Adverbs that stand right before their verb or adjective.
+DEGREE_ADVERBS = "가장 너무 덜 더 매우 못 아주 안 자주 잘 제일".split()
 
 # Stems that close compound and derived verbs, and so are recognised at the end of any word.
 CLOSING_STEMS = "하 되 내 시키 스럽 롭 뜨리 거리".split()
@@ -58,11 +65,6 @@ def _ending_in(word: str, vowel: str | None = None, final: str = " ") -> str:
     return word[:-1] + chr(ord(word[-1]) + vowel_shift * len(_FINALS) + _FINALS.index(final) - _FINALS.index(old_final))
 
 
-def syllables_ending_in(final: str) -> str:
-    """All Hangul syllables with the given final consonant, or with none for a space, in the order of their sounds."""
-    return "".join(map(chr, range(_FIRST_SYLLABLE + _FINALS.index(final), ord("힣") + 1, len(_FINALS))))
-
-
 def conjugations(stem: str) -> Iterator[tuple[str, bool]]:
     """A stem's frequent forms, each with whether it links to a following auxiliary verb, as 들어 does in 들어 줄."""
     vowel, final = _last_sounds(stem)

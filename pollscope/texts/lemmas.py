@@ -2,10 +2,11 @@
 
 The catalogue is its own dictionary: a word that some question uses with an unmistakable particle is a noun
 everywhere. Verbs are recognised by the conjugated forms of frequent stems, and others by their ending and by the
-words that follow them anywhere in the catalogue. Each distinct word is analysed once. These are rules of thumb, and a
+words around them anywhere in the catalogue. Each distinct word is analysed once. These are rules of thumb, and a
 word that none of them explains is kept as it stands.
 """
 
+from collections.abc import Sequence
 from itertools import chain
 
 import pandas as pd
@@ -13,17 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollscope.functions import named
-from pollscope.operators.joins import broadcast_if_few
+from pollscope.operators.joins import lookup
 from pollscope.session import materialize, small_frame
 from pollscope.sources import Exports
 from pollscope.texts import korean
 from pollscope.texts.keywords import STOP_WORDS, distinct_texts
+from pollscope.texts.verb_forms import verb_stem
 
-# Bound nouns, auxiliaries, and verbs and compliments so frequent that they separate no question from another.
-STOP_LEMMAS = (
-    "것 듯하다 하다 싶다 주다 있다 이다 되다 보다 가다 좋다 어울리다 먹다 많다 좋아하다 받다 놀다 지다 쓰다 알다 "
-    "예쁘다 귀엽다 잘생기다 이쁘다"
-).split()
+STOP_LEMMAS = (*korean.BOUND_NOUNS, *korean.AUXILIARIES)
 
 _SHORTENED = "left(word, length(word) - 1)"
 # The readings of a word, from the best evidence to the weakest.
@@ -31,13 +29,20 @@ _LEMMA = """
     CASE WHEN is_function_word THEN NULL
          WHEN is_noun THEN word
          WHEN verb IS NOT NULL AND NOT (stem_is_noun AND length(stem) > 1) THEN verb
+         WHEN likely_verb IS NOT NULL AND NOT (stem_is_noun AND (length(stem) > 1 OR NOT precedes_head))
+              THEN likely_verb
          WHEN stem_is_noun OR stem_is_word AND stem != word THEN stem
-         ELSE coalesce(likely_verb, likely_stem, word)
+         ELSE coalesce(likely_stem, word)
     END"""
 
 
-def _composed(texts: pd.Series) -> pd.Series:
-    return texts.str.normalize("NFKC")
+def _in_form(form: str, text: Column | str) -> Column:
+    """The text in one of Unicode's normal forms, for which Spark has no function."""
+
+    def normalise(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize(form)
+
+    return F.pandas_udf(normalise, "string")(text)
 
 
 def _before_ending(*ending_lists: list[str]) -> Column:
@@ -47,21 +52,31 @@ def _before_ending(*ending_lists: list[str]) -> Column:
 
 
 def _likely_stem() -> Column:
-    """``word`` without a particle that it probably has. 이 is one after any consonant but ㅇ, as in 손이 but not 고양이."""
-    no_subject_after = korean.syllables_ending_in(" ") + korean.syllables_ending_in("ㅇ")
-    subject = f"if(word LIKE '_%이' AND NOT contains('{no_subject_after}', substr(word, -2, 1)), {_SHORTENED}, NULL)"
-    return F.coalesce(_before_ending(korean.SURE_PARTICLES, korean.LIKELY_PARTICLES), F.expr(subject))
+    """``word`` without a particle that it probably has.
+
+    이 is one after any consonant but ㅇ, as in 손이 but not 고양이, and 로 after two syllables that end in a vowel or ㄹ.
+    """
+    has_particle = "sounds RLIKE '[ᆨ-ᆻᆽ-ᇂ]\u110b\u1175$' OR length(word) > 2 AND sounds RLIKE '[ᅡ-ᅵᆯ]\u1105\u1169$'"
+    shortened = F.expr(f"if({has_particle}, {_SHORTENED}, NULL)")
+    return F.coalesce(_before_ending(korean.SURE_PARTICLES, korean.LIKELY_PARTICLES), shortened)
+
+
+def _uses(words: DataFrame) -> DataFrame:
+    """Each distinct ``word`` with its ``sounds``, and what its neighbours anywhere in the catalogue say of it."""
 
+    def precedes(beginnings: list[str]) -> str:
+        return f"next_word RLIKE '^(?:{'|'.join(beginnings)})'"
 
-def _likely_verb() -> Column:
-    """The base form of an unknown verb that gives itself away by its ending or by what follows it."""
-    with_rieul, without = korean.syllables_ending_in("ㄹ"), korean.syllables_ending_in(" ")
-    from_context = f"""
-        CASE WHEN precedes_head AND word LIKE '_%을' OR precedes_negation AND word LIKE '_%지' THEN {_SHORTENED}
-             WHEN precedes_head AND contains('{with_rieul}', right(word, 1))
-                  THEN {_SHORTENED} || translate(right(word, 1), '{with_rieul}', '{without}')
-        END"""
-    return F.concat(F.coalesce(F.expr(from_context), _before_ending(korean.VERB_ENDINGS)), F.lit("다"))
+    is_inside = f"NOT {precedes(korean.QUESTION_WORDS)}"
+    seen = {
+        "is_inside": is_inside,
+        "precedes_head": precedes(korean.HEAD_NOUNS),
+        "precedes_auxiliary": precedes([*korean.LINKED_VERBS, "싶"]),
+        "precedes_negation": precedes(korean.NEGATIONS),
+        "follows_argument": f"{is_inside} AND last_word RLIKE '.[을를이가]$|^(?:{'|'.join(korean.DEGREE_ADVERBS)})$'",
+    }
+    uses = words.groupBy("word").agg(*named(**{name: f"bool_or({condition})" for name, condition in seen.items()}))
+    return uses.withColumn("sounds", _in_form("NFD", "word"))
 
 
 def _verb_readings(vocabulary: DataFrame) -> DataFrame:
@@ -86,13 +101,13 @@ def _verb_readings(vocabulary: DataFrame) -> DataFrame:
 
 
 def analyse_words(words: DataFrame) -> DataFrame:
-    """Per distinct ``word``, from all its uses with their ``next_word``: its ``lemma``, and its reading as a ``verb``.
+    """Per distinct ``word``, from its uses between ``last_word`` and ``next_word``: its ``lemma`` and ``verb``.
 
-    The lemma is null for a word that is neither a noun nor a verb.
+    The lemma is null for a word that is neither a noun nor a verb. ``verb`` is its reading as a listed verb.
     """
-    followers = {"precedes_head": korean.HEAD_NOUNS, "precedes_negation": korean.NEGATIONS}
-    seen_before = {name: f"bool_or(next_word RLIKE '^(?:{'|'.join(starts)})')" for name, starts in followers.items()}
-    vocabulary = materialize(words.groupBy("word").agg(*named(**seen_before)))
+    likely_verb = _in_form("NFC", F.concat(verb_stem("sounds"), F.lit("다")))
+    has_particle = _before_ending(korean.SURE_PARTICLES).isNotNull()
+    vocabulary = materialize(_uses(words).withColumn("likely_verb", F.when(~has_particle, likely_verb)))
     plain_noun = F.when(F.col("word").isin(korean.PLAIN_NOUNS), F.col("word"))
     sightings = vocabulary.withColumn("noun", F.coalesce(plain_noun, _before_ending(korean.SURE_PARTICLES)))
     evidence = (
@@ -103,7 +118,6 @@ def analyse_words(words: DataFrame) -> DataFrame:
     splits = named(
         stem=_before_ending(korean.SURE_PARTICLES, korean.LIKELY_PARTICLES, korean.DOUBTFUL_PARTICLES),
         likely_stem=_likely_stem(),
-        likely_verb=_likely_verb(),
         is_function_word=F.col("word").isin(korean.FUNCTION_WORDS) | F.col("word").rlike(".히$"),
     )
     stem_evidence = evidence.selectExpr("word AS stem", "is_noun AS stem_is_noun", "length(word) > 1 AS stem_is_word")
@@ -118,26 +132,26 @@ def analyse_words(words: DataFrame) -> DataFrame:
     )
 
 
-def with_lemmas(texts: DataFrame) -> DataFrame:
+def with_lemmas(texts: DataFrame, stop_lemmas: Sequence[str] = STOP_LEMMAS) -> DataFrame:
     """Add ``lemmas`` to rows with a unique ``id`` and a ``question``: its nouns and verbs in order, in base form."""
-    composed = F.pandas_udf(_composed, "string")("question")
-    split = F.regexp_extract_all(F.lower(composed), F.lit(r"[\p{L}\p{N}][\p{L}\p{N}-]*"), 0)
+    split = F.regexp_extract_all(F.lower(_in_form("NFKC", "question")), F.lit(r"[\p{L}\p{N}][\p{L}\p{N}-]*"), 0)
     unfolded = texts.select("id", split.alias("words")).selectExpr("*", "posexplode_outer(words) AS (place, word)")
-    words = materialize(unfolded.selectExpr("id", "place", "word", "get(words, place + 1) AS next_word"))
-    analysed = words.join(broadcast_if_few(analyse_words(words)), "word")
+    neighbours = named(last_word="get(words, place - 1)", next_word="get(words, place + 1)")
+    words = materialize(unfolded.select("id", "place", "word", *neighbours))
+    analysed = lookup(words, materialize(analyse_words(words)), "word", spread_by="id")
 
     # After a linking form, a word that can be a verb is one: 줄 is a queue in 급식 줄, and "give" in 들어 줄.
     follows_link = F.lag("links").over(Window.partitionBy("id").orderBy("place"))
     per_text = (
         analysed.withColumn("lemma", F.coalesce(F.when(follows_link, F.col("verb")), "lemma"))
-        .where(~F.col("lemma").isin(STOP_WORDS + STOP_LEMMAS) & ~F.col("word").isin(STOP_WORDS))
+        .where(~F.col("lemma").isin(*STOP_WORDS, *stop_lemmas) & ~F.col("word").isin(STOP_WORDS))
         .groupBy("id")
         .agg(*named(lemmas="sort_array(collect_list(struct(place, lemma))).lemma"))
     )
     return texts.join(per_text, "id", "left").withColumn("lemmas", F.expr("coalesce(lemmas, array())"))
 
 
-def question_lemmas(spark: SparkSession, source_dir: str) -> DataFrame:
+def question_lemmas(spark: SparkSession, source_dir: str, stop_lemmas: Sequence[str] = STOP_LEMMAS) -> DataFrame:
     """Reduce each distinct question text to the base forms of its nouns and verbs, without stop words."""
-    texts = with_lemmas(distinct_texts(Exports(spark, source_dir)["questions"]))
+    texts = with_lemmas(distinct_texts(Exports(spark, source_dir)["questions"]), stop_lemmas)
     return texts.selectExpr("question", "lemmas", "array_join(lemmas, ' ') AS processed")

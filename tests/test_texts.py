@@ -26,9 +26,6 @@ LEMMATISED = {
     "SNS에 사진을 자주 올릴 친구는?": "sns 사진 올리다",
     "복도에서 동생이 지갑을 떨어뜨렸다": "복도 동생 지갑 떨어뜨리다",
     "고양이를 닮은 고양이 집사": "고양이 닮다 고양이 집사",
-}
-# Also made up, and held out: no rule or word list was adjusted to these.
-HELD_OUT = {
     "새벽까지 게임을 붙잡고 있을 사람은?": "새벽 게임 붙잡다",
     "체육복을 거꾸로 걸칠 것 같은 친구": "체육복 걸치다",
     "성격이 부드러운 반장은 누구?": "성격 부드럽다 반장",
@@ -37,17 +34,49 @@ HELD_OUT = {
     "길고양이에게 이름을 붙여 줄 사람은?": "길고양이 이름 붙이다",
     "졸업하면 유명한 배우가 될 친구": "졸업하다 유명하다 배우",
     "매운 떡볶이를 참고 삼킬 사람은?": "맵다 떡볶이 참다 삼키다",
-    "약속 시간을 어기지 않을 사람": "약속 시간 어기다 않다",
+    "약속 시간을 어기지 않을 사람": "약속 시간 어기다",
     "첫인상이 무서웠던 선배는 누구?": "첫인상 무섭다 선배",
     "칠판에 낙서를 적고 도망칠 친구는?": "칠판 낙서 적다 도망치다",
     "용돈을 모아서 기부할 것 같은 사람은?": "용돈 모으다 기부하다",
+    "음악을 자주 듣는 친구는?": "음악 듣다",
+    "수업에서 자는 사람은?": "수업 자다",
+    "복도에서 떠드는 친구": "복도 떠들다",
+    "머리가 가장 짧은 선배는?": "머리 짧다 선배",
+    "손이 차가운 사람은?": "손 차갑다",
+    "동아리로 제일 바쁜 친구": "동아리 바쁘다",
+    "수줍게 동전을 세어 볼 사람": "수줍다 동전 세다",
+    "눈이 예쁜 후배는?": "눈 예쁘다 후배",
+}
+# Also made up, and held out: written after the rules, and no rule or word list was adjusted to them.
+HELD_OUT = {
+    "창문을 깨끗하게 닦는 사람은?": "창문 깨끗하다 닦다",
+    "비밀을 끝까지 숨길 것 같은 친구": "비밀 끝 숨기다",
+    "목소리가 가장 굵은 선생님은 누구?": "목소리 굵다 선생님",
+    "가방이 제일 무거운 학생은?": "가방 무겁다 학생",
+    "우산을 흔쾌히 빌려 줄 사람": "우산 빌리다",
+    "슬픈 영화를 보면 눈물을 흘리는 친구는?": "슬프다 영화 눈물 흘리다",
+    "계단에서 자주 넘어지는 사람은?": "계단 넘어지다",
+    "운동장을 힘차게 뛰는 선수": "운동장 힘차다 뛰다 선수",
+    "머리를 짧게 잘라 보고 싶은 친구": "머리 짧다 자르다",
+    "어제 지각해서 혼났던 사람은?": "어제 지각하다 혼나다",
+    "손을 흔드는 모습이 반가운 친구": "손 흔들다 모습 반갑다",
+    "책상을 옮기고 바닥을 쓸어 줄 사람은?": "책상 옮기다 바닥 쓸다",
+    "배가 고프면 화를 참지 못하는 사람": "배 고프다 화 참다",
+    "별명을 잘 지을 것 같은 친구는?": "별명 짓다",
+    "표정이 가장 밝은 후배는?": "표정 밝다 후배",
+    "물병을 가득 채워 놓는 사람": "물병 채우다 놓다",
+    "공원을 오래 걸을 것 같은 친구": "공원 걷다",
+    "글씨가 제일 나쁜 짝꿍은 누구?": "글씨 나쁘다 짝꿍",
+    "신발을 벗고 교실에 들어온 사람은?": "신발 벗다 교실 들어오다",
+    "공을 멀리 던지는 친구는?": "공 던지다",
 }
 
 
-def accuracy(found, expected):
-    """The lower of precision and recall of the lemmas found."""
-    right = sum(lemma in lemmas.split() for text, lemmas in expected.items() for lemma in found[text])
-    return right / max(sum(len(found[text]) for text in expected), len(" ".join(expected.values()).split()))
+def accuracy(found, expected, wanted=lambda lemma: True):
+    """The lower of precision and recall among the wanted lemmas."""
+    pairs = [[list(filter(wanted, side)) for side in (found[text], given.split())] for text, given in expected.items()]
+    right = sum(lemma in given for own, given in pairs for lemma in own)
+    return right / max(sum(map(len, side)) for side in zip(*pairs, strict=True))
 
 
 def catalogue(texts):
@@ -96,9 +125,15 @@ def test_lemmas_are_mostly_right_and_ignore_the_unicode_form(spark, exports_of):
     assert [found[text] for text in odd] == [found[first], [], [], found[first] * 300]
 
 
-def test_lemmas_of_held_out_questions(spark, exports_of):
-    found = question_lemmas(spark, exports_of(questions=catalogue(HELD_OUT)))
-    assert accuracy(dict(tuples(found, "question", "lemmas")), HELD_OUT) >= 0.75
+def test_verbs_and_nouns_of_held_out_questions(spark, exports_of):
+    found = dict(tuples(question_lemmas(spark, exports_of(questions=catalogue(HELD_OUT))), "question", "lemmas"))
+    assert accuracy(found, HELD_OUT, lambda lemma: lemma.endswith("다")) >= 0.8
+    assert accuracy(found, HELD_OUT, lambda lemma: not lemma.endswith("다")) >= 0.8
+
+
+def test_the_stop_lemmas_can_be_replaced(spark, exports_of):
+    folder = exports_of(questions=catalogue(["간식을 나눠 줄 것 같은 사람"]))
+    assert question_lemmas(spark, folder, stop_lemmas=["간식"]).first().lemmas == ["나누다", "주다", "것"]
 
 
 def test_default_vectors_are_closer_for_texts_that_share_words(spark, exports_of):
@@ -120,6 +155,36 @@ def test_a_user_model_can_encode_and_categorise(spark, exports_of):
     assert tuples(found, "question", "category_nlp") == [("number 4", "topic 4"), ("number 9", "기타")]
 
 
+def test_only_shown_texts_without_a_vector_are_encoded(spark, exports_of, warehouse):
+    def load_digit_model():
+        return lambda texts: np.array([[str(digit) in text for digit in range(10)] for text in texts], np.float32)
+
+    texts = catalogue(["stored 4", "new 4", "new 4", "", "never shown"])
+    folder = exports_of(
+        questions=[texts[0] | {"embedding": axis(2)}, *texts[1:]],
+        question_sets=[{"id": 1, "user_id": 1, "question_piece_id_list": "[0, 1, 2, 3]"}],
+        question_pieces=[{"id": number, "question_id": number} for number in range(4)],
+    )
+    for _ in range(2):
+        found = encoding.new_question_categories(spark, folder, warehouse.root, encoder=model_encoder(load_digit_model))
+        assert tuples(found) == [
+            ("", True, "기타", 0, 1, 1, 0),
+            ("new 4", True, "topic 4", 1, 2, 2, 0),
+            ("stored 4", False, "topic 2", 1, 1, 1, 0),
+        ]
+    published = tuples(warehouse.read("question_metrics_categorised"), "question_id", "category_nlp")
+    assert published == [(0, "topic 2"), (1, "topic 4"), (2, "topic 4"), (3, "기타")]
+
+
+def test_categorising_new_questions_changes_no_metric(spark, each_source):
+    metrics = run_sql(statement("question_metrics_daily"), each_source).to_pandas().groupby("question_text")
+    found = encoding.new_question_categories(spark, each_source).toPandas().set_index("question").sort_index()
+    totals = ["exposed_impressions", "voted_users", "point_used_total"]
+    assert found[totals].to_dict() == metrics[totals].sum().to_dict()
+    assert found.category_nlp[~found.is_encoded].to_dict() == metrics.category_nlp.first().dropna().to_dict()
+    assert found.notna().all(axis=None) and found.is_encoded.any()
+
+
 def test_themes_use_the_best_clustering_of_the_sweep(spark, each_source, warehouse, vectors):
     sweep = themes.question_cluster_sweep(spark, each_source).toPandas().set_index("k")
     found = themes.question_clusters(spark, each_source, warehouse.root).toPandas()
