@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollscope.functions import named
-from pollscope.operators.joins import broadcast_if_few
+from pollscope.operators.joins import lookup
 from pollscope.operators.ranking import leaderboards, number_rows, top_per_group
 from pollscope.operators.sampling import draw_sample
 from pollscope.plans.categories import FALLBACK_CATEGORY, build_question_labels, build_text_categories
@@ -85,14 +85,15 @@ def user_image_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each chosen user a card to share: the category of questions for which others choose them most.
 
     ``share`` is that category's part of the user's categorised votes, and ``question_id`` is the question in it for
-    which they were chosen most. Ties go to the category that is first by name, and to the lower id.
+    which they were chosen most. Ties go to the category that is first by name, and to the lower id. Votes for
+    oneself do not count.
     """
     exports = Exports(spark, source_dir)
-    votes = exports["vote_records"].where("chosen_user_id IS NOT NULL")
+    votes = exports["vote_records"].where("chosen_user_id != user_id")
     per_question = votes.groupBy(F.expr("chosen_user_id AS user_id"), "question_id").agg(*named(votes="count(*)"))
     categories = build_question_labels(exports).where("category_nlp IS NOT NULL").drop("question_text")
     per_category = (
-        per_question.join(broadcast_if_few(categories), "question_id")
+        lookup(per_question, materialize(categories), "question_id", spread_by="user_id", keys_like=votes)
         .groupBy("user_id", "category_nlp")
         .agg(*named(chosen_count="sum(votes)", question_id="min_by(question_id, struct(-votes, question_id))"))
         .withColumn("share", F.col("chosen_count") / F.sum("chosen_count").over(Window.partitionBy("user_id")))

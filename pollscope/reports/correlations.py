@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollscope.functions import named
 from pollscope.functions.lists import list_length
 from pollscope.functions.numbers import correlation, trend_line
-from pollscope.operators.joins import broadcast_if_few, union_all
+from pollscope.operators.joins import lookup, union_all
 from pollscope.operators.summaries import exact_quantiles
 from pollscope.plans.inputs import Inputs
 from pollscope.session import materialize
@@ -40,9 +40,9 @@ def chosen_votes_correlation(spark: SparkSession, source_dir: str, target: str |
     # One aggregation counts a user's rows as the chosen one, per owner, and as the voter, without an owner.
     both_roles = vote_points.selectExpr("stack(2, chosen_user_id, point_owner, user_id, NULL) AS (user_id, owner)")
     counts = materialize(both_roles.where("user_id IS NOT NULL").groupBy("user_id", "owner").count())
-    chosen = counts.where("owner IS NOT NULL").selectExpr("user_id", "count AS chosen_count")
+    chosen = counts.where("owner IS NOT NULL").selectExpr("user_id", "owner", "count AS chosen_count")
     sent = counts.where("owner IS NULL").selectExpr("user_id", "count AS vote_count")
-    points = chosen.join(broadcast_if_few(sent), "user_id")
+    points = lookup(chosen, sent, "user_id", spread_by="owner")
     return points.agg(*named(n="count(*)", correlation=correlation("chosen_count", "vote_count")))
 
 

@@ -1,4 +1,6 @@
-"""Checks to run on the exports before trusting anything that is built on them."""
+"""Checks to run on the exports and the built tables before trusting anything that rests on them."""
+
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +10,24 @@ from pollscope.functions.lists import id_list
 from pollscope.operators.joins import join_large, lookup, union_all
 from pollscope.operators.quality import count_duplicates, count_nulls, incomplete_rows
 from pollscope.operators.ranking import repeat_rows, running_total
-from pollscope.plans.impressions import IMPRESSION_SOURCES, piece_outcomes, set_entries
-from pollscope.plans.users import build_profile_candidates
+from pollscope.operators.summaries import describe_frequencies, frequencies
+from pollscope.plans.impressions import IMPRESSION_SOURCES, piece_outcomes, question_impressions, set_entries
+from pollscope.plans.promotions import promo_receipts
+from pollscope.plans.users import build_profile_candidates, final_users, total_users, user_profiles
+from pollscope.session import run_concurrently
 from pollscope.sources import Exports, Warehouse
-
+from pollscope.sources.schemas import EXPORT_COLUMNS
+
+# The tables that analyses start from, with their jobs. The second group builds on the first.
+_ANALYSIS_TABLES = (
+    {
+        "user_profiles": user_profiles,
+        "final_users": final_users,
+        "promo_receipts": promo_receipts,
+        "question_impressions": question_impressions,
+    },
+    {"total_users": total_users},
+)
 _LOSSES = ("no_list", "no_piece", "no_question", "null_value")
 _ENTRY_OUTCOME = """
     CASE WHEN question_piece_id IS NULL THEN 'no_list'
@@ -25,11 +41,31 @@ _ENTRY_OUTCOME = """
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the missing values in every column of every source table."""
-    exports = Exports(spark, source_dir)
-    tables = exports.tables(*exports.locations)
+    tables = Exports(spark, source_dir).tables(*EXPORT_COLUMNS)
     return union_all(count_nulls(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items())
 
 
+def derived_table_profile(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Count the rows, repeated rows and missing values of the analysis tables, and summarise their numeric columns.
+
+    The tables are read as they were last published. A target that lacks one gets it first.
+    """
+    warehouse = Warehouse(spark, target)
+    for jobs in _ANALYSIS_TABLES:
+        missing = [job for name, job in jobs.items() if not warehouse.table(name).live_versions()]
+        run_concurrently(spark, lambda job: job(spark, source_dir, warehouse.root), missing)
+
+    gaps, values = [], []
+    for name in chain(*_ANALYSIS_TABLES):
+        rows, label = warehouse.read(name), F.lit(name).alias("table_name")
+        repeats = (F.col("row_count") - rows.distinct().selectExpr("count(*)").scalar()).alias("duplicate_rows")
+        gaps.append(count_nulls(rows).select(label, "column_name", "row_count", repeats, "null_count"))
+        numeric = [column for column, kind in rows.dtypes if kind in ("int", "bigint")]
+        values.append(frequencies(rows, numeric).select(label, "*"))
+    summaries = describe_frequencies(union_all(values), by=["table_name"]).drop("n")
+    return union_all(gaps).join(summaries, ["table_name", "column_name"], "left")
+
+
 def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure repeated rows and keys in the logs and the unfolded sets, which inflate every count built on them."""
     tables = Exports(spark, source_dir).tables("point_history", "account_logs", "vote_records", "question_sets")

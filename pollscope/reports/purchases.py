@@ -26,6 +26,7 @@ def purchase_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
         .where("value IS NOT NULL")
         .groupBy("dimension", "value")
         .agg(*named(purchase_count="sum(count)"))
+        .orderBy("dimension", "value")
     )
 
 

@@ -1,5 +1,9 @@
-"""Which questions are voted on and which are skipped, by whom and when."""
+"""Which questions are voted on and which are skipped, by whom and when.
 
+The reports on impressions take ``placeholders``, the texts of questions to leave out; by default they leave out none.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,16 +11,17 @@ from pyspark.sql import functions as F
 
 from pollscope.defaults import REPORT_DAY, RUN_DAY
 from pollscope.functions import named
-from pollscope.operators.joins import attach_details
-from pollscope.operators.quality import complete_rows
-from pollscope.operators.ranking import leaderboards, top
+from pollscope.operators.joins import attach_details, union_all
+from pollscope.operators.ranking import leaderboards, series, top
 from pollscope.operators.summaries import describe, value_shares
-from pollscope.plans.impressions import question_texts
 from pollscope.plans.inputs import Inputs
 from pollscope.plans.question_metrics import METRICS, question_metrics_daily
 from pollscope.plans.users import build_accounts
 from pollscope.sources import Warehouse
 
+# What the app shows in place of a question that is not written yet.
+PLACEHOLDER_TEXTS = ("vote", "")
+
 _OUTCOME_COUNTS = ("vote_count", "skip_count", "total_count")
 _VOTES_AND_SKIPS = {"votes": "vote_count", "skips": "skip_count"}
 
@@ -31,32 +36,36 @@ def _outcomes_per_text(inputs: Inputs) -> DataFrame:
     """Outcomes per distinct text. They are counted per question first, so that no text travels with an impression."""
     return (
         _count_outcomes(inputs.showings(), "question_id")
-        .join(complete_rows(question_texts(inputs["questions"])), "question_id")
+        .join(inputs.shown_texts(), "question_id")
         .groupBy("question_text")
         .agg(*named(**{count: f"sum({count})" for count in _OUTCOME_COUNTS}))
     )
 
 
 def top_questions_votes_skips(
-    spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10
+    spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10, placeholders: Sequence[str] = ()
 ) -> DataFrame:
     """List the question texts that are voted on most and those that are skipped most."""
-    texts = _outcomes_per_text(Inputs(spark, source_dir, target))
+    texts = _outcomes_per_text(Inputs(spark, source_dir, target, placeholders))
     return leaderboards(texts, _VOTES_AND_SKIPS, ["question_text"], size).drop("score")
 
 
-def question_answer_rates(spark: SparkSession, source_dir: str, target: str | None = None, size: int = 20) -> DataFrame:
+def question_answer_rates(
+    spark: SparkSession, source_dir: str, target: str | None = None, size: int = 20, placeholders: Sequence[str] = ()
+) -> DataFrame:
     """List the most shown question texts, and those with the best answer rate; of equal rates the more shown wins."""
-    texts = _outcomes_per_text(Inputs(spark, source_dir, target)).selectExpr(
+    texts = _outcomes_per_text(Inputs(spark, source_dir, target, placeholders)).selectExpr(
         "question_text", "total_count AS shown_count", "vote_count / total_count AS answer_rate"
     )
     scores = {"shown": "shown_count", "rate": "answer_rate"}
     return leaderboards(texts, scores, [F.desc("shown_count"), "question_text"], size).drop("score")
 
 
-def top_users_votes_skips(spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10) -> DataFrame:
+def top_users_votes_skips(
+    spark: SparkSession, source_dir: str, target: str | None = None, size: int = 10, placeholders: Sequence[str] = ()
+) -> DataFrame:
     """List the users who vote most and those who skip most, with their profile if the account still exists."""
-    inputs = Inputs(spark, source_dir, target)
+    inputs = Inputs(spark, source_dir, target, placeholders)
     leaders = leaderboards(_count_outcomes(inputs.impressions(), "user_id"), _VOTES_AND_SKIPS, ["user_id"], size)
     profiles = build_accounts(inputs).select(
         "user_id", "gender", "school_type", "friend_count", "attendance_date_count"
@@ -64,17 +73,47 @@ def top_users_votes_skips(spark: SparkSession, source_dir: str, target: str | No
     return attach_details(leaders.drop("score"), profiles, "user_id")
 
 
-def hourly_votes_skips(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def hourly_votes_skips(
+    spark: SparkSession, source_dir: str, target: str | None = None, placeholders: Sequence[str] = ()
+) -> DataFrame:
     """Show how many questions are answered or skipped, by the hour of day at which their set was dealt."""
-    return _count_outcomes(Inputs(spark, source_dir, target).impressions(), F.expr("hour(created_at_set) AS hour"))
+    impressions = Inputs(spark, source_dir, target, placeholders).impressions()
+    return series(_count_outcomes(impressions, F.expr("hour(created_at_set) AS hour")), "hour")
 
 
-def impression_outcome_shares(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def impression_outcome_shares(
+    spark: SparkSession, source_dir: str, target: str | None = None, placeholders: Sequence[str] = ()
+) -> DataFrame:
     """Show what share of all impressions was voted on, was skipped, and came from sets of each status."""
-    shares = value_shares(Inputs(spark, source_dir, target).impressions(), ["is_voted", "is_skipped", "status"])
+    impressions = Inputs(spark, source_dir, target, placeholders).impressions()
+    shares = value_shares(impressions, ["is_voted", "is_skipped", "status"])
     return shares.toDF("attribute", "value", "impression_count", "share")
 
 
+def placeholder_impressions(
+    spark: SparkSession, source_dir: str, target: str | None = None, placeholders: Sequence[str] = PLACEHOLDER_TEXTS
+) -> DataFrame:
+    """Compare the showings of placeholder questions with those of real ones, in one row each.
+
+    The impressions without placeholders are published as ``real_impressions``.
+    """
+    inputs = Inputs(spark, source_dir, target)
+    marked = inputs.impressions().withColumn("is_placeholder", F.col("question_text").isin(list(placeholders)))
+    real = inputs.warehouse.publish("real_impressions", marked.where("NOT is_placeholder").drop("is_placeholder"))
+    both_sides = spark.range(2, numPartitions=1).selectExpr("id = 1 AS is_placeholder")
+    figures = named(
+        impression_count="count(question_id)",
+        question_count="count(DISTINCT question_id)",
+        user_count="count(DISTINCT user_id)",
+        vote_rate="avg(is_voted)",
+        skip_rate="avg(is_skipped)",
+        first_shown="min(created_at_piece)",
+        last_shown="max(created_at_piece)",
+    )
+    sides = [real.withColumn("is_placeholder", F.lit(False)), marked.where("is_placeholder"), both_sides]
+    return union_all(sides).groupBy("is_placeholder").agg(*figures)
+
+
 def day_report(
     spark: SparkSession,
     source_dir: str,
@@ -85,11 +124,11 @@ def day_report(
 ) -> DataFrame:
     """List the most voted questions of one day from the published question metrics.
 
-    Summary statistics of each metric over that day are published as ``day_report_stats``. A target without the
-    metrics first gets them for the run day.
+    Summary statistics of each metric over that day are published as ``day_report_stats``. A target whose metrics
+    are missing or older than the run day first gets them for the run day.
     """
     warehouse = Warehouse(spark, target)
-    if warehouse.run_day("question_metrics_daily") is None:
+    if (warehouse.run_day("question_metrics_daily") or date.min) < run_day:
         question_metrics_daily(spark, source_dir, warehouse.root, run_day)
     day = warehouse.read("question_metrics_daily").where(F.col("ds") == report_day)
     warehouse.publish("day_report_stats", describe(day, METRICS), report_day)

@@ -4,7 +4,7 @@ WITH per_question AS (
     FROM vote_records v
     JOIN questions q ON q.id = v.question_id
     JOIN question_categories c ON c.question = q.question_text
-    WHERE v.chosen_user_id IS NOT NULL AND c.category_nlp IS NOT NULL
+    WHERE v.chosen_user_id != v.user_id AND c.category_nlp IS NOT NULL
     GROUP BY 1, 2, 3
 )
 SELECT user_id, category_nlp, sum(votes)::BIGINT AS chosen_count,

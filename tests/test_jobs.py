@@ -1,5 +1,6 @@
 """Retries, stops and reruns of the daily and the incremental jobs."""
 
+import os
 from datetime import date, timedelta
 from unittest.mock import Mock
 
@@ -7,11 +8,13 @@ import pytest
 
 from pollscope.cli import main
 from pollscope.plans import daily, incremental
+from pollscope.plans.question_metrics import publish_daily_metrics, publish_metric_inputs
 from pollscope.plans.vote_points import build_daily_vote_points
 from pollscope.queries import all_queries
+from pollscope.reports.questions import day_report
 from pollscope.sources import Exports, SchemaError, Warehouse
-from pollscope.sources.tables import MissingTableError
-from tests.support import NOON, booking, tuples, vote
+from pollscope.sources.tables import MissingTableError, Table
+from tests.support import NOON, booking, tuples, vote, write_rows
 
 DAYS = [date(2023, 5, day) for day in range(1, 5)]
 DAY = timedelta(days=1)
@@ -66,13 +69,59 @@ def test_after_every_merge_the_table_equals_a_rebuild(spark, exports_of, warehou
     assert [spark.read.parquet(version.path).count() for version in table.live_versions()] == [2, 3, 1]
 
 
-def test_a_merge_can_look_back_for_rows_that_were_delivered_late(spark, exports_of, warehouse):
-    votes, bookings = [vote(1, 10, 20)], [booking(2, 10, 1, 5)]
+def test_a_merge_takes_in_a_late_booking_from_exports_that_were_written_anew(spark, exports_of, warehouse):
+    votes, bookings = [vote(1, 10, 20), vote(2, 10, 20)], [booking(2, 10, 1, 5), *[booking(3, 20, 2, 7)] * 2]
     before = Exports(spark, exports_of(vote_records=votes, point_history=bookings))
     incremental.merge_vote_points(before, warehouse, DAYS[1])
     after = Exports(spark, exports_of(vote_records=votes, point_history=[*bookings, booking(1, 10, 1, -3)]))
-    incremental.merge_vote_points(after, warehouse, DAYS[2], late_days=2)
-    assert tuples(incremental.merged_vote_points(warehouse).read(), "id", "delta_points") == [(1, [-3, 5])]
+    incremental.merge_vote_points(after, warehouse, DAYS[0] + 45 * DAY)
+    found = tuples(incremental.merged_vote_points(warehouse).read(), "id", "delta_points", "merged_on")
+    assert found == [(1, [-3, 5], DAYS[1]), (2, [7, 7], DAYS[1])]
+
+
+def ruin_rows(path):
+    """Deliberately corrupt all of a Parquet file but its footer, so that reading any of its rows fails."""
+    content, status = path.read_bytes(), path.stat()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+    os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
+def test_a_merge_reads_no_untouched_history_and_survives_a_stop(spark, tmp_path, warehouse, monkeypatch):
+    folder = tmp_path / "daily exports"
+
+    def deliver(name, votes, bookings):
+        for table, rows in {"vote_records": votes, "point_history": bookings}.items():
+            write_rows(folder / f"{table}.parquet" / f"{name}.parquet", table, rows)
+        return Exports(spark, str(folder))
+
+    incremental.merge_vote_points(deliver("old", [vote(1, 10, 20)], [booking(1, 10, 1, 5)]), warehouse, DAYS[0])
+    untouched = [*(tmp_path / "warehouse" / "vote_points_merged_journal").glob("*/*.parquet")]
+    incremental.merge_vote_points(deliver("new", [vote(900, 10, 20)], [booking(2, 10, 900, 6)]), warehouse, DAYS[1])
+    for path in [*untouched, *folder.glob("*/*.parquet")]:
+        ruin_rows(path)
+
+    exports = deliver("late", [], [booking(2, 10, 900, 6), booking(3, 10, 900, -1, NOON - 45 * DAY)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "publish", Mock(side_effect=OSError("stopped before the run was recorded")))
+        incremental.merge_vote_points(exports, warehouse, DAYS[2])
+    incremental.merge_vote_points(exports, warehouse, DAYS[2])
+    found = tuples(incremental.merged_vote_points(warehouse).read(), "id", "delta_points")
+    assert untouched and found == [(1, [5]), (900, [-1, 6, 6])]
+
+
+def test_tables_of_another_run_day_are_never_taken_for_this_one(spark, exports_of, warehouse):
+    folder = exports_of(
+        questions=[{"id": 1, "question_text": "text"}],
+        question_sets=[{"id": 1, "user_id": 10, "question_piece_id_list": "[0, 1]"}],
+        question_pieces=[{"id": n, "question_id": 1, "created_at": NOON + n * DAY} for n in (0, 1)],
+    )
+    for day in DAYS[:2]:
+        assert tuples(day_report(spark, folder, warehouse.root, report_day=day, run_day=day), "ds") == [(day,)]
+    publish_metric_inputs(Exports(spark, folder), warehouse, DAYS[3])
+    with pytest.raises(MissingTableError, match="needed for 2023-05-01, but its run day is 2023-05-04"):
+        publish_daily_metrics(Exports(spark, folder), warehouse, DAYS[0])
 
 
 def test_a_backfill_brings_late_points_to_its_days_only(spark, exports_of, warehouse):
@@ -91,6 +140,9 @@ def test_a_backfill_brings_late_points_to_its_days_only(spark, exports_of, wareh
 def test_the_command_line_lists_and_runs_queries_and_jobs(spark, tiny_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
+    main(["query", "daily_signups", "--source", tiny_dir])
+    printed_days = [line.split("|")[1] for line in capsys.readouterr().out.splitlines() if "| 20" in line]
+    assert len(printed_days) > 10 and printed_days == sorted(printed_days)
     top_lists = ["query", "top_buyers_and_claimers", "--source", tiny_dir]
     main([*top_lists, "--set", "size=2", "--output", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 4

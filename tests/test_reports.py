@@ -6,8 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pollscope.operators.sampling import draw_sample
 from pollscope.reports import data_quality, estimates, friends, growth, purchases, questions, responses
-from tests.support import NOON, tuples, vote
+from pollscope.statements import statement
+from tests import brute_force
+from tests.support import NOON, run_sql, tuples, vote
 
 
 def withdrawal(number, at=NOON, reason=None):
@@ -77,6 +80,28 @@ def test_an_empty_quartile_keeps_its_row(spark, exports_of):
     assert found == [(1, 2, None, False), (2, 4, 1, False), (3, 0, None, False), (4, 2, None, False)]
 
 
+def test_large_quartiles_are_tested_for_normality_on_a_sample(spark, warehouse):
+    metrics = [f"id % 89 + id % 97 AS {metric}" for metric in friends.TESTED_METRICS]
+    users = warehouse.publish("total_users", spark.range(24_000).selectExpr("id AS user_id", "id AS friend_count", *metrics))
+    tested = friends.quartile_normality(spark, "/nowhere", warehouse.root).toPandas()
+    sample = draw_sample(users.where("user_id < 6000"), "user_id", 5_000, seed=42).toPandas()
+    assert set(tested.n) == {5_000} and tested.is_non_normal.all()
+    assert np.allclose(tested.w[tested.quartile == 1], brute_force.shapiro_w(sample.vote_cnt.to_numpy()))
+
+
+def test_the_built_tables_are_profiled_column_by_column(spark, each_source):
+    found = data_quality.derived_table_profile(spark, each_source).toPandas().groupby("table_name")
+    assert len(found) == 5
+    for name, profile in found:
+        table = run_sql(statement(name), each_source)
+        rows, profile = table.to_pandas(), profile.set_index("column_name")
+        assert profile.null_count.to_dict() == rows.isna().sum().to_dict()
+        assert set(zip(profile.row_count, profile.duplicate_rows, strict=True)) == {(len(rows), rows.duplicated().sum())}
+        numeric = [field.name for field in table.schema if str(field.type).startswith("int")]
+        expected = rows[numeric].describe().T.drop(columns="count").reindex(profile.index)
+        assert np.allclose(profile.loc[:, "mean":], expected, equal_nan=True)
+
+
 def test_the_day_report_publishes_statistics_of_every_metric(spark, tiny_dir, warehouse):
     leader = questions.day_report(spark, tiny_dir, warehouse.root).first()
     statistics = {row.column_name: row for row in warehouse.read("day_report_stats").collect()}
@@ -99,6 +124,14 @@ def test_participant_estimates_are_close(spark, each_source, votes):
     }
 
 
+def test_the_stored_day_sketches_combine_for_any_period(spark, each_source, warehouse, votes):
+    estimates.approx_participants(spark, each_source, warehouse.root)
+    sketches = warehouse.read("participant_sketches")
+    assert tuples(sketches, "ds", "vote_count") == sorted(votes.created_at.dt.date.value_counts().items())
+    mondays = estimates.participants_by_month(sketches.where("weekday(ds) = 0")).where("period = 'all'").first()
+    assert mondays.voter_count == pytest.approx(votes.user_id[votes.created_at.dt.weekday == 0].nunique(), rel=0.03)
+
+
 def test_estimated_quantiles_are_close_in_rank(spark, each_source, votes):
     hours = ((votes.answer_updated_at - votes.created_at) / pd.Timedelta(hours=1)).dropna()
     found = estimates.approx_response_quantiles(spark, each_source).collect()
