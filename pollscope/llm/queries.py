@@ -73,9 +73,9 @@ def piece_encodings(spark: SparkSession, corpus_dir: str, model_file: str | None
 
 
 def document_token_counts(spark: SparkSession, corpus_dir: str, model_file: str | None = None) -> DataFrame:
-    """Per document: its number of tokens in the most probable unigram segmentation, and of pre-tokens."""
+    """Per document: its numbers of tokens and pre-tokens, and the length and score of its unigram segmentation."""
     counted = with_token_counts(read_table(spark, corpus_dir, "documents"), PieceModel.load(model_file))
-    return counted.select("doc_id", "source", "n_tokens", "n_pre_tokens")
+    return counted.select("doc_id", "source", "n_tokens", "n_pre_tokens", "n_unigram_tokens", "unigram_score")
 
 
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Counts a text's tokens under a unigram model without producing them.
+"""Counts a text's tokens without producing them.
 
-The best segmentation of a prefix does not depend on what follows it. So a task puts its distinct pre-tokens into a
-trie, runs the forward step of the Viterbi recursion once per node, and stores the count at each terminal.
+How a prefix is best segmented does not depend on what follows it. So a task puts its distinct pre-tokens into a trie,
+takes the forward step of the unigram Viterbi recursion once per node, and stores the counts at each terminal.
+
+A BPE model does not follow unigram scores, but its encoding of a prefix also extends that of a shorter one: by the only
+piece that BPE would leave standing beside the piece before it (Berglund and van der Merwe 2023). The same walk carries
+that recursion too, so that counts are exact for both kinds of model.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +17,19 @@ from pyspark.sql import DataFrame
 
 from pollscope.llm.batches import Step, WordCache, batch_function, readable
 from pollscope.llm.corpus import with_fields
-from pollscope.llm.piece_model import MARKER, UNKNOWN_PENALTY, PieceModel, PreTokenizer
+from pollscope.llm.piece_model import BPE, MARKER, UNKNOWN_PENALTY, PieceModel, PreTokenizer
 
-_WORDS_PER_TRIE = 2_000
+_WORDS_PER_TRIE = 1_000
+_REMEMBERED_PAIRS = 1_000_000
 # A node maps characters to its children, and this key to the value of the string that ends in it.
 _TERMINAL = ""
+# Stands for the last piece of a prefix that ends in a character which the model lacks. An empty prefix has None.
+_NO_PIECE = ""
 
 
-def _trie(values: Mapping[str, float]) -> dict:
+def _trie(entries: Iterable[tuple[str, object]]) -> dict:
     root: dict = {}
-    for text, value in values.items():
+    for text, value in entries:
         node = root
         for character in text:
             node = node.get(character) or node.setdefault(character, {})
@@ -31,61 +38,92 @@ def _trie(values: Mapping[str, float]) -> dict:
 
 
 class _Counter:
+    """Gives each word its best unigram score, the tokens of that segmentation, and its tokens under the model."""
+
     def __init__(self, model: PieceModel):
-        scores = model.unigram_scores()
-        self._pieces = _trie({piece.replace(MARKER, " "): score for piece, score in scores.items()})
+        scores = {piece.replace(MARKER, " "): score for piece, score in model.unigram_scores().items()}
+        # Per piece, whether BPE leaves it standing after each piece that has been asked about.
+        self._follows: dict[str, dict[str | None, bool]] = {piece: {} for piece in scores}
+        self._pairs_asked = 0
+        self._pieces = _trie((piece, (piece, score, self._follows[piece])) for piece, score in scores.items())
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = model.byte_fallback
-
-    def _walk(self, words: dict, counts: np.ndarray) -> None:
-        """Visit each node once, with the pieces that are still open there and the score and count at their starts."""
-        pieces = self._pieces
-        pending = [(words, [(pieces, 0.0, 0)], False)]
+        self._merger = model.processor() if model.algorithm == BPE else None
+
+    def _stays_apart(self, left: str | None, piece: str) -> bool:
+        self._pairs_asked += 1
+        if self._pairs_asked % _REMEMBERED_PAIRS == 0:
+            for answers in self._follows.values():
+                answers.clear()
+        pair = [part.replace(" ", MARKER) for part in (left, piece) if part]
+        self._follows[piece][left] = self._merger.encode("".join(pair), out_type=str) == pair
+        return self._follows[piece][left]
+
+    def _unknown_tokens(self, character: str, last_piece: str | None) -> int:
+        """Without byte pieces, a run of unknown characters is a single token."""
+        return len(character.encode()) if self._byte_fallback else int(last_piece != _NO_PIECE)
+
+    def _walk(self, words: dict, results: list) -> None:
+        """Visit each node once, with the pieces that are still open there and the state of the prefix before each."""
+        pieces, merges = self._pieces, self._merger is not None
+        pending = [(words, [(pieces, (0.0, 0, None, 0, None))])]
         while pending:
-            node, open_pieces, ends_unknown = pending.pop()
-            _, node_score, node_count = open_pieces[-1]
+            node, open_pieces = pending.pop()
+            node_score, node_count, node_piece, node_merged_count, node_merged = open_pieces[-1][1]
             for character, child in node.items():
                 if character == _TERMINAL:
-                    counts[child] = node_count
+                    results[child] = node_score, node_count, node_merged_count if merges else node_count
                     continue
-                best, count, is_unknown, still_open = -np.inf, 0, False, []
-                for place, score, before in open_pieces:
-                    if (place := place.get(character)) is not None:
-                        still_open.append((place, score, before))
-                        if _TERMINAL in place and score + place[_TERMINAL] > best:
-                            best, count = score + place[_TERMINAL], before + 1
+                best, merged, still_open = -np.inf, _NO_PIECE, []
+                for place, before in open_pieces:
+                    if (place := place.get(character)) is None:
+                        continue
+                    still_open.append((place, before))
+                    if _TERMINAL in place:
+                        piece, piece_score, follows = place[_TERMINAL]
+                        score_before, count_before, _, merged_before, left = before
+                        if score_before + piece_score > best:
+                            best, count, last = score_before + piece_score, count_before + 1, piece
+                        if merges and not merged:
+                            if follows[left] if left in follows else self._stays_apart(left, piece):
+                                merged, merged_count = piece, merged_before + 1
                 if node_score + self._unknown_score > best:
-                    # Without byte pieces, a run of unknown characters is a single token.
-                    added = len(character.encode()) if self._byte_fallback else not ends_unknown
-                    best, count, is_unknown = node_score + self._unknown_score, node_count + added, True
-                still_open.append((pieces, best, count))
-                pending.append((child, still_open, is_unknown))
+                    best, last = node_score + self._unknown_score, _NO_PIECE
+                    count = node_count + self._unknown_tokens(character, node_piece)
+                if not merged:
+                    merged_count = merges and node_merged_count + self._unknown_tokens(character, node_merged)
+                still_open.append((pieces, (best, count, last, merged_count, merged)))
+                pending.append((child, still_open))
 
     def __call__(self, words: pa.Array) -> pa.Array:
         # Sorted, the words that share a prefix fall into the same small trie.
-        order = pc.sort_indices(words)
-        counts = np.zeros(len(words), np.int64)
+        order, figures = pc.sort_indices(words).to_numpy(), np.zeros((len(words), 3))
         for start in range(0, len(words), _WORDS_PER_TRIE):
             numbers = order[start : start + _WORDS_PER_TRIE]
-            self._walk(_trie(dict(zip(words.take(numbers).to_pylist(), numbers.to_pylist(), strict=True))), counts)
-        return pa.array(counts)
+            results = [None] * len(numbers)
+            self._walk(_trie((word, at) for at, word in enumerate(words.take(numbers).to_pylist())), results)
+            figures[numbers] = results
+        return pa.FixedSizeListArray.from_arrays(figures.ravel(), 3)
 
 
 def with_token_counts(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
-    """Add each whole text's ``n_tokens`` in its most probable segmentation, and its ``n_pre_tokens``.
+    """Add each whole text's ``n_tokens``, the length of its SentencePiece encoding, and its ``n_pre_tokens``.
 
-    For a unigram model this is the length of SentencePiece's encoding. For a BPE model it is the length under the
-    same pieces scored by rank, a close estimate of the BPE length; ``piece_codec`` gives that one exactly. A null or
-    empty text has no tokens. Rows are handled one by one without a shuffle, and columns of the two names are replaced.
+    ``n_unigram_tokens`` and ``unigram_score`` are the length and the log probability of its most probable segmentation
+    under the model's ``unigram_scores``; for a unigram model that is its encoding. A null or empty text has no tokens.
+    Rows are handled one by one without a shuffle, and columns of the four names are replaced.
     """
 
     def prepare() -> Step:
-        pre_tokenize, count = PreTokenizer(model), WordCache(_Counter(model))
+        pre_tokenize, measure = PreTokenizer(model), WordCache(_Counter(model))
 
         def step(texts: pa.Array) -> list[np.ndarray]:
             words = pre_tokenize(texts)
-            return [words.sums(count(words.distinct).to_numpy()), np.diff(words.offsets)]
+            per_word = measure(words.distinct).flatten().to_numpy().reshape(-1, 3)
+            scores, unigram_counts, counts = map(words.sums, per_word.T)
+            return [counts, np.diff(words.offsets), unigram_counts, scores]
 
         return step
 
-    return with_fields(docs, batch_function(prepare, "n_tokens bigint, n_pre_tokens bigint")(readable(text_column)))
+    fields = "n_tokens bigint, n_pre_tokens bigint, n_unigram_tokens bigint, unigram_score double"
+    return with_fields(docs, batch_function(prepare, fields)(readable(text_column)))

@@ -12,6 +12,7 @@ from pollscope.llm.token_counts import with_token_counts
 from pollscope.session import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, column, docs_of, model_proto
 
+MODELS = ["bpe", "bpe with own pieces", "unigram", "unigram without bytes", "unigram with character map"]
 SPACES = ["a" + " " * count + "the end" + " " * count for count in range(70)]
 SOUP = ["".join(random.Random(seed).choices("ab e th▁\n.1é한😀ｆ①<>s", k=40)) for seed in range(150)]
 
@@ -32,16 +33,14 @@ def models(pieces):
     nfkc = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
     return {
         "bpe": pieces,
-        "bpe with own pieces": PieceModel.parse(model_proto(pieces.scores_of(NORMAL), BPE, False, user_defined=["[sep]"])),
+        "bpe with own pieces": PieceModel.parse(model_proto(pieces.scores_of(NORMAL), BPE, False, False, ["[sep]"])),
         "unigram": PieceModel.parse(model_proto(scores, UNIGRAM)),
         "unigram without bytes": PieceModel.parse(model_proto(scores, UNIGRAM, False, True, ["[sep]"])),
         "unigram with character map": PieceModel.parse(model_proto(scores, UNIGRAM, True, True, normaliser=nfkc)),
     }
 
 
-@pytest.mark.parametrize(
-    "name", ["bpe", "bpe with own pieces", "unigram", "unigram without bytes", "unigram with character map"]
-)
+@pytest.mark.parametrize("name", MODELS)
 def test_ids_and_decoded_texts_equal_those_of_sentencepiece(spark, texts, models, name):
     model = models[name]
     expected = processor(model).encode([text or "" for text in texts])
@@ -52,12 +51,24 @@ def test_ids_and_decoded_texts_equal_those_of_sentencepiece(spark, texts, models
     assert list(found.round_trips) == list(found.decoded == found.text.fillna(""))
 
 
-@pytest.mark.parametrize("name", ["unigram", "unigram without bytes", "unigram with character map"])
-def test_counts_equal_the_length_of_the_unigram_encoding(spark, texts, models, name):
+@pytest.mark.parametrize("name", MODELS)
+def test_counts_equal_the_length_of_the_encoding(spark, texts, models, name):
     expected = processor(models[name]).encode([text or "" for text in texts])
     assert column(with_token_counts(docs_of(spark, texts), models[name]), "n_tokens") == list(map(len, expected))
 
 
+def test_shared_forward_scores_equal_a_viterbi_pass_over_each_whole_text(spark, documents, pieces):
+    scores, texts, expected = pieces.unigram_scores(), [text.replace("\n", " ") for text in documents.text[:20]], []
+    for text in texts:
+        marked, best = "▁" + text.replace(" ", "▁"), [(0.0, 0)]
+        for end in range(1, len(marked) + 1):
+            starts = [start for start in range(max(end - 16, 0), end) if marked[start:end] in scores]
+            best.append(max((best[start][0] + scores[marked[start:end]], best[start][1] + 1) for start in starts))
+        expected.append((pytest.approx(best[-1][0]), best[-1][1]))
+    found = by_id(with_token_counts(docs_of(spark, texts), pieces))
+    assert list(zip(found.unigram_score, found.n_unigram_tokens, strict=True)) == expected
+
+
 def test_parity_notices_a_backend_that_was_rebuilt_wrongly(spark, pieces):
     wrong = PieceModel(**vars(pieces) | {"scores": [-score for score in pieces.scores]})
     assert column(encode_texts(docs_of(spark, ["", "a", "nevertheless unquestionably"]), wrong), "has_parity") == [
@@ -75,9 +86,9 @@ def test_any_list_of_ids_decodes(spark, pieces):
     assert found[2:4] == processor(pieces).decode(lists[2:4])
 
 
-def test_a_corpus_round_trips_and_its_counts_are_close_to_the_bpe_length(spark, source_dir, documents, pieces):
+def test_a_corpus_round_trips_and_is_counted_exactly(spark, source_dir, documents, pieces):
     encoded = by_id(queries.piece_encodings(spark, source_dir))
     assert list(map(list, encoded.ids)) == processor(pieces).encode(list(documents.text))
     assert encoded.round_trips.all() and encoded.has_parity.all()
     counted = by_id(queries.document_token_counts(spark, source_dir))
-    assert counted.n_tokens.sum() == pytest.approx(encoded.n_tokens.sum(), rel=0.03)
+    assert list(counted.n_tokens) == list(encoded.n_tokens)
