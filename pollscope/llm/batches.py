@@ -35,23 +35,23 @@ def as_lists(values: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Cut batches of strings, bytes or lists into slices of about ``SLICE_BYTES``. No value is ever cut."""
+def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut batches of strings, bytes or lists into slices of about ``size`` bytes or items. No value is ever cut."""
     for batch in batches:
         lengths = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
-        numbers = offsets_of(lengths.fill_null(0))[:-1] // SLICE_BYTES
+        numbers = offsets_of(lengths.fill_null(0))[:-1] // size
         for start, count in zip(*np.unique(numbers, return_index=True, return_counts=True)[1:], strict=True):
             yield batch.slice(start, count)
 
 
-def batch_function(prepare: Callable[[], Step], fields: str) -> Callable[[Column], Column]:
+def batch_function(prepare: Callable[[], Step], fields: str, size: int = SLICE_BYTES) -> Callable[[Column], Column]:
     """A function from a column to a struct of ``fields``. Each task calls ``prepare`` once, and its step per slice."""
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         step = None
-        for values in slices(batches):
+        for values in slices(batches, size):
             step = step or prepare()
             results = [pa.array(result, field.type) for result, field in zip(step(values), arrow_fields, strict=True)]
             yield pa.StructArray.from_arrays(results, fields=arrow_fields)

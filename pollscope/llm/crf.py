@@ -55,7 +55,9 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / (rows @ np.ones(rows.shape[1]))[:, None]
 
 
-def forward_backward(weights: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    weights: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each word's label probabilities, and the expected number of each transition, in the chains between ``offsets``.
 
     ``weights``, per word and label, and ``transitions`` are positive factors, not logarithms.
@@ -118,7 +120,8 @@ class WordTagger:
         languages = sorted(texts)
         pools, lexicons = zip(*(_words_and_lexicon(texts[language]) for language in languages), strict=True)
         count = len(languages)
-        tagger = cls(languages, list(lexicons), np.zeros((count, 2**_HASH_BITS + count), "f4"), np.zeros((count, count)))
+        no_weights = np.zeros((count, 2**_HASH_BITS + count), np.float32)
+        tagger = cls(languages, list(lexicons), no_weights, np.zeros((count, count)))
         pool, bounds = pa.concat_arrays(pools), offsets_of(list(map(len, pools)))
         feature_history, transition_history = np.full_like(tagger.feature_weights, 1.0), np.ones((count, count))
         offsets, random = np.arange(_SEQUENCES_PER_STEP + 1) * _SEQUENCE_WORDS, np.random.default_rng(seed)

@@ -160,13 +160,20 @@ def _render_table(table: Element, flow: _Flow, inherited: _Inherited) -> None:
             flow.write(CELL_SEPARATOR.join(padded).rstrip(" ") + "\n")
 
 
+def _breaks_around(element: Element, inherited: _Inherited) -> int:
+    """None for an inline element, one for a line of its own, and two for a blank line on either side."""
+    display = element.style.get("display", "")
+    if display.startswith("inline"):
+        return 0
+    if element.tag in PARAGRAPHS and not (inherited.in_list and element.tag in LISTS):
+        return 2
+    return int(element.tag in _OWN_LINE or display in _BLOCK_DISPLAYS)
+
+
 def _render(element: Element, flow: _Flow, inherited: _Inherited) -> None:
     if not element.is_displayed():
         return
-    tag, display = element.tag, element.style.get("display", "")
-    breaks = 0 if display.startswith("inline") else 2 if tag in PARAGRAPHS else tag in _OWN_LINE or display in _BLOCK_DISPLAYS
-    if tag in LISTS and inherited.in_list:
-        breaks = min(breaks, 1)
+    tag, breaks = element.tag, _breaks_around(element, inherited)
     layout = _render_list if tag in LISTS else {"li": _render_item, "table": _render_table}.get(tag, _render_children)
     flow.separate(breaks)
     if tag == "br":

@@ -1,4 +1,4 @@
-"""Builds a page's tree the way a browser does where it matters for the text: tags that are implied, and what is hidden."""
+"""Builds a page's tree the way a browser does where it matters for the text: implied tags, and what is hidden."""
 
 import re
 from collections.abc import Iterator
@@ -209,7 +209,7 @@ def parse(page: str) -> tuple[Element, str | None]:
     """The body of any string read as HTML, and its title if it has one."""
     builder = _TreeBuilder()
     handlers = {"start": builder.start, "end": builder.end, "text": builder.text}
-    page = page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     for kind, tag, content in _tokens(page):
         handlers[kind](tag, content)
     return builder.open[0], builder.title

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollscope.functions import named
-from pollscope.llm.batches import Step, WordCache, Words, as_lists, batch_function, readable, run_sums
+from pollscope.llm.batches import SLICE_BYTES, Step, WordCache, Words, as_lists, batch_function, readable, run_sums
 from pollscope.llm.corpus import with_fields
 from pollscope.llm.crf import WordTagger, letters_of
 from pollscope.operators.sampling import draw_sample
@@ -94,7 +94,9 @@ def _labeller(tagger: WordTagger) -> Step:
 def _prediction(tagger: WordTagger | None, text_column: str) -> Column:
     if tagger is None:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_FIELDS}>")
-    return batch_function(lambda: _labeller(tagger), _FIELDS)(readable(text_column))
+    # Labelling takes memory for each word and language.
+    slice_bytes = 4 * SLICE_BYTES // max(len(tagger.languages), 4)
+    return batch_function(lambda: _labeller(tagger), _FIELDS, slice_bytes)(readable(text_column))
 
 
 def with_languages(docs: DataFrame, tagger: WordTagger | None, text_column: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollscope.functions import named
 from pollscope.llm.attention import AttentionModel
 from pollscope.llm.batches import Step, WordCache, batch_function, offsets_of, readable, slices
 from pollscope.llm.corpus import row_key, stored
@@ -106,7 +107,11 @@ def train_attention_model(texts: DataFrame, vocabulary_size: int, epochs: int =
 
 def attention_score(model: AttentionModel, ids: Column) -> Column:
     """The model's log10 probability of the text with these ``packed_ids``."""
-    return batch_function(lambda: lambda packed: [model.score(*_unpack(packed, model.end))], "score double")(ids)["score"]
+
+    def step(packed: pa.Array) -> list[np.ndarray]:
+        return [model.score(*_unpack(packed, model.end))]
+
+    return batch_function(lambda: step, "score double")(ids)["score"]
 
 
 def score_documents(
@@ -132,8 +137,8 @@ def score_documents(
     key, ids = row_key(id_column, text_column), packed_ids(pieces, text_column)
     texts = stored(docs.select(key.alias("key"), held_out.alias("held_out"), ids.alias("ids")), "subword_ids")
     model = train_attention_model(texts.where("NOT held_out"), len(pieces.pieces), epochs, seed)
-    n_pieces = F.expr(f"length(ids) div {_id_type(model.end).itemsize} + 1")
-    scored = texts.select("key", "held_out", attention_score(model, F.col("ids")).alias("score"), n_pieces.alias("n_pieces"))
+    n_pieces = f"length(ids) div {_id_type(model.end).itemsize} + 1"
+    scored = texts.select("key", "held_out", *named(score=attention_score(model, F.col("ids")), n_pieces=n_pieces))
     return scored.join(baseline, "key").select(
         F.col("key.id").alias(id_column),
         "held_out",

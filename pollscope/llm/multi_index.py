@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollscope.functions import named
 from pollscope.llm.batches import as_lists, batch_function, offsets_of
+from pollscope.llm.corpus import with_fields
 from pollscope.operators.joins import broadcast_if_few
 from pollscope.operators.ranking import top_per_group
 from pollscope.operators.sampling import draw_sample
@@ -44,8 +46,13 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    chosen = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<double>")).toDF("id", "vector")
-    return chosen.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)")
+    """One ``vector`` per ``id``, of those that are finite throughout and not zero."""
+    return (
+        rows.select(*named(id=F.col(id_column).cast("bigint"), vector=F.col(vector_column).cast("array<double>")))
+        .where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)")
+        .groupBy("id")
+        .agg(F.min("vector").alias("vector"))
+    )
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -80,10 +87,14 @@ class Quantiser:
         front, back = np.array_split(vectors, 2, axis=1)
         return _nearest(front, self.first) * len(self.second) + _nearest(back, self.second)
 
-    def walk(self, query: np.ndarray) -> Iterator[int]:
-        """All cells by rising sum of their centroids' distances, where a distance is the negated inner product."""
+    def distances(self, query: np.ndarray) -> list[np.ndarray]:
+        """The distance of each half of a query from each of that half's centroids: their negated inner product."""
         front, back = np.array_split(query, 2)
-        distances = [-(self.first @ front), -(self.second @ back)]
+        return [-(self.first @ front), -(self.second @ back)]
+
+    def walk(self, query: np.ndarray) -> Iterator[int]:
+        """All cells by rising sum of their two centroids' distances."""
+        distances = self.distances(query)
         orders = [np.argsort(half, kind="stable") for half in distances]
         down, across = (half[order].tolist() for half, order in zip(distances, orders, strict=True))
         rows, columns = (orders[0] * len(self.second)).tolist(), orders[1].tolist()
@@ -174,7 +185,8 @@ class MultiIndex:
             shards = f"explode(sequence(0L, {self.cell_shards.max()}L)) AS shard"
             probes = queries.selectExpr("*", shards, "CAST(NULL AS array<int>) AS cells")
         else:
-            probes = materialize(self._probes(queries.repartition(task_count(queries.sparkSession), "query_id"), candidates))
+            spread = queries.repartition(task_count(queries.sparkSession), "query_id")
+            probes = materialize(self._probes(spread, candidates))
         # A shard that very many queries ask for is copied, so that no task meets more than a block of them.
         lanes = broadcast_if_few(probes.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("lanes")))
         asking = probes.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("query_id"), "lanes"))
@@ -196,10 +208,10 @@ class MultiIndex:
         truth = self._best(sample, k, None).select("query_id", "cell").toArrow()
         owners, true_cells, depths = truth["query_id"].to_numpy(), truth["cell"].to_numpy(), []
         asked = sample.toArrow()
-        for query_id, query in zip(asked["query_id"].to_pylist(), _matrix(asked["vector"], self.quantiser.dimensions)):
-            front, back = np.array_split(query, 2)
-            nearness = np.add.outer(self.quantiser.first @ front, self.quantiser.second @ back).ravel()
-            depths += [self.cell_sizes[nearness >= nearness[cell]].sum() for cell in true_cells[owners == query_id]]
+        vectors = _matrix(asked["vector"], self.quantiser.dimensions)
+        for query_id, query in zip(asked["query_id"].to_pylist(), vectors, strict=True):
+            sums = np.add.outer(*self.quantiser.distances(query)).ravel()
+            depths += [self.cell_sizes[sums <= sums[cell]].sum() for cell in true_cells[owners == query_id]]
         return max(math.ceil(np.quantile(depths or [0], recall)), k + 1)
 
     def search(
@@ -210,19 +222,26 @@ class MultiIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> DataFrame:
-        """The ``k`` nearest entries found for each query: ``query_id``, ``rank``, the entry's id and the exact ``score``.
+        """The ``k`` nearest entries found per query: ``query_id``, ``rank``, the entry's id and its ``score``.
 
         The length of the walk is set by brute force on ``CALIBRATION_QUERIES`` of the queries, so as to reach
         ``recall``; a recall of 1 is brute force for all. An entry with the query's own id is passed over, and ties go
         to the smaller id. Queries are read like the rows of ``build_multi_index``.
         """
-        asked = materialize(_one_per_id(_usable(queries, id_column, vector_column)).toDF("query_id", "vector"))
+        asked = materialize(_usable(queries, id_column, vector_column).toDF("query_id", "vector"))
         found = self._best(asked, k, self._candidates_for(asked, k, recall) if recall < 1 else None)
         return found.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+def _fit_quantiser(vectors: DataFrame, seed: int) -> Quantiser:
+    """Fit the codebooks on a sample in which copies count once. Their size grows with the number of vectors."""
+    count, dimensions = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 2)").first()
+    originals = materialize(vectors.groupBy("kind").agg(F.min("id").alias("id")))
+    drawn = draw_sample(originals, "kind", max(min(SAMPLE_VECTORS, SAMPLE_VALUES // dimensions), 1), seed)
+    sample = vectors.join(F.broadcast(drawn.select("id", "draw")), "id").toArrow().sort_by("draw")
+    points = _matrix(sample["vector"], dimensions) if count else np.zeros((1, dimensions))
+    centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS)
+    return Quantiser(*(_fit_codebook(half, centroids) for half in np.array_split(points, 2, axis=1)))
 
 
 def build_multi_index(
@@ -237,25 +256,22 @@ def build_multi_index(
     A shorter vector counts as padded with zeros. Of rows with the same id, the one whose vector sorts first is taken.
     Other columns are ignored, and without rows every search finds nothing.
     """
-    vectors = materialize(_one_per_id(_usable(rows, id_column, vector_column)).withColumn("kind", F.xxhash64("vector")))
-    count, dimensions = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 2)").first()
-    size = max(min(SAMPLE_VECTORS, SAMPLE_VALUES // dimensions), 1)
-    drawn = draw_sample(materialize(vectors.groupBy("kind").agg(F.min("id").alias("id"))), "kind", size, seed)
-    sample = vectors.join(F.broadcast(drawn.select("id", "draw")), "id").select("draw", "vector").toArrow().sort_by("draw")
-    points = _matrix(sample["vector"], dimensions) if count else np.zeros((1, dimensions))
-    centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS)
-    quantiser = Quantiser(*(_fit_codebook(half, centroids) for half in np.array_split(points, 2, axis=1)))
+    spark = rows.sparkSession
+    vectors = materialize(_usable(rows, id_column, vector_column).withColumn("kind", F.xxhash64("vector")))
+    quantiser = _fit_quantiser(vectors, seed)
+
+    def quantise(lists: pa.Array) -> list[np.ndarray]:
+        return [quantiser.cells(_matrix(lists, quantiser.dimensions))]
 
-    quantise = batch_function(lambda: lambda lists: [quantiser.cells(_matrix(lists, dimensions))], "cell int")
-    placed = materialize(vectors.withColumn("cell", quantise(F.col("vector"))["cell"]))
-    filled = placed.groupBy("cell").agg(F.count("*"), F.count_distinct("kind")).toArrow()
-    cell_count = len(quantiser.first) * len(quantiser.second)
-    held, distinct = (np.bincount(filled[0].to_numpy(), filled[n].to_numpy(), cell_count).astype(np.int64) for n in (1, 2))
+    placed = materialize(with_fields(vectors, batch_function(lambda: quantise, "cell int")(F.col("vector"))))
+    filled = placed.groupBy("cell").agg(*named(held="count(*)", kinds="count(DISTINCT kind)")).toArrow()
+    cells, (held, kinds) = filled["cell"].to_numpy(), np.zeros((2, len(quantiser.first) * len(quantiser.second)), int)
+    held[cells], kinds[cells] = filled["held"].to_numpy(), filled["kinds"].to_numpy()
 
     # The cells are laid end to end and the line is cut into shards. An entry's place within its cell is random.
-    per_core = math.ceil(count / rows.sparkSession.sparkContext.defaultParallelism)
-    shard_rows, starts = max(min(shard_values // dimensions, per_core), 1), offsets_of(held)[:-1]
-    layout = rows.sparkSession.createDataFrame(pa.table({"cell": np.arange(cell_count, dtype="i4"), "start": starts, "held": held}))
+    per_core = math.ceil(held.sum() / spark.sparkContext.defaultParallelism)
+    shard_rows, starts = max(min(shard_values // quantiser.dimensions, per_core), 1), offsets_of(held)[:-1]
+    layout = spark.createDataFrame(filled.append_column("start", pa.array(starts[cells])))
     shard = f"(start + pmod(xxhash64(id), held)) div {shard_rows} AS shard"
     entries = placed.join(F.broadcast(layout), "cell").selectExpr(shard, "cell", "id", "vector")
-    return MultiIndex(quantiser, entries, distinct, np.stack([starts, starts + (held - 1).clip(0)], axis=1) // shard_rows)
+    return MultiIndex(quantiser, entries, kinds, np.column_stack([starts, starts + (held - 1).clip(0)]) // shard_rows)

@@ -77,7 +77,8 @@ class _Decoder:
         try:
             return joined.cast(pa.string())
         except pa.ArrowInvalid:
-            return pa.array(text.decode(errors="surrogateescape").translate(_STRAY_BYTES) for text in joined.to_pylist())
+            escaped = (text.decode(errors="surrogateescape") for text in joined.to_pylist())
+            return pa.array(text.translate(_STRAY_BYTES) for text in escaped)
 
 
 def encode_texts(docs: DataFrame, model: PieceModel, text_column: str = "text", threads: int = THREADS) -> DataFrame:

@@ -31,9 +31,11 @@ class Rule:
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 # Values assigned to a telling name, cloud access key ids, and long runs of hex digits.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -51,9 +53,8 @@ RULES = BASE_RULES + FORMAT_RULES
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """A rule's secrets in a text. Spark reports no offsets, so they are summed from the matches and their gaps."""
     pattern = F.lit(rule.pattern)
-    strides = F.zip_with(
-        F.split(text, pattern), F.regexp_extract_all(text, pattern, 0), lambda gap, match: F.length(gap) + F.length(match)
-    )
+    gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
+    strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
 
     def span(end: Column, secret: Column) -> Column:
         start = (end - F.length(secret)).alias("start")
@@ -92,17 +93,18 @@ def with_secrets(
         is_candidate = F.array_contains(admitted, str(order)) if str(order) in indexed else F.lit(True)
         verified.append(F.when(is_candidate, F.when(text.rlike(rule.pattern), _spans(text, rule, order))))
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*verified))))
-    secrets = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    secrets = F.transform(ordered, lambda span: span.dropFields("order"))
     return docs.withColumn(output_column, secrets).drop(key, admitted)
 
 
 def redact(text: Column, secrets: Column, replacement: str = REDACTED) -> Column:
-    """The text with one ``replacement`` for each run of overlapping or touching secrets. Other texts stay as they are."""
+    """The text with one ``replacement`` for each run of overlapping or touching secrets. Null stays null."""
 
     def rewrite(units: Column, covered: Column) -> Column:
         def lead_in(secret: Column, at: Column) -> Column:
             clear_from = F.coalesce(F.get(covered, at - 1), F.lit(0))
-            return F.when((at == 0) | (secret["start"] > clear_from), code_point_slice(units, clear_from, secret["start"]))
+            opens_a_run = (at == 0) | (secret["start"] > clear_from)
+            return F.when(opens_a_run, code_point_slice(units, clear_from, secret["start"]))
 
         rest = code_point_slice(units, F.element_at(covered, -1), F.length(text))
         return F.array_join(F.array_append(F.transform(secrets, lead_in), rest), replacement)

@@ -113,13 +113,14 @@ def fingerprint_links(
 
 
 def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the key of its group's ``leader``. Copies count once until the end."""
+    """Each row's ``key`` and ``fingerprint``, and the key of its group's ``leader``. Copies are linked as one."""
     key = row_key(id_column, text_column).alias("key")
     prints = materialize(docs.select(key, simhash(text_column, shingle_words).alias("fingerprint")))
     precedence = F.struct(F.col("key.id").isNull().alias("lacks_id"), "key")
     classes = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     roots = component_roots(fingerprint_links(classes.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
-    rooted = materialize(classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    root_or_itself = F.coalesce("root", "fingerprint")
+    rooted = materialize(classes.join(roots, "fingerprint", "left").withColumn("root", root_or_itself))
     leaders = rooted.groupBy("root").agg(F.min("first")["key"].alias("leader"))
     led = lookup(rooted, leaders, "root", spread_by="fingerprint").select("fingerprint", "leader")
     return lookup(prints, led, "fingerprint", spread_by="key")

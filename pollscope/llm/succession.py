@@ -23,13 +23,14 @@ def line_up(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     placed = docs.withColumns({"_id": ids, "_tie": F.xxhash64(text_column)})
     shares = constant_array([number / runs for number in range(1, runs + 1)])
     tops = sorted(set(placed.agg(F.percentile_approx("_id", shares, 10 * runs)).first()[0] or [0]))
+    run_tops = constant_array(tops, "bigint")
 
     def bisect(below: Column, step: Column) -> Column:
-        return F.when(F.get(constant_array(tops, "bigint"), below + step - 1) < F.col("_id"), below + step).otherwise(below)
+        return F.when(F.get(run_tops, below + step - 1) < F.col("_id"), below + step).otherwise(below)
 
     steps = constant_array([2**power for power in reversed(range(len(tops).bit_length()))], "int")
     placed = placed.withColumn("_run", F.aggregate(steps, F.lit(0), bisect))
-    leads_its_run = F.get(constant_array(tops, "bigint"), "_run") == F.col("_id")
+    leads_its_run = F.get(run_tops, "_run") == F.col("_id")
     roles = F.when(leads_its_run, F.lit([False, True])).otherwise(F.lit([False]))
     host = (F.col("_run") + F.col("_is_guest").cast("int")) % len(tops)
     return placed.withColumn("_is_guest", F.explode(roles)).withColumn("_run", host).repartition(tasks, "_run")

@@ -116,11 +116,13 @@ def matched_positions(left_anchors: Column, right_anchors: Column) -> Column:
 
         return F.sort_array(F.array_compact(F.transform(merged, crossing)))
 
-    left, right = bind(left_anchors, lambda found: tagged(found, 0)), bind(right_anchors, lambda found: tagged(found, 1))
+    left, right = bind(left_anchors, lambda own: tagged(own, 0)), bind(right_anchors, lambda own: tagged(own, 1))
     return bind(F.sort_array(F.concat(left, right)), crossings)
 
 
-def with_fingerprints(docs: DataFrame, text_column: str = "text", prefix: str = "", scheme: Scheme = PROSE) -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, text_column: str = "text", prefix: str = "", scheme: Scheme = PROSE
+) -> DataFrame:
     """Add each whole text's ``anchors``, its ``seeds`` and their digest, the ``fingerprint``, all led by ``prefix``.
 
     Rows are handled one by one, repeated ones too, and nothing is shuffled. A null text counts as empty. Columns of

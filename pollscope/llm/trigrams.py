@@ -33,7 +33,7 @@ class Query:
 
     def holds(self, present: Column) -> Column:
         """Whether a text that has the trigrams in the array ``present`` satisfies the query."""
-        tests = [F.array_contains(present, term) if isinstance(term, str) else term.holds(present) for term in self.terms]
+        tests = [F.array_contains(present, t) if isinstance(t, str) else t.holds(present) for t in self.terms]
         return reduce(and_ if self.needs_all else or_, tests) if tests else F.lit(True)
 
 
@@ -116,7 +116,8 @@ def _analyse(pattern: Iterable[tuple]) -> _Known:
 def trigram_query(pattern: str) -> Query:
     """The query for a Java regular expression. Syntax that only Java has gives the query that admits every text."""
     has_nested_class = re.search(r"\[[^\]]*(\[|&&)", re.sub(r"\\.", "", pattern))
-    if has_nested_class or r"\v" in pattern or re.search(r"\(\?[a-z]*u", pattern):
+    has_other_meaning = re.search(r"\\[v0]|\(\?[a-zA-Z]*[uxU]", pattern)
+    if has_nested_class or has_other_meaning:
         return Query()
     try:
         return _as_query(_analyse(syntax.parse(pattern)))

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "  two  words ",
     "ÉCOLE İstanbul ß\xa0Ω end\x1cof\x85line",
     "😀 𝒳 한국어 日本語のテキスト",
-    "﻿mark <s> </s> <unk> <0x41> nul\0",
+    "\ufeffmark <s> </s> <unk> <0x41> nul\0",
     "12345 !!! ...",
 ]
 
@@ -64,6 +64,7 @@ def model_proto(
     entries += [(piece, 0.0, USER_DEFINED) for piece in user_defined]
     entries += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     entries += [(piece, float(score), NORMAL) for piece, score in scores.items()]
-    listed = (_field(1, _field(1, piece.encode()) + _field(2, score) + _field(3, kind)) for piece, score, kind in entries)
+    listed = (_field(1, piece.encode()) + _field(2, score) + _field(3, kind) for piece, score, kind in entries)
     trainer = _field(3, algorithm) + _field(35, byte_fallback)
-    return b"".join(listed) + _field(2, trainer) + _field(3, normaliser + _field(3, True) + _field(4, squeezes_spaces) + _field(5, True))
+    normaliser += _field(3, True) + _field(4, squeezes_spaces) + _field(5, True)
+    return b"".join(_field(1, entry) for entry in listed) + _field(2, trainer) + _field(3, normaliser)

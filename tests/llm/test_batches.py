@@ -5,10 +5,9 @@ import pyarrow.compute as pc
 from pollscope.llm import batches
 
 
-def test_slices_are_bounded_and_cut_no_text(monkeypatch):
-    monkeypatch.setattr(batches, "SLICE_BYTES", 10)
+def test_slices_are_bounded_and_cut_no_text():
     texts = ["aaaa", "", "bbbbbbb", "c" * 35, None, "d"]
-    found = [part.to_pylist() for part in batches.slices([pa.array(texts), pa.array([], pa.string())])]
+    found = [part.to_pylist() for part in batches.slices([pa.array(texts), pa.array([], pa.string())], 10)]
     assert found == [texts[:3], texts[3:4], texts[4:]]
 
 

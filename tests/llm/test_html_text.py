@@ -16,10 +16,14 @@ LAYOUTS = {
     "<p>a</p><pre>\n  kept\n\n   as is</pre>b": "a\n\n  kept\n\n   as is\n\nb",
     "<span style='display:block'>a</span><div style='display: inline'>b</div>c": "a\nbc",
     "<div style='white-space:pre-line'>a   b \n c</div>": "a b\nc",
-    "<ul><li>one<li>two<ol start=9><li>x<li>y<br>z</ol><li>three</ul>": "- one\n- two\n  9. x\n  10. y\n      z\n- three",
+    "<ul><li>one<li>two<ol start=9><li>x<li>y<br>z</ol><li>three</ul>": (
+        "- one\n- two\n  9. x\n  10. y\n      z\n- three"
+    ),
     "<ol reversed><li>a<li value=7>b<li>c</ol>": "3. a\n7. b\n6. c",
     "<dl><dt>term<dd>meaning<dt>other</dl>": "term\nmeaning\nother",
-    "<table><caption>Sizes<tr><th>name<th>n<tr><td>a<td>1000<tr><td>한국어<td>2</table>": "Sizes\nname   | n\na      | 1000\n한국어 | 2",
+    "<table><caption>Sizes<tr><th>name<th>n<tr><td>a<td>1000<tr><td>한국어<td>2</table>": (
+        "Sizes\nname   | n\na      | 1000\n한국어 | 2"
+    ),
     "<table><td colspan=2>wide heading<td>c<tr><td rowspan=2>a<td>b<td>c<tr><td>e<br>f<td>g</table>": (
         "wide heading | c\na | b        | c\n  | e        | g\n  | f        |"
     ),
@@ -51,10 +55,10 @@ def test_only_visible_text_is_kept(page):
 
 def test_tag_soup_loses_no_word():
     chance = random.Random(0)
-    tags = "a b br button caption colgroup dd div h1 h2 i li ol option p pre select span table tbody td th tr ul".split()
+    tags = "a b br button caption colgroup dd div h1 h2 i li ol option p pre select span table tbody td th tr ul"
     for _ in range(3_000):
-        parts = [chance.choice(["<{}>", "<{}>", "</{}>", f" w{number} "]).format(chance.choice(tags)) for number in range(60)]
-        page = "".join(parts)
+        forms = [chance.choice(["<{}>", "<{}>", "</{}>", f" w{number} "]) for number in range(60)]
+        page = "".join(form.format(chance.choice(tags.split())) for form in forms)
         assert sorted(re.findall(r"w\d+", render_page(page)[1])) == sorted(re.findall(r"w\d+", page)), page
 
 

@@ -23,7 +23,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     marginals, pairs = np.zeros((9, 3)), np.zeros((3, 3))
     for start, end in ((0, 5), (5, 6), (6, 9)):
         paths = np.array(list(product(range(3), repeat=end - start)))
-        odds = weights[np.arange(start, end), paths].prod(axis=1) * transitions[paths[:, :-1], paths[:, 1:]].prod(axis=1)
+        odds = weights[np.arange(start, end), paths].prod(axis=1)
+        odds *= transitions[paths[:, :-1], paths[:, 1:]].prod(axis=1)
         for path, probability in zip(paths, odds / odds.sum(), strict=True):
             marginals[np.arange(start, end), path] += probability
             np.add.at(pairs, (path[:-1], path[1:]), probability)
@@ -47,8 +48,9 @@ def test_held_out_documents_are_recognised(spark, source_dir, documents):
 
 def test_words_are_labelled_where_the_language_switches(spark, documents, tagger):
     unseen = by_id(with_languages(docs_of(spark, documents.text[700:]), tagger))
-    pure = unseen[(unseen.score > 0.99) & (unseen.lang_pred == documents.lang[700:].values) & (unseen.text.str.len() > 1_000)]
-    words = {lang: [word for word in text.split() if word.isalpha()] for lang, text in pure.groupby("lang_pred").text.first().items()}
+    right = unseen[unseen.lang_pred == documents.lang[700:].values]
+    pure = right[(right.score > 0.99) & (right.text.str.len() > 1_000)].groupby("lang_pred").text.first()
+    words = {lang: [word for word in text.split() if word.isalpha()] for lang, text in pure.items()}
     switched = " ".join(words["de"][:20] + ["42"] + words["fr"][:40] + words["en"][:25] + words["es"][:15])
     docs = docs_of(spark, [switched, " ".join(words["es"]), None, "", "123 ... ́"])
     found = by_id(with_languages(docs, tagger))

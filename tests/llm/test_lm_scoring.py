@@ -32,10 +32,12 @@ def tokens(text):
 def plain_scores(texts, training):
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
-    return [
-        (len(own), sum(token in counts for token in own), pytest.approx(sum(math.log10((counts[t] + 0.5) / total) for t in own)))
-        for own in map(tokens, texts)
-    ]
+
+    def figures(own):
+        score = sum(math.log10((counts[token] + 0.5) / total) for token in own)
+        return len(own), sum(token in counts for token in own), pytest.approx(score, rel=1e-10)
+
+    return [figures(tokens(text)) for text in texts]
 
 
 def test_overlapping_windows_score_each_token_once_and_keep_texts_apart():
@@ -64,7 +66,8 @@ def test_the_gradient_equals_finite_differences(model):
     gradient = model.gradient(windows)
     for slot in np.flatnonzero(gradient)[::13]:
         nudge = 1e-6 * (np.arange(len(gradient)) == slot)
-        up, down = (replace(model, parameters=model.parameters + step).log_probabilities(windows).sum() for step in (nudge, -nudge))
+        nudged = [replace(model, parameters=model.parameters + step) for step in (nudge, -nudge)]
+        up, down = (other.log_probabilities(windows).sum() for other in nudged)
         assert gradient[slot] == pytest.approx((down - up) / 2e-6, abs=1e-5)
 
 
@@ -72,7 +75,8 @@ def test_the_gradient_equals_finite_differences(model):
 def test_base_scores_are_exact_however_many_words_travel_with_the_tasks(spark, documents, common_words):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "long" * 50, "LONG" * 50, *documents.text[:30]]
     docs = docs_of(spark, texts)
-    scores = unigram_scores(docs.union(docs.limit(25)), count_words(docs.where("doc_id % 3 != 0")), common_words=common_words)
+    counts = count_words(docs.where("doc_id % 3 != 0"))
+    scores = unigram_scores(docs.union(docs.where("doc_id < 25")), counts, common_words=common_words)
     expected = plain_scores(texts, [text for number, text in enumerate(texts) if number % 3])
     assert [row[1:] for row in tuples(scores, "key.id", "n_tokens", "n_known", "base_score")] == expected
 
@@ -81,7 +85,8 @@ def test_the_sample_corpus_is_scored_from_its_training_fold(spark, source_dir, d
     found = by_id(queries.document_scores(spark, source_dir))
     assert list(found.held_out) == [zlib.crc32(str(number).encode()) % 5 == 1 for number in documents.index]
     training = documents.text[~found.held_out]
-    assert list(zip(found.n_tokens, found.n_known, found.base_score, strict=True)) == plain_scores(documents.text, training)
+    expected = plain_scores(documents.text, training)
+    assert list(zip(found.n_tokens, found.n_known, found.base_score, strict=True)) == expected
     assert set(found.train_tokens) == {found.n_tokens[~found.held_out].sum()}
     assert np.isfinite(found.score).all() and (found.score < 0).all()
 

@@ -13,15 +13,15 @@ from tests.support import plan_of, tuples
 
 
 def corpus(spark, words_per_source):
-    rows = [(source, "w " * 10) for source, words in words_per_source.items() for _ in range(words // 10)]
-    return small_frame(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id bigint, source string, text string")
+    sources = [source for source, words in words_per_source.items() for _ in range(words // 10)]
+    rows = [(number, source, "w " * 10) for number, source in enumerate(sources)]
+    return small_frame(spark, rows, "doc_id bigint, source string, text string")
 
 
 def test_a_split_is_multivariate_hypergeometric(spark):
-    urn, trials = {"a": 2, "b": 5, "c": 70}, 20_000
-    quotas = ", ".join(f"'{source}', {blocks}L" for source, blocks in urn.items())
-    nodes = spark.range(1, trials + 1).selectExpr("id AS node", "0L AS first_draw", f"stack(3, {quotas}) AS (source, blocks)")
-    left = _halve(nodes, seed=3).where("node % 2 = 0").toPandas().pivot(index="node", columns="source", values="blocks").fillna(0)
+    trials, urn = 20_000, "stack(3, 'a', 2L, 'b', 5L, 'c', 70L) AS (source, blocks)"
+    children = _halve(spark.range(1, trials + 1).selectExpr("id AS node", "0L AS first_draw", urn), seed=3)
+    left = children.where("node % 2 = 0").toPandas().pivot(index="node", columns="source", values="blocks").fillna(0)
     assert set(left.sum(axis=1)) == {38}
     for (a, b, c), seen in left.astype(int).value_counts().items():
         expected = trials * comb(2, a) * comb(5, b) * comb(70, c) / comb(77, 38)
@@ -41,7 +41,12 @@ def test_the_tree_deals_every_block_once_into_even_shards(spark):
 def test_the_excess_of_full_sources_is_shared_out_again(spark):
     """Sharing the excess of "B" fills "é" as well. Capitals sort first and null last."""
     mix = plan_mix(corpus(spark, {None: 3_000, "é": 1_100, "a": 1_800, "B": 100}), (3, 1, 2), 1.5, 2)
-    assert tuples(mix.sources) == [(None, 3_000, 3, 4_950), ("B", 100, 3, 200), ("a", 1_800, 1, 1_650), ("é", 1_100, 2, 2_200)]
+    assert tuples(mix.sources) == [
+        (None, 3_000, 3, 4_950),
+        ("B", 100, 3, 200),
+        ("a", 1_800, 1, 1_650),
+        ("é", 1_100, 2, 2_200),
+    ]
     assert tuples(mix.documents().groupBy("source").count()) == [(None, 495), ("B", 20), ("a", 165), ("é", 220)]
 
 

@@ -44,7 +44,8 @@ def test_recall_on_the_sample_embeddings(spark, data_dir):
 def test_a_hot_vector_is_spread_and_ties_go_to_the_smaller_id(wide_spark, monkeypatch):
     monkeypatch.setattr(multi_index, "QUERIES_PER_TASK", 40)
     chance = np.random.default_rng(1)
-    vectors = (chance.normal(size=(12, 9))[chance.integers(12, size=1500)] + chance.normal(size=(1500, 9))) * chance.lognormal(0, 0.5, (1500, 1))
+    clustered = chance.normal(size=(12, 9))[chance.integers(12, size=1500)] + chance.normal(size=(1500, 9))
+    vectors = clustered * chance.lognormal(0, 0.5, (1500, 1))
     vectors[::3] = 3 * vectors[0]
     rows = small_frame(wide_spark, enumerate(vectors.tolist()), SCHEMA)
     index = build_multi_index(rows, shard_values=9 * 100)
@@ -57,7 +58,7 @@ def test_a_hot_vector_is_spread_and_ties_go_to_the_smaller_id(wide_spark, monkey
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [-3.0]), (12, [1.0, 1.0, 5.0]), (None, [9.0, 9.0])]
-    rows = small_frame(spark, [*enumerate(unusable), *usable], SCHEMA).selectExpr("*", "1 AS id", "2 AS vector", "3 AS cell")
+    rows = small_frame(spark, [*enumerate(unusable), *usable], SCHEMA).selectExpr("*", "1 AS id", "2 AS cell")
     assert tuples(build_multi_index(rows).search(rows, 20)) == [
         (10, 1, 12, 3),
         (10, 2, 11, -3),

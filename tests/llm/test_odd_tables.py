@@ -29,7 +29,9 @@ ROWS = [
     (None, None, None, None, None),
     (5, " ".join(f"the word{number % 977}" for number in range(100_000)), "en", "b", 0),
 ]
-CLASHING = "id key size count score ids secrets fingerprint position shard n_tokens title held_out word seeds _run a.b".split()
+CLASHING = (
+    "id key size count score ids secrets fingerprint position shard n_tokens title held_out word seeds _run a.b"
+).split()
 
 # Each operator with the number of rows that it gives.
 OPERATORS = {
@@ -43,8 +45,10 @@ OPERATORS = {
     "simhash": (lambda docs, _: near_duplicate_groups(docs), 9),
     "scores": (lambda docs, pieces: score_documents(docs, pieces, F.col("doc_id") == 4), 9),
 }
-STAGE_ROWS = {"language_id": 6, "simhash_near_dedup": 6, "secret_scan": 9, "source_mix": 11, "sentencepiece_encoding": 9}
-STAGES = {name: (lambda docs, _, stage=stage: stage(docs.sparkSession, docs, ""), STAGE_ROWS[name]) for name, stage in corpus_pipeline.STAGES}
+STAGES = {
+    name: (lambda docs, _, stage=stage: stage(docs.sparkSession, docs, ""), rows)
+    for (name, stage), rows in zip(corpus_pipeline.STAGES, [6, 6, 9, 11, 9], strict=True)
+}
 STEPS = OPERATORS | STAGES
 
 
@@ -70,7 +74,9 @@ def test_odd_rows_and_no_rows_have_a_result(docs, outcomes, name):
     odd, empty = outcomes[name].result()
     assert (len(odd), len(empty)) == (STEPS[name][1], 0)
     assert odd.column_names == empty.column_names == list(dict.fromkeys(odd.column_names))
-    assert all(odd[added].null_count == 0 for added in set(odd.column_names) - {*docs.columns, "edited_text"})
+    gaps = {added: odd[added].null_count for added in set(odd.column_names) - {*docs.columns, "edited_text"}}
+    # One group consists of a row without an id.
+    assert gaps == {added: int(added == "component_id") for added in gaps}
     if name in list(STAGES)[:-1]:
         assert odd.column_names == docs.columns
         assert all(set(odd[extra].to_pylist()) == {"extra"} for extra in CLASHING)

@@ -44,7 +44,8 @@ def test_signatures_lose_no_link_even_in_crowded_buckets(wide_spark, distance, b
         return centre ^ sum(1 << bit for bit in chance.sample(bits, chance.randrange(5)))
 
     centres = [chance.getrandbits(64) for _ in range(30)]
-    unsigned = {near(centre, range(64)) for centre in centres * 8} | {near(centres[0], range(20, 38)) for _ in range(200)}
+    unsigned = {near(centre, range(64)) for centre in centres * 8}
+    unsigned |= {near(centres[0], range(20, 38)) for _ in range(200)}
     signed = sorted(bits - 2**63 for bits in unsigned)
     expected = {(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance}
     links = fingerprint_links(small_frame(wide_spark, zip(signed), "bits bigint"), distance, bucket_size)
@@ -63,14 +64,14 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 def test_groups_in_the_sample_corpus_equal_all_pairs(spark, source_dir, documents):
     bits = documents.text.map(plain_simhash).to_dict()
-    expected = lowest_reachable(bits, [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= 2])
+    links = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= 2]
     found = by_id(queries.simhash_groups(spark, source_dir))
     assert found.fingerprint.to_dict() == {number: f"{value:016x}" for number, value in bits.items()}
-    assert found.component_id.to_dict() == expected
+    assert found.component_id.to_dict() == lowest_reachable(bits, links)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     long = " ".join(f"word{number}" for number in range(4_000))
-    rows = [(5, long), (3, long + " more"), (None, long), (3, "own text"), (3, "own text"), (None, "no id"), (None, "NO ID")]
+    rows = [(5, long), (3, long + " more"), (None, long), *[(3, "own text")] * 2, (None, "no id"), (None, "NO ID")]
     kept = tuples(drop_near_duplicates(small_frame(spark, rows, "doc_id bigint, text string")))
     assert [(number, text.lower()[-8:]) for number, text in kept] == [(None, "no id"), (3, "own text"), (3, "999 more")]

@@ -51,7 +51,8 @@ def test_a_passage_is_found_at_its_place_in_other_surroundings(spark):
 
 
 def test_likeness_follows_the_shared_part(spark):
-    texts = [(3, prose(1, 900), f"{prose(1, 600)} {prose(2, 300)}"), (2, prose(1, 900), None), (1, None, ""), (0, "a b", "a c")]
+    text, edited = prose(1, 900), f"{prose(1, 600)} {prose(2, 300)}"
+    texts = [(3, text, edited), (2, text, None), (1, None, ""), (0, "a b", "a c")]
     compared = syncmers.compare_edits(line_up(small_frame(spark, texts, "doc_id int, text string, edited_text string")))
     found = tuples(compared, "doc_id", "near_edited", "near_next", F.expr("fingerprint = edited_fingerprint"))
     assert found == [(0, 0, 0, False), (1, 1, 0, True), (2, 0, 0, False), (3, pytest.approx(0.5, abs=0.03), 1, False)]
