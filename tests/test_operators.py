@@ -48,7 +48,8 @@ def test_details_are_attached_to_a_report_of_any_length(spark, monkeypatch):
     monkeypatch.setattr(joins, "_MAX_PUSHED_KEYS", 3)
     details = spark.range(1, 100).selectExpr("id", "-id AS detail")
     for length in (3, 9):
-        assert tuples(joins.attach_details(spark.range(length), details, "id")) == [(n, -n or None) for n in range(length)]
+        found = joins.attach_details(spark.range(length), details, "id")
+        assert tuples(found) == [(n, -n or None) for n in range(length)]
 
 
 @pytest.mark.parametrize("max_ranges", [10_000, 20])

@@ -82,7 +82,8 @@ def test_an_empty_quartile_keeps_its_row(spark, exports_of):
 
 def test_large_quartiles_are_tested_for_normality_on_a_sample(spark, warehouse):
     metrics = [f"id % 89 + id % 97 AS {metric}" for metric in friends.TESTED_METRICS]
-    users = warehouse.publish("total_users", spark.range(24_000).selectExpr("id AS user_id", "id AS friend_count", *metrics))
+    users = spark.range(24_000).selectExpr("id AS user_id", "id AS friend_count", *metrics)
+    warehouse.publish("total_users", users)
     tested = friends.quartile_normality(spark, "/nowhere", warehouse.root).toPandas()
     sample = draw_sample(users.where("user_id < 6000"), "user_id", 5_000, seed=42).toPandas()
     assert set(tested.n) == {5_000} and tested.is_non_normal.all()
@@ -96,7 +97,7 @@ def test_the_built_tables_are_profiled_column_by_column(spark, each_source):
         table = run_sql(statement(name), each_source)
         rows, profile = table.to_pandas(), profile.set_index("column_name")
         assert profile.null_count.to_dict() == rows.isna().sum().to_dict()
-        assert set(zip(profile.row_count, profile.duplicate_rows, strict=True)) == {(len(rows), rows.duplicated().sum())}
+        assert set(profile.row_count) == {len(rows)} and set(profile.duplicate_rows) == {rows.duplicated().sum()}
         numeric = [field.name for field in table.schema if str(field.type).startswith("int")]
         expected = rows[numeric].describe().T.drop(columns="count").reindex(profile.index)
         assert np.allclose(profile.loc[:, "mean":], expected, equal_nan=True)

@@ -25,7 +25,7 @@ def logged(kind, user, event=None):
 
 
 # Questions 1 and 2 share a text, 4 to 7 are close to no topic, and 8 has no vector.
-QUESTIONS = {1: ("a", 1), 2: ("a", 1), 3: ("b", 2), 4: ("c", 9), 5: ("d", 9), 6: ("e", 9), 7: ("f", 9), 8: ("vote", None)}
+QUESTIONS = [("a", axis(1)), ("a", axis(1)), ("b", axis(2)), *((text, axis(9)) for text in "cdef"), ("vote", None)]
 # Per piece: its question, and whether it was voted on.
 PIECES = [(1, 1), (1, 0), (2, 1), (2, 1), (3, 1), (4, 1), (5, 0), (6, 0), (7, 1), (8, 1)]
 TABLES = {
@@ -43,7 +43,7 @@ TABLES = {
         *[link(1, 2), link(2, 1), link(2, 2), link(2, None), link(2, 77, None)],
         *[link(77, 1, NOON + 7 * DAY - TICK), link(2, 3, NOON + 7 * DAY), link(4, 3), link(4, 77)],
     ],
-    "questions": [{"id": n, "question_text": text, "embedding": at and axis(at)} for n, (text, at) in QUESTIONS.items()],
+    "questions": [{"id": n, "question_text": text, "embedding": at} for n, (text, at) in enumerate(QUESTIONS, 1)],
     "question_sets": [{"id": 1, "user_id": 1, "question_piece_id_list": str(list(range(10)))}],
     "question_pieces": [{"id": n, "question_id": q, "is_voted": voted} for n, (q, voted) in enumerate(PIECES)],
     "vote_records": [
@@ -116,7 +116,10 @@ EXPECTED = {
     ),
     "run_day_extract": (
         "source ds row_count",
-        [("point_history", MAY_1, 7), ("point_history", MAY_2, 1), ("vote_records", MAY_1, 6), ("vote_records", MAY_2, 1)],
+        [
+            *[("point_history", MAY_1, 7), ("point_history", MAY_2, 1)],
+            *[("vote_records", MAY_1, 6), ("vote_records", MAY_2, 1)],
+        ],
     ),
     "user_profiles_append": ("user_id loaded_on", [(1, MAY_1), (2, MAY_1), (3, MAY_1), (4, date(2024, 5, 31))]),
     "user_activity_split": ("*", [(1, "active"), (2, "active"), (3, "withdrawn"), (4, "inactive")]),
