@@ -35,6 +35,11 @@ def as_lists(values: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_strings(values: pa.Array) -> list[str]:
+    """Arrow strings as Python's, several times faster than ``to_pylist`` makes them."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut batches of strings, bytes or lists into slices of about ``size`` bytes or items. No value is ever cut."""
     for batch in batches:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pollscope.llm.batches import Step, WordCache, batch_function, readable
+from pollscope.llm.batches import Step, WordCache, as_strings, batch_function, readable
 from pollscope.llm.corpus import with_fields
 from pollscope.llm.piece_model import BPE, MARKER, UNKNOWN_PENALTY, PieceModel, PreTokenizer
 
@@ -101,7 +101,7 @@ class _Counter:
         for start in range(0, len(words), _WORDS_PER_TRIE):
             numbers = order[start : start + _WORDS_PER_TRIE]
             results = [None] * len(numbers)
-            self._walk(_trie((word, at) for at, word in enumerate(words.take(numbers).to_pylist())), results)
+            self._walk(_trie((word, at) for at, word in enumerate(as_strings(words.take(numbers)))), results)
             figures[numbers] = results
         return pa.FixedSizeListArray.from_arrays(figures.ravel(), 3)
 
