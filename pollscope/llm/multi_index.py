@@ -233,11 +233,11 @@ class MultiIndex:
         return found.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
-def _fit_quantiser(vectors: DataFrame, seed: int) -> Quantiser:
+def _fit_quantiser(vectors: DataFrame, sample_vectors: int, seed: int) -> Quantiser:
     """Fit the codebooks on a sample in which copies count once. Their size grows with the number of vectors."""
     count, dimensions = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 2)").first()
     originals = materialize(vectors.groupBy("kind").agg(F.min("id").alias("id")))
-    drawn = draw_sample(originals, "kind", max(min(SAMPLE_VECTORS, SAMPLE_VALUES // dimensions), 1), seed)
+    drawn = draw_sample(originals, "kind", max(min(sample_vectors, SAMPLE_VALUES // dimensions), 1), seed)
     sample = vectors.join(F.broadcast(drawn.select("id", "draw")), "id").toArrow().sort_by("draw")
     points = _matrix(sample["vector"], dimensions) if count else np.zeros((1, dimensions))
     centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS)
@@ -248,17 +248,19 @@ def build_multi_index(
     rows: DataFrame,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    sample_vectors: int = SAMPLE_VECTORS,
     shard_values: int = SHARD_VALUES,
     seed: int = 0,
 ) -> MultiIndex:
     """Index every row that has an id and a vector that is finite throughout and not zero.
 
     A shorter vector counts as padded with zeros. Of rows with the same id, the one whose vector sorts first is taken.
-    Other columns are ignored, and without rows every search finds nothing.
+    Other columns are ignored, and without rows every search finds nothing. Only the codebooks are fitted on a sample,
+    of at most ``sample_vectors``.
     """
     spark = rows.sparkSession
     vectors = materialize(_usable(rows, id_column, vector_column).withColumn("kind", F.xxhash64("vector")))
-    quantiser = _fit_quantiser(vectors, seed)
+    quantiser = _fit_quantiser(vectors, sample_vectors, seed)
 
     def quantise(lists: pa.Array) -> list[np.ndarray]:
         return [quantiser.cells(_matrix(lists, quantiser.dimensions))]
