@@ -9,7 +9,17 @@ import pytest
 
 from pollscope.session import scratch_folder, shared_folder, small_frame, unless_set
 from pollscope.sources import Exports, SchemaError, Warehouse
-from pollscope.sources.tables import PATCH, ROLLUP, WHOLE, AppendTable, DailyTable, KeyedTable, MissingTableError, Table
+from pollscope.sources.tables import (
+    PATCH,
+    ROLLUP,
+    WHOLE,
+    AppendTable,
+    DailyTable,
+    KeyedTable,
+    MissingTableError,
+    SortedLog,
+    Table,
+)
 from tests.support import tuples
 
 MAY = [date(2023, 5, day) for day in range(1, 6)]
@@ -87,6 +97,16 @@ def test_upserts_keep_the_latest_row_per_key_and_rewrite_only_a_much_changed_tab
         Table(spark, table.path).read()
 
 
+@pytest.mark.parametrize("stored, kinds", [(2, [WHOLE, PATCH]), (50, [WHOLE, ROLLUP, PATCH])])
+def test_merging_a_log_keeps_every_row_and_leaves_the_last_addition_apart(spark, tmp_path, stored, kinds):
+    log, expected = SortedLog(spark, str(tmp_path), "k int", "k", max_patches=2), []
+    for step, keys in enumerate([range(stored), [9, 1, 1], [], [7, 0]]):
+        log.append(small_frame(spark, zip(keys), log.schema), step)
+        expected += zip(keys)
+        assert (tuples(log.last_added()), tuples(log.read())) == (sorted(zip(keys)), sorted(expected))
+    assert [version.kind for version in log.live_versions()] == kinds
+
+
 @pytest.mark.parametrize("max_patches", [2, 100])
 def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark, tmp_path, max_patches):
     table = DailyTable(spark, str(tmp_path), "v string, ds date", max_patches)

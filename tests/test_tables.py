@@ -1,12 +1,13 @@
 """The analysis tables on a few hand-made rows, with the cases in which a plain join or filter goes wrong."""
 
 import math
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from pollscope.plans import categories, impressions, question_metrics, users, vote_points
+from pollscope.plans import categories, impressions, promotions, question_metrics, users, vote_points
 from pollscope.session import small_frame
 from pollscope.sources import Exports
 from pollscope.statements import statement
@@ -122,9 +123,25 @@ def test_tables_are_the_same_when_no_dimension_is_broadcast(wide_spark, source_d
 def test_the_run_day_reaches_every_scan_and_only_scans_are_shuffled(wide_spark, tiny_dir):
     plan = plan_of(vote_points.build_daily_vote_points(Exports(wide_spark, tiny_dir), date(2023, 5, 1)))
     scans = plan.count(") Scan parquet")
-    assert scans == plan.count("LessThan(created_at,2023-05-02T00:00)") == plan.count(") Exchange") == 3
+    assert scans == plan.count("LessThan(created_at,2023-05-02T00:00)") == plan.count(") Exchange") == 2
 
 
 def test_reports_neither_build_lists_nor_read_unused_columns(spark, tiny_dir):
     plan = plan_of(vote_points.build_vote_points(Exports(spark, tiny_dir)).groupBy("user_id").count())
     assert "collect_list" not in plan and "delta_point" not in plan and "answer_status" not in plan
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        users.build_total_users,
+        users.build_final_users,
+        impressions.build_impressions,
+        promotions.build_promo_receipts,
+        categories.build_text_categories,
+        question_metrics.build_total_metrics,
+    ],
+)
+def test_the_plans_behind_published_tables_stay_distributed(wide_spark, tiny_dir, build):
+    plan = plan_of(build(Exports(wide_spark, tiny_dir)))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition", plan)
