@@ -1 +1,6 @@
-"""Operators that prepare a text corpus for training language models. The rest of the library does not need them."""
+"""Operators that prepare a text corpus for training language models. The rest of the library does not need them.
+
+All of them read a text whole however long it is, give no rows for a table without rows, and take tables with any
+further columns. Each one's docstring says what becomes of nulls, empty texts, ties and repeated rows, and which columns
+it replaces.
+"""

@@ -115,9 +115,20 @@ def redact(text: Column, secrets: Column, replacement: str = REDACTED) -> Column
 
 
 def redact_documents(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    length_column: str = "n_chars",
 ) -> DataFrame:
-    """All rows with all their columns, the secrets in their texts redacted."""
+    """All rows with all their columns, the secrets in their texts redacted. A row without secrets stays as it is.
+
+    If the table has the ``length_column``, it gets the new length of each redacted text.
+    """
     found = unique_name("secrets")
     scanned = with_secrets(docs, rules, id_column, text_column, output_column=found)
-    return scanned.withColumn(text_column, redact(F.col(text_column), F.col(found))).drop(found)
+    redacted = scanned.withColumn(text_column, redact(F.col(text_column), F.col(found)))
+    if length_column in docs.columns:
+        length = F.when(F.size(found) > 0, F.length(text_column)).otherwise(F.col(length_column))
+        redacted = redacted.withColumn(length_column, length)
+    return redacted.drop(found)

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollscope.functions.vectors import constant_array
-from pollscope.session import task_count
+from pollscope.session import task_count, unique_name
 
 _RUNS_PER_TASK = 8
 _LOWEST_ID = -(2**63)
-_PLACE = ["_run", "_is_guest", "_id", "_tie"]
+_RUN, _IS_GUEST, _ID, _TIE = map(unique_name, ["run", "is_guest", "id", "tie"])
 
 
 def line_up(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -20,27 +20,27 @@ def line_up(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     tasks = task_count(docs.sparkSession)
     runs = _RUNS_PER_TASK * tasks
     ids = F.coalesce(F.col(id_column).cast("bigint"), F.lit(_LOWEST_ID))
-    placed = docs.withColumns({"_id": ids, "_tie": F.xxhash64(text_column)})
+    placed = docs.withColumns({_ID: ids, _TIE: F.xxhash64(text_column)})
     shares = constant_array([number / runs for number in range(1, runs + 1)])
-    tops = sorted(set(placed.agg(F.percentile_approx("_id", shares, 10 * runs)).first()[0] or [0]))
+    tops = sorted(set(placed.agg(F.percentile_approx(_ID, shares, 10 * runs)).first()[0] or [0]))
     run_tops = constant_array(tops, "bigint")
 
     def bisect(below: Column, step: Column) -> Column:
-        return F.when(F.get(run_tops, below + step - 1) < F.col("_id"), below + step).otherwise(below)
+        return F.when(F.get(run_tops, below + step - 1) < F.col(_ID), below + step).otherwise(below)
 
     steps = constant_array([2**power for power in reversed(range(len(tops).bit_length()))], "int")
-    placed = placed.withColumn("_run", F.aggregate(steps, F.lit(0), bisect))
-    leads_its_run = F.get(run_tops, "_run") == F.col("_id")
+    placed = placed.withColumn(_RUN, F.aggregate(steps, F.lit(0), bisect))
+    leads_its_run = F.get(run_tops, _RUN) == F.col(_ID)
     roles = F.when(leads_its_run, F.lit([False, True])).otherwise(F.lit([False]))
-    host = (F.col("_run") + F.col("_is_guest").cast("int")) % len(tops)
-    return placed.withColumn("_is_guest", F.explode(roles)).withColumn("_run", host).repartition(tasks, "_run")
+    host = (F.col(_RUN) + F.col(_IS_GUEST).cast("int")) % len(tops)
+    return placed.withColumn(_IS_GUEST, F.explode(roles)).withColumn(_RUN, host).repartition(tasks, _RUN)
 
 
 def of_next(column: str) -> Column:
     """The next document's value of a column, in rows that are lined up."""
-    return F.lead(column).over(Window.partitionBy("_run").orderBy("_is_guest", F.desc("_id"), "_tie"))
+    return F.lead(column).over(Window.partitionBy(_RUN).orderBy(_IS_GUEST, F.desc(_ID), _TIE))
 
 
 def own_rows(lined_up: DataFrame) -> DataFrame:
     """Each document once again, without what ``line_up`` added."""
-    return lined_up.where(~F.col("_is_guest")).drop(*_PLACE)
+    return lined_up.where(~F.col(_IS_GUEST)).drop(_RUN, _IS_GUEST, _ID, _TIE)
