@@ -2,13 +2,13 @@
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py hdfs:///corpus hdfs:///tokens
 
-Each stage takes what the one before it kept. All but the last return the columns that they were given.
+Each stage takes what the one before it kept. All but the last return the columns that they were given,
+further ones included. Texts are read whole however long they are, and no rows give no rows.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pollscope.llm.corpus import read_table, stored
 from pollscope.llm.language_id import fit_language_tagger, keep_clear_languages
@@ -22,27 +22,39 @@ from pollscope.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages learned from the corpus's labels."""
+    """Drop the documents that are not clearly in one of the languages learned from the corpus's labels.
+
+    Null and empty texts go too. A row is judged by its text alone, so other nulls and repeats do not matter.
+    """
     return keep_clear_languages(docs, fit_language_tagger(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Repeated rows are copies, all texts without words are one group, and a null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials, and count the characters anew."""
-    return redact_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Redact credentials and correct ``n_chars``. Every row stays, and one without secrets or text is unchanged."""
+    return redact_documents(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its weight. A document that is taken twice has two rows."""
+    """Repeat or thin out each source to its weight. A document that is taken twice has two rows.
+
+    Null is a source of its own, texts without words are left out, and repeated rows are taken together.
+    """
     return plan_mix(docs, MIX_WEIGHTS, MIX_SHARE, MIX_MAX_EPOCHS).documents(with_places=False)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ids under the SentencePiece model in the folder ``TOKENIZER_DIR``."""
+    """Replace each text by its ids under the SentencePiece model in the folder ``TOKENIZER_DIR``.
+
+    Every row stays, repeats included. A null or empty text has no ids.
+    """
     return encode_texts(docs, PieceModel.load()).drop("text")
 
 
