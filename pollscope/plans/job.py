@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from pollscope.operators.quality import count_rows
-from pollscope.session import side_by_side
 from pollscope.sources import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,11 +27,8 @@ def run_job(
     warehouse: Warehouse, table: str, rows: DataFrame, inputs: Mapping[str, DataFrame], run_day: date | None = None
 ) -> JobReport:
     """Publish ``rows`` as ``table``, and log how many there are and how many each input has."""
-
-    def publish() -> tuple[DataFrame, int]:
-        stored = warehouse.publish(table, rows, run_day)
-        return stored, stored.count()
-
-    (stored, written), read = side_by_side(warehouse.spark, publish, lambda: dict(count_rows(inputs).collect()))
+    stored = warehouse.publish(table, rows, run_day)
+    read = dict(count_rows({**inputs, table: stored}).collect())
+    written = read.pop(table)
     log.info("%s: wrote %d rows, read %s", table, written, read)
     return JobReport(table, stored, read, written)
