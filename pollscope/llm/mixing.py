@@ -129,11 +129,31 @@ def split_quotas(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
     return nodes.selectExpr("source", f"node - {2**depth} AS shard", "first_draw", "blocks")
 
 
+def _lay_out(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Each source's line of whole documents, with their ``epoch`` and the word at which they ``start``.
+
+    The gap after the last document that fits is filled by whichever of the rest fits it best, if any helps. So a
+    target is missed by half a document at worst, and as a rule by a few words.
+    """
+    shuffled = sizes.where("size > 0").withColumn("place", F.struct(F.xxhash64(F.lit(seed), "key"), "key"))
+    line = materialize(
+        join_null_safe(running_total(shuffled, ["source"], "place", "size"), targets, ["source"])
+        .selectExpr("*", "explode(sequence(0, int(ceil(target / total)) - 1)) AS epoch")
+        .selectExpr(*targets.columns, "key", "size", "epoch", "epoch * total + before AS start")
+    )
+    rest = line.where("start + size > target")
+    gaps = broadcast_if_few(rest.where("start <= target").selectExpr("source", "target - start AS gap"))
+    best = F.min_by(F.struct(*line.columns), F.struct(F.expr("abs(size - gap)"), "start")).alias("best")
+    fillers = join_null_safe(rest, gaps, ["source"]).where("size < 2 * gap").groupBy("source").agg(best)
+    return line.where("start + size <= target").union(fillers.select("best.*"))
+
+
 def _draw(sizes: DataFrame, sources: DataFrame, shard_words: int, seed: int) -> DataFrame:
     words = sources.agg(F.sum(F.ceil("target"))).first()[0] or 1
     depth = math.ceil(math.log2(max(words / shard_words, MIN_SHARDS)))
     block_words = math.ceil(words / (2**depth * BLOCKS_PER_SHARD))
-    quotas = broadcast_if_few(sources.selectExpr("source", "target", f"ceil(target / {block_words}) AS quota"))
+    quota = f"ceil(target / {block_words}) AS quota"
+    quotas = broadcast_if_few(sources.where("target > 0").selectExpr("source", "target", quota))
 
     permuted = f"(draw * ({_PRIME} % quota) + pmod(xxhash64({seed}, source), quota)) % quota"
     blocks = (
@@ -142,15 +162,7 @@ def _draw(sizes: DataFrame, sources: DataFrame, shard_words: int, seed: int) ->
         .selectExpr("source", "shard", f"{permuted} AS block")
     )
 
-    shuffled = sizes.where("size > 0").withColumn("place", F.struct(F.xxhash64(F.lit(seed), "key"), "key"))
-    # A document lies where its middle lies, so it is never cut and a target is missed by half a document at most.
-    taken = (
-        join_null_safe(running_total(shuffled, ["source"], "place", "size"), quotas, ["source"])
-        .selectExpr("*", "explode(sequence(0, int(target / total))) AS epoch")
-        .selectExpr("*", "epoch * total + before + size / 2 AS middle")
-        .where("middle < target")
-        .selectExpr("key", "size", "epoch", "source", f"least(floor(middle / {block_words}), quota - 1) AS block")
-    )
+    taken = _lay_out(sizes, quotas, seed).selectExpr("*", f"least(start div {block_words}, quota - 1) AS block")
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "epoch", "key"), "key", "epoch")
     position = (F.row_number().over(local_order) - 1).alias("position")
     return join_null_safe(taken, blocks, ["source", "block"]).select("key", "size", "epoch", "shard", position)

@@ -71,4 +71,5 @@ def test_the_sample_corpus_is_mixed_to_its_targets_without_python(spark, source_
     sources = found.groupby(documents.source)
     assert sources.target.first().sum() == pytest.approx(1.5 * found["size"].sum())
     assert np.all(abs(sources.taken.sum() - sources.target.first()) <= sources["size"].max() / 2)
+    assert abs(sources.taken.sum() / sources.target.first() - 1).median() < 0.002
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
