@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollscope.operators.joins import lookup
 from pollscope.session import materialize
 
 
@@ -11,8 +12,8 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's higher neighbours on its lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    """Hang each node's higher neighbours on its lowest neighbour. The root of a large component is a hot key."""
+    joined = lookup(edges, _lowest_neighbours(edges, "low"), "low", spread_by="high", how="left")
     return joined.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 

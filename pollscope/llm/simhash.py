@@ -81,7 +81,9 @@ def _candidate_buckets(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
     equal = values.where("count > 1").selectExpr("xxhash64(mask, value) AS bucket", "mask", "value")
     buckets = union_all([one_bit_apart.withColumn("side", F.col("value")), equal])
-    members = segments.join(buckets, ["mask", "value"])
+    segment = F.struct("mask", "value").alias("segment")
+    holders, buckets = segments.select(segment, "fingerprint"), buckets.select(segment, "bucket", "side")
+    members = lookup(holders, buckets, "segment", spread_by="fingerprint")
     return members.selectExpr("bucket", "coalesce(side, fingerprint) AS side", "fingerprint")
 
 
@@ -100,7 +102,8 @@ def fingerprint_links(
     links = []
     for level in count():
         members = materialize(members)
-        sized = materialize(members.join(members.groupBy("bucket").count().where("count > 1"), "bucket"))
+        sizes = members.groupBy("bucket").count().where("count > 1")
+        sized = materialize(lookup(members, sizes, "bucket", spread_by="fingerprint"))
         small = sized.where(F.col("count") <= bucket_size).select("bucket", "side", "fingerprint")
         links.append(small.join(small.toDF("its_bucket", "its_side", "other"), F.expr(is_link)))
         crowded = sized.where(F.col("count") > bucket_size)
