@@ -21,11 +21,6 @@ def top(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:
     return rows.orderBy(*order).limit(size).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def series(rows: DataFrame, *periods: str) -> DataFrame:
-    """A result with one row per hour, day or month, in the order of time. It is short, so one task sorts it."""
-    return rows.coalesce(1).sortWithinPartitions(*periods)
-
-
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], size: int) -> DataFrame:
     """The first ``size`` rows of each group in ``order``, with their ``rank``.
 

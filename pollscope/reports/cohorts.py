@@ -7,7 +7,6 @@ from pollscope.functions import named
 from pollscope.functions.lists import day_list
 from pollscope.functions.times import day_of, week_of
 from pollscope.operators.joins import broadcast_if_few, join_large, lookup, union_all
-from pollscope.operators.ranking import series
 from pollscope.sources import Exports, Warehouse
 
 MISSION_FRIENDS = 32
@@ -49,7 +48,7 @@ def onboarding_mission(
     winners = Warehouse(spark, target).publish("mission_winners", build_mission_winners(users, links, friends, days))
     completed = winners.groupBy("signup_week").agg(*named(completed_count="count(*)"))
     weeks = _cohort_sizes(users, "user_count").join(completed, "signup_week", "left").fillna(0)
-    return series(weeks.withColumn("completion_share", F.expr("completed_count / user_count")), "signup_week")
+    return weeks.withColumn("completion_share", F.expr("completed_count / user_count")).orderBy("signup_week")
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,6 +69,6 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(*named(attending_users="count_if(attends)", voting_users="count_if(votes)", active_users="count(*)"))
     )
     sized = counts.join(broadcast_if_few(_cohort_sizes(users, "cohort_size")), "signup_week")
-    return series(sized, "signup_week", "week_number").selectExpr(
+    return sized.orderBy("signup_week", "week_number").selectExpr(
         "signup_week", "week_number", "cohort_size", *counts.columns[2:], "active_users / cohort_size AS retention"
     )

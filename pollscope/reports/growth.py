@@ -7,7 +7,6 @@ from pollscope.functions import named
 from pollscope.functions.numbers import correlation, percentage
 from pollscope.functions.times import day_of, month_label, month_of
 from pollscope.operators.joins import union_all
-from pollscope.operators.ranking import series
 from pollscope.sources import Exports
 
 
@@ -33,7 +32,7 @@ def _monthly_spending(exports: Exports) -> DataFrame:
 
 def monthly_vote_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track votes per month against the running headcount: all signups so far minus all withdrawals so far."""
-    return series(_votes_and_headcount(Exports(spark, source_dir)), "month").select(
+    return _votes_and_headcount(Exports(spark, source_dir)).orderBy("month").select(
         month_label("month").alias("year_month"),
         "vote_count",
         "headcount",
@@ -43,7 +42,7 @@ def monthly_vote_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_point_use(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how often and how many points are spent each month."""
-    spending = series(_monthly_spending(Exports(spark, source_dir)), "month")
+    spending = _monthly_spending(Exports(spark, source_dir)).orderBy("month")
     return spending.select(month_label("month").alias("year_month"), "use_count", "total_used_points")
 
 
@@ -61,7 +60,7 @@ def monthly_signups_withdrawals(spark: SparkSession, source_dir: str) -> DataFra
     """Compare signups with withdrawals in each month that had signups, and flag the months in which the app shrank."""
     exports = Exports(spark, source_dir)
     months = _monthly_counts(signup_count=exports["app_users"], withdrawals=exports.log("withdrawal"))
-    return series(months.where("signup_count > 0"), "month").select(
+    return months.where("signup_count > 0").orderBy("month").select(
         month_label("month").alias("year_month"),
         "signup_count",
         *named(withdrawal_count="nullif(withdrawals, 0)", is_shrinking="withdrawals > signup_count"),
@@ -72,7 +71,7 @@ def daily_signups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count new accounts per day, to show the launch wave and its decay."""
     users = Exports(spark, source_dir)["app_users"]
     days = users.groupBy(day_of("created_at").alias("signup_date")).agg(*named(signup_count="count(*)"))
-    return series(days, "signup_date")
+    return days.orderBy("signup_date")
 
 
 def withdrawal_reasons(spark: SparkSession, source_dir: str) -> DataFrame:

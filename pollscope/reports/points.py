@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollscope.functions import named
 from pollscope.functions.numbers import percentage
 from pollscope.operators.joins import attach_details, join_large
-from pollscope.operators.ranking import leaderboards, series, top
+from pollscope.operators.ranking import leaderboards, top
 from pollscope.plans.impressions import question_texts
 from pollscope.plans.inputs import Inputs
 from pollscope.plans.users import build_accounts
@@ -57,7 +57,7 @@ def hourly_points(spark: SparkSession, source_dir: str) -> DataFrame:
         .transform(join_large, vote_roles(votes), OWNER_KEY)
         .groupBy("hour")
         .agg(*named(booking_count="sum(bookings)", delta_point="coalesce(sum(net), 0)"))
-        .transform(series, "hour")
+        .orderBy("hour")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pollscope.defaults import REPORT_DAY, RUN_DAY
 from pollscope.functions import named
 from pollscope.operators.joins import attach_details, union_all
-from pollscope.operators.ranking import leaderboards, series, top
+from pollscope.operators.ranking import leaderboards, top
 from pollscope.operators.summaries import describe, value_shares
 from pollscope.plans.inputs import Inputs
 from pollscope.plans.question_metrics import METRICS, question_metrics_daily
@@ -78,7 +78,7 @@ def hourly_votes_skips(
 ) -> DataFrame:
     """Show how many questions are answered or skipped, by the hour of day at which their set was dealt."""
     impressions = Inputs(spark, source_dir, target, placeholders).impressions()
-    return series(_count_outcomes(impressions, F.expr("hour(created_at_set) AS hour")), "hour")
+    return _count_outcomes(impressions, F.expr("hour(created_at_set) AS hour")).orderBy("hour")
 
 
 def impression_outcome_shares(
