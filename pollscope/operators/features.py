@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollscope.functions import ColumnOrName, as_column
+from pollscope.functions import ColumnOrName, as_column, named
 from pollscope.functions.numbers import settled
 from pollscope.functions.vectors import constant_array, dot
 
@@ -74,9 +74,9 @@ def standardize(
     scales = np.array([variance**-0.5 if variance > 0 else 0.0 for variance in covariance.diagonal()])
 
     indicators = F.transform(constant_array(levels, "string"), lambda level: level.eqNullSafe(category).cast("double"))
-    centre, scale = constant_array(map(settled, means)), constant_array(map(settled, scales))
     vector = F.concat(F.expr(f"array({', '.join(values)})"), indicators)
-    scaled = raw.withColumn("vector", F.transform(vector, lambda x, at: (x - centre[at]) * scale[at] + 0.0))
+    terms = F.arrays_zip(*named(mean=constant_array(map(settled, means)), scale=constant_array(map(settled, scales))))
+    scaled = raw.withColumn("vector", F.zip_with(vector, terms, lambda x, by: (x - by["mean"]) * by["scale"] + 0.0))
     names = [*features, *(f"{indicators_of}_{level}" for level in levels)]
     return Features(scaled, names, np.round(covariance * np.outer(scales, scales), 12))
 
