@@ -12,6 +12,7 @@ from pollscope.session import materialize
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+_COMPRESSION_MARGIN = 100
 _MAX_PUSHED_KEYS = 10_000
 _MAX_PUSHED_SPANS = 32
 _RANGE_BITS = 4
@@ -89,10 +90,19 @@ class IdFilter:
         return near.join(self._ranges, F.expr(f"{id_column} >> {self._shift} = _range"), "semi")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _looks_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """The estimate goes by compressed bytes, so rows that look small are measured unless it leaves a wide margin."""
+    has_margin = _estimated_bytes(rows) * _COMPRESSION_MARGIN <= MAX_BROADCAST_BYTES
+    return _looks_small(rows) and (has_margin or _measures_small(rows.coalesce(1)))
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -124,8 +134,7 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")
-    # The estimate goes by compressed bytes, which say little of texts, so those are measured.
-    if _looks_small(dimension) and (not _variable_sizes(dimension) or _measures_small(dimension.coalesce(1))):
+    if _is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
     hot = F.broadcast(_hot_keys(facts if keys_like is None else keys_like, key))

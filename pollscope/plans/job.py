@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from pollscope.operators.quality import count_rows
+from pollscope.session import side_by_side
 from pollscope.sources import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,8 +29,12 @@ def run_job(
     warehouse: Warehouse, table: str, rows: DataFrame, inputs: Mapping[str, DataFrame], run_day: date | None = None
 ) -> JobReport:
     """Publish ``rows`` as ``table``, and log how many there are and how many each input has."""
-    stored = warehouse.publish(table, rows, run_day)
-    read = dict(count_rows({**inputs, table: stored}).collect())
-    written = read.pop(table)
+    output = Observation()
+    stored, read = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.publish(table, rows.observe(output, F.count("*").alias("rows")), run_day),
+        lambda: dict(count_rows(inputs).collect()),
+    )
+    written = output.get["rows"]
     log.info("%s: wrote %d rows, read %s", table, written, read)
     return JobReport(table, stored, read, written)

@@ -78,7 +78,9 @@ def hourly_votes_skips(
 ) -> DataFrame:
     """Show how many questions are answered or skipped, by the hour of day at which their set was dealt."""
     impressions = Inputs(spark, source_dir, target, placeholders).impressions()
-    return _count_outcomes(impressions, F.expr("hour(created_at_set) AS hour")).orderBy("hour")
+    hours = _count_outcomes(impressions, F.expr("hour(created_at_set) AS hour"))
+    # Twenty-four rows are not worth the sampling and the shuffle of a distributed sort.
+    return hours.coalesce(1).sortWithinPartitions("hour")
 
 
 def impression_outcome_shares(

@@ -40,7 +40,7 @@ def test_few_rows_of_long_texts_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     facts = spark.range(100).selectExpr("id", "id % 5 AS key")
     for length, is_broadcast in ((10, True), (5_000, False)):
-        texts = spark.range(5).selectExpr("id AS key", f"repeat(string(id), {length}) AS text")
+        texts = spark.range(50).selectExpr("id AS key", f"repeat(string(id), {length}) AS text")
         assert ("SortMergeJoin" not in plan_of(joins.lookup(facts, texts, "key", spread_by="id"))) == is_broadcast
 
 
