@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollscope.llm.corpus import stored
 from pollscope.operators.joins import lookup
-from pollscope.session import materialize
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -36,7 +36,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     gathered, and the number of edges never grows.
     """
     ends = links.toDF("a", "b").where("a <> b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    edges = stored(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = stored(_small_star(stored(_large_star(edges), "edges")), "edges")
     return edges.toDF("node", "root")

@@ -32,7 +32,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into a compressed table in the shared folder, for results too large to checkpoint raw."""
+    """Compute ``rows`` once, into a compressed table in the shared folder.
+
+    It serves results too large to checkpoint raw, and loops of joins: a checkpoint inherits its plan's size estimate,
+    which every pass would square, while a table has its real size.
+    """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

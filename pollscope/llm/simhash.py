@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pollscope.functions.vectors import constant_array
 from pollscope.llm.batches import batch_function, readable
 from pollscope.llm.components import component_roots
-from pollscope.llm.corpus import row_key
+from pollscope.llm.corpus import row_key, stored
 from pollscope.operators.joins import join_large, lookup, union_all
 from pollscope.session import materialize, task_count, unique_name
 
@@ -101,7 +101,7 @@ def fingerprint_links(
     is_link = f"bucket = its_bucket AND side < its_side AND bit_count(fingerprint ^ other) <= {max_distance}"
     links = []
     for level in count():
-        members = materialize(members)
+        members = stored(members, "buckets")
         sizes = members.groupBy("bucket").count().where("count > 1")
         sized = materialize(lookup(members, sizes, "bucket", spread_by="fingerprint"))
         small = sized.where(F.col("count") <= bucket_size).select("bucket", "side", "fingerprint")

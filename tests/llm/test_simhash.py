@@ -54,12 +54,13 @@ def test_signatures_lose_no_link_even_in_crowded_buckets(wide_spark, distance, b
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(2)
-    chain = chance.sample(range(60), 60)
+    chain = chance.sample(range(-400, 0), 400)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 300)), (7, 7)]
     links += [(chance.randrange(600, 800), chance.randrange(600, 800)) for _ in range(120)]
     expected = lowest_reachable({node for link in links for node in link}, links)
-    found = tuples(component_roots(small_frame(spark, links, "a bigint, b bigint")))
-    assert found == sorted((node, root) for node, root in expected.items() if node != root)
+    roots = component_roots(small_frame(spark, links, "a bigint, b bigint"))
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+    assert tuples(roots) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
 def test_groups_in_the_sample_corpus_equal_all_pairs(spark, source_dir, documents):
