@@ -5,6 +5,7 @@ class. Within the class, a piece's probability is its share of the corpus counts
 the whole vocabulary at a cost that allows training on, and scoring, every token of a corpus.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,10 +22,14 @@ CLASSES = 64
 EMBEDDING_ROWS = 2048
 
 _OVERLAP = WINDOW - STRIDE
-_WINDOWS_PER_BATCH = 80
-_MAX_EXPONENT = 30.0
-_DISTANCES = np.arange(_OVERLAP, WINDOW)[:, None] - np.arange(WINDOW)
-_EMBEDDING_CELLS = np.arange(EMBEDDING_ROWS * WIDTH).reshape(-1, WIDTH)
+_WINDOWS_PER_BATCH, _PRODUCT_BLOCKS = 80, 8
+# NumPy raises 2 to a power twice as fast as e.
+_LOG2_E = 1 / math.log(2)
+_MAX_EXPONENT = 30 * _LOG2_E
+_IS_PAST = np.tri(STRIDE, WINDOW, _OVERLAP, np.float32).ravel()
+_DISTANCES = (np.arange(_OVERLAP, WINDOW)[:, None] - np.arange(WINDOW)).clip(0).ravel()
+_ONES = np.ones(max(WINDOW, WIDTH, CLASSES), np.float32)
+_EMBEDDING_PAIRS = np.arange(EMBEDDING_ROWS * WIDTH // 2).reshape(EMBEDDING_ROWS, -1)
 _SHAPES = {
     "embedding": (EMBEDDING_ROWS, WIDTH),
     "query": (WIDTH, WIDTH),
@@ -50,9 +55,9 @@ class Windows(NamedTuple):
 
     def batches(self, order: np.ndarray) -> Iterator["Windows"]:
         """The windows in that order, a batch at a time."""
+        ids, is_scored = self.ids.take(order, axis=0), self.is_scored.take(order, axis=0)
         for start in range(0, len(order), _WINDOWS_PER_BATCH):
-            chosen = order[start : start + _WINDOWS_PER_BATCH]
-            yield Windows(self.ids[chosen], self.is_scored[chosen])
+            yield Windows(ids[start : start + _WINDOWS_PER_BATCH], is_scored[start : start + _WINDOWS_PER_BATCH])
 
 
 def cut_windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[Windows, np.ndarray]:
@@ -63,13 +68,36 @@ def cut_windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[Windows
     lengths = np.diff(offsets)
     counts = lengths // STRIDE + 1
     firsts, bases = offsets_of(counts), offsets_of(counts * STRIDE + _OVERLAP + 1)
-    padded = np.full(bases[-1], end, np.int32)
+    padded = np.full(bases[-1], end, np.intp)
     padded[np.arange(len(ids)) + (bases[:-1] + _OVERLAP + 1 - offsets[:-1]).repeat(lengths)] = ids
     done = (np.arange(firsts[-1]) - firsts[:-1].repeat(counts)) * STRIDE
     windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)[bases[:-1].repeat(counts) + done]
     return Windows(windows, np.arange(STRIDE) <= (lengths.repeat(counts) - done)[:, None]), firsts
 
 
+class _Activations(NamedTuple):
+    """A batch's class ``odds``, and the steps to them, which the gradient needs.
+
+    Neither softmax is normalised. Its division is applied to the narrow factors of the products that use it.
+    """
+
+    odds: np.ndarray
+    rows: np.ndarray
+    keys: np.ndarray
+    key_columns: np.ndarray
+    own: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    attention_scale: np.ndarray
+    context: np.ndarray
+    hidden: np.ndarray
+
+
+def _by_window(rows: np.ndarray) -> np.ndarray:
+    """One matrix per window. Products of such small matrices stay in the cache and are not copied first."""
+    return rows.reshape(-1, STRIDE, rows.shape[-1])
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """Per piece id its embedding row, its class and its log share of the class, and the flat ``parameters``."""
@@ -104,30 +132,33 @@ class AttentionModel:
         rows = np.where(ranks < own_rows, ranks, own_rows + ranks % own_rows)
         return cls(rows, classes, np.log(smoothed / class_mass[classes]), parameters)
 
-    def _forward(self, named: dict[str, np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The unnormalised class probabilities of each target, then what the gradient needs."""
-        keys = named["embedding"].take(self.rows.take(ids[:, :-1]), axis=0)
-        own = keys[:, _OVERLAP:].reshape(-1, WIDTH)
-        queries = (own @ named["query"]).reshape(-1, STRIDE, WIDTH)
-        attention = queries @ keys.transpose(0, 2, 1)
-        np.exp(attention.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=attention), out=attention)
-        attention *= np.exp(named["distance"])[_DISTANCES] * (_DISTANCES >= 0)
-        flat = attention.reshape(-1, WINDOW)
-        flat *= (1 / (flat @ np.ones(WINDOW, flat.dtype)))[:, None]
+    def _forward(self, named: dict[str, np.ndarray], ids: np.ndarray) -> _Activations:
+        rows = self.rows.take(ids[:, :-1])
+        keys = named["embedding"].take(rows, axis=0)
+        key_columns, own = keys.transpose(0, 2, 1).copy(), keys[:, _OVERLAP:].reshape(-1, WIDTH)
+        queries = _by_window(own @ named["query"])
+        attention = (queries * _LOG2_E) @ key_columns
+        np.exp2(attention.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=attention), out=attention)
+        attention.reshape(len(ids), -1)[:] *= np.exp(named["distance"]).take(_DISTANCES) * _IS_PAST
+        scale = (1 / (attention.reshape(-1, WINDOW) @ _ONES[:WINDOW]))[:, None]
         context = (attention @ keys).reshape(-1, WIDTH)
-        hidden = np.tanh(own @ named["own"] + context @ named["value"])
+        context *= scale
+        hidden = own @ named["own"]
+        hidden += context @ named["value"]
+        np.tanh(hidden, out=hidden)
         # The first unit is constant, which makes the first row of the output weights a bias.
         hidden[:, 0] = 1
-        odds = hidden @ named["output"]
-        return np.exp(odds, out=odds), keys, own, queries, attention, context, hidden
+        odds = (_by_window(hidden) @ (named["output"] * _LOG2_E)).reshape(-1, CLASSES)
+        np.exp2(odds, out=odds)
+        return _Activations(odds, rows, keys, key_columns, own, queries, attention, scale, context, hidden)
 
     def _class_cells(self, targets: np.ndarray) -> np.ndarray:
         return self.classes.take(targets) + np.arange(0, len(targets) * CLASSES, CLASSES)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability, given the ids before it; zero for padding."""
-        odds, targets = self._forward(_named(self.parameters), windows.ids)[0], windows.ids[:, -STRIDE:].ravel()
-        of_class = odds.take(self._class_cells(targets)) / (odds @ np.ones(CLASSES, odds.dtype))
+        odds, targets = self._forward(_named(self.parameters), windows.ids).odds, windows.ids[:, -STRIDE:].ravel()
+        of_class = odds.take(self._class_cells(targets)) / (odds @ _ONES[:CLASSES])
         return (np.log(of_class) + self.log_shares.take(targets)).reshape(-1, STRIDE) * windows.is_scored
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -138,33 +169,39 @@ class AttentionModel:
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the targets' summed negative log probability."""
-        named, gradient = _named(self.parameters), np.empty_like(self.parameters)
+        named, gradient = _named(self.parameters), np.zeros(len(self.parameters), self.parameters.dtype)
         slopes = _named(gradient)
-        odds, keys, own, queries, attention, context, hidden = self._forward(named, windows.ids)
+        activations = self._forward(named, windows.ids)
+        odds, rows, keys, key_columns, own, queries, attention, scale, context, hidden = activations
 
-        # The softmax's division is applied to the narrow factors of the products, not to the wide one.
-        totals = odds @ np.ones(CLASSES, odds.dtype)
+        totals = odds @ _ONES[:CLASSES]
         odds.ravel()[self._class_cells(windows.ids[:, -STRIDE:].ravel())] -= totals
-        scale = (windows.is_scored.ravel() / totals)[:, None]
-        slopes["output"][:] = (hidden * scale).T @ odds
-        d_hidden = (odds @ named["output"].T) * scale * (1 - hidden * hidden)
+        weight = (windows.is_scored.ravel() / totals)[:, None] * _ONES[:WIDTH]
+        weighted, blocks = hidden * weight, math.gcd(len(keys), _PRODUCT_BLOCKS)
+        products = weighted.reshape(blocks, -1, WIDTH).transpose(0, 2, 1) @ odds.reshape(blocks, -1, CLASSES)
+        products.sum(axis=0, out=slopes["output"])
+        d_hidden = (_by_window(odds) @ named["output"].T.copy()).reshape(-1, WIDTH)
+        weight -= np.multiply(weighted, hidden, out=weighted)
+        d_hidden *= weight
         slopes["own"][:], slopes["value"][:] = own.T @ d_hidden, context.T @ d_hidden
 
-        d_context = d_hidden @ named["value"].T
-        baseline = np.einsum("td,td->t", d_context, context).reshape(-1, STRIDE, 1)
-        d_context = d_context.reshape(queries.shape)
-        d_scores = d_context @ keys.transpose(0, 2, 1)
-        d_scores -= baseline
+        d_context = d_hidden @ named["value"].T.copy()
+        d_context *= scale
+        d_scores = _by_window(d_context) @ key_columns
+        d_scores -= (np.multiply(context, d_context, out=context) @ _ONES[:WIDTH]).reshape(-1, STRIDE, 1)
         d_scores *= attention
-        slopes["distance"][:] = np.bincount(_DISTANCES.clip(0).ravel(), d_scores.sum(axis=0).ravel())
+        slopes["distance"][:] = np.bincount(_DISTANCES, d_scores.sum(axis=0).ravel())
         d_queries = (d_scores @ keys).reshape(-1, WIDTH)
         slopes["query"][:] = own.T @ d_queries
 
-        d_keys = attention.transpose(0, 2, 1) @ d_context
+        d_own = d_hidden @ named["own"].T.copy()
+        d_own += d_queries @ named["query"].T.copy()
+        d_keys = attention.transpose(0, 2, 1) @ _by_window(d_context)
         d_keys += d_scores.transpose(0, 2, 1) @ queries
-        d_keys[:, _OVERLAP:] += (d_hidden @ named["own"].T + d_queries @ named["query"].T).reshape(queries.shape)
-        cells = _EMBEDDING_CELLS.take(self.rows.take(windows.ids[:, :-1]), axis=0)
-        slopes["embedding"].ravel()[:] = np.bincount(cells.ravel(), d_keys.ravel(), EMBEDDING_ROWS * WIDTH)
+        d_keys[:, _OVERLAP:] += _by_window(d_own)
+        # Read as complex numbers, the values are added to their rows two at a time.
+        pairs, cells = np.result_type(gradient, np.complex64), _EMBEDDING_PAIRS.take(rows, axis=0)
+        np.add.at(slopes["embedding"].ravel().view(pairs), cells.ravel(), d_keys.ravel().view(pairs))
         return gradient
 
     def train(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, seed: int) -> int:
@@ -176,12 +213,18 @@ class AttentionModel:
             windows, firsts = cut_windows(ids, offsets, self.end)
             tokens += int(windows.is_scored.sum())
             for batch in windows.batches(random.permutation(firsts[-1])):
-                # The offset keeps the averages of unused rows from decaying into slow subnormal numbers.
-                gradient, steps = self.gradient(batch) + 1e-12, steps + 1
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient * gradient - square)
-                unbiased = rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps)
-                self.parameters[:] -= unbiased * mean / (np.sqrt(square) + 1e-3)
+                # The offset keeps the running sums of unused rows from decaying into slow subnormal numbers.
+                step, steps = self.gradient(batch), steps + 1
+                step += 1e-12
+                mean *= 0.9
+                mean += step
+                square *= 0.99
+                square += np.square(step, out=step)
+                np.sqrt(square, out=step)
+                step += 0.01
+                np.divide(mean, step, out=step)
+                step *= rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps)
+                self.parameters[:] -= step
                 for part in bounded:
                     # With hidden units within one, this keeps every exponential finite in single precision.
                     part.clip(-80 / WIDTH, 80 / WIDTH, out=part)

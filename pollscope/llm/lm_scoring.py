@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from pollscope.functions import named
 from pollscope.llm.attention import AttentionModel
-from pollscope.llm.batches import Step, WordCache, batch_function, offsets_of, readable, slices
+from pollscope.llm.batches import Step, WordCache, Words, as_strings, batch_function, offsets_of, readable, slices
 from pollscope.llm.corpus import row_key, stored
 from pollscope.llm.piece_model import PieceModel
-from pollscope.llm.word_model import count_words, lowered_words, unigram_scores
+from pollscope.llm.word_model import COMMON_WORDS, CommonWords, count_words, lowered_words, unigram_scores
+from pollscope.operators.joins import join_large
 
 # The share of the texts in each phase, and its learning rate. Copies drift apart fastest at first, so the first
 # phases are short.
@@ -33,27 +34,36 @@ def _id_type(vocabulary_size: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
 
 
-def packed_ids(pieces: PieceModel, text_column: str) -> Column:
-    """The subword ids of a text's lower-cased words, packed into bytes."""
-    id_type = _id_type(len(pieces.pieces))
+def _packer(pieces: PieceModel) -> Callable[[Words], pa.Array]:
+    """A function from texts' words to their subword ids, packed into bytes."""
+    id_type, processor = _id_type(len(pieces.pieces)), pieces.processor()
 
-    def prepare() -> Step:
-        processor = pieces.processor()
+    def encode(words: pa.Array) -> pa.Array:
+        ids = processor.encode([" " + word for word in as_strings(words)], num_threads=1)
+        return pa.array(ids, pa.list_(pa.from_numpy_dtype(id_type)))
+
+    def pack(words: Words) -> pa.Array:
+        lists = words.concatenated(cache(words.distinct))
+        offsets = pa.py_buffer(lists.offsets.to_numpy() * id_type.itemsize)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, pa.py_buffer(lists.values.to_numpy())])
+
+    cache = WordCache(encode)
+    return pack
 
-        def encode(words: pa.Array) -> pa.Array:
-            ids = processor.encode([" " + word for word in words.to_pylist()], num_threads=1)
-            return pa.array(ids, pa.list_(pa.from_numpy_dtype(id_type)))
 
-        cache = WordCache(encode)
+def _read_words(text_column: str, pieces: PieceModel, common: CommonWords) -> Column:
+    """What both models need of a text, from one pass over it: its packed ``ids``, and the fields of ``common``."""
 
-        def step(texts: pa.Array) -> list[list[bytes]]:
+    def prepare() -> Step:
+        pack = _packer(pieces)
+
+        def step(texts: pa.Array) -> list:
             words = lowered_words(texts)
-            lists = words.concatenated(cache(words.distinct))
-            return [[ids.tobytes() for ids in np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1])]]
+            return [pack(words), *common(words)]
 
         return step
 
-    return batch_function(prepare, "ids binary")(readable(text_column))["ids"]
+    return batch_function(prepare, f"ids binary, {CommonWords.FIELDS}")(readable(text_column))
 
 
 def _unpack(packed: pa.Array, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +97,7 @@ def _train_phase(model: AttentionModel, texts: DataFrame, rate: float, seed: int
 
 
 def train_attention_model(texts: DataFrame, vocabulary_size: int, epochs: int = 1, seed: int = 0) -> AttentionModel:
-    """Fit the model to all ``packed_ids`` in the column ``ids``. Without texts it stays as it was initialised."""
+    """Fit the model to all packed subword ids in the column ``ids``. Without texts it stays as it was initialised."""
 
     def count_pieces(parts: _Slices) -> np.ndarray:
         counts = np.zeros(vocabulary_size + 1, np.int64)
@@ -106,7 +116,7 @@ def train_attention_model(texts: DataFrame, vocabulary_size: int, epochs: int =
 
 
 def attention_score(model: AttentionModel, ids: Column) -> Column:
-    """The model's log10 probability of the text with these ``packed_ids``."""
+    """The model's log10 probability of the text with these packed subword ids."""
 
     def step(packed: pa.Array) -> list[np.ndarray]:
         return [model.score(*_unpack(packed, model.end))]
@@ -122,6 +132,7 @@ def score_documents(
     text_column: str = "text",
     epochs: int = 1,
     seed: int = 0,
+    common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score the whole text of every row.
 
@@ -132,14 +143,13 @@ def score_documents(
     """
     held_out = F.coalesce(held_out, F.lit(False))
     counts = count_words(docs.where(~held_out), text_column)
-    baseline = stored(unigram_scores(docs, counts, id_column, text_column), "base_scores")
-
-    key, ids = row_key(id_column, text_column), packed_ids(pieces, text_column)
-    texts = stored(docs.select(key.alias("key"), held_out.alias("held_out"), ids.alias("ids")), "subword_ids")
+    words = _read_words(text_column, pieces, CommonWords(counts, common_words))
+    scanned = docs.select(*named(key=row_key(id_column, text_column), held_out=held_out, words=words))
+    texts = stored(scanned.select("key", "held_out", "words.*"), "subword_ids")
     model = train_attention_model(texts.where("NOT held_out"), len(pieces.pieces), epochs, seed)
     n_pieces = f"length(ids) div {_id_type(model.end).itemsize} + 1"
     scored = texts.select("key", "held_out", *named(score=attention_score(model, F.col("ids")), n_pieces=n_pieces))
-    return scored.join(baseline, "key").select(
+    return join_large(scored, unigram_scores(texts, counts), "key").select(
         F.col("key.id").alias(id_column),
         "held_out",
         "n_tokens",

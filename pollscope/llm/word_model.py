@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollscope.functions import named
-from pollscope.llm.batches import Words, as_lists, batch_function, places_in, readable, slices
-from pollscope.llm.corpus import row_key, stored
-from pollscope.operators.joins import join_large
+from pollscope.llm.batches import Words, as_lists, places_in, readable, slices
+from pollscope.llm.corpus import stored
+from pollscope.operators.joins import lookup
 
 SMOOTHING = 0.5
 # The most frequent short words travel with the tasks, a few megabytes at most. All other words are joined.
@@ -63,38 +64,38 @@ def count_words(docs: DataFrame, text_column: str = "text") -> WordCounts:
     return WordCounts(table, *(total or 0 for total in totals))
 
 
-def unigram_scores(
-    docs: DataFrame,
-    counts: WordCounts,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    common_words: int = COMMON_WORDS,
-) -> DataFrame:
-    """Per distinct row ``key``: ``n_tokens``, ``n_known`` and ``base_score``, the text's log10 probability.
+class CommonWords:
+    """Scores the frequent words of texts where they are read, and hands on the ``rare`` ones."""
 
-    One more word than were counted stands for all unknown ones.
-    """
-    short = counts.table.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    # Powers of two of the counts tell how far down the list may go, without sorting the vocabulary.
-    bands = sorted(short.groupBy(F.floor(F.log2("count"))).count().collect(), reverse=True)
-    fitting = [band for (band, _), total in zip(bands, np.cumsum([n for _, n in bands])) if total <= common_words]
-    common = short.where(F.floor(F.log2("count")) >= min(fitting, default=64)).toArrow()
-    known, frequencies = common["word"].combine_chunks(), np.append(common["count"].to_numpy(), 0)
-
-    def step(texts: pa.Array) -> list:
-        words = lowered_words(texts)
-        places = places_in(known, words.distinct)
+    FIELDS = "n_words bigint, common_sum double, rare array<string>"
+
+    def __init__(self, counts: WordCounts, limit: int = COMMON_WORDS):
+        short = counts.table.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+        # Powers of two of the counts tell how far down the list may go, without sorting the vocabulary.
+        band = F.floor(F.log2("count"))
+        sizes = dict(sorted(short.groupBy(band).count().collect(), reverse=True))
+        fitting = [power for power, total in zip(sizes, accumulate(sizes.values()), strict=True) if total <= limit]
+        common = short.where(band >= min(fitting, default=64)).toArrow()
+        self._words = common["word"].combine_chunks()
+        # A word that is not found has the place -1, and so adds the zero at the end.
+        self._logs = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0.0)
+
+    def __call__(self, words: Words) -> list:
+        places = places_in(self._words, words.distinct)
         rare = words.only(places < 0)
-        common_sum = words.sums(np.log10(frequencies[places] + SMOOTHING) * (places >= 0))
-        return [np.diff(words.offsets), common_sum, as_lists(rare.distinct.take(rare.index), rare.offsets)]
+        rare_lists = as_lists(rare.distinct.take(rare.index), rare.offsets)
+        return [np.diff(words.offsets), words.sums(self._logs[places]), rare_lists]
+
 
-    split = batch_function(lambda: step, "n_words bigint, common_sum double, rare array<string>")
-    scanned = docs.select(row_key(id_column, text_column).alias("key"), split(readable(text_column)).alias("parts"))
-    scanned = stored(scanned.select("key", "parts.*"), "word_scores")
+def unigram_scores(scanned: DataFrame, counts: WordCounts) -> DataFrame:
+    """From rows with the fields of ``CommonWords``, per distinct ``key``: ``n_tokens``, ``n_known`` and ``base_score``.
 
+    The score is the text's log10 probability. One more word than were counted stands for all unknown ones.
+    """
     uses = scanned.select("key", F.explode("rare").alias("word"))
     gain = f"log10(count + {SMOOTHING}) - log10({SMOOTHING})"
-    found = join_large(uses, counts.table, "word").groupBy("key").agg(*named(hits="count(*)", gain=f"sum({gain})"))
+    counted = lookup(uses, counts.table, "word", spread_by="key")
+    found = counted.groupBy("key").agg(*named(hits="count(*)", gain=f"sum({gain})"))
     texts = scanned.groupBy("key").agg(
         *named(copies="count(*)", n_words="max(n_words)", common_sum="max(common_sum)", n_rare="max(size(rare))")
     )

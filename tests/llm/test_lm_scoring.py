@@ -12,7 +12,6 @@ from pollscope.llm import queries
 from pollscope.llm.attention import STRIDE, WINDOW, AttentionModel, cut_windows
 from pollscope.llm.batches import offsets_of
 from pollscope.llm.lm_scoring import score_documents
-from pollscope.llm.word_model import count_words, unigram_scores
 from tests.llm.support import ODD_TEXTS, by_id, docs_of
 from tests.support import tuples
 
@@ -72,13 +71,14 @@ def test_the_gradient_equals_finite_differences(model):
 
 
 @pytest.mark.parametrize("common_words", [0, 30, 10**6])
-def test_base_scores_are_exact_however_many_words_travel_with_the_tasks(spark, documents, common_words):
+def test_base_scores_are_exact_however_many_words_travel_with_the_tasks(spark, documents, pieces, common_words):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "long" * 50, "LONG" * 50, *documents.text[:30]]
     docs = docs_of(spark, texts)
-    counts = count_words(docs.where("doc_id % 3 != 0"))
-    scores = unigram_scores(docs.union(docs.where("doc_id < 25")), counts, common_words=common_words)
-    expected = plain_scores(texts, [text for number, text in enumerate(texts) if number % 3])
-    assert [row[1:] for row in tuples(scores, "key.id", "n_tokens", "n_known", "base_score")] == expected
+    repeated = docs.union(docs.where("doc_id < 25"))
+    scores = score_documents(repeated, pieces, F.col("doc_id") % 3 == 0, common_words=common_words)
+    ids = sorted([*range(len(texts)), *range(25)])
+    expected = plain_scores([texts[number] for number in ids], [texts[number] for number in ids if number % 3])
+    assert [row[1:] for row in tuples(scores, "doc_id", "n_tokens", "n_known", "base_score")] == expected
 
 
 def test_the_sample_corpus_is_scored_from_its_training_fold(spark, source_dir, documents):
