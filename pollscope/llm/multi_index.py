@@ -266,7 +266,8 @@ def build_multi_index(
         return [quantiser.cells(_matrix(lists, quantiser.dimensions))]
 
     placed = materialize(with_fields(vectors, batch_function(lambda: quantise, "cell int")(F.col("vector"))))
-    filled = placed.groupBy("cell").agg(*named(held="count(*)", kinds="count(DISTINCT kind)")).toArrow()
+    copies = placed.groupBy("cell", "kind").count()
+    filled = copies.groupBy("cell").agg(*named(held="sum(count)", kinds="count(*)")).toArrow()
     cells, (held, kinds) = filled["cell"].to_numpy(), np.zeros((2, len(quantiser.first) * len(quantiser.second)), int)
     held[cells], kinds[cells] = filled["held"].to_numpy(), filled["kinds"].to_numpy()
 
