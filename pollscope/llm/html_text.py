@@ -191,8 +191,8 @@ def render_page(page: str) -> tuple[str | None, str]:
 def with_page_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add each whole page's ``title`` and its visible ``text``.
 
-    Left out are scripts, templates, comments, fallback content, and what a ``hidden`` attribute or an inline style
-    hides; style sheets are not applied. Broken markup is repaired. A null or empty page has no title and an empty
+    Left out are scripts, templates, comments, fallback content, and what a ``hidden`` attribute, an inline style or
+    the page's own style sheets hide. Broken markup is repaired. A null or empty page has no title and an empty
     text. Rows are handled one by one without a shuffle, and columns of the two names are replaced.
     """
 

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+from pollscope.llm.html_styles import StyleSheets
+
 # As in browsers, elements nested deeper than this are attached beside their parent. Their text is kept.
 MAX_DEPTH = 120
 
@@ -55,7 +57,7 @@ _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*:\s*([
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A tag, its attributes, the layout properties of its inline style, and the elements and texts inside it."""
+    """A tag, its attributes, the layout properties of its style, and the elements and texts inside it."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
@@ -106,6 +108,7 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self.open = [Element("body")]
         self.title: str | None = None
+        self.sheets = StyleSheets()
         # Formatting elements that were ended by implication; they open again around what follows.
         self._interrupted: list[Element] = []
 
@@ -200,11 +203,22 @@ class _TreeBuilder:
         parent = self.open[-1].tag
         if parent == "title" and self.title is None and not self._depth_of(("svg",), frozenset()):
             self.title = " ".join(text.split())
+        elif parent == "style" and not self._depth_of(("template",), frozenset()):
+            self.sheets.add(text, self.open[-1].attributes.get("media", ""))
         if not (parent in _HOLDS_ONLY_TABLE_PARTS and text.isspace()):
             self._resume_formatting()
             self._attach(text)
 
 
+def _apply_sheets(body: Element, sheets: StyleSheets) -> None:
+    """Give every element in the body the style that the sheets have for it. Its inline style prevails."""
+    pending = list(body.children)
+    while pending:
+        if not isinstance(element := pending.pop(), str):
+            element.style = sheets.style_of(element.tag, element.attributes) | element.style
+            pending += element.children
+
+
 def parse(page: str) -> tuple[Element, str | None]:
     """The body of any string read as HTML, and its title if it has one."""
     builder = _TreeBuilder()
@@ -212,4 +226,6 @@ def parse(page: str) -> tuple[Element, str | None]:
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     for kind, tag, content in _tokens(page):
         handlers[kind](tag, content)
+    if builder.sheets.hide_anything:
+        _apply_sheets(builder.open[0], builder.sheets)
     return builder.open[0], builder.title

@@ -40,6 +40,15 @@ HIDDEN = [
     "<p><b hidden>no<p>no</b>yes",
     "<b hidden><p>no</b>yes</p>",
     '<a title="1 > no" href=x>yes</a><dialog>no</dialog><a href="no',
+    "<style>.ad, #top { display: none } /* b {display:none} */</style><p class='x ad'>no<p id=top>no<p><b>yes",
+    "<div class=a>no</div><p class=a>yes</p><style>@import 'x'; DIV.a{display:none} div{display:block}</style>",
+    "<style>.a{display:none!important} #b{display:block}</style><p class=a id=b>no<p class=A>yes",
+    "<style>.a{visibility:hidden} .b{visibility:visible}</style><p class=a>no<i class=b>yes</i>",
+    "<style>.tab{display:none} main > .on{display:block}</style><main><p class=tab>no<p class='tab on'>yes",
+    r"<style>.h{display:none} @media (width>1px){.md\:b{display:block}}</style><p class=h>no<p class='h md:b'>yes",
+    "<style>p{display:none}</style><p>no<p style='display:block'>yes",
+    "<style>@media print{p{display:none}} nav p, p:hover, i:not(a, p, b){display:none}</style><p>yes",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>yes",
 ]
 
 
