@@ -18,7 +18,7 @@ from pollscope.functions.vectors import constant_array
 from pollscope.llm.corpus import WORD
 from pollscope.operators.joins import broadcast_if_few, join_large, join_null_safe
 from pollscope.operators.ranking import number_rows, running_total
-from pollscope.session import materialize, small_frame, unique_name
+from pollscope.session import materialize, unique_name
 
 SHARD_WORDS = 2**24
 MIN_SHARDS = 8
@@ -66,8 +66,9 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if not values or not all(0 <= weight < math.inf for weight in values):
         raise ValueError("Give at least one weight, and none that is negative or infinite.")
     if isinstance(weights, Mapping):
-        given = small_frame(sources.sparkSession, zip(weights, values, strict=True), "source string, weight double")
-        return join_null_safe(sources, given, ["source"], "left").fillna(0.0, ["weight"])
+        listed = F.arrays_zip(*named(source=constant_array(weights, "string"), weight=constant_array(values)))
+        own = F.filter(listed, lambda entry: entry["source"].eqNullSafe(F.col("source")))
+        return sources.withColumn("weight", F.coalesce(F.get(own, 0)["weight"], F.lit(0.0)))
     weight = constant_array(values)[((F.col("position") - 1) % len(values)).cast("int")]
     return number_rows(sources, [F.asc_nulls_last("source")]).select(*sources.columns, weight.alias("weight"))
 

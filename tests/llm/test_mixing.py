@@ -50,6 +50,11 @@ def test_the_excess_of_full_sources_is_shared_out_again(spark):
     assert tuples(mix.documents().groupBy("source").count()) == [(None, 495), ("B", 20), ("a", 165), ("é", 220)]
 
 
+def test_named_weights_cover_the_null_source_and_leave_out_unnamed_ones(spark):
+    mix = plan_mix(corpus(spark, {None: 400, "a": 400, "b": 200}), {None: 3, "a": 1, "absent": 9}, 0.4)
+    assert tuples(mix.sources) == [(None, 400, 3, 300), ("a", 400, 1, 100), ("b", 200, 0, 0)]
+
+
 def test_shards_are_even_mixed_and_independent_of_the_partitioning(spark, wide_spark, tmp_path):
     sizes, weights = {"hot": 20_000, "small": 4_000, "unwanted": 500}, {"hot": 1, "small": 1}
     mix = plan_mix(corpus(spark, sizes), weights, 16_000 / 24_500, 3)
