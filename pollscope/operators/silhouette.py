@@ -5,14 +5,15 @@ summarises each label's points in a bounded number of small cells, and a second
 cells. A cell holds the points that share their nearest anchor and the magnitude of their distance to it, so remote
 points never blur a dense cell. Its mean distance from a point is taken as the root of the mean squared distance,
 which follows exactly from its centre and variance. A label with no more points than anchors is scored exactly; for
-larger ones the mean silhouette is off by up to about 0.01.
+larger ones the mean silhouette is off by up to about 0.01. Very many labels are taken a block at a time.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollscope.functions import ColumnOrName, named
@@ -24,10 +25,12 @@ from pollscope.operators.sampling import lottery_number
 from pollscope.session import materialize
 
 ANCHORS_PER_LABEL = 128
-MAX_LABELS = 500
+# Bounds what is collected and broadcast at a time. It decides the number of passes, not the result.
+ANCHORS_PER_BLOCK = 500 * ANCHORS_PER_LABEL
 
 _DISTANCES_AT_ONCE = 250_000
 _NOISE = 1e-14
+_SIDES = ["inside", "outside"]
 
 Group = tuple[str, str]
 
@@ -41,15 +44,21 @@ def _tagged(group: Group, length: int, **columns: object) -> pa.RecordBatch:
     return pa.record_batch({"labelling": [group[0]] * length, "label": [group[1]] * length, **columns})
 
 
-def _choose_anchors(points: DataFrame) -> dict[Group, np.ndarray]:
-    """Random points of each group. One with many copies is all but sure to be chosen, and gets a cell to itself."""
-    most = MAX_LABELS * ANCHORS_PER_LABEL
+def _anchor_blocks(points: DataFrame) -> Iterator[dict[Group, np.ndarray]]:
+    """Random points of each group, in blocks of whole groups.
+
+    A point with many copies is all but sure to be chosen, and gets a cell to itself.
+    """
     luck = lottery_number("id", seed=0) / F.col("weight")
-    chosen = top_per_group(points, ["labelling", "label"], [luck, "id"], ANCHORS_PER_LABEL).limit(most + 1)
-    anchors = chosen.toArrow().sort_by("rank")
-    if len(anchors) > most:
-        raise ValueError(f"The silhouette takes at most {MAX_LABELS} labels.")
-    return {group: to_matrix(anchors["vector"].take(positions)) for group, positions in _groups(anchors)}
+    rest = chosen = top_per_group(points, ["labelling", "label"], [luck, "id"], ANCHORS_PER_LABEL)
+    while len(anchors := rest.orderBy("labelling", "label", "rank").limit(ANCHORS_PER_BLOCK + 1).toArrow()):
+        block = {group: to_matrix(anchors["vector"].take(positions)) for group, positions in _groups(anchors)}
+        if len(anchors) <= ANCHORS_PER_BLOCK:
+            yield block
+            return
+        cut_off = max(block)
+        yield {group: vectors for group, vectors in block.items() if group != cut_off}
+        rest = chosen.where(F.array("labelling", "label") >= F.lit(list(cut_off)))
 
 
 def _summarize_cells(points: DataFrame, anchors: dict[Group, np.ndarray]) -> dict[Group, tuple[np.ndarray, ...]]:
@@ -99,15 +108,24 @@ def _distance_sums(vectors: np.ndarray, centres: np.ndarray, variances: np.ndarr
     return np.concatenate(sums)
 
 
-def _score(vectors: np.ndarray, own: Group, cells: dict[Group, tuple[np.ndarray, ...]]) -> np.ndarray:
-    """The silhouettes of vectors that all belong to one group; NaN if their labelling has no other label."""
-    sizes = {group: summary[-1].sum() for group, summary in cells.items() if group[0] == own[0]}
-    if len(sizes) == 1 or sizes[own] == 1:
-        return np.full(len(vectors), np.nan if len(sizes) == 1 else 0.0)
-    inside = _distance_sums(vectors, *cells[own]) / (sizes.pop(own) - 1)
-    outside = np.min([_distance_sums(vectors, *cells[group]) / size for group, size in sizes.items()], axis=0)
-    larger = np.maximum(inside, outside)
-    return np.divide(outside - inside, larger, out=np.zeros(len(vectors)), where=larger > 0)
+def _mean_distances(cells: Broadcast) -> Column:
+    """A point's mean distance from the others ``inside`` its group and from the nearest group ``outside``.
+
+    Either is null if the cells hold no such points.
+    """
+
+    def measure(labellings: pa.Array, labels: pa.Array, lists: pa.Array) -> pa.Array:
+        vectors, (inside, outside) = to_matrix(lists), np.full((2, len(lists)), np.inf)
+        for own, positions in _groups(pa.table({"labelling": labellings, "label": labels})):
+            members = vectors[positions]
+            for group, summary in cells.value.items():
+                if group[0] == own[0] and (others := summary[-1].sum() - (group == own)):
+                    least = inside if group == own else outside
+                    least[positions] = np.minimum(least[positions], _distance_sums(members, *summary) / others)
+        found = [pa.array(means, mask=np.isinf(means)) for means in (inside, outside)]
+        return pa.StructArray.from_arrays(found, _SIDES)
+
+    return F.arrow_udf(measure, "inside double, outside double")("labelling", "label", "vector")
 
 
 def label_silhouettes(points: DataFrame, labellings: Mapping[str, ColumnOrName]) -> DataFrame:
@@ -119,21 +137,16 @@ def label_silhouettes(points: DataFrame, labellings: Mapping[str, ColumnOrName])
     labelled = materialize(points.select("id", "weight", "vector", *named(**labellings)))
     long = labelled.unpivot(["id", "weight", "vector"], list(labellings), "labelling", "label")
     long = long.withColumn("label", F.expr("string(label)")).where("label IS NOT NULL")
-    anchors = _choose_anchors(long)
-    cells = points.sparkSession.sparkContext.broadcast(_summarize_cells(long, anchors) if anchors else {})
-
-    def task_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
-            for group, positions in _groups(batch):
-                total = _score(vectors[positions], group, cells.value) @ weights[positions]
-                yield _tagged(group, 1, size=[weights[positions].sum()], total=[total])
-
-    return (
-        long.mapInArrow(task_scores, "labelling string, label string, size bigint, total double")
-        .groupBy("labelling", "label")
-        .agg(*named(size="sum(size)", silhouette="nanvl(sum(total) / sum(size), NULL)"))
-    )
+    measured = long.withColumns(dict.fromkeys(_SIDES, F.lit(None).cast("double")))
+    for number, anchors in enumerate(_anchor_blocks(long)):
+        in_block = F.array("labelling", "label").between(F.lit(list(min(anchors))), F.lit(list(max(anchors))))
+        cells = points.sparkSession.sparkContext.broadcast(_summarize_cells(long.where(in_block), anchors))
+        measured = (materialize(measured) if number else measured).withColumn("means", _mean_distances(cells))
+        measured = measured.withColumns({side: F.least(side, f"means.{side}") for side in _SIDES}).drop("means")
+
+    score = "nvl2(outside, coalesce(try_divide(outside - inside, greatest(inside, outside)), 0), NULL)"
+    totals = named(size="sum(weight)", silhouette=f"sum(weight * {score}) / sum(weight)")
+    return measured.groupBy("labelling", "label").agg(*totals)
 
 
 def mean_silhouettes(points: DataFrame, labellings: Mapping[str, ColumnOrName]) -> dict[str, float | None]:

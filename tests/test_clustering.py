@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pollscope.operators import kmeans
+from pollscope.operators import kmeans, silhouette
 from pollscope.operators.features import principal_components, standardize
 from pollscope.operators.kmeans import fit_kmeans
 from pollscope.operators.points import point_set
@@ -75,6 +75,16 @@ def test_silhouette_does_not_blur_a_point_that_holds_a_third_of_the_rows(spark):
     assert found["side"] == pytest.approx(brute_force.silhouettes(points, points[:, 0] > 0).mean(), abs=0.003)
 
 
+def test_silhouette_takes_any_number_of_labels_a_block_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "ANCHORS_PER_BLOCK", silhouette.ANCHORS_PER_LABEL)
+    chance = np.random.default_rng(6)
+    labels = np.append(chance.integers(30, size=299), 30)
+    points = chance.normal(labels[:, None], 1, size=(300, 2))
+    exact = brute_force.silhouettes(points, labels)
+    found = dict(tuples(label_silhouettes(frame(spark, points, labels), {"given": "kind"}), "label", "silhouette"))
+    assert found == pytest.approx({str(k): exact[labels == k].mean() for k in range(31)}, abs=1e-6)
+
+
 def test_silhouette_of_lone_points_equal_points_and_a_lone_label(spark):
     rows = frame(spark, [[0.1, 0.7]] * 4 + [[3.0, 4.0]], [0, 0, 1, 1, 2])
     found = tuples(label_silhouettes(rows, {"given": "kind", "single": "if(kind < 2, 0, NULL)"}))
