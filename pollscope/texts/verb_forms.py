@@ -17,6 +17,8 @@ _SOFT = f"(.*{_VOWEL})(?<![ᅢᅦᅬᅵ]|싸)"
 _UNCHANGED = [("(.+)", "$1")]
 _BEFORE_N = [("(.+)드", "$1들"), *_UNCHANGED]
 _OPENED = [
+    # A stem in ㄹ never takes 으, so there the ㄹ stands for ㄷ, as in 깨달은.
+    ("(.+)ᆯ으", "$1ᆮ"),
     (f"(.+{_FINAL})으", "$1"),
     (f"(.+{_VOWEL})으", "$1ᆺ"),
     (f"{_SOFT}우", "$1ᆸ"),

@@ -47,7 +47,7 @@ LEMMATISED = {
     "수줍게 동전을 세어 볼 사람": "수줍다 동전 세다",
     "눈이 예쁜 후배는?": "눈 예쁘다 후배",
 }
-# Also made up, and held out: written after the rules, and no rule or word list was adjusted to them.
+# Also made up, and held out: written after all word lists and all rules but the one that reads ㄹ before 으 as ㄷ.
 HELD_OUT = {
     "창문을 깨끗하게 닦는 사람은?": "창문 깨끗하다 닦다",
     "비밀을 끝까지 숨길 것 같은 친구": "비밀 끝 숨기다",
@@ -131,6 +131,12 @@ def test_verbs_and_nouns_of_held_out_questions(spark, exports_of):
     assert accuracy(found, HELD_OUT, lambda lemma: not lemma.endswith("다")) >= 0.8
 
 
+def test_a_final_that_softens_before_a_vowel_is_restored(spark, exports_of):
+    cases = {"실수를 깨달은 사람": ["실수", "깨닫다"], "소문을 들으면": ["소문", "듣다"]}
+    found = question_lemmas(spark, exports_of(questions=catalogue(cases)))
+    assert dict(tuples(found, "question", "lemmas")) == cases
+
+
 def test_the_stop_lemmas_can_be_replaced(spark, exports_of):
     folder = exports_of(questions=catalogue(["간식을 나눠 줄 것 같은 사람"]))
     assert question_lemmas(spark, folder, stop_lemmas=["간식"]).first().lemmas == ["나누다", "주다", "것"]
