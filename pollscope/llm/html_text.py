@@ -16,12 +16,17 @@ from pollscope.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, PREFORMATT
 CELL_SEPARATOR = " | "
 # Cells are padded to this width at most, so that one long cell does not blow up all other rows. None is cut.
 MAX_COLUMN_WIDTH = 80
+# Gaps and padding may make a table this many times as large. Beyond that it keeps its text but not its alignment.
+MAX_TABLE_GROWTH = 32
 
 _MAX_COLUMN_SPAN = 50
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")
 _SPACES = re.compile(" {2,}")
 
+# Each cell's first column, the column after its last, and its lines.
+_Row = list[tuple[int, int, list[str]]]
+
 
 class _Inherited(NamedTuple):
     is_visible: bool = True
@@ -130,22 +135,33 @@ def _shown(element: Element, inherited: _Inherited, flow: _Flow, parts: tuple[st
             yield child, _inherit(child, inherited)
 
 
-def _grid(table: Element, flow: _Flow, inherited: _Inherited) -> Iterator[list[tuple[int, int, list[str]]]]:
-    """Per row, each cell's first column, the column after its last, and its lines. Cells from above leave gaps."""
+def _grid(table: Element, flow: _Flow, inherited: _Inherited) -> Iterator[_Row]:
+    """A table's rows. Cells that reach down from above leave gaps, as long as these do not swamp the real cells."""
     taken_until: dict[int, int] = {}
+    spare_gaps, no_text = 0, [""]
     for number, (row, of_row) in enumerate(_shown(table, inherited, flow, ("tr", *ROW_GROUPS))):
         cells, column = [], 0
         for cell, of_cell in _shown(row, of_row, flow, tuple(CELLS)):
-            while taken_until.get(column, 0) > number:
-                cells.append((column, column + 1, [""]))
-                column += 1
+            spare_gaps += MAX_TABLE_GROWTH
+            while spare_gaps and taken_until.get(column, 0) > number:
+                cells.append((column, column + 1, no_text))
+                column, spare_gaps = column + 1, spare_gaps - 1
             end = column + min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
-            taken_until |= dict.fromkeys(range(column, end), number + _number(cell, "rowspan", 1))
+            if (height := _number(cell, "rowspan", 1)) > 1:
+                taken_until |= dict.fromkeys(range(column, end), number + height)
             cells.append((column, end, _render_children(cell, _Flow(), of_cell).text().split("\n")))
             column = end
         yield cells
 
 
+def _is_mostly_padding(rows: list[_Row], edges: list[int]) -> bool:
+    """The padding of inner tables does not count as content, so nesting cannot compound the growth."""
+    aligned = sum(edges[row[-1][1]] * max(len(lines) for _, _, lines in row) for row in rows)
+    texts = (line for row in rows for _, _, lines in row for line in lines if line)
+    content = sum(len(text) - text.count(" ") - text.count("|") + len(CELL_SEPARATOR) for text in texts)
+    return aligned > MAX_TABLE_GROWTH * content
+
+
 def _render_table(table: Element, flow: _Flow, inherited: _Inherited) -> None:
     rows = [row for row in _grid(table, flow, inherited) if any(lines != [""] for _, _, lines in row)]
     cells, gap = sorted((cell for row in rows for cell in row), key=lambda cell: cell[1] - cell[0]), len(CELL_SEPARATOR)
@@ -153,6 +169,10 @@ def _render_table(table: Element, flow: _Flow, inherited: _Inherited) -> None:
     for start, end, lines in cells:
         widths[end - 1] += max(min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + gap - sum(widths[start:end]), 0)
     edges = list(accumulate(widths, initial=0))
+    if _is_mostly_padding(rows, edges):
+        for row in rows:
+            flow.write(CELL_SEPARATOR.join("\n".join(lines) for _, _, lines in row if lines != [""]) + "\n")
+        return
     for row in rows:
         rooms = [edges[end] - edges[start] - gap for start, end, _ in row]
         for texts in zip_longest(*(lines for _, _, lines in row), fillvalue=""):

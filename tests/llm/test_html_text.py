@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from pollscope.llm import queries
-from pollscope.llm.html_text import render_page
+from pollscope.llm.html_text import MAX_TABLE_GROWTH, render_page
 from tests.llm.support import by_id
 
 LAYOUTS = {
@@ -76,6 +76,22 @@ def test_deep_and_broken_pages_keep_their_text(unit):
     assert render_page(unit * 2_000)[1].count("x") == 2_000
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<table>" + "<tr><td rowspan=9999>x" * 3_000,
+        "<table><tr>" + "<td colspan=50 rowspan=9999>x" * 1_000 + "<tr><td>x" * 3_000,
+        "<table><tr>" + "<td>x" * 3_000 + "<br>x" * 3_000,
+        ("<table><tr>" + "<td>x" * 25) * 30 + "<br>x" * 1_000,
+    ],
+    ids=["staircase", "wide spans", "one tall cell", "nested"],
+)
+def test_sparse_tables_keep_their_text_and_stay_in_proportion_to_the_page(page):
+    text = render_page(page)[1]
+    assert text.count("x") == page.count("x")
+    assert len(text) <= MAX_TABLE_GROWTH * len(page)
+
+
 def test_sample_pages_keep_all_words_of_their_bodies(spark, source_dir):
     pages = pd.read_parquet(f"{source_dir}/pages.parquet").set_index("page_id").sort_index()
     found = by_id(queries.page_texts(spark, source_dir), "page_id")
