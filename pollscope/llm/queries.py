@@ -1,5 +1,7 @@
 """Each operator applied to a whole corpus, with the parameters used in production."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pollscope.llm.mixing import plan_mix
 from pollscope.llm.multi_index import build_multi_index
 from pollscope.llm.piece_codec import encode_texts
 from pollscope.llm.piece_model import PieceModel
-from pollscope.llm.secret_scan import BASE_RULES, with_secrets
+from pollscope.llm.secret_scan import BASE_RULES, FORMAT_RULES, with_secrets
 from pollscope.llm.simhash import near_duplicate_groups
 from pollscope.llm.token_counts import with_token_counts
 from pollscope.operators.joins import broadcast_if_few, join_null_safe
@@ -38,7 +40,10 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Per document: how many secrets each base rule finds, a digest of these, and the spans of all rules."""
+    """Per document: how many secrets each base rule finds, a digest of these, and the spans of all rules.
+
+    A base rule's span is its whole match, so that of an assignment begins at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -47,7 +52,8 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return with_secrets(read_table(spark, corpus_dir, "documents")).select(
+    rules = [*(replace(rule, spans_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return with_secrets(read_table(spark, corpus_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

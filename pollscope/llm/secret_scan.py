@@ -22,13 +22,15 @@ REDACTED = "[REDACTED]"
 class Rule:
     """A kind of secret. It is the ``group`` of each leftmost, non-overlapping match that has ``min_length`` or more.
 
-    The group has to end the match, so what must follow it goes into a lookahead. A match is never empty.
+    The group has to end the match, so what must follow it goes into a lookahead. A match is never empty. With
+    ``spans_match`` the span covers the whole match, such as a value with its name; the group still needs the length.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -56,13 +58,16 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
     strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
+    def covered(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, F.length(match if rule.spans_match else secret))
+
+    def span(end: Column, length: Column) -> Column:
+        start = (end - length).alias("start")
         return F.struct(start, F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
 
     ends = running(F.array_compact(strides), lambda before, stride: before + stride)
-    found = F.zip_with(ends, F.regexp_extract_all(text, pattern, rule.group), span)
-    return F.filter(found, lambda secret: secret["end"] - secret["start"] >= rule.min_length)
+    lengths = F.zip_with(matches, F.regexp_extract_all(text, pattern, rule.group), covered)
+    return F.filter(F.zip_with(ends, lengths, span), lambda found: found["start"].isNotNull())
 
 
 def with_secrets(
