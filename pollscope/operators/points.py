@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pollscope.functions import named
 from pollscope.session import materialize, small_tasks
 
+_DISTANCES_AT_ONCE = 250_000
+
 
 @dataclass(frozen=True)
 class PointSet:
@@ -57,6 +59,12 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
+def row_blocks(vectors: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    """The vectors in consecutive blocks, each with a few megabytes of distances to the centres."""
+    return np.array_split(vectors, len(vectors) * len(centres) // _DISTANCES_AT_ONCE + 1)
+
+
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of the centre that is closest to each vector."""
-    return (squared_lengths(centres) / 2 - vectors @ centres.T).argmin(axis=1)
+    halves = squared_lengths(centres) / 2
+    return np.concatenate([(halves - part @ centres.T).argmin(axis=1) for part in row_blocks(vectors, centres)])

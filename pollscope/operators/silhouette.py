@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pollscope.functions import ColumnOrName, named
 from pollscope.functions.numbers import settled
 from pollscope.functions.vectors import vector_sum
-from pollscope.operators.points import nearest, squared_lengths, to_lists, to_matrix
+from pollscope.operators.points import nearest, row_blocks, squared_lengths, to_lists, to_matrix
 from pollscope.operators.ranking import top_per_group
 from pollscope.operators.sampling import lottery_number
 from pollscope.session import materialize
@@ -28,7 +28,6 @@ ANCHORS_PER_LABEL = 128
 # Bounds what is collected and broadcast at a time. It decides the number of passes, not the result.
 ANCHORS_PER_BLOCK = 500 * ANCHORS_PER_LABEL
 
-_DISTANCES_AT_ONCE = 250_000
 _NOISE = 1e-14
 _SIDES = ["inside", "outside"]
 
@@ -99,7 +98,7 @@ def _summarize_cells(points: DataFrame, anchors: dict[Group, np.ndarray]) -> dic
 def _distance_sums(vectors: np.ndarray, centres: np.ndarray, variances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each vector, the sum of its distances to all points of the cells."""
     cell_squares, sums = squared_lengths(centres) + variances, []
-    for part in np.array_split(vectors, len(vectors) * len(centres) // _DISTANCES_AT_ONCE + 1):
+    for part in row_blocks(vectors, centres):
         squares = part @ (-2 * centres.T)
         # Shaving off the rounding noise puts equal points at a distance of exactly 0.
         squares += (1 - _NOISE) * squared_lengths(part)[:, None]

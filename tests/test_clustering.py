@@ -1,12 +1,14 @@
 """k-means, the silhouette and feature preparation against brute force, on shapes that are hard for each."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from pollscope.operators import kmeans, silhouette
 from pollscope.operators.features import principal_components, standardize
 from pollscope.operators.kmeans import fit_kmeans
-from pollscope.operators.points import point_set
+from pollscope.operators.points import nearest, point_set
 from pollscope.operators.silhouette import label_silhouettes, mean_silhouettes
 from pollscope.session import small_frame
 from tests import brute_force
@@ -119,3 +121,17 @@ def test_hundreds_of_indicators_are_standardised_reduced_and_clustered(spark):
 def test_of_two_equal_loadings_the_first_by_name_is_positive(spark):
     features = standardize(spark.range(10), {"up": "id", "down": "-id"})
     assert principal_components(features, 1).loadings == [pytest.approx([-(0.5**0.5), 0.5**0.5])]
+
+
+def test_nearest_centres_are_found_without_holding_all_distances():
+    chance = np.random.default_rng(8)
+    vectors, centres = chance.normal(size=(10_000, 3)), chance.normal(size=(2_000, 3))
+    tracemalloc.start()
+    try:
+        found = nearest(vectors, centres)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * 2**20
+    assert list(found) == [((centres - vector) ** 2).sum(axis=1).argmin() for vector in vectors]
+    assert len(nearest(vectors[:0], centres)) == 0
