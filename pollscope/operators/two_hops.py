@@ -1,17 +1,21 @@
 """For each user, the items that the most of their friends hold: exact, without unfolding a hub per follower.
 
-An ordinary user receives their friends' items as lists, which are merged and counted in one bounded array. That would
-overload a task for a user with a huge circle, and a prolific friend of many would multiply a third of all items by a
-third of all users. So these heavy users are counted row by row, and their prolific friends form a clique, which is
+An ordinary user receives their friends' items as packed lists, which are merged and counted in one bounded array. That
+would overload a task for a user with a huge circle, and a prolific friend of many would multiply a third of all items
+by a third of all users. So these heavy users are counted row by row, and their prolific friends form a clique, which is
 counted once for all users who share it and cut to the few leading items that can matter.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollscope.functions import named
+from pollscope.operators import id_sets
 from pollscope.operators.joins import broadcast_if_few, join_large, lookup, union_all
 from pollscope.operators.ranking import repeat_rows, running_total, top_per_group
 from pollscope.session import materialize, task_count
@@ -20,25 +24,58 @@ from pollscope.session import materialize, task_count
 MAX_LIST = 2_000
 MAX_MERGED = 100_000
 
+# These decide how the work is cut up, not the result.
+_ITEMS_PER_TASK = 10_000_000
+_ITEMS_AT_ONCE = 100_000
 
-def _leading_items(lists: DataFrame, *by: str) -> DataFrame:
-    """Per group of lists of ``items``: the ``places`` items that stand in the most lists, with that ``count``.
 
-    Most items stand in one list only, and of those the lowest win, so only the repeats need counting.
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole rows whose ``held`` items add up to about ``_ITEMS_AT_ONCE``."""
+    for batch in batches:
+        numbers = np.cumsum(batch["held"].to_numpy()) // _ITEMS_AT_ONCE
+        for start, count in zip(*np.unique(numbers, return_index=True, return_counts=True)[1:], strict=True):
+            yield batch.slice(start, count)
+
+
+def _packed_lists(holdings: DataFrame, *by: str) -> DataFrame:
+    """Per group of holdings: the number of items ``held``, and these ``items`` as a packed set."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            yield rows.drop_columns("items").append_column("items", id_sets.pack(rows["items"]))
+
+    lists = holdings.groupBy(*by).agg(*named(held="count(item)", items="sort_array(collect_list(item))"))
+    return lists.where("held > 0").mapInArrow(pack, f"{lists.drop('items').schema.toDDL()}, items binary")
+
+
+def _unpacked(lists: DataFrame, *by: str) -> DataFrame:
+    """One row for each ``item`` of each packed list."""
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            items, offsets = id_sets.unpack(rows["items"])
+            yield rows.select(by).take(np.arange(len(rows)).repeat(np.diff(offsets))).append_column("item", items)
+
+    return lists.select(*by, "held", "items").mapInArrow(unpack, f"{lists.select(*by).schema.toDDL()}, item bigint")
+
+
+def _leading_items(lists: DataFrame, total: int, *by: str) -> DataFrame:
+    """Per group of packed lists: the ``places`` items that stand in the most lists, with that ``count``.
+
+    The number of tasks follows the lists' ``total`` length, so that each groups its share without spilling.
     """
-    repeats = "filter(merged, (item, i) -> item = get(merged, i - 1))"
-    run_ends = "array_compact(transform(repeats, (item, i) -> if(item <=> get(repeats, i + 1), NULL, i)))"
-    negated_count = "coalesce(get(run_ends, run - 1), -1) - i - 1"
-    several = f"transform(run_ends, (i, run) -> struct({negated_count} AS negated, repeats[i] AS item))"
-    single = "transform(slice(array_except(merged, repeats), 1, places), x -> struct(-1 AS negated, x AS item))"
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            positions, items, counts = id_sets.most_shared(rows["lists"], rows["places"].to_numpy())
+            yield pa.record_batch({key: rows[key].take(positions) for key in by} | {"item": items, "count": counts})
+
     return (
-        lists.repartition(task_count(lists.sparkSession), *by)
+        lists.repartition(max(task_count(lists.sparkSession), math.ceil(total / _ITEMS_PER_TASK)), *by)
         .groupBy(*by)
-        .agg(*named(merged="sort_array(flatten(collect_list(items)))", places="max(places)"))
-        .withColumns({"repeats": F.expr(repeats), "places": F.expr("int(least(places, size(merged)))")})
-        .withColumn("run_ends", F.expr(run_ends))
-        .selectExpr(*by, f"inline(slice(sort_array({several}) || {single}, 1, places))")
-        .selectExpr(*by, "item", "bigint(-negated) AS count")
+        .agg(*named(lists="collect_list(items)", held="sum(held)", places="max(places)"))
+        .where("held > 0")
+        .mapInArrow(count, f"{lists.select(*by).schema.toDDL()}, item bigint, count bigint")
     )
 
 
@@ -47,12 +84,13 @@ def _clique_heads(users: DataFrame, holdings: DataFrame, max_merged: int) -> Dat
 
     The items are cut into parts whose merged lists fit an array, and only each part's leaders leave their task.
     """
-    parts = math.ceil((users.agg(F.max("clique_held")).first()[0] or 1) / max_merged)
-    cliques = users.groupBy("clique").agg(*named(members="any_value(members)", places="max(places)"))
+    shared = named(members="any_value(members)", places="max(places)", held="max(clique_held)")
+    cliques = users.groupBy("clique").agg(*shared)
+    largest, total = cliques.selectExpr("coalesce(max(held), 1)", "coalesce(sum(held), 0)").first()
     members = cliques.selectExpr("clique", "places", "explode(members) AS friend")
-    part = F.pmod(F.xxhash64("item"), parts).alias("part")
-    lists = holdings.groupBy("friend", part).agg(*named(items="collect_list(item)"))
-    leaders = _leading_items(lookup(members, lists, "friend", spread_by="clique"), "clique", "part")
+    part = F.pmod(F.xxhash64("item"), math.ceil(largest / max_merged))
+    lists = _packed_lists(holdings.withColumn("part", part), "friend", "part")
+    leaders = _leading_items(lookup(members, lists, "friend", spread_by="clique"), total, "clique", "part")
     standings = materialize(leaders.selectExpr("clique", "struct(-count, item) AS standing", "1 AS one"))
     ranked = running_total(standings, ["clique"], "standing", "one")
     return ranked.selectExpr("clique", "before + 1 AS place", "standing.item")
@@ -81,7 +119,8 @@ def most_held_items(
     """Per ``user`` and ``rank``, the ``size`` items with the highest ``count`` of friends; lower items win ties.
 
     Takes distinct pairs of user and friend, distinct pairs of friend and item, and the pairs of user and item that
-    are ruled out. The last two are read several times. The two limits choose the plan, not the result.
+    are ruled out. Items are integer ids. The last two tables are read several times. The two limits choose the plan,
+    not the result.
     """
     holdings, excluded = holdings.toDF("friend", "item"), excluded.toDF("user", "item")
     sizes = materialize(holdings.groupBy("friend").agg(*named(held="count(*)", is_prolific=f"count(*) > {max_list}")))
@@ -89,6 +128,7 @@ def most_held_items(
     circle = named(
         members="sort_array(collect_list(friend) FILTER (WHERE is_prolific))",
         clique_held="sum(held) FILTER (WHERE is_prolific)",
+        merged="sum(held)",
         is_heavy=f"bool_or(is_prolific) OR sum(held) > {max_merged}",
     )
     # Each item that is ruled out may cost one of the leading places.
@@ -96,12 +136,19 @@ def most_held_items(
     users = materialize(users.withColumn("places", F.expr(f"{size} + coalesce(count, 0)")).drop("count"))
 
     prolific = broadcast_if_few(sizes.where("is_prolific").select("friend"))
-    lists = holdings.join(prolific, "friend", "anti").groupBy("friend").agg(*named(items="collect_list(item)"))
-    routed = follows.where("NOT is_prolific").join(users.select("user", "places", "is_heavy"), "user")
-    heard = lookup(routed, materialize(lists), "friend", spread_by="user", keys_like=follows)
-    counts, heavy = [_leading_items(heard.where("NOT is_heavy"), "user")], users.where("is_heavy")
+    lists = materialize(_packed_lists(holdings.join(prolific, "friend", "anti"), "friend"))
+    ordinary, heavy = users.where("NOT is_heavy"), users.where("is_heavy")
+    links = follows.where("NOT is_prolific AND user IS NOT NULL").select("user", "friend")
+    heavy_ids = broadcast_if_few(heavy.select("user"))
+
+    def heard(how: str) -> DataFrame:
+        return lookup(links.join(heavy_ids, "user", how), lists, "friend", spread_by="user", keys_like=follows)
+
+    # A user's places meet their lists in the grouping, which saves shuffling all links by user beforehand.
+    received = union_all([heard("anti"), ordinary.select("user", "places")])
+    counts = [_leading_items(received, ordinary.agg(F.sum("merged")).first()[0] or 0, "user")]
     if not heavy.isEmpty():
-        brought = heard.where("is_heavy").selectExpr("user", "friend", "explode(items) AS item")
+        brought = _unpacked(heard("semi"), "user", "friend")
         counts.append(_heavy_counts(heavy, brought, holdings.join(prolific, "friend", "semi"), max_merged))
     allowed = join_large(union_all(counts), excluded, ["user", "item"], "anti")
     return top_per_group(allowed, ["user"], [F.desc("count"), "item"], size)

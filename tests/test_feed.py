@@ -70,3 +70,34 @@ def test_suggestions_leave_out_friends_blocks_and_missing_accounts(spark, export
         (1, 2, 4, 1),
         (1, 3, 8, 1),
     ]
+
+
+def shuffled_bytes(node):
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_bytes(node.plan())
+    own = node.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_bytes(node.children().apply(at)) for at in range(node.children().size()))
+
+
+def test_lists_reach_their_followers_in_few_bytes_and_keep_any_id(wide_spark):
+    chance = random.Random(8)
+    extremes = [-(2**63), -1, 2**32, 2**63 - 1]
+    held = {friend: chance.sample(range(50_000), 1_000) + chance.sample(extremes, 2) for friend in range(200)}
+    follows = {user: chance.sample(range(200), 10) for user in range(150)}
+    held[200], follows[150] = [extremes[0], extremes[-1]], [200]
+    frames = [
+        small_frame(wide_spark, [(a, b) for a, others in lists.items() for b in others], "a bigint, b bigint")
+        for lists in (follows, held, {})
+    ]
+
+    expected = []
+    for user, friends in follows.items():
+        best = sorted(Counter(item for friend in friends for item in held[friend]).items(), key=lambda c: (-c[1], c[0]))
+        expected += [(user, rank, *entry) for rank, entry in enumerate(best[:5], start=1)]
+    result = two_hops.most_held_items(*frames, size=5)
+    assert sorted(map(tuple, result.collect())) == expected
+    delivered = sum(len(held[friend]) for friends in follows.values() for friend in friends)
+    assert 0 < shuffled_bytes(result._jdf.queryExecution().executedPlan()) < 1.25 * delivered
