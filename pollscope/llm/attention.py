@@ -8,6 +8,7 @@ the whole vocabulary at a cost that allows training on, and scoring, every token
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ EMBEDDING_ROWS = 2048
 
 _OVERLAP = WINDOW - STRIDE
 _WINDOWS_PER_BATCH, _PRODUCT_BLOCKS = 80, 8
+# A batch pushes the tables of the pieces out of the processor's cache, so they are read for many batches at once.
+_WINDOWS_PER_LOOKUP = 32 * _WINDOWS_PER_BATCH
 # NumPy raises 2 to a power twice as fast as e.
 _LOG2_E = 1 / math.log(2)
 _MAX_EXPONENT = 30 * _LOG2_E
@@ -53,11 +56,18 @@ class Windows(NamedTuple):
     ids: np.ndarray
     is_scored: np.ndarray
 
-    def batches(self, order: np.ndarray) -> Iterator["Windows"]:
-        """The windows in that order, a batch at a time."""
-        ids, is_scored = self.ids.take(order, axis=0), self.is_scored.take(order, axis=0)
-        for start in range(0, len(order), _WINDOWS_PER_BATCH):
-            yield Windows(ids[start : start + _WINDOWS_PER_BATCH], is_scored[start : start + _WINDOWS_PER_BATCH])
+    def runs(self, order: np.ndarray) -> Iterator["Windows"]:
+        """The windows in that order, a run of batches at a time."""
+        for start in range(0, len(order), _WINDOWS_PER_LOOKUP):
+            yield Windows(*(part.take(order[start : start + _WINDOWS_PER_LOOKUP], axis=0) for part in self))
+
+
+class _Batch(NamedTuple):
+    """Windows as the model reads them: their ids' embedding ``rows``, and the ``cells`` of their targets' odds."""
+
+    rows: np.ndarray
+    cells: np.ndarray
+    is_scored: np.ndarray
 
 
 def cut_windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[Windows, np.ndarray]:
@@ -82,7 +92,6 @@ class _Activations(NamedTuple):
     """
 
     odds: np.ndarray
-    rows: np.ndarray
     keys: np.ndarray
     key_columns: np.ndarray
     own: np.ndarray
@@ -98,6 +107,18 @@ def _by_window(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, STRIDE, rows.shape[-1])
 
 
+def _widened(values: np.ndarray, width: int) -> np.ndarray:
+    """Each value as a row of ``width`` copies. NumPy broadcasts along such short rows several times slower."""
+    return values.repeat(width).reshape(-1, width)
+
+
+def _clip(values: np.ndarray, bound: float) -> np.ndarray:
+    """Clip in place. Few arrays need it, and finding that out is faster than clipping."""
+    if values.max() > bound or values.min() < -bound:
+        values.clip(-bound, bound, out=values)
+    return values
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """Per piece id its embedding row, its class and its log share of the class, and the flat ``parameters``."""
@@ -132,15 +153,14 @@ class AttentionModel:
         rows = np.where(ranks < own_rows, ranks, own_rows + ranks % own_rows)
         return cls(rows, classes, np.log(smoothed / class_mass[classes]), parameters)
 
-    def _forward(self, named: dict[str, np.ndarray], ids: np.ndarray) -> _Activations:
-        rows = self.rows.take(ids[:, :-1])
+    def _forward(self, named: dict[str, np.ndarray], rows: np.ndarray) -> _Activations:
         keys = named["embedding"].take(rows, axis=0)
         key_columns, own = keys.transpose(0, 2, 1).copy(), keys[:, _OVERLAP:].reshape(-1, WIDTH)
         queries = _by_window(own @ named["query"])
         attention = (queries * _LOG2_E) @ key_columns
-        np.exp2(attention.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=attention), out=attention)
-        attention.reshape(len(ids), -1)[:] *= np.exp(named["distance"]).take(_DISTANCES) * _IS_PAST
-        scale = (1 / (attention.reshape(-1, WINDOW) @ _ONES[:WINDOW]))[:, None]
+        np.exp2(_clip(attention, _MAX_EXPONENT), out=attention)
+        attention.reshape(len(rows), -1)[:] *= np.exp(named["distance"]).take(_DISTANCES) * _IS_PAST
+        scale = _widened(1 / (attention.reshape(-1, WINDOW) @ _ONES[:WINDOW]), WIDTH)
         context = (attention @ keys).reshape(-1, WIDTH)
         context *= scale
         hidden = own @ named["own"]
@@ -150,33 +170,44 @@ class AttentionModel:
         hidden[:, 0] = 1
         odds = (_by_window(hidden) @ (named["output"] * _LOG2_E)).reshape(-1, CLASSES)
         np.exp2(odds, out=odds)
-        return _Activations(odds, rows, keys, key_columns, own, queries, attention, scale, context, hidden)
+        return _Activations(odds, keys, key_columns, own, queries, attention, scale, context, hidden)
 
-    def _class_cells(self, targets: np.ndarray) -> np.ndarray:
-        return self.classes.take(targets) + np.arange(0, len(targets) * CLASSES, CLASSES)
+    def _batches(self, windows: Windows) -> Iterator[_Batch]:
+        rows, classes = self.rows.take(windows.ids[:, :-1]), self.classes.take(windows.ids[:, -STRIDE:])
+        for start in range(0, len(rows), _WINDOWS_PER_BATCH):
+            part = slice(start, start + _WINDOWS_PER_BATCH)
+            cells = classes[part].ravel() + np.arange(0, classes[part].size * CLASSES, CLASSES)
+            yield _Batch(rows[part], cells, windows.is_scored[part].ravel())
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability, given the ids before it; zero for padding."""
-        odds, targets = self._forward(_named(self.parameters), windows.ids).odds, windows.ids[:, -STRIDE:].ravel()
-        of_class = odds.take(self._class_cells(targets)) / (odds @ _ONES[:CLASSES])
-        return (np.log(of_class) + self.log_shares.take(targets)).reshape(-1, STRIDE) * windows.is_scored
+        named = _named(self.parameters)
+
+        def of_class(batch: _Batch) -> np.ndarray:
+            odds = self._forward(named, batch.rows).odds
+            return odds.take(batch.cells) / (odds @ _ONES[:CLASSES])
+
+        logs = np.log(np.concatenate([of_class(batch) for batch in self._batches(windows)])).reshape(-1, STRIDE)
+        return (logs + self.log_shares.take(windows.ids[:, -STRIDE:])) * windows.is_scored
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
         windows, firsts = cut_windows(ids, offsets, self.end)
-        sums = [self.log_probabilities(batch).sum(axis=1) for batch in windows.batches(np.arange(firsts[-1]))]
+        sums = [self.log_probabilities(run).sum(axis=1) for run in windows.runs(np.arange(firsts[-1]))]
         return run_sums(np.concatenate(sums), firsts) / np.log(10)
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the targets' summed negative log probability."""
+        return sum(map(self._gradient, self._batches(windows)))
+
+    def _gradient(self, batch: _Batch) -> np.ndarray:
         named, gradient = _named(self.parameters), np.zeros(len(self.parameters), self.parameters.dtype)
         slopes = _named(gradient)
-        activations = self._forward(named, windows.ids)
-        odds, rows, keys, key_columns, own, queries, attention, scale, context, hidden = activations
+        odds, keys, key_columns, own, queries, attention, scale, context, hidden = self._forward(named, batch.rows)
 
         totals = odds @ _ONES[:CLASSES]
-        odds.ravel()[self._class_cells(windows.ids[:, -STRIDE:].ravel())] -= totals
-        weight = (windows.is_scored.ravel() / totals)[:, None] * _ONES[:WIDTH]
+        odds.ravel()[batch.cells] -= totals
+        weight = _widened(batch.is_scored / totals, WIDTH)
         weighted, blocks = hidden * weight, math.gcd(len(keys), _PRODUCT_BLOCKS)
         products = weighted.reshape(blocks, -1, WIDTH).transpose(0, 2, 1) @ odds.reshape(blocks, -1, CLASSES)
         products.sum(axis=0, out=slopes["output"])
@@ -200,7 +231,7 @@ class AttentionModel:
         d_keys += d_scores.transpose(0, 2, 1) @ queries
         d_keys[:, _OVERLAP:] += _by_window(d_own)
         # Read as complex numbers, the values are added to their rows two at a time.
-        pairs, cells = np.result_type(gradient, np.complex64), _EMBEDDING_PAIRS.take(rows, axis=0)
+        pairs, cells = np.result_type(gradient, np.complex64), _EMBEDDING_PAIRS.take(batch.rows, axis=0)
         np.add.at(slopes["embedding"].ravel().view(pairs), cells.ravel(), d_keys.ravel().view(pairs))
         return gradient
 
@@ -212,9 +243,9 @@ class AttentionModel:
         for ids, offsets in texts:
             windows, firsts = cut_windows(ids, offsets, self.end)
             tokens += int(windows.is_scored.sum())
-            for batch in windows.batches(random.permutation(firsts[-1])):
+            for batch in chain.from_iterable(map(self._batches, windows.runs(random.permutation(firsts[-1])))):
                 # The offset keeps the running sums of unused rows from decaying into slow subnormal numbers.
-                step, steps = self.gradient(batch), steps + 1
+                step, steps = self._gradient(batch), steps + 1
                 step += 1e-12
                 mean *= 0.9
                 mean += step

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pollscope.functions import named
 from pollscope.llm.attention import AttentionModel
-from pollscope.llm.batches import Step, WordCache, Words, as_strings, batch_function, offsets_of, readable, slices
+from pollscope.llm.batches import Step, as_strings, batch_function, offsets_of, readable, slices
 from pollscope.llm.corpus import row_key, stored
 from pollscope.llm.piece_model import PieceModel
 from pollscope.llm.word_model import COMMON_WORDS, CommonWords, count_words, lowered_words, unigram_scores
@@ -34,32 +34,35 @@ def _id_type(vocabulary_size: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
 
 
-def _packer(pieces: PieceModel) -> Callable[[Words], pa.Array]:
-    """A function from texts' words to their subword ids, packed into bytes."""
-    id_type, processor = _id_type(len(pieces.pieces)), pieces.processor()
+def _encoder(pieces: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    """A function from words to their lists of subword ids."""
+    id_lists, processor = pa.list_(pa.from_numpy_dtype(_id_type(len(pieces.pieces)))), pieces.processor()
+    return lambda words: pa.array(processor.encode([" " + word for word in as_strings(words)], num_threads=1), id_lists)
 
-    def encode(words: pa.Array) -> pa.Array:
-        ids = processor.encode([" " + word for word in as_strings(words)], num_threads=1)
-        return pa.array(ids, pa.list_(pa.from_numpy_dtype(id_type)))
 
-    def pack(words: Words) -> pa.Array:
-        lists = words.concatenated(cache(words.distinct))
-        offsets = pa.py_buffer(lists.offsets.to_numpy() * id_type.itemsize)
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, pa.py_buffer(lists.values.to_numpy())])
-
-    cache = WordCache(encode)
-    return pack
+def _pack(lists: pa.ListArray) -> pa.Array:
+    ids = lists.values.to_numpy()
+    offsets = pa.py_buffer(lists.offsets.to_numpy() * ids.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, pa.py_buffer(ids)])
 
 
 def _read_words(text_column: str, pieces: PieceModel, common: CommonWords) -> Column:
-    """What both models need of a text, from one pass over it: its packed ``ids``, and the fields of ``common``."""
+    """What both models need of a text, from one pass over it: its packed ``ids``, and the fields of ``common``.
+
+    The common words are encoded once for all tasks, so one search gives both a word's count and its ids.
+    """
+    common_ids = _encoder(pieces)(common.words)
 
     def prepare() -> Step:
-        pack = _packer(pieces)
+        encode = _encoder(pieces)
 
         def step(texts: pa.Array) -> list:
             words = lowered_words(texts)
-            return [pack(words), *common(words)]
+            places = common.places(words)
+            is_rare = places < 0
+            ids = pa.concat_arrays([common_ids, encode(words.distinct.filter(is_rare))])
+            ids = ids.take(np.where(is_rare, len(common_ids) + is_rare.cumsum() - 1, places))
+            return [_pack(words.concatenated(ids)), *common(words, places)]
 
         return step
 

@@ -19,6 +19,7 @@ SMOOTHING = 0.5
 # The most frequent short words travel with the tasks, a few megabytes at most. All other words are joined.
 COMMON_WORDS = 200_000
 _COMMON_WORD_BYTES = 32
+_BANDS_PER_DOUBLING = 64
 _PENDING_COUNTS = 1_000_000
 
 
@@ -59,7 +60,8 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def count_words(docs: DataFrame, text_column: str = "text") -> WordCounts:
     """Count the words of all whole texts. Null counts as empty."""
     partial = docs.select(readable(text_column)).mapInArrow(_count_in_task, "word string, count bigint")
-    table = stored(partial.groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
+    # The tasks have summed their own counts, so summing them again before the shuffle would gain nothing.
+    table = stored(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
     totals = table.selectExpr("sum(if(word = '', count, 0))", "sum(count)", "count(*)").first()
     return WordCounts(table, *(total or 0 for total in totals))
 
@@ -67,24 +69,27 @@ def count_words(docs: DataFrame, text_column: str = "text") -> WordCounts:
 class CommonWords:
     """Scores the frequent words of texts where they are read, and hands on the ``rare`` ones."""
 
-    FIELDS = "n_words bigint, common_sum double, rare array<string>"
+    FIELDS = "n_words bigint, common_sum double, n_rare bigint, rare array<string>"
 
     def __init__(self, counts: WordCounts, limit: int = COMMON_WORDS):
         short = counts.table.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-        # Powers of two of the counts tell how far down the list may go, without sorting the vocabulary.
-        band = F.floor(F.log2("count"))
+        # Narrow bands of the counts tell how far down the list may go, without sorting the vocabulary.
+        band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
         sizes = dict(sorted(short.groupBy(band).count().collect(), reverse=True))
-        fitting = [power for power, total in zip(sizes, accumulate(sizes.values()), strict=True) if total <= limit]
-        common = short.where(band >= min(fitting, default=64)).toArrow()
-        self._words = common["word"].combine_chunks()
+        fitting = [level for level, total in zip(sizes, accumulate(sizes.values()), strict=True) if total <= limit]
+        common = short.where(band >= min(fitting, default=64 * _BANDS_PER_DOUBLING)).toArrow()
+        self.words = common["word"].combine_chunks()
         # A word that is not found has the place -1, and so adds the zero at the end.
         self._logs = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0.0)
 
-    def __call__(self, words: Words) -> list:
-        places = places_in(self._words, words.distinct)
+    def places(self, words: Words) -> np.ndarray:
+        """Where each distinct word stands among the common ``words``, or -1."""
+        return places_in(self.words, words.distinct)
+
+    def __call__(self, words: Words, places: np.ndarray) -> list:
         rare = words.only(places < 0)
         rare_lists = as_lists(rare.distinct.take(rare.index), rare.offsets)
-        return [np.diff(words.offsets), words.sums(self._logs[places]), rare_lists]
+        return [np.diff(words.offsets), words.sums(self._logs[places]), np.diff(rare.offsets), rare_lists]
 
 
 def unigram_scores(scanned: DataFrame, counts: WordCounts) -> DataFrame:
@@ -97,7 +102,7 @@ def unigram_scores(scanned: DataFrame, counts: WordCounts) -> DataFrame:
     counted = lookup(uses, counts.table, "word", spread_by="key")
     found = counted.groupBy("key").agg(*named(hits="count(*)", gain=f"sum({gain})"))
     texts = scanned.groupBy("key").agg(
-        *named(copies="count(*)", n_words="max(n_words)", common_sum="max(common_sum)", n_rare="max(size(rare))")
+        *named(copies="count(*)", n_words="max(n_words)", common_sum="max(common_sum)", n_rare="max(n_rare)")
     )
     total = counts.tokens + SMOOTHING * (counts.distinct + 1)
     rare_sum = f"n_rare * log10({SMOOTHING}) + coalesce(gain / copies, 0)"

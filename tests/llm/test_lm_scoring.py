@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pollscope.llm import queries
 from pollscope.llm.attention import STRIDE, WINDOW, AttentionModel, cut_windows
 from pollscope.llm.batches import offsets_of
-from pollscope.llm.lm_scoring import score_documents
+from pollscope.llm.lm_scoring import _read_words, score_documents
+from pollscope.llm.word_model import CommonWords, count_words
 from tests.llm.support import ODD_TEXTS, by_id, docs_of
 from tests.support import tuples
 
@@ -100,3 +101,13 @@ def test_held_out_prose_beats_its_scrambled_letters_and_teaches_nothing(spark, d
     assert (prose > noise).mean() > 0.95 and np.median(prose) > -2.4
     again = by_id(score_documents(docs.where("doc_id < 410"), pieces, F.col("doc_id") >= 400))
     assert np.allclose(again.score, found.score[:410], rtol=1e-5)
+
+
+def test_only_words_beyond_the_limit_are_joined_and_all_words_keep_their_pieces(spark, pieces):
+    texts = [f"word{number} " * (32 + number) for number in range(10)]
+    docs = docs_of(spark, [*texts, "word9 unseen word0 word5", None])
+    common = CommonWords(count_words(docs.where("doc_id < 10")), limit=8)
+    found = by_id(docs.withColumn("words", _read_words("text", pieces, common)).select("doc_id", "words.*"))
+    assert list(map(len, found.rare)) == list(found.n_rare) == [32, 33, *[0] * 8, 2, 0]
+    expected = pieces.processor().encode([" word9", " unseen", " word0", " word5"])
+    assert list(np.frombuffer(found.ids[10], "<u2")) == sum(expected, []) and found.ids[11] == b""
