@@ -74,7 +74,7 @@ def merge_vote_points(exports: Exports, warehouse: Warehouse, run_day: date) ->
     is_valid = _is_one_of("origin_file", files) & up_to_day("coalesce(created_at, booked_at)", run_day)
     last_day = day_of("greatest(created_at, last_booked_at)")
     covering = F.filter(constant_array(map(str, run_days), "date"), lambda day: day >= last_day)
-    rows = touched_vote_points(journal.read().where(is_valid), journal.last_added()).select(
+    rows = touched_vote_points(journal, is_valid).select(
         "id",
         "join_case",
         "point_owner",

Skip journal passes that find nothing in stream_vote_points

Symptom: stream_vote_points searched its journal for touched votes even when the journal held only the current batch, and shuffled bookings a second time to look for copies that one checkpoint never delivers.
Evidence: At 10 times sf0.1 it read 56.5 million rows in 35 scans and 65 stages and shuffled 504 MB. The first batch was read three times, and the second shuffle of bookings wrote 104 MB.
Fix: A journal's first addition is joined directly, in vote_points_upsert too. The stream compares where bookings came from only if its journal may span two checkpoints, and repeated votes drop out in the join's own sort.
Effect: at 1 GB of input CPU 1529 -> 1279 s, shuffle 5.46 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 6.93 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 713 -> 503 MB; at 6 GB of input CPU 6868 -> 5644 s, shuffle 52.00 -> 29.89 GB, spill 1.00 -> 1.00 GB, read 44.76 -> 40.62 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 1646 -> 1250 s, shuffle 5.08 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 6.68 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 709 -> 503 MB.

@@ -5,9 +5,10 @@ just the votes that it touches are built anew from there. So no row is ever too
 between runs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pollscope.operators.joins import IdFilter, union_all
+from pollscope.operators.ranking import top_per_group
 from pollscope.plans.vote_points import OWNER_KEY, attach_bookings, vote_bookings, vote_roles
 from pollscope.sources import Warehouse
 from pollscope.sources.schemas import ddl
@@ -37,10 +38,29 @@ def journal_entries(vote_records: DataFrame, point_history: DataFrame) -> DataFr
     return union_all([roles, vote_bookings(points, *_ORIGIN_COLUMNS)])
 
 
-def touched_vote_points(entries: DataFrame, added: DataFrame) -> DataFrame:
-    """The vote-point rows to which the ``added`` entries belong, built from all ``entries``."""
+def _roles(entries: DataFrame) -> DataFrame:
+    return entries.where("join_case IS NOT NULL").select(*_KEY_COLUMNS, *_VOTE_COLUMNS)
+
+
+def _bookings(entries: DataFrame) -> DataFrame:
+    return entries.where("join_case IS NULL").select(*_KEY_COLUMNS, *_BOOKING_COLUMNS, *_ORIGIN_COLUMNS)
+
+
+def _once_each(roles: DataFrame) -> DataFrame:
+    """The distinct roles, found within the shuffle and the sort that their join with the bookings needs anyway."""
+    return top_per_group(roles.repartition(*OWNER_KEY), roles.columns, OWNER_KEY, 1).drop("rank")
+
+
+def touched_vote_points(journal: SortedLog, is_valid: Column | None = None, may_overlap: bool = True) -> DataFrame:
+    """The vote-point rows to which the journal's last addition belongs, built from all its valid entries.
+
+    If additions ``may_overlap``, bookings that several of them took in are reduced to one, which costs a shuffle.
+    """
+    entries = journal.read() if is_valid is None else journal.read().where(is_valid)
+    if len(journal.live_versions()) == 1:
+        # The first addition, often all history at once, touches every row and has nothing to overlap with.
+        return attach_bookings(_once_each(_roles(entries)), _bookings(entries))
+    added = journal.last_added()
     near = IdFilter(added.select("id")).narrow(entries, "id")
-    roles = near.where("join_case IS NOT NULL").select(*_KEY_COLUMNS, *_VOTE_COLUMNS)
-    bookings = near.where("join_case IS NULL").select(*_KEY_COLUMNS, *_BOOKING_COLUMNS, *_ORIGIN_COLUMNS)
-    touched = roles.join(added.select(*OWNER_KEY).distinct(), OWNER_KEY, "semi")
-    return attach_bookings(touched.distinct(), bookings.distinct())
+    touched = _roles(near).join(added.select(*OWNER_KEY).distinct(), OWNER_KEY, "semi")
+    return attach_bookings(_once_each(touched), _bookings(near).distinct() if may_overlap else _bookings(near))

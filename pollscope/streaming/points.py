@@ -14,6 +14,8 @@ from pollscope.sources.tables import AppendTable, KeyedTable
 from pollscope.streaming.landing import Landing, batch_label
 
 _BOOKING_COLUMNS = EXPORT_COLUMNS["point_history"]
+# Ends the labels of a journal for as long as no file can have been taken in twice.
+_DISJOINT = "-disjoint"
 
 
 def _booking_table(warehouse: Warehouse, name: str, period: str) -> AppendTable:
@@ -60,6 +62,16 @@ def live_vote_points(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, warehouse.path("vote_points_live"), ["id", "join_case"])
 
 
+def _journal_label(batch_id: int, last_label: str | None) -> str:
+    """The label of a batch in the journal. The batches of one checkpoint share no file, but those of two may.
+
+    A new checkpoint counts from 0 again, so a second batch 0 is not taken for a retry.
+    """
+    previous, current = (batch_label(number) + _DISJOINT for number in (batch_id - 1, batch_id))
+    continues = last_label is None or (batch_id > 0 and last_label in (previous, current))
+    return current if continues else batch_label(batch_id)
+
+
 def start_vote_points(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep each vote's ordered bookings current, whether the vote or its bookings arrive first.
 
@@ -70,9 +82,11 @@ def start_vote_points(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     derived = named(ds=day_of("created_at"), delta_points=known_amounts("delta_points"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if journal.last_label() != batch_label(batch_id):
-            journal.append(batch, batch_label(batch_id))
-        rows = touched_vote_points(journal.read(), journal.last_added())
+        last_label = journal.last_label()
+        label = _journal_label(batch_id, last_label)
+        if label != last_label:
+            journal.append(batch, label)
+        rows = touched_vote_points(journal, may_overlap=not label.endswith(_DISJOINT))
         table.upsert(rows.select("id", "join_case", "point_owner", "question_id", *derived), batch_label(batch_id))
 
     entries = journal_entries(landing.stream("vote_records"), landing.stream("point_history"))

@@ -1,6 +1,7 @@
 """Helpers that compare Spark results with DuckDB and write small folders of exports."""
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -121,6 +122,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def count_steps(rows: DataFrame, step: str) -> int:
+    """How many steps of one kind the physical plan has, subqueries included."""
+    return len(re.findall(rf"^\(\d+\) {step}\b", plan_of(rows), re.MULTILINE))
+
+
 def vote(number: int, voter: int, chosen: int | None, at: datetime = NOON, **others: object) -> dict:
     """A row of ``vote_records``."""
     return {"id": number, "user_id": voter, "chosen_user_id": chosen, "created_at": at, **others}

@@ -3,13 +3,15 @@
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 
 from pollscope.session import small_frame
+from pollscope.sources.tables import KeyedTable
 from pollscope.streaming import activity, points
 from pollscope.streaming.landing import Landing
-from tests.support import NOON, booking, tuples, vote, write_rows
+from tests.support import NOON, booking, count_steps, plan_of, tuples, vote, write_rows
 
 LONG_AGO = NOON - timedelta(days=200)
 
@@ -25,6 +27,13 @@ class CrashingLanding(Landing):
         return super().start(rows, table_path, store_then_crash)
 
 
+class ForgetfulLanding(Landing):
+    """Starts from a new checkpoint, and so reads all files again."""
+
+    def start(self, rows, table_path, store):
+        return super().start(rows, f"{table_path}_anew", store)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path, warehouse):
     """Lands one file per given table and runs a job over them, after a crashed attempt if asked."""
@@ -66,6 +75,36 @@ def test_votes_and_bookings_find_each_other_in_any_order(deliver, warehouse):
     ]
 
 
+def test_the_stream_searches_no_first_batch_and_compares_no_origins_within_a_checkpoint(deliver, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "upsert", upsert := Mock())
+    deliver(points.start_vote_points, vote_records=[vote(1, 10, 20)], point_history=[booking(1, 10, 1, 5)])
+    deliver(points.start_vote_points, crash=True, point_history=[booking(2, 10, 1, 6)])
+    changes = [call.args[0] for call in upsert.call_args_list]
+    assert [count_steps(rows, "Scan parquet") for rows in changes] == [2, 3, 3]
+    assert not any("origin_row" in plan_of(rows) for rows in changes)
+
+
+def test_repeated_and_incomplete_rows_count_alike_in_the_first_batch_and_later(deliver, warehouse):
+    for n in (1, 2):
+        votes = [vote(n, 10, None), vote(n, 10, None), vote(n, None, 20), vote(None, 10, 20)]
+        bookings = [*[booking(1, 10, n, 5)] * 2, booking(2, 10, n, 6, None), booking(3, 20, n, None)]
+        unmatched = [booking(4, None, n, 7), booking(5, 10, None, 8)]
+        deliver(points.start_vote_points, vote_records=votes, point_history=bookings + unmatched)
+    deliver(points.start_vote_points, vote_records=[], point_history=[])
+    found = tuples(points.live_vote_points(warehouse).read(), "id", "point_owner", "delta_points")
+    assert found == [(1, 10, [6, 5, 5]), (1, 20, None), (2, 10, [6, 5, 5]), (2, 20, None)]
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_no_booking_counts_twice_after_the_checkpoint_is_lost(spark, deliver, warehouse, tmp_path, batches):
+    folder = tmp_path / "landing"
+    write_rows(folder / "point_history" / "early.parquet", "point_history", [booking(1, 10, 1, 5)])
+    for _ in range(batches):
+        deliver(points.start_vote_points, vote_records=[vote(1, 10, 20)], point_history=[booking(2, 10, 1, 6)])
+    points.start_vote_points(ForgetfulLanding(spark, str(folder), files_per_batch=1), warehouse).awaitTermination()
+    assert tuples(points.live_vote_points(warehouse).read(), "delta_points") == [([5, *[6] * batches],)]
+
+
 def test_counters_add_up_across_batches(deliver, warehouse):
     logs = [{"id": 1, "kind": "payment", "user_id": 20}, {"id": 2, "kind": "withdrawal"}]
     bookings = [booking(1, 10, 1, -5), booking(2, 30, 1, 0)]
