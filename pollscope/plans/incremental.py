@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pollscope import defaults
 from pollscope.functions import named
 from pollscope.functions.times import after_day, day_of, up_to_day
 from pollscope.functions.vectors import constant_array
-from pollscope.operators.joins import IdFilter, union_all
+from pollscope.operators.joins import IdFilter
 from pollscope.plans.categories import build_question_labels
 from pollscope.plans.impressions import IMPRESSION_SOURCES, build_showings, match_pieces, set_entries
 from pollscope.plans.journal import ORIGIN_FILE, journal_entries, journal_of, touched_vote_points
@@ -21,9 +21,10 @@ from pollscope.plans.vote_points import VOTE_POINT_SOURCES, known_amounts, logs_
 from pollscope.session import materialize, run_concurrently, small_frame
 from pollscope.sources import Exports, Warehouse
 from pollscope.sources.schemas import ddl
-from pollscope.sources.tables import AppendTable, DailyTable, KeyedTable
+from pollscope.sources.tables import AppendTable, DailyTable, KeyedTable, SortedLog
 
 _METRICS_BY_DAY = {"question_id": "bigint", "question_text": "string", "category_nlp": "string"} | METRIC_TYPES
+_ENTRY_TIME = "coalesce(created_at, booked_at)"
 
 
 def merged_vote_points(warehouse: Warehouse) -> KeyedTable:
@@ -45,11 +46,12 @@ def _is_one_of(file: str, files: set[int]) -> Column:
     return F.expr(f"{file} IN ({', '.join(f'{number}L' for number in files)})") if files else F.lit(False)
 
 
-def _last_days(exports: Exports, files: set[int]) -> dict[int, date]:
-    """The day of the latest row in each of these files that has rows."""
-    logs = [log.where(_is_one_of(ORIGIN_FILE, files)) for log in logs_up_to(exports)]
-    days = union_all(log.select(*named(file=ORIGIN_FILE, day=day_of("created_at"))) for log in logs)
-    return dict(days.groupBy("file").agg(F.max("day")).collect()) if files else {}
+def _take_in(journal: SortedLog, entries: DataFrame, run_day: date) -> set[int]:
+    """Add the entries up to the run day to the journal. The same scan notes the files that hold later ones."""
+    later = Observation()
+    files = F.collect_set(F.when(after_day(_ENTRY_TIME, run_day), F.col("origin_file")))
+    journal.append(entries.observe(later, files.alias("files")).where(up_to_day(_ENTRY_TIME, run_day)), run_day)
+    return set(later.get["files"])
 
 
 def merge_vote_points(exports: Exports, warehouse: Warehouse, run_day: date) -> None:
@@ -67,11 +69,11 @@ def merge_vote_points(exports: Exports, warehouse: Warehouse, run_day: date) ->
     files = _log_files(exports)
     unseen, unfinished = files - set(seen), {file for file, last_day in seen.items() if last_day > previous_day}
     is_new = _is_one_of(ORIGIN_FILE, unseen) | after_day("created_at", previous_day)
-    logs = [log.where(_is_one_of(ORIGIN_FILE, unseen | unfinished) & is_new) for log in logs_up_to(exports, run_day)]
-    journal.append(journal_entries(*logs), run_day)
+    logs = [log.where(_is_one_of(ORIGIN_FILE, unseen | unfinished) & is_new) for log in logs_up_to(exports)]
+    still_unfinished = _take_in(journal, journal_entries(*logs), run_day)
 
     run_days = [*finished_days, run_day]
-    is_valid = _is_one_of("origin_file", files) & up_to_day("coalesce(created_at, booked_at)", run_day)
+    is_valid = _is_one_of("origin_file", files) & up_to_day(_ENTRY_TIME, run_day)
     last_day = day_of("greatest(created_at, last_booked_at)")
     covering = F.filter(constant_array(map(str, run_days), "date"), lambda day: day >= last_day)
     rows = touched_vote_points(journal, is_valid).select(
@@ -83,8 +85,8 @@ def merge_vote_points(exports: Exports, warehouse: Warehouse, run_day: date) ->
         covering[0].alias("merged_on"),
     )
     merged_vote_points(warehouse).upsert(rows, run_day)
-    last_days = seen | _last_days(exports, unseen)
-    record = (run_days, {file: last_days.get(file, run_day) for file in files})
+    # An unfinished file reaches the next day at least, which is enough for the next run to open it.
+    record = (run_days, {file: run_day + timedelta(days=1) if file in still_unfinished else run_day for file in files})
     progress.publish(small_frame(exports.spark, [record], "run_days array<date>, last_days map<bigint, date>"), run_day)
 
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from pollscope.cli import main
 from pollscope.plans import daily, incremental
@@ -111,6 +112,39 @@ def test_a_merge_reads_no_untouched_history_and_survives_a_stop(spark, tmp_path,
     assert untouched and found == [(1, [5]), (900, [-1, 6, 6])]
 
 
+def test_a_merge_reads_each_new_row_once(spark, exports_of, warehouse, monkeypatch):
+    folder = exports_of(vote_records=[vote(1, 10, 20)], point_history=[booking(1, 10, 1, 5), booking(2, 20, 1, 6)])
+    rows_read, logs_up_to = spark.sparkContext.accumulator(0), incremental.logs_up_to
+
+    @F.udf("boolean")
+    def counted(_):
+        rows_read.add(1)
+        return True
+
+    def counted_logs(*args):
+        return [log.where(counted("id")) for log in logs_up_to(*args)]
+
+    monkeypatch.setattr(incremental, "logs_up_to", counted_logs)
+    incremental.merge_vote_points(Exports(spark, folder), warehouse, DAYS[0])
+    assert rows_read.value == 3
+
+
+def test_a_file_with_odd_rows_is_opened_until_its_last_day_is_merged(spark, exports_of, warehouse, tmp_path):
+    votes = [vote(1, 10, None), vote(1, 10, None), vote(2, 10, 20, None), vote(None, 10, 20)]
+    bookings = [booking(1, 10, 1, 5), booking(2, 10, 1, 6, None), *[booking(3, 10, 1, 7, NOON + 2 * DAY)] * 2]
+    unmatched = [booking(4, 10, 2, 8), booking(5, None, 1, 9), booking(6, 10, None, 9)]
+    exports = Exports(spark, exports_of(vote_records=votes, point_history=bookings + unmatched))
+    table = incremental.merged_vote_points(warehouse)
+    for run_day, amounts in zip(DAYS[:3], ([5], [5], [5, 7, 7]), strict=True):
+        incremental.merge_vote_points(exports, warehouse, run_day)
+        assert tuples(table.read(), "id", "delta_points") == [(1, amounts)]
+
+    for name in ("vote_records", "point_history"):
+        ruin_rows(tmp_path / "exports" / f"{name}.parquet")
+    incremental.merge_vote_points(exports, warehouse, DAYS[3])
+    assert tuples(table.read(), "id", "delta_points", "merged_on") == [(1, [5, 7, 7], DAYS[2])]
+
+
 def test_tables_of_another_run_day_are_never_taken_for_this_one(spark, exports_of, warehouse):
     folder = exports_of(
         questions=[{"id": 1, "question_text": "text"}],
